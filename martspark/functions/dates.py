@@ -91,5 +91,6 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
 
 def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end`` after each has been cut to a whole second."""
+    # ``timestamp_diff`` would move a clock time that the session's zone skips in spring.
     origin = moment(datetime.min)
-    return F.timestamp_diff("SECOND", origin, end) - F.timestamp_diff("SECOND", origin, start)
+    return (as_column(end) - origin).cast("bigint") - (as_column(start) - origin).cast("bigint")

@@ -72,12 +72,12 @@ def materialize(rows: DataFrame, label: str) -> Materialized:
     return Materialized(spark.read.schema(rows.schema).parquet(path), row_count())
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A small table of values from the program, such as a holiday calendar.
 
     It is handed over through Arrow, so Spark knows its size and needs no Python worker to read it.
     """
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 

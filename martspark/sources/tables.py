@@ -22,10 +22,9 @@ from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martspark.runtime import counted
+from martspark.runtime import counted, literal_table
 from martspark.sources.files import PARQUET, FileFormat, write_files
 from martspark.sources.folders import Folder
 
@@ -147,8 +146,7 @@ class Table:
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).where("false")
+            return literal_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).options(basePath=self.path, **self.file_format.read_options)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.load(paths, self.file_format.name).select(schema.names)
