@@ -25,7 +25,7 @@ def _versions(observations: DataFrame, order: GroupOrder, at: str, tracked: Sequ
     state = F.struct(*tracked)
     compared = order.previous(observations, state, "_before")
     openings = compared.where(~state.eqNullSafe(F.col("_before"))).drop("_before")
-    return order.following(openings, at, "_next")
+    return order.following(order.settled(openings), at, "_next")
 
 
 def apply_snapshots(

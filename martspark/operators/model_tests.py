@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from martspark.operators.quality import Check, quality_report
+from martspark.operators.quality import Check, count_violations
 from martspark.operators.sets import union_all
 from martspark.sources.run_log import ERROR, SUCCESS, LogEntry, RunLog
 
@@ -22,8 +22,8 @@ class ModelTests:
 
 
 def run_tests(models: Sequence[ModelTests]) -> DataFrame:
-    """One row per check: ``test_name``, ``failures`` and ``passed``."""
-    reports = union_all(quality_report(model.rows, model.checks) for model in models)
+    """One row per check: ``test_name``, ``failures`` and ``passed``. A failing check stops no other."""
+    reports = union_all(count_violations(model.rows, model.checks) for model in models)
     return reports.selectExpr("rule_name AS test_name", "violations AS failures", "violations = 0 AS passed")
 
 

@@ -1,16 +1,13 @@
 """Window functions for groups of any size.
 
 A plain window sends each group to one task, and a window without groups sends it the whole table.
-``GroupOrder`` first estimates the size of the groups. If all are small it uses a plain window. If not,
-it cuts the sort order into slices, runs the window inside each slice, and corrects the slices' edges
-from a summary of at most two rows per slice. Both ways give the same, exact result.
-
-The cut points are literals in the plan, so a task that is run again puts every row in the same slice.
+``GroupOrder`` first estimates the size of the groups. If all are small it uses a plain window. If not, it
+cuts the large ones into slices, runs the window inside each slice, and corrects every slice from a
+one-row summary of the others. Both ways give the same, exact result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,14 +17,8 @@ from pyspark.sql import functions as F
 from martspark.functions.columns import ColumnOrName, as_column
 from martspark.operators.dedup import first_per_key, sortable_keys
 from martspark.operators.joins import lookup
-
-ROWS_PER_TASK_SETTING = "spark.martspark.window.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
-
-_MOST_SLICES = 16_384
-_SAMPLES_PER_SLICE = 20
-_SEED = 20_260_201
-_CUTS_AS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from martspark.operators.slicing import SLICE, Slicing, find_slicing, tuple_of
+from martspark.runtime import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,32 +31,17 @@ class GroupOrder:
 
     by: Sequence[str]
     order_by: Sequence[ColumnOrName]
-    cuts: Column | None = None
+    slicing: Slicing | None = None
 
     @classmethod
     def measured(
-        cls,
-        rows: DataFrame,
-        by: Sequence[str],
-        order_by: Sequence[ColumnOrName],
-        row_count: int | None = None,
+        cls, rows: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], row_count: int | None = None
     ) -> GroupOrder:
-        """The order, sliced if a sample of ``rows`` shows a group too large for one task.
+        """The order, sliced where a sample of ``rows`` shows a group too large for one task.
 
         The result suits any subset of ``rows`` too, so measure the cheapest superset at hand.
-        A known ``row_count`` can save the measuring.
         """
-        order, conf = cls(by, order_by), rows.sparkSession.conf
-        limit = int(conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-        largest = row_count
-        if row_count is None or (by and row_count > limit):
-            largest, row_count = _estimate_group_sizes(rows, by, min(1.0, _SAMPLES_PER_SLICE / limit))
-        if largest <= limit:
-            return order
-        tasks = int(conf.get("spark.sql.shuffle.partitions"))
-        slices = min(4 * math.ceil(row_count / limit), 8 * tasks, _MOST_SLICES)
-        fraction = min(1.0, _SAMPLES_PER_SLICE * slices / row_count)
-        return replace(order, cuts=order._choose_cuts(rows, fraction, slices))
+        return cls(by, order_by, find_slicing(rows, by, order_by, row_count))
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each group's rows from 1 without gaps."""
@@ -77,17 +53,17 @@ class GroupOrder:
 
     def rank(self, rows: DataFrame, name: str, *, dense: bool = False) -> DataFrame:
         """Rank rows from 1. Ties share a rank and, unless ``dense``, leave a gap after it."""
-        if self.cuts is None:
+        if self.slicing is None:
             rank = F.dense_rank() if dense else F.rank()
             return rows.withColumn(name, rank.over(self._window()).cast("bigint"))
-        # A cut cannot divide tied rows, so each distinct position is ranked once and joined back.
-        placed = rows.withColumn("_position", self._position())
-        ties = placed.groupBy("_position").agg((F.lit(1) if dense else F.count("*")).alias("_ties"))
-        ties = ties.withColumns({key: F.col(f"_position.group.c{at}") for at, key in enumerate(self.by)})
-        sort_keys = [f"_position.order.c{at}" for at in range(len(self.order_by))]
-        totals = replace(self, order_by=sort_keys).running_total(ties, "_ties", name)
-        ranks = totals.select("_position", (F.col(name) - F.col("_ties") + 1).alias(name))
-        return lookup(placed, ranks, ["_position"]).drop("_position")
+        # A cut cannot divide tied rows, so each distinct place in the order is ranked once and joined back.
+        placed = rows.withColumn("_tie", self._place())
+        fields = [F.col("_tie")[field] for field in placed.schema["_tie"].dataType.names]
+        ties = placed.groupBy("_tie").agg((F.lit(1) if dense else F.count("*")).alias("_size"))
+        by_tie = replace(self, order_by=fields[len(self.by) :])
+        totals = by_tie.running_total(ties.withColumns(dict(zip(self.by, fields))), "_size", name)
+        ranks = totals.select("_tie", (F.col(name) - F.col("_size") + 1).alias(name))
+        return lookup(placed, ranks, ["_tie"]).drop("_tie")
 
     def previous(self, rows: DataFrame, value: ColumnOrName, name: str) -> DataFrame:
         """``value`` on the row before; null for a group's first row. The order must have no ties."""
@@ -105,20 +81,23 @@ class GroupOrder:
             rows,
             name,
             inside_slice=F.last(value, ignorenulls=True).over(so_far),
-            summary=F.max_by(value, F.when(value.isNotNull(), self._position())),
-            from_other_slices=lambda summary, slices: F.last(summary, True).over(_before(slices)),
+            summary=F.max_by(value, F.when(value.isNotNull(), tuple_of(self.order_by))),
+            from_other_slices=lambda summary, slices: F.last(summary, ignorenulls=True).over(_before(slices)),
             combine=F.coalesce,
         )
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """Keep one of the rows that share a group and a place in the order."""
-        if self.cuts is not None:
+        if self.slicing is not None:
             return first_per_key(rows, [*self.by, *self.order_by], self.order_by)
         # In small groups this shares its shuffle and its sort with the windows that follow.
-        place = _struct_of(self.order_by)
-        is_copy = place.eqNullSafe(F.lag(place).over(self._window()))
+        is_copy = self._place().eqNullSafe(F.lag(self._place()).over(self._window()))
         return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Costly rows, ready for the next window. A sliced one reads its input twice, so they are then stored."""
+        return rows if self.slicing is None else materialize(rows, "window").rows
+
     def _add_up(self, rows: DataFrame, name: str, inside_slice: Column, slice_total: Column) -> DataFrame:
         return self._scan(
             rows,
@@ -134,20 +113,21 @@ class GroupOrder:
         rows: DataFrame,
         value: ColumnOrName,
         name: str,
-        step: Callable[[Column], Column],
+        step: Callable[[ColumnOrName], Column],
         nearest: Callable[[Column, Column], Column],
     ) -> DataFrame:
+        if self.slicing is None:
+            return rows.withColumn(name, step(value).over(self._window()))
         # The struct tells a neighbour whose value is null from having no neighbour in the slice.
-        boxed = F.struct(as_column(value).alias("value"))
-        scanned = self._scan(
+        boxed = tuple_of([value])
+        return self._scan(
             rows,
             name,
             inside_slice=step(boxed).over(self._window()),
-            summary=nearest(boxed, self._position()),
+            summary=nearest(boxed, tuple_of(self.order_by)),
             from_other_slices=lambda summary, slices: step(summary).over(slices),
-            combine=F.coalesce,
+            combine=lambda own, carried: F.coalesce(own, carried)["c0"],
         )
-        return scanned.withColumn(name, F.col(name)["value"])
 
     def _scan(
         self,
@@ -159,51 +139,26 @@ class GroupOrder:
         from_other_slices: Callable[[Column, WindowSpec], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        if self.cuts is None:
+        if self.slicing is None:
             return rows.withColumn(name, inside_slice)
-        sliced = rows.withColumns({"_slice": self._slice_number(), "_group": _struct_of(self.by)})
-        # Only a group that the cut at either end of a slice falls in can go on in another slice.
-        cut_groups = [F.get(self.cuts, F.col("_slice") - back)["group"] for back in (0, 1)]
-        summaries = (
-            sliced.where(F.col("_group").isin(*cut_groups))
-            .groupBy("_group", "_slice")
-            .agg(summary.alias("_summary"))
-        )
-        carried = from_other_slices(F.col("_summary"), Window.partitionBy("_group").orderBy("_slice"))
-        # At most two rows for each of at most _MOST_SLICES slices.
-        corrections = F.broadcast(summaries.select("_group", "_slice", carried.alias("_carried")))
+        sliced, group = self.slicing.assign(rows, self.by, self.order_by), tuple_of(self.by).alias("_group")
+        summaries = sliced.where(self.slicing.is_cut(self.by)).groupBy(SLICE, *self.by).agg(summary.alias("_summary"))
+        carried = from_other_slices(F.col("_summary"), Window.partitionBy(*self.by).orderBy(SLICE))
+        # One row per slice of a cut group: at most twice MOST_SLICES rows, whatever the size of the input.
+        corrections = F.broadcast(summaries.select(group, SLICE, carried.alias("_carried")))
         return (
             sliced.withColumn("_own", inside_slice)
-            .join(corrections, ["_group", "_slice"], "left")
-            .withColumn(name, combine(F.col("_own"), F.col("_carried")))
-            .drop("_group", "_slice", "_own", "_carried")
+            .select("*", group)
+            .join(corrections, ["_group", SLICE], "left")
+            .select(*rows.columns, combine(F.col("_own"), F.col("_carried")).alias(name))
         )
 
     def _window(self) -> WindowSpec:
-        keys = [*self.by] if self.cuts is None else [*self.by, "_slice"]
+        keys = [*self.by] if self.slicing is None else [*self.by, SLICE]
         return Window.partitionBy(*(sortable_keys(keys) if self.by else keys)).orderBy(*self.order_by)
 
-    def _position(self) -> Column:
-        return F.struct(_struct_of(self.by).alias("group"), _struct_of(self.order_by).alias("order"))
-
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, found by binary search."""
-        position = self._position()
-        strides = F.lit([2**power for power in reversed(range(_MOST_SLICES.bit_length()))])
-
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.get(self.cuts, found + stride - 1) <= position, found + stride).otherwise(found)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    def _choose_cuts(self, rows: DataFrame, fraction: float, slices: int) -> Column:
-        """Evenly spaced positions of a sample whose size depends on ``slices`` alone, as a literal array."""
-        sample = rows.select(self._position().alias("position")).sample(fraction=fraction, seed=_SEED)
-        ordered = sample.agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        spacing = F.ceil(F.size("positions") / slices)
-        cuts = F.array_distinct(F.filter("positions", lambda _, index: (index + 1) % spacing == 0))
-        as_json = ordered.select(F.to_json(cuts, _CUTS_AS_JSON)).first()[0]
-        return F.sort_array(F.from_json(F.lit(as_json), ordered.schema[0].dataType, _CUTS_AS_JSON))
+    def _place(self) -> Column:
+        return tuple_of([*self.by, *self.order_by])
 
 
 def leaderboard(rows: DataFrame, order_by: Sequence[ColumnOrName], size: int, rank: str) -> DataFrame:
@@ -212,17 +167,5 @@ def leaderboard(rows: DataFrame, order_by: Sequence[ColumnOrName], size: int, ra
     return best.select(F.row_number().over(Window.orderBy(*order_by)).alias(rank), "*")
 
 
-def _struct_of(columns: Sequence[ColumnOrName]) -> Column:
-    fields = [as_column(column) for column in columns] or [F.lit(0)]
-    return F.struct(*(field.alias(f"c{at}") for at, field in enumerate(fields)))
-
-
 def _before(slices: WindowSpec) -> WindowSpec:
     return slices.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _estimate_group_sizes(rows: DataFrame, by: Sequence[str], fraction: float) -> tuple[float, float]:
-    """The estimated number of rows in the largest group and in all groups."""
-    sizes = rows.select(*by).sample(fraction=fraction, seed=_SEED).groupBy(*by).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return (largest or 0) / fraction, (total or 0) / fraction

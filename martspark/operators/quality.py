@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -19,6 +19,7 @@ from martspark.functions.columns import ColumnOrName, all_of, all_present, as_co
 from martspark.functions.dates import moment
 from martspark.operators.dedup import collapse_repeats
 from martspark.operators.joins import flag_matches
+from martspark.operators.ordered import GroupOrder
 from martspark.operators.sets import union_all, union_sources
 
 
@@ -78,6 +79,10 @@ class ForeignKey(RowCheck):
         needs_parent = F.lit(self.required) | as_column(self.key).isNotNull()
         return found.withColumn(flag, ~F.col(flag) & needs_parent)
 
+    def count_violations(self, rows: DataFrame) -> DataFrame:
+        uses = rows.groupBy(as_column(self.key).alias("_value")).count()
+        return replace(self, key="_value").violations(uses).agg(F.sum("count"))
+
 
 @dataclass(frozen=True, eq=False)
 class NoRepeats(RowCheck):
@@ -86,9 +91,9 @@ class NoRepeats(RowCheck):
     id_column: str
 
     def mark(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
-        # Joining back on the unique id stays even, however often one row is repeated.
-        firsts = collapse_repeats(table, self.id_column).select(self.id_column, F.lit(False).alias(flag))
-        return rows.join(firsts, self.id_column, "left").withColumn(flag, F.col(flag).isNull())
+        compared = [column for column in table.columns if column != self.id_column]
+        numbered = GroupOrder.measured(table, compared, [self.id_column]).number(rows, flag)
+        return numbered.withColumn(flag, F.col(flag) > 1)
 
     def count_violations(self, rows: DataFrame) -> DataFrame:
         return collapse_repeats(rows, self.id_column, "_records").agg(F.sum(F.col("_records") - 1))
@@ -135,21 +140,30 @@ def status_of(violations: ColumnOrName) -> Column:
     return F.when(as_column(violations) == 0, "OK").otherwise("WARNING")
 
 
-def quality_report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``rule_name``, ``rows_checked``, ``violations`` and ``status``.
-
-    All plain rules share one scan, and a failing check never stops the others.
-    """
-    counters = {f"_check{at}": check for at, check in enumerate(checks)}
-    rules = {name: F.count_if(check.broken) for name, check in counters.items() if isinstance(check, Rule)}
-    counts = [rows.agg(F.count("*").alias("rows_checked"), *named(rules))]
-    counts += [check.count_violations(rows).toDF(name) for name, check in counters.items() if name not in rules]
-    outcomes = [
-        F.struct(F.lit(check.name).alias("rule_name"), F.coalesce(F.max(name), F.lit(0)).alias("violations"))
-        for name, check in counters.items()
+def count_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check with ``rule_name`` and ``violations``. All plain rules share one scan."""
+    rules = [check for check in checks if isinstance(check, Rule)]
+    counts = [
+        check.count_violations(rows).toDF("violations").select(F.lit(check.name).alias("rule_name"), "violations")
+        for check in checks
+        if check not in rules
     ]
-    gathered = union_all(counts).agg(F.max("rows_checked").alias("rows_checked"), F.array(*outcomes).alias("all"))
-    listed = gathered.select("rows_checked", F.inline("all"))
+    if rules:
+        outcomes = [F.struct(*named({"rule_name": F.lit(rule.name), "violations": F.count_if(rule.broken)})) for rule in rules]
+        counts.insert(0, rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes")))
+    return union_all(counts).fillna(0)
+
+
+def quality_report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One row per check: ``rule_name``, ``rows_checked``, ``violations`` and ``status``."""
+    # A rule that every row breaks counts the rows in the same scan as the other rules.
+    every_row = Rule("_every_row", F.lit(False))
+    is_total = F.col("rule_name") == every_row.name
+    gathered = count_violations(rows, [*checks, every_row]).agg(
+        F.max(F.when(is_total, F.col("violations"))).alias("rows_checked"),
+        F.collect_list(F.when(~is_total, F.struct("rule_name", "violations"))).alias("one_per_check"),
+    )
+    listed = gathered.select("rows_checked", F.inline("one_per_check"))
     return listed.select("rule_name", "rows_checked", "violations", status_of("violations").alias("status"))
 
 

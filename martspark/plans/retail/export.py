@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from martspark.functions.numbers import or_zero
 from martspark.functions.text import first_name, last_name
 from martspark.operators.dimensions import Dimension
 from martspark.operators.joins import lookup
+from martspark.runtime import concurrently, materialize
 from martspark.sources.inputs import read_input
 
 FIRST_DAY, LAST_DAY = date(2025, 1, 1), date(2026, 12, 31)
@@ -47,9 +49,21 @@ def members_of(dimension: Dimension, lines: DataFrame) -> DataFrame:
     return dimension.members(lines, first_by="line_no")
 
 
-def with_attributes(rows: DataFrame, export: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
-    """Add some of a dimension's attributes to rows that carry its natural key."""
-    return lookup(rows, members_of(dimension.narrowed_to(*attributes), export), dimension.natural_key)
+def with_attributes(totals: DataFrame, export: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
+    """Add some of a dimension's attributes to totals that carry its natural key."""
+    return lookup(totals, members_of(dimension.narrowed_to(*attributes), export), dimension.natural_key)
+
+
+def described_sales(export: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """The sales lines, with the dimensions' attributes in place of what each line says.
+
+    The members are stored first. Spark then knows their size and does not shuffle the lines for small ones.
+    """
+    steps = [partial(materialize, members_of(dimension, export), dimension.name) for dimension in dimensions]
+    lines = sales_lines(export)
+    for dimension, members in zip(dimensions, concurrently(export.sparkSession, *steps)):
+        lines = lookup(lines.drop(*dimension.attributes), members.rows, dimension.natural_key)
+    return lines
 
 
 def with_split_name(customers: DataFrame) -> DataFrame:

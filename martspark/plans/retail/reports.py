@@ -24,6 +24,7 @@ from martspark.plans.retail.export import (
     PRODUCT,
     REVENUE,
     STORE,
+    described_sales,
     line_count,
     read_export,
     revenue,
@@ -160,8 +161,7 @@ def sales_kpi_drilldown(
     levels: Sequence[str] = DRILL_DOWN_LEVELS,
 ) -> DataFrame:
     """The declared metrics for the whole chain and then per region, store and month."""
-    export = read_export(spark, data_dir)
-    lines = with_attributes(sales_lines(export).drop("store_region"), export, STORE, "store_region")
+    lines = described_sales(read_export(spark, data_dir), STORE.narrowed_to("store_region"))
     described = lines.select("*", F.col("store_region").alias("region"), sales_month())
     return drill_down(described, metrics or sales_metrics(), levels)
 

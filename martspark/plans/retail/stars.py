@@ -25,13 +25,13 @@ from martspark.plans.retail.export import (
     PAYMENT,
     PRODUCT,
     STORE,
+    described_sales,
     line_count,
     members_of,
     read_export,
     revenue,
     sales_lines,
     totals_or_zero,
-    with_attributes,
     with_split_name,
 )
 from martspark.plans.retail.star import Star
@@ -171,12 +171,8 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_readable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts as one wide table, with the region, category and customer name that the dimensions hold."""
-    export = read_export(spark, data_dir)
-    described = {STORE: "store_region", PRODUCT: "product_category", CUSTOMER: "customer_name"}
-    lines = sales_lines(export).drop(*described.values())
-    for dimension, attribute in described.items():
-        lines = with_attributes(lines, export, dimension, attribute)
-    return lines.select(
+    shown = [STORE.narrowed_to("store_region"), PRODUCT.narrowed_to("product_category"), CUSTOMER.narrowed_to("customer_name")]
+    return described_sales(read_export(spark, data_dir), *shown).select(
         "line_no", "order_date", "store_name", "store_region", "product_name", "product_category",
         "customer_name", "payment_type", "quantity", "total_amount",
     )

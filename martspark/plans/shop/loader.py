@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import all_present, holds
-from martspark.operators.joins import lookup
+from martspark.operators.joins import flag_matches
 from martspark.operators.loading import append_unseen, distinct_days, merge_into_days, on_days, upsert_into
 from martspark.operators.merging import upsert
 from martspark.operators.quality import gate_partitions
@@ -196,9 +196,11 @@ class ShopLoader:
         return merge_into_days(self.orders, orders.as_staged(deliveries), merge, moving_key=["order_id"])
 
     def _rebuild(self, deliveries: DataFrame, days: Sequence[date]) -> None:
-        # A later delivery may have moved an order to another day, so all deliveries of these orders count.
-        order_ids = deliveries.where(on_days("order_date", days)).select("order_id")
+        """Stage the orders that are now dated on these days or have since left them, and build the days."""
+        current, is_on_days = orders.current_orders(deliveries), on_days("order_date", days)
         if self.orders.has_rows():
-            order_ids = order_ids.union(self.orders.read_days(days).select("order_id"))
-        self.stage_orders(lookup(deliveries, order_ids.distinct(), ["order_id"], "left_semi"))
+            flagged = flag_matches(current, "order_id", self.orders.read_days(days), "order_id", "was_on_days")
+            self.stage_orders(materialize(flagged.where(is_on_days | F.col("was_on_days")), "orders").rows)
+        else:
+            self.stage_orders(current.where(is_on_days))
         self.build_days(days)

@@ -12,6 +12,7 @@ from martspark.operators.transfer import Compaction, compact
 from martspark.plans.trips.raw import MEASURES, PICKUP, read_trips
 from martspark.runtime import concurrently
 from martspark.sources.files import CSV, PARQUET
+from martspark.sources.tables import gathered_by
 from martspark.sources.warehouse import Warehouse
 
 MONTH_COLUMNS = ["pickup_year", "pickup_month"]
@@ -36,7 +37,7 @@ def trip_partitioned_layout(
 ) -> DataFrame:
     """Store all trips in year and month folders, and query one month, which opens only that month's files."""
     by_month = Warehouse(spark, warehouse_dir).table("bronze/trips_by_month", partition_by=MONTH_COLUMNS)
-    by_month.replace(with_pickup_month(read_trips(spark, data_dir)))
+    by_month.replace(gathered_by(with_pickup_month(read_trips(spark, data_dir)), *MONTH_COLUMNS))
     return by_month.read().where(F.col("pickup_month") == month).select("trip_id", *MONTH_COLUMNS, PICKUP, *MEASURES)
 
 

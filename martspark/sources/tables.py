@@ -48,7 +48,10 @@ class Version:
 
 
 class Table:
-    """A table that is replaced whole or appended to, optionally laid out in partition folders."""
+    """A table that is replaced whole or appended to, optionally laid out in partition folders.
+
+    Every task writes a file per partition that it meets. For more than a few, see :func:`gathered_by`.
+    """
 
     def __init__(
         self,
@@ -153,16 +156,10 @@ class Table:
 
     def _write(self, rows: DataFrame, previous: Version | None) -> tuple[list[str], int]:
         load = f"_load={_next_number(previous):06d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by:
-            # Unlike a repartition, this merges small partitions and spreads a huge one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         observed, row_count = counted(rows)
         write_files(observed, f"{self.path}/{load}", self.file_format, self.partition_by)
         written = row_count()
-        return (self._folders_of(load) if written else []), written
-
-    def _folders_of(self, load: str) -> list[str]:
-        return [load]
+        return ([load] if written else []), written
 
     def _extend(
         self, previous: Version | None, kept: list[str], rows: DataFrame, operation: str, notes: Notes | None
@@ -230,9 +227,17 @@ class DailyTable(Table):
         kept = [folder for folder in previous.folders if _day_of(folder) not in dropped] if previous else []
         return self._extend(previous, kept, rows, "replace_days", notes)
 
-    def _folders_of(self, load: str) -> list[str]:
-        prefix = f"{self.day_column}="
-        return [f"{load}/{name}" for name in self._folder.names(load) if name.startswith(prefix)]
+    def _write(self, rows: DataFrame, previous: Version | None) -> tuple[list[str], int]:
+        loads, row_count = super()._write(gathered_by(rows, self.day_column), previous)
+        return [f"{load}/{name}" for load in loads for name in self._folder.names(load) if "=" in name], row_count
+
+
+def gathered_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Bring each partition's rows together, so that it is written as few, evenly sized files.
+
+    Unlike a repartition, this merges small partitions and spreads a huge one over many tasks.
+    """
+    return rows.hint("rebalance", *partition_columns)
 
 
 def _next_number(previous: Version | None) -> int:
