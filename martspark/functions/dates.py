@@ -34,6 +34,17 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def utc_clock_time(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at an instant. A cast would use the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+
+
+def utc_instant(clock_time: ColumnOrName) -> Column:
+    """The instant at which a clock in UTC shows this time."""
+    seconds = (as_column(clock_time) - moment(_EPOCH)).cast("decimal(20,6)")
+    return F.timestamp_seconds(seconds)
+
+
 def date_of(timestamp: ColumnOrName) -> Column:
     return as_column(timestamp).cast("date")
 
@@ -77,8 +88,7 @@ def parse_iso_date(text: ColumnOrName) -> Column:
 def parse_iso_instant(text: ColumnOrName) -> Column:
     """ISO-8601 text with seconds and ``Z`` or an offset, as UTC. Other text gives null."""
     text = as_column(text)
-    instant = F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(_EPOCH))
+    return utc_clock_time(F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp")))
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:

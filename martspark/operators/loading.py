@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martspark.functions.columns import ColumnOrName, as_column, holds
+from martspark.functions.columns import ColumnOrName, as_column
+from martspark.operators.dimensions import assign_surrogate_keys, next_key
 from martspark.operators.merging import unseen_rows, upsert
 from martspark.sources.tables import DailyTable, Day, Table, Version
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-def split_loads(rows: DataFrame, in_first_load: Column) -> tuple[DataFrame, DataFrame]:
-    """Divide rows into those that meet a condition and all the rest."""
-    return rows.where(in_first_load), rows.where(~holds(in_first_load))
+def split_loads(rows: DataFrame, column: str, second_load_from: date | None) -> list[DataFrame]:
+    """The rows from before a day and then all others, undated ones included; without a day, one load."""
+    if second_load_from is None:
+        return [rows]
+    is_earlier = F.col(column) < F.lit(second_load_from.isoformat()).cast(rows.schema[column].dataType)
+    return [rows.where(is_earlier), rows.where(~is_earlier | F.col(column).isNull())]
 
 
 def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[str]:
@@ -61,6 +66,14 @@ def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], order_by:
     return table.append(unseen_rows(table.read_if_exists(), batch, keys, order_by))
 
 
+def append_numbered(table: Table, rows: DataFrame, id_column: str, arrival: str) -> DataFrame:
+    """Append rows under ids that continue the table's, in the order of ``arrival``, which the id replaces."""
+    start = next_key(table.read(), id_column) if table.has_rows() else 1
+    numbered = assign_surrogate_keys(rows, id_column, [arrival], start).drop(arrival)
+    table.append(numbered)
+    return numbered
+
+
 def after_high_water(source: DataFrame, column: str, stored: DataFrame | None, mark: str) -> DataFrame:
     """The source rows whose ``column`` is above the greatest stored ``mark``; all rows if there is none."""
     highest = None if stored is None else stored.agg(F.max(mark).cast("string")).first()[0]

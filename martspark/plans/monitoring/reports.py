@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from martspark.functions.columns import named
 from martspark.operators.aggregates import activity_summary
 from martspark.operators.quality import check_freshness
+from martspark.operators.sets import table_counts
 from martspark.sources.inputs import read_input
 from martspark.sources.run_log import ERROR, SKIPPED, SUCCESS
 
@@ -21,6 +23,10 @@ LOAD_TIMES = {
     "post_feed": "loaded_at",
     "run_log": "finished_at",
 }
+COUNTED_INPUTS = (
+    *LOAD_TIMES, "shop_products", "shop_stores", "retail_export", "taxi_trips", "account_states", "contact_prefs",
+    "country_docs",
+)
 
 
 def source_freshness(
@@ -55,3 +61,13 @@ def run_log_step_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_trail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who did what, how often, on how many days, and when first and last."""
     return activity_summary(read_input(spark, data_dir, "events"), ["user_id", "event_type"], "ts")
+
+
+def latest_run_log_entries(spark: SparkSession, data_dir: str, *, count: int = 25) -> DataFrame:
+    """The entries written last to the order loads' run log, newest first."""
+    return read_input(spark, data_dir, "run_log").orderBy(F.desc("log_id")).limit(count)
+
+
+def input_row_counts(spark: SparkSession, data_dir: str, *, inputs: Sequence[str] = COUNTED_INPUTS) -> DataFrame:
+    """The number of rows in each raw input, as a first check that a delivery is whole."""
+    return table_counts({name: read_input(spark, data_dir, name) for name in inputs})

@@ -22,3 +22,13 @@ AUDIT_SUMMARY = """
     SELECT user_id, event_type, count(*) AS action_count, min(ts) AS first_at, max(ts) AS last_at,
            count(DISTINCT CAST(ts AS DATE)) AS active_days
     FROM events GROUP BY ALL"""
+
+LATEST_LOG_ENTRIES = "FROM run_log ORDER BY log_id DESC LIMIT 25"
+
+INPUT_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}"
+    for table in (
+        "account_states", "api_responses", "contact_prefs", "country_docs", "order_feed", "post_feed",
+        "retail_export", "run_log", "shop_products", "shop_stores", "taxi_trips", "user_pulls",
+    )
+)

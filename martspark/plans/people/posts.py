@@ -12,16 +12,9 @@ from martspark.operators import quality
 from martspark.operators.dedup import first_per_key
 from martspark.operators.history import point_in_time_join
 from martspark.operators.joins import lookup
-from martspark.operators.loading import append_unseen
+from martspark.operators.loading import append_unseen, split_loads
 from martspark.operators.model_tests import ModelTests, report_tests, run_tests
-from martspark.plans.people.users import (
-    SECOND_LOAD_FROM,
-    address_history,
-    clean_users,
-    current_users,
-    read_pulls,
-    two_loads,
-)
+from martspark.plans.people.users import SECOND_LOAD_FROM, address_history, clean_users, current_users, read_pulls
 from martspark.runtime import materialize
 from martspark.sources.inputs import read_input
 from martspark.sources.warehouse import Warehouse, publish_view
@@ -61,7 +54,7 @@ def posts_ingest(
     if batch_no not in (None, 1, 2):
         raise ValueError("batch_no must be 1 or 2, or be left out for both.")
     warehouse = Warehouse(spark, warehouse_dir)
-    for number, batch in enumerate(two_loads(read_post_feed(spark, data_dir), second_load_from), 1):
+    for number, batch in enumerate(split_loads(read_post_feed(spark, data_dir), "loaded_at", second_load_from), 1):
         if batch_no in (None, number):
             ingest_posts(warehouse, batch)
     return warehouse.table(STAGED_POSTS).read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import named
-from martspark.functions.dates import moment, parse_iso_instant
+from martspark.functions.dates import parse_iso_instant
 from martspark.functions.text import join_with_space, match_key, phone_key, proper_name
 from martspark.operators.dedup import last_per_key
 from martspark.operators.history import apply_snapshots
@@ -29,10 +29,6 @@ def read_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def two_loads(rows: DataFrame, second_load_from: date) -> tuple[DataFrame, DataFrame]:
-    return split_loads(rows, F.col("loaded_at") < moment(second_load_from))
-
-
 def current_users(pulls: DataFrame) -> DataFrame:
     """Each user as the latest pull that shows them."""
     return last_per_key(pulls, ["user_id"], ["loaded_at"])
@@ -73,11 +69,15 @@ def ingest_users(warehouse: Warehouse, pulls: DataFrame) -> None:
 
 
 def users_ingest(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, second_load_from: date = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    second_load_from: date | None = SECOND_LOAD_FROM,
 ) -> DataFrame:
     """Stage the older pulls, merge the newer ones into them, and return the one row per user."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for pulls in two_loads(read_pulls(spark, data_dir), second_load_from):
+    for pulls in split_loads(read_pulls(spark, data_dir), "loaded_at", second_load_from):
         ingest_users(warehouse, pulls)
     return warehouse.table("staging/users").read()
 
@@ -88,11 +88,15 @@ def user_dimension_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_address_snapshot(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, second_load_from: date = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    second_load_from: date | None = SECOND_LOAD_FROM,
 ) -> DataFrame:
     """Build the address history from the older pulls, then apply the newer ones to it."""
     history = Warehouse(spark, warehouse_dir).table("snapshots/user_addresses")
-    for pulls in two_loads(read_pulls(spark, data_dir), second_load_from):
+    for pulls in split_loads(read_pulls(spark, data_dir), "loaded_at", second_load_from):
         history.replace(address_history(pulls, history.read_if_exists()), "snapshot")
     return history.read()
 

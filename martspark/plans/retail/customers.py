@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martspark.functions.columns import all_present
 from martspark.operators.dedup import last_per_key
@@ -58,12 +57,16 @@ def record_previous_city(dimension: Table, lines: DataFrame) -> None:
     dimension.replace(apply_previous_value(dimension.read_if_exists(), city_observations(lines), "customer_id", "city"))
 
 
-def _two_loads(spark: SparkSession, data_dir: str, second_load_from: date) -> tuple[DataFrame, DataFrame]:
-    return split_loads(read_export(spark, data_dir), F.col("order_date") < second_load_from)
+def _two_loads(spark: SparkSession, data_dir: str, second_load_from: date | None) -> list[DataFrame]:
+    return split_loads(read_export(spark, data_dir), "order_date", second_load_from)
 
 
 def customer_dimension_incremental(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, second_load_from: date = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    second_load_from: date | None = SECOND_LOAD_FROM,
 ) -> DataFrame:
     """Number the customers of the older lines, then add those of the newer ones without renumbering."""
     dimension = Warehouse(spark, warehouse_dir).table("customers/dim_customer")
@@ -73,7 +76,11 @@ def customer_dimension_incremental(
 
 
 def customer_history_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, second_load_from: date = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    second_load_from: date | None = SECOND_LOAD_FROM,
 ) -> DataFrame:
     """Build the type 2 customer dimension from the older lines, then apply the moves in the newer ones."""
     history = Warehouse(spark, warehouse_dir).table("customers/dim_customer_history")
@@ -83,7 +90,11 @@ def customer_history_load(
 
 
 def customer_previous_city(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, second_load_from: date = SECOND_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    second_load_from: date | None = SECOND_LOAD_FROM,
 ) -> DataFrame:
     """Build the type 3 customer dimension from the older lines, then apply the moves in the newer ones."""
     dimension = Warehouse(spark, warehouse_dir).table("customers/dim_customer_city")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import day_name, day_part, iso_weekday, weekday_name
-from martspark.functions.numbers import rounded_ratio
+from martspark.functions.numbers import or_zero, rounded_ratio
 from martspark.operators.aggregates import (
     DistinctCount,
     Formula,
@@ -76,6 +76,12 @@ def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("avg_line_amount", _revenue_per("line_count"))
 
 
+def category_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold, lines and revenue for each brand within each category."""
+    products = _product_sales(read_export(spark, data_dir), "product_category", "product_brand")
+    return products.groupBy("category", "brand").agg(F.count("*").alias("product_count"), *summed_totals())
+
+
 def best_selling_products(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The products with the highest revenue; ties go to the name that sorts first."""
     products = _product_sales(read_export(spark, data_dir), "product_category", "product_brand")
@@ -127,6 +133,17 @@ def region_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return GroupOrder(["region"], ["sales_date"]).running_total(days, "day_revenue", "running_revenue")
 
 
+def region_revenue_trend(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
+    """Each region's daily revenue beside its mean over the last ``days`` and its revenue ``days`` earlier.
+
+    Both go by the calendar: a day without sales counts as 0.
+    """
+    by_day = Window.partitionBy("region").orderBy(F.unix_date("sales_date"))
+    recent, earlier = (F.sum("day_revenue").over(by_day.rangeBetween(*ends)) for ends in ((1 - days, 0), (-days, -days)))
+    trend = {"moving_avg_revenue": rounded_ratio(recent, F.lit(days), 20, 2), "earlier_revenue": or_zero(earlier, REVENUE)}
+    return _region_days(read_export(spark, data_dir)).withColumns(trend)
+
+
 def store_day_part_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales by part of the day, without the lines whose hour is missing or impossible."""
     timed = sales_lines(read_export(spark, data_dir)).where(F.col("order_hour").between(0, 23))

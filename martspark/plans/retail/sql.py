@@ -212,6 +212,11 @@ CATEGORY_SALES = f"""
            {rounded_ratio("revenue", "line_count", 20, 2)} AS avg_line_amount
     FROM facts JOIN products USING (product_name) GROUP BY category"""
 
+BRAND_SALES = f"""
+    WITH {_STAR}
+    SELECT category, brand, count(DISTINCT product_name) AS product_count, {_TOTALS}
+    FROM facts JOIN products USING (product_name) GROUP BY ALL"""
+
 BEST_SELLERS = f"""
     WITH {_STAR}
     SELECT product_name, category, brand, CAST(sum(quantity) AS BIGINT) AS quantity_sold, {_REVENUE} AS revenue
@@ -242,6 +247,14 @@ REGION_RUNNING_REVENUE = f"""
            CAST(sum(day_revenue) OVER (PARTITION BY region ORDER BY order_date) AS DECIMAL(30,2)) AS running_revenue
     FROM facts JOIN stores USING (store_name) GROUP BY region, order_date"""
 
+REGION_TRENDS = f"""
+    WITH days AS ({REGION_RUNNING_REVENUE})
+    SELECT d.region, d.sales_date, d.day_revenue,
+           {rounded_ratio("sum(e.day_revenue) FILTER (e.sales_date > d.sales_date - 7)", "7", 20, 2)} AS moving_avg_revenue,
+           coalesce(max(e.day_revenue) FILTER (e.sales_date = d.sales_date - 7), 0) AS earlier_revenue
+    FROM days d JOIN days e ON d.region IS NOT DISTINCT FROM e.region AND d.sales_date - e.sales_date BETWEEN 0 AND 7
+    GROUP BY ALL"""
+
 DAY_PART_SALES = f"""
     WITH {_STAR}
     SELECT store_name, {_DAY_PART} AS day_part, {_TOTALS} FROM facts WHERE order_hour BETWEEN 0 AND 23 GROUP BY ALL"""

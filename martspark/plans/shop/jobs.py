@@ -42,10 +42,24 @@ def _fetched_before(day: date) -> Column:
     return F.col("fetched_at") < moment(day)
 
 
-def daily_product_sales_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stage the order feed, label it from the master files and publish sales per day, store and product."""
-    shop = ShopLoader(Warehouse(spark, warehouse_dir))
-    shop.load(read_feed(spark, data_dir), *read_masters(spark, data_dir))
+def daily_product_sales_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    day: date | None = None,
+    calendar: SourceCalendar = SourceCalendar(),
+) -> DataFrame:
+    """Stage the order feed, label it from the master files and publish sales per day, store and product.
+
+    With a ``day`` only that one is staged and built.
+    """
+    shop, feed = ShopLoader(Warehouse(spark, warehouse_dir), calendar), read_feed(spark, data_dir)
+    if day is None:
+        shop.load(feed, *read_masters(spark, data_dir))
+    else:
+        shop.refresh_masters(*read_masters(spark, data_dir))
+        shop.run_day(feed, day)
     return shop.sales.read()
 
 
@@ -67,11 +81,11 @@ def orders_staging_upsert(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date = LAST_PUBLICATION,
+    second_load_from: date | None = LAST_PUBLICATION,
 ) -> DataFrame:
     """Keep one current row per order: stage the older deliveries, then merge the newer ones into them."""
     shop = ShopLoader(Warehouse(spark, warehouse_dir))
-    for deliveries in split_loads(read_feed(spark, data_dir), _fetched_before(second_load_from)):
+    for deliveries in split_loads(read_feed(spark, data_dir), "fetched_at", second_load_from):
         shop.stage_orders(deliveries)
     return shop.orders.read().drop("delivery_id")
 
@@ -116,21 +130,25 @@ def daily_sales_backfill(
     first_day: date = date(2026, 3, 25),
     last_day: date = date(2026, 4, 3),
     published_before: date = LAST_PUBLICATION,
+    calendar: SourceCalendar = SourceCalendar(),
 ) -> DataFrame:
     """Rebuild a range of days of the sales table from the whole feed, and leave the other days alone.
 
     A warehouse without sales is first built from the deliveries fetched before ``published_before``.
     """
-    shop, feed = ShopLoader(Warehouse(spark, warehouse_dir)), read_feed(spark, data_dir)
+    shop, feed = ShopLoader(Warehouse(spark, warehouse_dir), calendar), read_feed(spark, data_dir)
+    calendar.require_range(first_day, last_day)
     if not shop.sales.exists():
         shop.load(feed.where(_fetched_before(published_before)), *read_masters(spark, data_dir))
     shop.backfill(feed, first_day, last_day)
     return shop.sales.read()
 
 
-def orders_audited_daily_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def orders_audited_daily_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, calendar: SourceCalendar = SourceCalendar()
+) -> DataFrame:
     """Stage each day's orders all or nothing, and return what this run logged for every day."""
-    shop = ShopLoader(Warehouse(spark, warehouse_dir))
+    shop = ShopLoader(Warehouse(spark, warehouse_dir), calendar)
     shop.stage_whole_days(read_feed(spark, data_dir))
     entries = shop.log.read().where((F.col("run_id") == shop.log.run_id) & (F.col("step_name") == LOAD_ORDERS))
     return entries.select("logical_date", "status", "rows_received", "rows_loaded", "message")

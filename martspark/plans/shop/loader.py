@@ -38,12 +38,15 @@ class SourceCalendar:
     def covers(self, day: date) -> bool:
         return self.first_day <= day <= self.last_day
 
-    def days(self, first: date, last: date) -> list[date]:
-        """The days of an inclusive range, which must be in order and covered."""
+    def require_range(self, first: date, last: date) -> None:
+        """Refuse a range that is reversed or not covered."""
         if first > last:
             raise ValueError(f"The range starts on {first}, after its end on {last}.")
         if not (self.covers(first) and self.covers(last)):
             raise ValueError(f"The source only covers {self.first_day} to {self.last_day}.")
+
+    def days(self, first: date, last: date) -> list[date]:
+        self.require_range(first, last)
         return [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
     def finished_days(self) -> list[date]:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import date_of, day_name
 from martspark.functions.numbers import band, exact_mean, finite, finite_above, is_finite, rounded_ratio, two_decimals
 from martspark.operators.dedup import first_and_last_per_key, top_per_key
-from martspark.operators.joins import flag_matches, without_matches
+from martspark.operators.joins import flag_matches, lookup, without_matches
 from martspark.operators.ordered import GroupOrder
 from martspark.plans.trips.raw import DROPOFF, PICKUP, pickup_date, read_trips, trip_count
 from martspark.runtime import literal_table
@@ -26,19 +26,23 @@ CLASS_EDGES, CLASS_LABELS = (1, 5), ("short", "medium", "long")
 
 TRIPS_VIEW = "raw_trips"
 
-# Spark SQL with the result of ``daily_fares``. A mean is cut to thousandths before it is rounded, which is exact.
+# Spark SQL with the result of ``daily_fares``. A mean is cut off after its thousandths and then rounded.
 DAILY_FARES_QUERY = f"""
-    SELECT pickup_date, count(*) AS trip_count,
-           try_cast(cast(sum(fare) * 1000 - try_mod(sum(fare) * 1000, count(fare)) AS DECIMAL(38,0))
-                    / nullif(count(fare) * 1000, 0) AS DECIMAL(18,2)) AS avg_fare,
-           try_cast(sum(fare) AS DECIMAL(28,2)) AS total_fare,
-           try_cast(cast(sum(miles) * 1000 - try_mod(sum(miles) * 1000, count(miles)) AS DECIMAL(38,0))
-                    / nullif(count(miles) * 1000, 0) AS DECIMAL(18,2)) AS avg_distance
-    FROM (
-        SELECT cast({PICKUP} AS DATE) AS pickup_date, try_cast(nanvl(fare_amount, NULL) AS DECIMAL(28,2)) AS fare,
+    WITH exact AS (
+        SELECT cast({PICKUP} AS DATE) AS pickup_date,
+               try_cast(nanvl(fare_amount, NULL) AS DECIMAL(28,2)) AS fare,
                try_cast(nanvl(trip_distance, NULL) AS DECIMAL(28,2)) AS miles
-        FROM {TRIPS_VIEW})
-    GROUP BY pickup_date"""
+        FROM {TRIPS_VIEW}),
+    days AS (
+        SELECT pickup_date, count(*) AS trip_count,
+               sum(fare) AS fares, nullif(count(fare), 0) AS priced,
+               sum(miles) AS miles, nullif(count(miles), 0) AS measured
+        FROM exact GROUP BY pickup_date)
+    SELECT pickup_date, trip_count,
+           try_cast((fares * 1000 - fares * 1000 % priced) / priced / 1000 AS DECIMAL(18,2)) AS avg_fare,
+           try_cast(fares AS DECIMAL(28,2)) AS total_fare,
+           try_cast((miles * 1000 - miles * 1000 % measured) / measured / 1000 AS DECIMAL(18,2)) AS avg_distance
+    FROM days"""
 
 
 def daily_fares(trips: DataFrame) -> DataFrame:
@@ -64,14 +68,29 @@ def _holiday_calendar(spark: SparkSession, holidays: DataFrame | None) -> DataFr
     return literal_table(spark, HOLIDAYS, "holiday_date date, holiday_name string") if holidays is None else holidays
 
 
+def _fares_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sums and counts, so that the calendar is joined to days and not to trips."""
+    fares = read_trips(spark, data_dir).select(pickup_date(), two_decimals("fare_amount").alias("fare"))
+    return fares.groupBy("pickup_date").agg(trip_count(), F.sum("fare").alias("fares"), F.count("fare").alias("priced"))
+
+
+def _trips_and_mean_fare() -> list[Column]:
+    mean_fare = rounded_ratio(F.sum("fares"), F.sum("priced"), 18, 2)
+    return [F.sum("trip_count").alias("trip_count"), mean_fare.alias("avg_fare")]
+
+
 def holiday_fare_comparison(spark: SparkSession, data_dir: str, *, holidays: DataFrame | None = None) -> DataFrame:
     """Trips and mean fare on holidays and on other days. ``holidays`` is a table with a ``holiday_date``."""
-    fares = read_trips(spark, data_dir).select(pickup_date(), two_decimals("fare_amount").alias("fare"))
-    days = fares.groupBy("pickup_date").agg(trip_count(), F.sum("fare").alias("total"), F.count("fare").alias("fares"))
-    flagged = flag_matches(days, "pickup_date", _holiday_calendar(spark, holidays), "holiday_date", "is_holiday")
-    return flagged.groupBy("is_holiday").agg(
-        F.sum("trip_count").alias("trip_count"), rounded_ratio(F.sum("total"), F.sum("fares"), 18, 2).alias("avg_fare")
-    )
+    days, calendar = _fares_per_day(spark, data_dir), _holiday_calendar(spark, holidays)
+    flagged = flag_matches(days, "pickup_date", calendar, "holiday_date", "is_holiday")
+    return flagged.groupBy("is_holiday").agg(*_trips_and_mean_fare())
+
+
+def holiday_trip_summary(spark: SparkSession, data_dir: str, *, holidays: DataFrame | None = None) -> DataFrame:
+    """Trips and mean fare on each holiday that had any. ``holidays`` also needs a ``holiday_name``."""
+    days = _fares_per_day(spark, data_dir).withColumnRenamed("pickup_date", "holiday_date")
+    calendar = _holiday_calendar(spark, holidays).select("holiday_date", "holiday_name").distinct()
+    return lookup(calendar, days, ["holiday_date"], "inner").groupBy(calendar.columns).agg(*_trips_and_mean_fare())
 
 
 def _timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,14 @@ DAILY_FARES = f"""
 HOLIDAY_FARES = f"""
     WITH {_TRIPS} SELECT is_holiday, count(*) AS trip_count, {_mean("fare")} AS avg_fare FROM trips GROUP BY is_holiday"""
 
+TRIPS_PER_HOLIDAY = f"""
+    WITH {_TRIPS}
+    SELECT pickup_date AS holiday_date,
+           CASE day(pickup_date) WHEN 1 THEN 'New Year''s Day' WHEN 18 THEN 'Martin Luther King Jr. Day'
+                ELSE 'Presidents'' Day' END AS holiday_name,
+           count(*) AS trip_count, {_mean("fare")} AS avg_fare
+    FROM trips WHERE is_holiday GROUP BY ALL"""
+
 WEEKDAY_TRIP_CLASSES = f"""
     WITH {_TRIPS}
     SELECT dayname(pickup_date) AS day_name,

@@ -26,14 +26,18 @@ COUNTRY_DOCUMENT = """
 
 STAGED_COUNTRIES = "staging/country_metadata"
 
-# The log line lists the largest groups only; the full list is the continent report.
+# How many entries the summary lines in the run log list at most.
 _CONTINENTS_LOGGED = 50
 _MOST_POPULOUS_LOGGED = 5
 
 
-def read_country_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_countries(raw_documents: DataFrame) -> DataFrame:
     """The documents that are whole JSON objects, parsed into the struct ``country``."""
-    return parse_documents(read_input(spark, data_dir, "country_docs"), "payload", COUNTRY_DOCUMENT, "country")
+    return parse_documents(raw_documents, "payload", COUNTRY_DOCUMENT, "country")
+
+
+def read_country_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_countries(read_input(spark, data_dir, "country_docs"))
 
 
 def flatten_countries(documents: DataFrame) -> DataFrame:
@@ -48,16 +52,6 @@ def flatten_countries(documents: DataFrame) -> DataFrame:
     return documents.select("doc_no", *named(columns))
 
 
-def continent_totals(countries: DataFrame) -> DataFrame:
-    totals = {column: F.sum(F.col(column).cast("decimal(20,0)")) for column in ("population", "area_km2")}
-    return countries.groupBy("continent").agg(F.count("*").alias("country_count"), *named(totals))
-
-
-def country_continent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries, population and area per continent."""
-    return continent_totals(flatten_countries(read_country_documents(spark, data_dir)))
-
-
 def country_table_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the country table, numbered from the most populous down, and log what it now holds."""
     warehouse, countries = Warehouse(spark, warehouse_dir), flatten_countries(read_country_documents(spark, data_dir))
@@ -65,10 +59,10 @@ def country_table_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str
     numbered = assign_surrogate_keys(countries, "country_id", [most_populous_first, "doc_no"])
     stored = warehouse.refresh("countries/countries", stamped(numbered))
 
-    continents = continent_totals(stored).orderBy(F.desc("country_count"), "continent").limit(_CONTINENTS_LOGGED)
+    continents = stored.groupBy("continent").count().orderBy(F.desc("count"), "continent").limit(_CONTINENTS_LOGGED)
     largest = stored.orderBy("country_id").limit(_MOST_POPULOUS_LOGGED)
     summaries = {
-        "countries per continent": continents.select("continent", "country_count"),
+        "countries per continent": continents,
         "most populous countries": largest.select("country_name", "population"),
     }
     listed = concurrently(spark, *(summary.collect for summary in summaries.values()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import all_present, named
-from martspark.functions.dates import moment, parse_iso_date
+from martspark.functions.dates import parse_iso_date
 from martspark.operators import quality
 from martspark.operators.cleaning import parse_documents, unzip_series
 from martspark.operators.dedup import last_per_key
@@ -127,7 +127,7 @@ def weather_staging_upsert(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date = date(2026, 3, 15),
+    second_load_from: date | None = date(2026, 3, 15),
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
@@ -136,7 +136,7 @@ def weather_staging_upsert(
     ``first_day`` and ``last_day`` make it a backfill of those days.
     """
     weather = WeatherLoader(Warehouse(spark, warehouse_dir))
-    for answers in split_loads(read_answers(spark, data_dir, "daily"), F.col("fetched_at") < moment(second_load_from)):
+    for answers in split_loads(read_answers(spark, data_dir, "daily"), "fetched_at", second_load_from):
         weather.stage(answers, first_day, last_day)
     return weather.staged.read().select(*READING_KEY, *COORDINATES, *MEASURES)
 

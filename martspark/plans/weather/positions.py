@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import all_of, named
@@ -32,14 +32,19 @@ def positions(answers: DataFrame) -> DataFrame:
     return read.where(is_usable).withColumns({name: F.col(name).try_cast(_DEGREES) for name in COORDINATES})
 
 
+def current_measures() -> list[Column]:
+    """The typed measures of a parsed ``answer``. One that is missing or does not fit is null."""
+    return [
+        F.col("answer.current.temperature_2m").try_cast("decimal(5,1)").alias("temp_c"),
+        F.col("answer.current.wind_speed_10m").try_cast("decimal(5,1)").alias("wind_speed_kmh"),
+        whole_number("answer.current.weather_code", "int").alias("weather_code"),
+    ]
+
+
 def current_weather(answers: DataFrame) -> DataFrame:
     """The last readable answer for each pair of coordinates that was asked about."""
-    columns = {name: F.col(name).cast(_DEGREES) for name in COORDINATES} | {
-        "temp_c": F.col("answer.current.temperature_2m").try_cast("decimal(5,1)"),
-        "wind_speed_kmh": F.col("answer.current.wind_speed_10m").try_cast("decimal(5,1)"),
-        "weather_code": whole_number("answer.current.weather_code", "int"),
-    }
-    read = parse_documents(answers, "body", CURRENT_ANSWER, "answer").select(*named(columns), "response_id")
+    place = [F.col(name).cast(_DEGREES) for name in COORDINATES]
+    read = parse_documents(answers, "body", CURRENT_ANSWER, "answer").select(*place, *current_measures(), "response_id")
     return last_per_key(read, COORDINATES, ["response_id"]).drop("response_id")
 
 

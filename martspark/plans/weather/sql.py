@@ -27,11 +27,6 @@ NUMBERED_COUNTRIES = f"""
     SELECT doc_no, row_number() OVER (ORDER BY population DESC, doc_no) AS country_id, * EXCLUDE doc_no
     FROM ({_FLAT_COUNTRIES})"""
 
-CONTINENT_TOTALS = f"""
-    SELECT continent, count(*) AS country_count, CAST(sum(population) AS DECIMAL(30,0)) AS population,
-           CAST(sum(area_km2) AS DECIMAL(30,0)) AS area_km2
-    FROM ({_FLAT_COUNTRIES}) GROUP BY continent"""
-
 DENSEST_COUNTRIES = f"""
     SELECT CAST(row_number() OVER (ORDER BY density DESC, doc_no) AS INTEGER) AS density_rank, * EXCLUDE doc_no
     FROM (SELECT *, if(area_km2 > 0, {rounded_ratio("population", "area_km2", 22, 2)}, 0) AS density

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    def writing_with(self, **options: str) -> FileFormat:
+        return replace(self, write_options={**self.write_options, **options})
+
 
 def csv_format(separator: str = ",", encoding: str = "UTF-8", *, line_breaks: bool = True) -> FileFormat:
     """CSV with a header and doubled quotes. A wrong header or a malformed row fails the read.
@@ -52,15 +55,15 @@ JSON = FileFormat("json", {"multiLine": "true"})
 JSON_LINES = FileFormat("json", {"mode": "FAILFAST"}, _MICROSECONDS)
 PARQUET = FileFormat("parquet")
 
-_BY_SUFFIX = {"csv": CSV, "json": JSON, "jsonl": JSON_LINES, "parquet": PARQUET}
+FORMATS_BY_SUFFIX = {"parquet": PARQUET, "csv": CSV, "jsonl": JSON_LINES, "json": JSON}
 
 
 def format_of(path: str) -> FileFormat:
     """The format that the suffix of a file or folder stands for."""
     suffix = path.rstrip("/").rpartition(".")[2].lower()
-    if suffix not in _BY_SUFFIX:
-        raise ValueError(f"Cannot tell the format of {path}; expected one of {sorted(_BY_SUFFIX)}.")
-    return _BY_SUFFIX[suffix]
+    if suffix not in FORMATS_BY_SUFFIX:
+        raise ValueError(f"Cannot tell the format of {path}; expected one of {sorted(FORMATS_BY_SUFFIX)}.")
+    return FORMATS_BY_SUFFIX[suffix]
 
 
 def legacy_encodings(spark: SparkSession) -> AbstractContextManager[None]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,15 +16,17 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def holds(self, name: str) -> bool:
+        return self._file_system.exists(self._at(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in the folder or one of its subfolders, without hidden ones."""
-        folder = self._at(subfolder)
-        if not self._file_system.exists(folder):
+        if not self.holds(subfolder):
             return []
-        entries = self._file_system.listStatus(folder)
+        entries = self._file_system.listStatus(self._at(subfolder))
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith("."))
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martspark.sources.files import FileFormat, format_of, read_files
+from martspark.sources.files import FORMATS_BY_SUFFIX, FileFormat, format_of, read_files
+from martspark.sources.folders import Folder
 
 SCHEMAS = {
     "order_feed": """
@@ -67,8 +68,12 @@ SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input ``name`` from ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return read_input_file(spark, f"{data_dir}/{name}.parquet", name)
+    """Read the input ``name`` from the file or folder ``<name>.parquet``, or else ``.csv``, ``.jsonl`` or ``.json``."""
+    folder = Folder(spark, data_dir)
+    for suffix in FORMATS_BY_SUFFIX:
+        if folder.holds(f"{name}.{suffix}"):
+            return read_input_file(spark, f"{data_dir}/{name}.{suffix}", name)
+    raise FileNotFoundError(f"{data_dir} holds no input named {name}.")
 
 
 def read_input_file(

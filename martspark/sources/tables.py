@@ -91,9 +91,10 @@ class Table:
         latest = self.latest()
         return latest is not None and bool(latest.folders)
 
-    def note(self, name: str, default: Any = None) -> Any:
+    def note(self, name: str) -> Any:
+        """A bookmark that a job published with the table, or ``None``."""
         latest = self.latest()
-        return default if latest is None else latest.notes.get(name, default)
+        return None if latest is None else latest.notes.get(name)
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the numbered version, by default the current one."""

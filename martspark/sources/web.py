@@ -40,6 +40,10 @@ _RESULT = pa.schema([("outcome", pa.string()), ("statuses", pa.list_(pa.int32())
 _REQUESTS_IN_MEMORY = 2_000
 
 
+class ServiceError(Exception):
+    """A service did not give an answer that the job needs."""
+
+
 @dataclass(frozen=True)
 class HttpService:
     """GET requests to a URL template whose ``{fields}`` are filled from the request's columns."""
@@ -60,12 +64,16 @@ class HttpService:
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard to try, and how hard to press the service: at most ``tasks`` times ``threads`` calls at once."""
+    """How hard to try, and how hard to press the service: at most ``tasks`` times ``threads`` calls at once.
+
+    ``answer_type`` is ``dict`` for a service that answers with JSON objects and ``list`` for arrays.
+    """
 
     attempts: int = 3
     first_wait_seconds: float = 2.0
     tasks: int = 4
     threads: int = 8
+    answer_type: type = dict
 
     def wait_before(self, attempt_no: int) -> float:
         """No wait before the first attempt, then one that doubles."""
@@ -75,7 +83,7 @@ class FetchPolicy:
 def fetch(requests: DataFrame, keys: Sequence[str], service: Service, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Call the service for every request, and return its ``keys``, ``outcome``, ``statuses`` and ``body``.
 
-    An attempt succeeds with a status below 400 and a whole JSON object. A 4xx status other than 429 is
+    An attempt succeeds with a status below 400 and a whole JSON answer. A 4xx status other than 429 is
     final; everything else is tried again. ``statuses`` has one entry per attempt. The results are stored
     before they are returned, so using them twice does not call the service twice.
     """
@@ -98,23 +106,31 @@ def fetch_and_record(
     """
     results = fetch(requests, keys, service, policy).withColumn("run_id", F.lit(warehouse.log.run_id))
     answers = results.where(F.col("outcome") == SUCCESS).select("run_id", *keys, "body")
-    attempts = results.select("run_id", *keys, F.posexplode("statuses").alias("attempt_no", "http_status"))
+    statuses = results.select("run_id", *keys, F.posexplode("statuses").alias("attempt_no", "http_status"))
+    attempts = statuses.withColumn("attempt_no", F.col("attempt_no") + 1)
     concurrently(
         warehouse.spark,
         partial(warehouse.table(f"raw/{name}/answers", file_format=JSON_LINES).append, answers),
-        partial(warehouse.table(f"raw/{name}/attempts").append, attempts.withColumn("attempt_no", F.col("attempt_no") + 1)),
+        partial(warehouse.table(f"raw/{name}/attempts").append, attempts),
     )
     return results.selectExpr(
         *keys, "outcome", "size(statuses) AS attempts", "try_element_at(statuses, -1) AS http_status", "body"
     )
 
 
-def enrich_from_service(
-    rows: DataFrame, keys: Sequence[str], service: Service, policy: FetchPolicy = FetchPolicy()
+def fetch_all_or_fail(
+    warehouse: Warehouse, name: str, requests: DataFrame, service: Service, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
-    """Add the service's answer about each row's keys as ``body``. Each distinct key is asked about once."""
-    answers = fetch(rows.select(*keys).dropna().distinct(), keys, service, policy)
-    return rows.join(answers.select(*keys, "body"), list(keys), "left")
+    """The requests with their ``body``, logged as the step ``extract_<name>``, which fails if any of them does.
+
+    For extracts whose later steps would take a missing answer for an empty one.
+    """
+    with warehouse.log.step(f"extract_{name}") as entry:
+        results = fetch_and_record(warehouse, name, requests, requests.columns, service, policy)
+        entry.rows_received, entry.rows_loaded = results.agg(F.count("*"), F.count("body")).first()
+        if entry.rows_loaded < entry.rows_received:
+            raise ServiceError(f"Only {entry.rows_loaded} of {entry.rows_received} requests for {name} succeeded.")
+    return results.select(*requests.columns, "body")
 
 
 def _fetch_partition(
@@ -141,25 +157,25 @@ def _fetch_all(
         answers = pool.map(service, [request for request, _ in waiting], [attempt_no] * len(waiting))
         answered = [(entry, answer) for entry, answer in zip(waiting, answers) if answer is not None]
         for (_, result), (status, body) in answered:
-            outcome = _outcome(status, body)
+            outcome = _outcome(status, body, policy.answer_type)
             result["statuses"].append(status)
             result.update(outcome=outcome, body=body if outcome == SUCCESS else None)
         waiting = [(request, result) for (request, result), _ in answered if result["outcome"] == GAVE_UP]
     return results
 
 
-def _outcome(status: int | None, body: str | None) -> str:
+def _outcome(status: int | None, body: str | None, answer_type: type) -> str:
     """The request's outcome if this attempt were its last."""
     if status is None:
         return GAVE_UP
     if 400 <= status < 500 and status != http.HTTPStatus.TOO_MANY_REQUESTS:
         return PERMANENT_ERROR
-    return SUCCESS if status < 400 and _is_json_object(body) else GAVE_UP
+    return SUCCESS if status < 400 and _is_whole_json(body, answer_type) else GAVE_UP
 
 
-def _is_json_object(body: str | None) -> bool:
+def _is_whole_json(body: str | None, answer_type: type) -> bool:
     try:
         # ``int`` refuses NaN and Infinity, which Python would accept but which are not JSON.
-        return isinstance(json.loads(body or "", parse_constant=int, parse_int=str, parse_float=str), dict)
+        return isinstance(json.loads(body or "", parse_constant=int, parse_int=str, parse_float=str), answer_type)
     except (ValueError, RecursionError):
         return False

@@ -60,11 +60,10 @@ def store_day_totals(deliveries: DataFrame) -> DataFrame:
     return counted.groupBy(F.col("order_date").alias("sales_date"), "store_id").agg(*order_totals())
 
 
-def publish_closed_days(runner: StreamRunner, deliveries: DataFrame) -> Table:
+def publish_closed_days(runner: StreamRunner, deliveries: DataFrame) -> DataFrame:
     """Run a stream of deliveries, in the order of fetching, into the table of closed days' totals."""
     closer = DayCloser(runner.warehouse)
-    runner.for_each_batch("analytics/closed_day_totals", deliveries, closer.process)
-    return closer.totals
+    return runner.maintain(closer.totals, deliveries, closer.process)
 
 
 def _dated_before(day: str | None) -> Column:

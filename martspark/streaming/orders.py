@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martspark.functions.dates import date_of
+from martspark.functions.dates import date_of, utc_clock_time, utc_instant
 from martspark.operators.loading import distinct_days
 from martspark.operators.merging import unseen_rows
 from martspark.plans.shop.loader import ShopLoader
 from martspark.plans.shop.orders import enrich_orders, is_complete
 from martspark.sources.files import PARQUET, FileFormat
 from martspark.sources.inputs import SCHEMAS
-from martspark.sources.tables import DailyTable
 from martspark.streaming.runner import StreamRunner, read_arrivals
 
 ENRICHED_COLUMNS = [
@@ -38,7 +38,7 @@ def enrich_deliveries(runner: StreamRunner, deliveries: DataFrame, products: Dat
     return runner.append_to_files("landing/enriched_deliveries", enriched.select(ENRICHED_COLUMNS))
 
 
-def deduplicate_deliveries(runner: StreamRunner, deliveries: DataFrame) -> DailyTable:
+def deduplicate_deliveries(runner: StreamRunner, deliveries: DataFrame) -> DataFrame:
     """Append each delivery the first time it is seen, however late a replay of it comes.
 
     A watermark would have to forget old ids and drop late rows. Instead the table itself is the memory:
@@ -51,11 +51,10 @@ def deduplicate_deliveries(runner: StreamRunner, deliveries: DataFrame) -> Daily
         seen = table.read_days(distinct_days(dated, "fetched_on")) if table.has_rows() else None
         table.append(unseen_rows(seen, dated, ["delivery_id"], ["fetched_at"]))
 
-    runner.for_each_batch("landing/distinct_deliveries", deliveries, append_first_sightings)
-    return table
+    return runner.maintain(table, deliveries, append_first_sightings).drop("fetched_on")
 
 
-def keep_sales_current(runner: StreamRunner, deliveries: DataFrame, products: DataFrame, stores: DataFrame) -> DailyTable:
+def keep_sales_current(runner: StreamRunner, deliveries: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Upsert each batch into the staged orders and rebuild the days it touches, also those an order left."""
     shop = ShopLoader(runner.warehouse)
     shop.refresh_masters(products, stores)
@@ -64,5 +63,19 @@ def keep_sales_current(runner: StreamRunner, deliveries: DataFrame, products: Da
         shop.stage_orders(batch)
         shop.build_changed_days()
 
-    runner.for_each_batch("analytics/daily_product_sales", deliveries, upsert_and_rebuild)
-    return shop.sales
+    return runner.maintain(shop.sales, deliveries, upsert_and_rebuild)
+
+
+def count_hourly_deliveries(runner: StreamRunner, deliveries: DataFrame, allowed_delay: str = "30 minutes") -> DataFrame:
+    """Append, per hour of fetching and store, the distinct deliveries and how many of them were incomplete.
+
+    This monitor keeps its state in the stream, bounded by a watermark. An hour is written once the feed is
+    ``allowed_delay`` past its end; a delivery that arrives later than that is not counted.
+    """
+    # A watermark needs an instant, and the feed's clock times are UTC.
+    timed = deliveries.withColumn("fetched", utc_instant("fetched_at")).withWatermark("fetched", allowed_delay)
+    narrow = timed.select("delivery_id", "fetched", "store_id", is_complete().alias("is_complete"))
+    hours = narrow.dropDuplicatesWithinWatermark(["delivery_id"]).groupBy(F.window("fetched", "1 hour"), "store_id")
+    counts = hours.agg(F.count("*").alias("deliveries"), F.count_if(~F.col("is_complete")).alias("incomplete"))
+    stream = counts.select(utc_clock_time("window.start").alias("fetch_hour"), "store_id", "deliveries", "incomplete")
+    return runner.append_to_files("analytics/hourly_deliveries", stream)

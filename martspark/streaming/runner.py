@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from martspark.runtime import literal_table
 from martspark.sources.files import PARQUET, FileFormat
 from martspark.sources.tables import Notes, Table
 from martspark.sources.warehouse import Warehouse
@@ -42,9 +43,16 @@ class StreamRunner:
         self._run(name, stream.writeStream.format("parquet").option("path", path))
         return self.warehouse.spark.read.schema(stream.schema).parquet(path)
 
-    def for_each_batch(self, name: str, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch and its number to ``process``. After a crash the last one is handed over again."""
-        self._run(name, stream.writeStream.foreachBatch(process))
+    def maintain(self, table: Table, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataFrame:
+        """Hand each batch and its number to ``process``, which writes ``table``, and return the table's rows.
+
+        After a crash the last batch is handed over again. If nothing has arrived yet, an empty batch with a
+        negative number creates the table.
+        """
+        self._run(table.path.removeprefix(f"{self.warehouse.root}/"), stream.writeStream.foreachBatch(process))
+        if not table.exists():
+            process(literal_table(table.spark, [], stream.schema), -1)
+        return table.read()
 
     def _run(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -57,7 +65,8 @@ class StreamRunner:
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table was already written with this batch's :func:`batch_note`."""
-    return table.note(_LAST_BATCH, -1) >= batch_id
+    last_batch = table.note(_LAST_BATCH)
+    return last_batch is not None and last_batch >= batch_id
 
 
 def batch_note(batch_id: int) -> Notes:
