@@ -18,10 +18,15 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     """Parse text that is one whole JSON object; anything else gives null.
 
     ``from_json`` ignores text after an object and cannot tell a broken document from an empty one.
-    Nested in an envelope, a document is only reached if the envelope closes properly behind it.
+    So the text is read as the first item of a list, which must go on with exactly the item put behind it.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"document struct<{fields}>", _STANDARD_JSON)["document"]
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", _STANDARD_JSON)
+
+    def document_of(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+
+    # Binding the parsed list to a lambda's argument keeps it from being parsed once per use.
+    return F.transform(F.array(items), document_of)[0]
 
 
 def whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:

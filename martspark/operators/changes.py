@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import holds, named
-from martspark.operators.dedup import last_per_key
+from martspark.operators.dedup import last_per_key, with_sortable_keys
 from martspark.operators.ordered import GroupOrder
 from martspark.operators.sets import union_sources
 from martspark.runtime import literal_table
@@ -30,11 +30,12 @@ def classify_changes(log: DataFrame, keys: Sequence[str], sequence: str, compare
 
     Entries with the same key and ``sequence`` are replays and count once.
     """
-    order = GroupOrder.measured(log, keys, [sequence])
+    log, by = with_sortable_keys(log, keys)
+    order = GroupOrder.measured(log, by, [sequence])
     state, before = F.struct(*compared), F.col("_before")
     change = F.when(before.isNull(), INSERTED).when(state == before, UNCHANGED).otherwise(UPDATED)
     entries = order.previous(order.without_copies(log), state, "_before")
-    return entries.withColumn("change", change).drop("_before")
+    return entries.withColumn("change", change).drop("_before", "_hash")
 
 
 def version_changes(table: Table, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:

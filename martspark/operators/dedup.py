@@ -22,6 +22,11 @@ def sortable_keys(keys: Sequence[ColumnOrName]) -> list[ColumnOrName]:
     return [F.xxhash64(*keys), *keys]
 
 
+def with_sortable_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """:func:`sortable_keys` with the hash as the column ``_hash``, so that several windows can share it."""
+    return rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order_by: Sequence[ColumnOrName], count: int, rank: str
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import ColumnOrName, as_column
-from martspark.operators.dedup import first_per_key, sortable_keys
+from martspark.operators.dedup import first_per_key
 from martspark.operators.joins import lookup
 from martspark.operators.slicing import SLICE, Slicing, find_slicing, tuple_of
 from martspark.runtime import materialize
@@ -155,7 +155,7 @@ class GroupOrder:
 
     def _window(self) -> WindowSpec:
         keys = [*self.by] if self.slicing is None else [*self.by, SLICE]
-        return Window.partitionBy(*(sortable_keys(keys) if self.by else keys)).orderBy(*self.order_by)
+        return Window.partitionBy(*keys).orderBy(*self.order_by)
 
     def _place(self) -> Column:
         return tuple_of([*self.by, *self.order_by])

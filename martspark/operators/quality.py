@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martspark.functions.columns import ColumnOrName, all_of, all_present, as_column, holds, named
 from martspark.functions.dates import moment
-from martspark.operators.dedup import collapse_repeats
+from martspark.operators.dedup import collapse_repeats, with_sortable_keys
 from martspark.operators.joins import flag_matches
 from martspark.operators.ordered import GroupOrder
 from martspark.operators.sets import union_all, union_sources
@@ -92,8 +92,9 @@ class NoRepeats(RowCheck):
 
     def mark(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
         compared = [column for column in table.columns if column != self.id_column]
-        numbered = GroupOrder.measured(table, compared, [self.id_column]).number(rows, flag)
-        return numbered.withColumn(flag, F.col(flag) > 1)
+        order = GroupOrder.measured(*with_sortable_keys(table, compared), [self.id_column])
+        hashed, _ = with_sortable_keys(rows, compared)
+        return order.number(hashed, flag).withColumn(flag, F.col(flag) > 1).drop("_hash")
 
     def count_violations(self, rows: DataFrame) -> DataFrame:
         return collapse_repeats(rows, self.id_column, "_records").agg(F.sum(F.col("_records") - 1))
