@@ -60,7 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     for name, job in all_jobs().items():
         command = commands.add_parser(name, description=inspect.getdoc(job))
-        parameters, types = inspect.signature(job).parameters, typing.get_type_hints(job)
+        parameters = inspect.signature(job).parameters
+        types = typing.get_type_hints(job)
         command.add_argument("--data", dest="data_dir", required=True, help="the folder of raw inputs")
         if "warehouse_dir" in parameters:
             command.add_argument("--warehouse", dest="warehouse_dir", help="where tables are kept between runs")

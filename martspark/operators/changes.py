@@ -32,7 +32,8 @@ def classify_changes(log: DataFrame, keys: Sequence[str], sequence: str, compare
     """
     log, by = with_sortable_keys(log, keys)
     order = GroupOrder.measured(log, by, [sequence])
-    state, before = F.struct(*compared), F.col("_before")
+    state = F.struct(*compared)
+    before = F.col("_before")
     change = F.when(before.isNull(), INSERTED).when(state == before, UNCHANGED).otherwise(UPDATED)
     entries = order.previous(order.without_copies(log), state, "_before")
     return entries.withColumn("change", change).drop("_before", "_hash")
@@ -47,7 +48,8 @@ def version_changes(table: Table, keys: Sequence[str], measures: Mapping[str, Co
     """
     history = table.history()
     rows = union_sources({version.number: table.read(version.number) for version in history}, "version_no")
-    number, values = F.col("version_no"), F.struct(*rows.columns[1:])
+    number = F.col("version_no")
+    values = F.struct(*rows.columns[1:])
     lifetime = Window.partitionBy(*keys).orderBy(number)
     was_there = holds(F.lag(number).over(lifetime) == number - 1)
     is_same = values == F.lag(values).over(lifetime)

@@ -57,7 +57,8 @@ def first_and_last_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """One row per key with ``first_<column>`` and ``last_<column>`` from its first and its last row."""
-    position, values = F.struct(*order_by), F.struct(*columns)
+    position = F.struct(*order_by)
+    values = F.struct(*columns)
     ends: dict[str, Column] = {"first": F.min_by(values, position), "last": F.max_by(values, position)}
     return rows.groupBy(*keys).agg(
         *(row[column].alias(f"{end}_{column}") for end, row in ends.items() for column in columns)

@@ -38,7 +38,8 @@ def apply_snapshots(
     than their key's open version are ignored. Rows with the same key and time must be copies.
     """
     open_end = moment(OPEN_END)
-    observations, closed = snapshots.withColumnRenamed(at, "valid_from"), []
+    observations = snapshots.withColumnRenamed(at, "valid_from")
+    closed = []
     candidates = observations
     if history is not None:
         closed = [history.where(F.col("valid_to") != open_end)]
@@ -109,8 +110,10 @@ def apply_previous_value(
     Each key has one row with ``current_<tracked>``, ``previous_<tracked>``, the day ``changed_on`` and the
     day it was last ``observed_on``. Observations no newer than that are ignored.
     """
-    current, previous = f"current_{tracked}", f"previous_{tracked}"
-    rows, stored_change = observations.select(key, "observed_on", F.col(tracked).alias(current)), F.lit(None)
+    current = f"current_{tracked}"
+    previous = f"previous_{tracked}"
+    rows = observations.select(key, "observed_on", F.col(tracked).alias(current))
+    stored_change = F.lit(None)
     if dimension is not None:
         dated = lookup(rows, dimension.select(key, F.col("observed_on").alias("_seen")), [key])
         newer = dated.where(~holds(F.col("observed_on") <= F.col("_seen"))).drop("_seen")

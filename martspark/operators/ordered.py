@@ -141,7 +141,8 @@ class GroupOrder:
     ) -> DataFrame:
         if self.slicing is None:
             return rows.withColumn(name, inside_slice)
-        sliced, group = self.slicing.assign(rows, self.by, self.order_by), tuple_of(self.by).alias("_group")
+        sliced = self.slicing.assign(rows, self.by, self.order_by)
+        group = tuple_of(self.by).alias("_group")
         summaries = sliced.where(self.slicing.is_cut(self.by)).groupBy(SLICE, *self.by).agg(summary.alias("_summary"))
         carried = from_other_slices(F.col("_summary"), Window.partitionBy(*self.by).orderBy(SLICE))
         # One row per slice of a cut group: at most twice MOST_SLICES rows, whatever the size of the input.

@@ -150,7 +150,9 @@ def count_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         if check not in rules
     ]
     if rules:
-        outcomes = [F.struct(*named({"rule_name": F.lit(rule.name), "violations": F.count_if(rule.broken)})) for rule in rules]
+        outcomes = [
+            F.struct(F.lit(rule.name).alias("rule_name"), F.count_if(rule.broken).alias("violations")) for rule in rules
+        ]
         counts.insert(0, rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes")))
     return union_all(counts).fillna(0)
 
@@ -169,7 +171,8 @@ def quality_report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 
 def _mark_all(table: DataFrame, checks: Sequence[RowCheck]) -> tuple[DataFrame, dict[str, Column]]:
-    rows, flags = table, {}
+    rows = table
+    flags = {}
     for at, check in enumerate(checks):
         rows = check.mark(rows, table, f"_broken{at}")
         flags[check.name] = F.col(f"_broken{at}")

@@ -42,9 +42,11 @@ def fit_median_line(rows: DataFrame, features: Sequence[str], target: str) -> Li
     if quartiles[-1] is None:
         return None
     steps = int(_GRID_CELLS ** (1 / len(columns)))
-    is_usual, cell = [], []
+    is_usual = []
+    cell = []
     for column, (lower, _, upper) in zip(columns, quartiles):
-        low, high = lower - _FENCE * (upper - lower), upper + _FENCE * (upper - lower)
+        low = lower - _FENCE * (upper - lower)
+        high = upper + _FENCE * (upper - lower)
         is_usual.append(F.col(column).between(low, high))
         cell.append(F.width_bucket(column, F.lit(float(low)), F.lit(float(high)), steps))
     cells = rows.where(all_of(is_usual)).groupBy(*cell).agg(F.count("*"), *map(F.avg, columns)).collect()

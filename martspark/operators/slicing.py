@@ -43,7 +43,8 @@ class Slicing:
         """True for the rows of the groups that have more than one slice."""
         if not by:
             return F.lit(True)
-        keys, hashes = ", ".join(f"`{key}`" for key in by), ", ".join(f"{group}L" for group in self.cut_groups)
+        keys = ", ".join(f"`{key}`" for key in by)
+        hashes = ", ".join(f"{group}L" for group in self.cut_groups)
         return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
     def assign(self, rows: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:

@@ -9,7 +9,8 @@ SOURCE_FRESHNESS = """
         UNION ALL SELECT 'run_log', count(*), max(finished_at) FROM run_log)"""
 
 STEP_HEALTH = """
-    SELECT steps.* EXCLUDE log_id, status AS last_status, rows_loaded AS last_rows_loaded, finished_at AS last_finished_at
+    SELECT steps.* EXCLUDE log_id, status AS last_status, rows_loaded AS last_rows_loaded,
+           finished_at AS last_finished_at
     FROM (
         SELECT logical_date, step_name, count(DISTINCT run_id) AS run_count, count(*) AS attempt_count,
                count(*) FILTER (status = 'success') AS success_count, count(*) FILTER (status = 'error') AS error_count,

@@ -99,7 +99,8 @@ def user_post_summary_incremental(
     A warehouse without them first builds them from the posts loaded before ``first_run_before``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    summary, (users, posts) = warehouse.table("marts/user_post_summary"), _stage_users_and_posts(warehouse, data_dir)
+    summary = warehouse.table("marts/user_post_summary")
+    users, posts = _stage_users_and_posts(warehouse, data_dir)
     if not summary.exists():
         refresh_user_summary(summary, users, posts.where(F.col("loaded_at") < moment(first_run_before)))
     refresh_user_summary(summary, users, posts, full_refresh=full_refresh)
@@ -128,7 +129,8 @@ def post_activity_daily_incremental(
 
 def user_activity_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return each user's current and previous address beside their posting activity."""
-    pulls, place = read_pulls(spark, data_dir), F.struct("city", "country")
+    pulls = read_pulls(spark, data_dir)
+    place = F.struct("city", "country")
     closed_from = F.when(F.col("valid_to") != moment(OPEN_END), F.col("valid_from"))
     places = address_history(pulls).groupBy("user_id").agg(
         F.max_by(place, "valid_from").alias("current"), F.max_by(place, closed_from).alias("previous")

@@ -100,7 +100,8 @@ def user_and_post_tests(users: DataFrame, posts: DataFrame) -> Sequence[ModelTes
 
 def user_post_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tests on the user and post models. Each test's violating rows are the view ``failed_<test>``."""
-    users, posts = current_users(read_pulls(spark, data_dir)), original_posts(read_post_feed(spark, data_dir))
+    users = current_users(read_pulls(spark, data_dir))
+    posts = original_posts(read_post_feed(spark, data_dir))
     models = user_and_post_tests(users, posts)
     for model in models:
         for test_name, rows in model.violating_rows().items():

@@ -50,7 +50,8 @@ def user_profile_integration(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, side_files: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stage the users and each side source, and publish one profile per user from them."""
-    warehouse, sources = Warehouse(spark, warehouse_dir), read_side_sources(spark, data_dir, side_files)
+    warehouse = Warehouse(spark, warehouse_dir)
+    sources = read_side_sources(spark, data_dir, side_files)
     full_name = collapse_white_space(F.concat_ws(" ", "first_name", "last_name")).alias("full_name")
     accounts = current_users(read_pulls(spark, data_dir)).select(
         "user_id", full_name, "username", match_key("email").alias("email"), "city", "company_name"
@@ -76,10 +77,12 @@ def email_key_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir:
 
     The three counts per source go to the run log.
     """
-    warehouse, sources = Warehouse(spark, warehouse_dir), read_side_sources(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    sources = read_side_sources(spark, data_dir)
     compared = reconcile_keys(current_users(read_pulls(spark, data_dir)), sources, email_key("email"), "email_key")
     keys = warehouse.refresh("analytics/email_keys", compared)
-    counts = {(source, state): count for source, state, count in keys.groupBy("source_name", "match_state").count().collect()}
+    per_state = keys.groupBy("source_name", "match_state").count()
+    counts = {(source, state): count for source, state, count in per_state.collect()}
     warehouse.log.record(
         LogEntry(f"reconcile {name}", message=str({state: counts.get((name, state), 0) for state in MATCH_STATES}))
         for name in sources

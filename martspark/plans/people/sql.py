@@ -50,7 +50,8 @@ ADDRESS_HISTORY = f"WITH {_MODELS} FROM versions"
 ACCOUNT_GROUPS = """
     WITH RECURSIVE held AS (
         SELECT user_id, lower(trim(email, ' ')) AS contact FROM user_pulls WHERE contains(email, '@')
-        UNION SELECT user_id, regexp_replace(phone, '[^0-9]', '', 'g') FROM user_pulls WHERE regexp_matches(phone, '[0-9]')),
+        UNION SELECT user_id, regexp_replace(phone, '[^0-9]', '', 'g') FROM user_pulls
+              WHERE regexp_matches(phone, '[0-9]')),
     links AS (SELECT user_id AS a, min(user_id) OVER (PARTITION BY contact) AS b FROM held),
     both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
     reached(user_id, origin) AS (
@@ -76,7 +77,8 @@ SOURCE_COVERAGE = f"""
 EMAIL_KEY_MATCHES = f"WITH {_MODELS}" + " UNION ALL ".join(
     f"""
     SELECT '{source}' AS source_name, coalesce(ours, theirs) AS email_key,
-           CASE WHEN ours = theirs THEN 'matched' WHEN theirs IS NULL THEN 'left_only' ELSE 'right_only' END AS match_state
+           CASE WHEN ours = theirs THEN 'matched' WHEN theirs IS NULL THEN 'left_only'
+                ELSE 'right_only' END AS match_state
     FROM (SELECT DISTINCT email_key AS ours FROM users WHERE ours IS NOT NULL)
     FULL JOIN (SELECT DISTINCT lower(trim(email, ' ')) AS theirs FROM {source} WHERE theirs <> '') ON ours = theirs"""
     for source in ("account_states", "contact_prefs")
@@ -121,7 +123,8 @@ DAILY_POST_ACTIVITY = f"""
 USER_ACTIVITY = f"""
     WITH {_MODELS},
     places AS (
-        SELECT user_id, list(struct_pack(city, country) ORDER BY valid_from DESC) AS seen FROM versions GROUP BY user_id),
+        SELECT user_id, list(struct_pack(city, country) ORDER BY valid_from DESC) AS seen
+        FROM versions GROUP BY user_id),
     activity AS (
         SELECT user_id, count(*) AS n, {_MEAN_LENGTH} AS mean_length, max(loaded_at) AS last_post_at
         FROM posts GROUP BY user_id)
@@ -144,7 +147,8 @@ PERSONAL_DATA_COUNTS = " UNION ALL ".join(
 MASKED_USERS = f"""
     WITH {_MODELS},
     shown AS (
-        SELECT *, if(length(first_name) > 1, first_name[1], '') AS given, if(length(last_name) > 1, last_name[1], '') AS family,
+        SELECT *, if(length(first_name) > 1, first_name[1], '') AS given,
+               if(length(last_name) > 1, last_name[1], '') AS family,
                regexp_extract(email, '@[^@]*$') AS domain, if(length(phone) > 4, right(phone, 4), '') AS ending
         FROM users)
     SELECT user_id, rpad(given, CAST(length(first_name) AS INTEGER), '*') AS first_name,

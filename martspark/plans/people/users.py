@@ -17,6 +17,7 @@ from martspark.operators.loading import split_loads, upsert_into
 from martspark.sources.inputs import read_input
 from martspark.sources.warehouse import Warehouse
 
+STAGED_USERS = "staging/users"
 SECOND_LOAD_FROM = date(2026, 3, 1)
 ADDRESS_FIELDS = ["house_no", "street_name", "city", "state", "country"]
 
@@ -65,7 +66,7 @@ def ingest_users(warehouse: Warehouse, pulls: DataFrame) -> None:
         "loaded_at",
     )
     with warehouse.log.step("load_users") as entry:
-        entry.rows_loaded = upsert_into(warehouse.table("staging/users"), batch, ["user_id"], ["loaded_at"]).rows_written
+        entry.rows_loaded = upsert_into(warehouse.table(STAGED_USERS), batch, ["user_id"], ["loaded_at"]).rows_written
 
 
 def users_ingest(
@@ -79,7 +80,7 @@ def users_ingest(
     warehouse = Warehouse(spark, warehouse_dir)
     for pulls in split_loads(read_pulls(spark, data_dir), "loaded_at", second_load_from):
         ingest_users(warehouse, pulls)
-    return warehouse.table("staging/users").read()
+    return warehouse.table(STAGED_USERS).read()
 
 
 def user_dimension_clean(spark: SparkSession, data_dir: str) -> DataFrame:

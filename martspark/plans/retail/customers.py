@@ -48,7 +48,8 @@ def add_new_customers(dimension: Table, lines: DataFrame, load_no: int) -> None:
 
 def record_moves(history: Table, lines: DataFrame) -> None:
     """Close the version of every customer who moved on the day before, and open one with a new key."""
-    stored, observations = history.read_if_exists(), city_observations(lines)
+    stored = history.read_if_exists()
+    observations = city_observations(lines)
     history.replace(apply_daily_changes(stored, observations, "customer_id", ["city"], CUSTOMER.key, FIRST_DAY))
 
 
@@ -107,9 +108,9 @@ def sales_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each sale to the customer version valid on its day, so past sales stay with the past city."""
     export = read_export(spark, data_dir)
     history = daily_versions(city_observations(export), "customer_id", ["city"], FIRST_DAY)
-    versions = materialize(history.select("customer_id", "valid_from", "valid_to", "city", "is_current"), "versions").rows
+    version_key = ["customer_id", "valid_from"]
+    versions = materialize(history.select(*version_key, "valid_to", "city", "is_current"), "versions").rows
     days = sales_lines(export).groupBy("customer_id", "order_date").agg(line_count(), revenue())
     credited = point_in_time_join(days, versions, "customer_id", "order_date", ["valid_from"])
-    version_key = ["customer_id", "valid_from"]
     totals = credited.groupBy(*version_key).agg(*summed_totals())
     return versions.join(totals, version_key, "left").select(*versions.columns, *totals_or_zero())

@@ -16,7 +16,8 @@ from martspark.operators.joins import lookup
 from martspark.runtime import concurrently, materialize
 from martspark.sources.inputs import read_input
 
-FIRST_DAY, LAST_DAY = date(2025, 1, 1), date(2026, 12, 31)
+FIRST_DAY = date(2025, 1, 1)
+LAST_DAY = date(2026, 12, 31)
 REVENUE = "decimal(20,2)"
 
 STORE = Dimension("store", "store_key", ("store_name",), ("store_city", "store_region"))

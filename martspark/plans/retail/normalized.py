@@ -57,7 +57,8 @@ def order_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def load_order_database(warehouse: Warehouse, export: DataFrame) -> dict[str, DataFrame]:
     """Replace the eight tables under ``orders_db``, verify their keys and return them by name."""
-    lines, spark = order_lines(export), warehouse.spark
+    lines = order_lines(export)
+    spark = warehouse.spark
 
     def load_lookup(dimension: Dimension, members: DataFrame) -> DataFrame:
         return warehouse.refresh(f"orders_db/{dimension.name}", dimension.with_keys(members))

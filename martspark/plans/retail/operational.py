@@ -31,7 +31,9 @@ _COLUMNS = {
         "o_orderkey AS order_id", "o_custkey AS customer_id", "CAST(o_orderdate AS DATE) AS order_date",
         "o_orderpriority AS payment_type",
     ],
-    "customer": ["c_custkey AS customer_id", "c_name AS customer_name", "c_mktsegment AS segment", "c_nationkey AS city_id"],
+    "customer": [
+        "c_custkey AS customer_id", "c_name AS customer_name", "c_mktsegment AS segment", "c_nationkey AS city_id",
+    ],
     "part": ["p_partkey AS product_id", "p_name AS product_name", "p_type AS category", "p_brand AS brand"],
     "supplier": ["s_suppkey AS store_id", "s_name AS store_name", "s_nationkey AS city_id"],
     "nation": ["n_nationkey AS city_id", "n_name AS city", "n_regionkey AS region_id"],

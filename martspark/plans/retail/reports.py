@@ -139,8 +139,12 @@ def region_revenue_trend(spark: SparkSession, data_dir: str, *, days: int = 7) -
     Both go by the calendar: a day without sales counts as 0.
     """
     by_day = Window.partitionBy("region").orderBy(F.unix_date("sales_date"))
-    recent, earlier = (F.sum("day_revenue").over(by_day.rangeBetween(*ends)) for ends in ((1 - days, 0), (-days, -days)))
-    trend = {"moving_avg_revenue": rounded_ratio(recent, F.lit(days), 20, 2), "earlier_revenue": or_zero(earlier, REVENUE)}
+    recent = F.sum("day_revenue").over(by_day.rangeBetween(1 - days, Window.currentRow))
+    earlier = F.sum("day_revenue").over(by_day.rangeBetween(-days, -days))
+    trend = {
+        "moving_avg_revenue": rounded_ratio(recent, F.lit(days), 20, 2),
+        "earlier_revenue": or_zero(earlier, REVENUE),
+    }
     return _region_days(read_export(spark, data_dir)).withColumns(trend)
 
 

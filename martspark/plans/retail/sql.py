@@ -167,7 +167,8 @@ READABLE_LINES = f"""
 
 ROUTE_TOTALS = f"""
     WITH lines AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS sales_month FROM ({_ORDER_LINES})),
-    headers AS (SELECT DISTINCT ON (order_id) order_id, sales_month, store_name, payment_type FROM lines ORDER BY line_no),
+    headers AS (SELECT DISTINCT ON (order_id) order_id, sales_month, store_name, payment_type
+                FROM lines ORDER BY line_no),
     flat AS (SELECT sales_month, store_name, payment_type, {_TOTALS} FROM lines GROUP BY ALL),
     normalized AS (
         SELECT h.sales_month, h.store_name, h.payment_type, {_TOTALS}
@@ -250,7 +251,8 @@ REGION_RUNNING_REVENUE = f"""
 REGION_TRENDS = f"""
     WITH days AS ({REGION_RUNNING_REVENUE})
     SELECT d.region, d.sales_date, d.day_revenue,
-           {rounded_ratio("sum(e.day_revenue) FILTER (e.sales_date > d.sales_date - 7)", "7", 20, 2)} AS moving_avg_revenue,
+           {rounded_ratio("sum(e.day_revenue) FILTER (e.sales_date > d.sales_date - 7)", "7", 20, 2)}
+               AS moving_avg_revenue,
            coalesce(max(e.day_revenue) FILTER (e.sales_date = d.sales_date - 7), 0) AS earlier_revenue
     FROM days d JOIN days e ON d.region IS NOT DISTINCT FROM e.region AND d.sales_date - e.sales_date BETWEEN 0 AND 7
     GROUP BY ALL"""
@@ -270,7 +272,8 @@ SALES_METRICS = f"""
            CAST(coalesce(sum(total_amount) FILTER (quantity < 0), 0) AS DECIMAL(20,2)) AS returned_amount,
            count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count,
            {rounded_ratio("revenue", "order_count", 20, 2)} AS avg_order_value
-    FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS sales_month FROM facts JOIN stores USING (store_name))
+    FROM (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS sales_month
+          FROM facts JOIN stores USING (store_name))
     GROUP BY ROLLUP (region, store_name, sales_month) HAVING count(*) > 0"""
 
 EXACT_CUSTOMER_REACH = f"""

@@ -102,7 +102,8 @@ def campaign_star_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     The facts are numbered without gaps by date, order and product.
     """
-    star, lines = Star(Warehouse(spark, warehouse_dir), "campaign_star"), campaign_lines(read_export(spark, data_dir))
+    star = Star(Warehouse(spark, warehouse_dir), "campaign_star")
+    lines = campaign_lines(read_export(spark, data_dir))
     members = {dimension: members_of(dimension, lines) for dimension in (CUSTOMER, BRANDED_PRODUCT, CAMPAIGN, PAYMENT)}
     sale_order, _ = concurrently(
         spark,
@@ -146,7 +147,8 @@ def product_snowflake_load(spark: SparkSession, data_dir: str, warehouse_dir: st
 
     The load fails if revenue per category differs from what the flat product dimension gives.
     """
-    star, export = Star(Warehouse(spark, warehouse_dir), "product_snowflake"), read_export(spark, data_dir)
+    star = Star(Warehouse(spark, warehouse_dir), "product_snowflake")
+    export = read_export(spark, data_dir)
     sales = sales_lines(export).groupBy("product_name").agg(line_count(), revenue())
     members = lookup(members_of(PRODUCT, export), sales, ["product_name"])
     flat = PRODUCT.with_keys(members.select("product_name", *PRODUCT.attributes, *totals_or_zero()))
@@ -156,12 +158,16 @@ def product_snowflake_load(spark: SparkSession, data_dir: str, warehouse_dir: st
     columns = ["product_name", PRODUCT.key, CATEGORY.key, BRAND.key, "line_count", "revenue"]
     products = star.store("dim_product", snowflake(flat, lookups).select(columns))
 
-    through_lookup = lookup(products, lookups[CATEGORY], [CATEGORY.key])
-    balance = flat.select("product_category", "revenue").union(through_lookup.selectExpr("product_category", "-revenue"))
+    _verify_category_revenue(flat, lookup(products, lookups[CATEGORY], [CATEGORY.key]))
+    return products
+
+
+def _verify_category_revenue(flat: DataFrame, snowflaked: DataFrame) -> None:
+    """Raise unless both forms of the product dimension give every category the same revenue."""
+    balance = flat.select("product_category", "revenue").union(snowflaked.selectExpr("product_category", "-revenue"))
     differing = balance.groupBy("product_category").agg(F.sum("revenue").alias("gap")).where("gap <> 0").first()
     if differing is not None:
         raise DataQualityError(f"The snowflake changes a category's revenue: {differing.asDict()}")
-    return products
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +177,11 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_readable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts as one wide table, with the region, category and customer name that the dimensions hold."""
-    shown = [STORE.narrowed_to("store_region"), PRODUCT.narrowed_to("product_category"), CUSTOMER.narrowed_to("customer_name")]
+    shown = [
+        STORE.narrowed_to("store_region"),
+        PRODUCT.narrowed_to("product_category"),
+        CUSTOMER.narrowed_to("customer_name"),
+    ]
     return described_sales(read_export(spark, data_dir), *shown).select(
         "line_no", "order_date", "store_name", "store_region", "product_name", "product_category",
         "customer_name", "payment_type", "quantity", "total_amount",

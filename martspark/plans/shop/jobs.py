@@ -54,7 +54,8 @@ def daily_product_sales_load(
 
     With a ``day`` only that one is staged and built.
     """
-    shop, feed = ShopLoader(Warehouse(spark, warehouse_dir), calendar), read_feed(spark, data_dir)
+    shop = ShopLoader(Warehouse(spark, warehouse_dir), calendar)
+    feed = read_feed(spark, data_dir)
     if day is None:
         shop.load(feed, *read_masters(spark, data_dir))
     else:
@@ -136,7 +137,8 @@ def daily_sales_backfill(
 
     A warehouse without sales is first built from the deliveries fetched before ``published_before``.
     """
-    shop, feed = ShopLoader(Warehouse(spark, warehouse_dir), calendar), read_feed(spark, data_dir)
+    shop = ShopLoader(Warehouse(spark, warehouse_dir), calendar)
+    feed = read_feed(spark, data_dir)
     calendar.require_range(first_day, last_day)
     if not shop.sales.exists():
         shop.load(feed.where(_fetched_before(published_before)), *read_masters(spark, data_dir))

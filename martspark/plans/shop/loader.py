@@ -61,7 +61,9 @@ class ShopLoader:
     """
 
     def __init__(self, warehouse: Warehouse, calendar: SourceCalendar = SourceCalendar()):
-        self.spark, self.log, self.calendar = warehouse.spark, warehouse.log, calendar
+        self.spark = warehouse.spark
+        self.log = warehouse.log
+        self.calendar = calendar
         self.products = warehouse.table("staging/products")
         self.stores = warehouse.table("staging/stores")
         self.rejected = warehouse.table("staging/rejected_deliveries")
@@ -163,9 +165,11 @@ class ShopLoader:
         for batch in batches.withColumns({"covered": is_covered, "order_date": day.cast("string")}).collect():
             entry = LogEntry(LOAD_ORDERS, batch.order_date, rows_received=batch.received)
             if not batch.covered:
-                entry.status, entry.message = SKIPPED, "The date is missing or outside the source's range."
+                entry.status = SKIPPED
+                entry.message = "The date is missing or outside the source's range."
             elif batch.incomplete:
-                entry.status, entry.message = ERROR, f"Deliveries that lack a value: {batch.incomplete}."
+                entry.status = ERROR
+                entry.message = f"Deliveries that lack a value: {batch.incomplete}."
             else:
                 entry.rows_loaded = batch.orders
             entries.append(entry)
@@ -200,7 +204,8 @@ class ShopLoader:
 
     def _rebuild(self, deliveries: DataFrame, days: Sequence[date]) -> None:
         """Stage the orders that are now dated on these days or have since left them, and build the days."""
-        current, is_on_days = orders.current_orders(deliveries), on_days("order_date", days)
+        current = orders.current_orders(deliveries)
+        is_on_days = on_days("order_date", days)
         if self.orders.has_rows():
             flagged = flag_matches(current, "order_id", self.orders.read_days(days), "order_id", "was_on_days")
             self.stage_orders(materialize(flagged.where(is_on_days | F.col("was_on_days")), "orders").rows)

@@ -22,7 +22,8 @@ HOLIDAYS = [
     (date(2016, 1, 18), "Martin Luther King Jr. Day"),
     (date(2016, 2, 15), "Presidents' Day"),
 ]
-CLASS_EDGES, CLASS_LABELS = (1, 5), ("short", "medium", "long")
+CLASS_EDGES = (1, 5)
+CLASS_LABELS = ("short", "medium", "long")
 
 TRIPS_VIEW = "raw_trips"
 
@@ -81,7 +82,8 @@ def _trips_and_mean_fare() -> list[Column]:
 
 def holiday_fare_comparison(spark: SparkSession, data_dir: str, *, holidays: DataFrame | None = None) -> DataFrame:
     """Trips and mean fare on holidays and on other days. ``holidays`` is a table with a ``holiday_date``."""
-    days, calendar = _fares_per_day(spark, data_dir), _holiday_calendar(spark, holidays)
+    days = _fares_per_day(spark, data_dir)
+    calendar = _holiday_calendar(spark, holidays)
     flagged = flag_matches(days, "pickup_date", calendar, "holiday_date", "is_holiday")
     return flagged.groupBy("is_holiday").agg(*_trips_and_mean_fare())
 

@@ -101,7 +101,8 @@ def trip_airport_daily_gold(spark: SparkSession, data_dir: str, warehouse_dir: s
 def trip_layer_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many raw trips do not reach silver and which rule they break, from one scan."""
     rules = validity_rules()
-    raw_rows, valid_rows = F.count("*"), F.count_if(all_of(rules.values()))
+    raw_rows = F.count("*")
+    valid_rows = F.count_if(all_of(rules.values()))
     figures = {
         "bronze_rows": raw_rows,
         "silver_rows": valid_rows,

@@ -25,7 +25,8 @@ def with_pickup_month(trips: DataFrame) -> DataFrame:
 
 def trip_format_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the trips as CSV and as Parquet, and return both copies as they read back."""
-    warehouse, trips = Warehouse(spark, warehouse_dir), with_pickup_month(read_trips(spark, data_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    trips = with_pickup_month(read_trips(spark, data_dir))
     exports = {form.name: warehouse.table(f"exports/trips_{form.name}", file_format=form) for form in (CSV, PARQUET)}
     concurrently(spark, *(partial(export.replace, trips) for export in exports.values()))
     copies = union_sources({name: export.read() for name, export in exports.items()}, "file_format")

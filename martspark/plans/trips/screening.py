@@ -50,7 +50,8 @@ def fare_plausibility_model(spark: SparkSession, data_dir: str, *, score_from: d
 
     A large ``fare_gap`` marks a fare, distance or duration that deserves a look.
     """
-    trips, is_earlier = refine_trips(read_trips(spark, data_dir)), F.col("pickup_ts") < moment(score_from)
+    trips = refine_trips(read_trips(spark, data_dir))
+    is_earlier = F.col("pickup_ts") < moment(score_from)
     model = fit_median_line(trips.where(is_earlier), ["trip_distance", "trip_minutes"], "fare_amount")
     expected = model.predict() if model else F.lit(None).cast("double")
     scored = trips.where(~is_earlier).select("trip_id", "fare_amount", expected.alias("expected_fare"))

@@ -25,13 +25,16 @@ _TRIPS = f"""
                date_diff('second', date_trunc('second', pickup_ts), date_trunc('second', dropoff_ts)) AS seconds,
                coalesce(finite_fare > 0, false) AS good_fare,
                coalesce(isfinite(trip_distance) AND trip_distance > 0, false) AS good_distance,
-               coalesce(dropoff_ts > pickup_ts, false) AS good_times, good_fare AND good_distance AND good_times AS valid,
+               coalesce(dropoff_ts > pickup_ts, false) AS good_times,
+               good_fare AND good_distance AND good_times AS valid,
                coalesce(pickup_date IN ('2016-01-01', '2016-01-18', '2016-02-15'), false) AS is_holiday
         FROM taxi_trips)"""
 
 _DAILY_FIGURES = f"""
-    count(*) AS trip_count, CAST(sum(total) AS DECIMAL(28,2)) AS total_revenue, {_mean("total")} AS avg_revenue_per_trip,
-    {rounded_ratio("sum(seconds)", "60 * count(*)", 18, 1)} AS avg_trip_minutes, {_mean("miles")} AS avg_trip_distance"""
+    count(*) AS trip_count, CAST(sum(total) AS DECIMAL(28,2)) AS total_revenue,
+    {_mean("total")} AS avg_revenue_per_trip,
+    {rounded_ratio("sum(seconds)", "60 * count(*)", 18, 1)} AS avg_trip_minutes,
+    {_mean("miles")} AS avg_trip_distance"""
 
 _ZONE_BANDS = """
     pickup_zip, CASE WHEN trip_distance >= 5 THEN '5+ mi' WHEN trip_distance >= 2 THEN '2-5 mi' ELSE '0-2 mi' END
@@ -40,7 +43,8 @@ _ZONE_TRIPS = "trips WHERE pickup_zip IS NOT NULL AND good_fare AND good_distanc
 
 SILVER_TRIPS = f"""
     WITH {_TRIPS}
-    SELECT trip_id, pickup_ts, dropoff_ts, TRY_CAST({_bare("passenger_count", "[+-]?[0-9]+")} AS INTEGER) AS passenger_count,
+    SELECT trip_id, pickup_ts, dropoff_ts,
+           TRY_CAST({_bare("passenger_count", "[+-]?[0-9]+")} AS INTEGER) AS passenger_count,
            trip_distance, fare_amount, if(isfinite(total_amount), total_amount, NULL) AS total_amount,
            TRY_CAST({_bare("payment_type", "[+-]?[0-9]+")} AS INTEGER) AS payment_type, seconds / 60 AS trip_minutes
     FROM trips WHERE valid"""
@@ -66,7 +70,8 @@ ZONE_SUMMARY = f"""
 
 METRIC_ZONE_SUMMARY = f"""
     WITH {_TRIPS}
-    SELECT {_ZONE_BANDS}, {_mean("miles", "1.60934")} AS avg_trip_distance_km, {_mean("fare", "0.92")} AS avg_fare_amount_eur
+    SELECT {_ZONE_BANDS}, {_mean("miles", "1.60934")} AS avg_trip_distance_km,
+           {_mean("fare", "0.92")} AS avg_fare_amount_eur
     FROM {_ZONE_TRIPS} GROUP BY ALL"""
 
 DAILY_FARES = f"""
@@ -76,7 +81,8 @@ DAILY_FARES = f"""
     FROM trips GROUP BY pickup_date"""
 
 HOLIDAY_FARES = f"""
-    WITH {_TRIPS} SELECT is_holiday, count(*) AS trip_count, {_mean("fare")} AS avg_fare FROM trips GROUP BY is_holiday"""
+    WITH {_TRIPS}
+    SELECT is_holiday, count(*) AS trip_count, {_mean("fare")} AS avg_fare FROM trips GROUP BY is_holiday"""
 
 TRIPS_PER_HOLIDAY = f"""
     WITH {_TRIPS}
@@ -97,7 +103,8 @@ WEEKDAY_TRIP_CLASSES = f"""
 DEAREST_TRIPS = f"""
     WITH {_TRIPS}
     SELECT pickup_date,
-           CAST(row_number() OVER (PARTITION BY pickup_date ORDER BY fare_amount DESC, trip_id) AS INTEGER) AS fare_rank,
+           CAST(row_number() OVER (PARTITION BY pickup_date ORDER BY fare_amount DESC, trip_id) AS INTEGER)
+               AS fare_rank,
            trip_id, pickup_ts, fare_amount
     FROM trips WHERE pickup_date IS NOT NULL AND finite_fare IS NOT NULL QUALIFY fare_rank <= 3"""
 

@@ -15,8 +15,10 @@ from martspark.runtime import concurrently
 from martspark.sources.run_log import LogEntry
 from martspark.sources.warehouse import Warehouse, safe_identifier
 
-BAND_EDGES, BAND_LABELS = (2, 5), ("0-2 mi", "2-5 mi", "5+ mi")
-KILOMETRES_PER_MILE, EUROS_PER_DOLLAR = Decimal("1.60934"), Decimal("0.92")
+BAND_EDGES = (2, 5)
+BAND_LABELS = ("0-2 mi", "2-5 mi", "5+ mi")
+KILOMETRES_PER_MILE = Decimal("1.60934")
+EUROS_PER_DOLLAR = Decimal("0.92")
 
 
 def _zone_bands(trips: DataFrame) -> GroupedData:
@@ -41,7 +43,8 @@ def trip_zone_band_summary(
 
     The table is read back by name; its size, its checks and its busiest rows go to the run log.
     """
-    warehouse, name = Warehouse(spark, warehouse_dir), f"zone_summary_{safe_identifier(owner)}"
+    warehouse = Warehouse(spark, warehouse_dir)
+    name = f"zone_summary_{safe_identifier(owner)}"
     summary = _zone_bands(read_trips(spark, data_dir)).agg(
         trip_count(),
         exact_mean("miles", 18, 2).alias("avg_trip_distance"),

@@ -15,9 +15,7 @@ from martspark.operators.dimensions import assign_surrogate_keys
 from martspark.operators.loading import upsert_into
 from martspark.operators.model_tests import ModelTests, report_tests
 from martspark.operators.ordered import leaderboard
-from martspark.runtime import concurrently
 from martspark.sources.inputs import read_input
-from martspark.sources.run_log import LogEntry
 from martspark.sources.warehouse import Warehouse, publish_view, stamped
 
 COUNTRY_DOCUMENT = """
@@ -25,10 +23,7 @@ COUNTRY_DOCUMENT = """
     population: string, area: string, currencies: map<string, string>"""
 
 STAGED_COUNTRIES = "staging/country_metadata"
-
-# How many entries the summary lines in the run log list at most.
-_CONTINENTS_LOGGED = 50
-_MOST_POPULOUS_LOGGED = 5
+MOST_POPULOUS = 5
 
 
 def parse_countries(raw_documents: DataFrame) -> DataFrame:
@@ -53,20 +48,19 @@ def flatten_countries(documents: DataFrame) -> DataFrame:
 
 
 def country_table_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the country table, numbered from the most populous down, and log what it now holds."""
-    warehouse, countries = Warehouse(spark, warehouse_dir), flatten_countries(read_country_documents(spark, data_dir))
+    """Replace the country table, numbered from the most populous down.
+
+    Two summaries are stored beside it: the countries per continent and the most populous ones.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    countries = flatten_countries(read_country_documents(spark, data_dir))
     most_populous_first = -F.col("population").cast("decimal(20,0)")
     numbered = assign_surrogate_keys(countries, "country_id", [most_populous_first, "doc_no"])
     stored = warehouse.refresh("countries/countries", stamped(numbered))
 
-    continents = stored.groupBy("continent").count().orderBy(F.desc("count"), "continent").limit(_CONTINENTS_LOGGED)
-    largest = stored.orderBy("country_id").limit(_MOST_POPULOUS_LOGGED)
-    summaries = {
-        "countries per continent": continents,
-        "most populous countries": largest.select("country_name", "population"),
-    }
-    listed = concurrently(spark, *(summary.collect for summary in summaries.values()))
-    warehouse.log.record(LogEntry(name, message=str(list(map(tuple, rows)))) for name, rows in zip(summaries, listed))
+    per_continent = stored.groupBy("continent").agg(F.count("*").alias("country_count"))
+    most_populous = stored.orderBy("country_id").limit(MOST_POPULOUS).select("country_name", "population")
+    warehouse.refresh_all({"countries/per_continent": per_continent, "countries/most_populous": most_populous})
     return stored.select("doc_no", "country_id", *countries.columns[1:])
 
 
@@ -74,7 +68,8 @@ def country_density_ranking(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, count: int = 20
 ) -> DataFrame:
     """Store the countries of all regions with their density, and publish the most densely populated."""
-    warehouse, countries = Warehouse(spark, warehouse_dir), flatten_countries(read_country_documents(spark, data_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    countries = flatten_countries(read_country_documents(spark, data_dir))
     density = or_zero(F.when(F.col("area_km2") > 0, rounded_ratio("population", "area_km2", 22, 2)), "decimal(22,2)")
     stored = warehouse.refresh("countries/all_regions", countries.withColumn("density", density))
     ranking = leaderboard(stored, [F.desc("density"), "doc_no"], count, "density_rank")

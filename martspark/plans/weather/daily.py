@@ -58,7 +58,8 @@ def daily_readings(answers: DataFrame) -> DataFrame:
     arrays = {"day": "answer.daily.time"} | {name: f"answer.daily.{array}" for name, (array, _) in MEASURES.items()}
     typed = {name: F.col(name).try_cast(data_type) for name, (_, data_type) in MEASURES.items()}
     readings = unzip_series(parsed, arrays, "position").withColumn("observation_date", parse_iso_date("day"))
-    return readings.where("observation_date IS NOT NULL").select(*READING_KEY, *COORDINATES, *named(typed), *READING_ORDER)
+    dated = readings.where("observation_date IS NOT NULL")
+    return dated.select(*READING_KEY, *COORDINATES, *named(typed), *READING_ORDER)
 
 
 def clean_weather(staged: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ class WeatherLoader:
     """The staged readings and the wide table. Both are stored by day, and a load rewrites only its days."""
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse, self.log = warehouse, warehouse.log
+        self.warehouse = warehouse
+        self.log = warehouse.log
         self.staged = warehouse.daily_table("staging/daily_weather", "observation_date")
         self.wide = warehouse.daily_table("marts/daily_weather_wide", "observation_date")
 
@@ -91,7 +93,8 @@ class WeatherLoader:
         """
         if first_day and last_day and first_day > last_day:
             raise ValueError(f"The range starts on {first_day}, after its end on {last_day}.")
-        readings, day = daily_readings(answers), F.col("observation_date")
+        readings = daily_readings(answers)
+        day = F.col("observation_date")
         if first_day:
             readings = readings.where(day >= first_day)
         if last_day:

@@ -25,7 +25,8 @@ def fetch_countries(
     """Ask for the array of countries in each ``world_region``, and return one raw document per country."""
     requests = literal_table(warehouse.spark, [(region,) for region in regions], "world_region string")
     answers = fetch_all_or_fail(warehouse, "countries", requests, service, replace(policy, answer_type=list))
-    documents = answers.select("world_region", F.posexplode(F.from_json("body", "array<string>")).alias("at", "payload"))
+    payloads = F.from_json("body", "array<string>")
+    documents = answers.select("world_region", F.posexplode(payloads).alias("at", "payload"))
     arrivals = documents.select("world_region", "payload", F.struct("world_region", "at").alias("arrival"))
     return append_numbered(warehouse.table("raw/country_docs"), arrivals, "doc_no", "arrival")
 

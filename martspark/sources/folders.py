@@ -40,7 +40,8 @@ class Folder:
     def add_text(self, name: str, text: str) -> None:
         """Add a file that readers see whole or not at all. An existing file is never replaced."""
         parent, _, leaf = name.rpartition("/")
-        draft, target = self._at(f"{parent}/.{leaf}.{uuid.uuid4().hex}"), self._at(name)
+        draft = self._at(f"{parent}/.{leaf}.{uuid.uuid4().hex}")
+        target = self._at(name)
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -59,7 +59,8 @@ class RunLog:
 
     def record(self, entries: Iterable[LogEntry]) -> None:
         """Append entries that have finished now."""
-        first_id, stamp = time.time_ns(), {"run_id": self.run_id, "finished_at": utc_now()}
+        first_id = time.time_ns()
+        stamp = {"run_id": self.run_id, "finished_at": utc_now()}
         lines = [
             json.dumps({"log_id": log_id, **stamp, **asdict(entry)}, default=lambda value: value.isoformat())
             for log_id, entry in enumerate(entries, first_id)
@@ -85,7 +86,9 @@ class RunLog:
             yield entries
         except BaseException as error:
             for entry in entries:
-                entry.status, entry.rows_loaded, entry.message = ERROR, 0, f"{type(error).__name__}: {error}"
+                entry.status = ERROR
+                entry.rows_loaded = 0
+                entry.message = f"{type(error).__name__}: {error}"
             raise
         finally:
             self.record(entries)

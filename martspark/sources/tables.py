@@ -31,8 +31,6 @@ from martspark.sources.folders import Folder
 Day = date | str
 Notes = Mapping[str, Any]
 
-_VERSIONS = "_versions"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -65,27 +63,39 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
         self._folder = Folder(spark, path)
-
-    def version_numbers(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in self._folder.names(_VERSIONS))
+        self._versions_seen = 0
+
+    def version_count(self) -> int:
+        """How many versions there are. Their numbers have no gaps, so a few probes replace a listing."""
+        count = self._versions_seen
+        stride = 1
+        while stride:
+            if self._folder.holds(_version_file(count + stride - 1)):
+                count = count + stride
+                stride = stride * 2
+            else:
+                stride //= 2
+        self._versions_seen = count
+        return count
 
     def latest(self) -> Version | None:
         """The current version, or ``None`` before the first load."""
-        numbers = self.version_numbers()
-        return self._load_version(numbers[-1]) if numbers else None
+        count = self.version_count()
+        return self._load_version(count - 1) if count else None
 
     def version(self, number: int | None = None) -> Version:
         """The numbered version, by default the current one."""
-        numbers = self.version_numbers()
-        if not numbers or number not in (None, *numbers):
+        count = self.version_count()
+        wanted = count - 1 if number is None else number
+        if not 0 <= wanted < count:
             raise LookupError(f"{self.path} has no version {'yet' if number is None else number}.")
-        return self._load_version(numbers[-1] if number is None else number)
+        return self._load_version(wanted)
 
     def history(self) -> list[Version]:
-        return [self._load_version(number) for number in self.version_numbers()]
+        return [self._load_version(number) for number in range(self.version_count())]
 
     def exists(self) -> bool:
-        return bool(self.version_numbers())
+        return self.version_count() > 0
 
     def has_rows(self) -> bool:
         latest = self.latest()
@@ -145,7 +155,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in sorted(ever_used - used)]
 
     def _load_version(self, number: int) -> Version:
-        return Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{number:06d}.json")))
+        return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -190,7 +200,7 @@ class Table:
             folders=folders,
             notes={**(previous.notes if previous else {}), **(notes or {})},
         )
-        self._folder.add_text(f"{_VERSIONS}/{version.number:06d}.json", json.dumps(asdict(version)))
+        self._folder.add_text(_version_file(version.number), json.dumps(asdict(version)))
         return version
 
 
@@ -216,7 +226,8 @@ class DailyTable(Table):
 
     def read_days(self, days: Iterable[Day]) -> DataFrame:
         """The rows of some days. The other days' folders are not even listed."""
-        wanted, version = set(map(str, days)), self.version()
+        wanted = set(map(str, days))
+        version = self.version()
         return self._scan(version, [folder for folder in version.folders if _day_of(folder) in wanted])
 
     def replace_days(self, rows: DataFrame, days: Iterable[Day], notes: Notes | None = None) -> Version:
@@ -224,7 +235,8 @@ class DailyTable(Table):
 
         The files of all other days stay as they are.
         """
-        dropped, previous = set(map(str, days)), self.latest()
+        dropped = set(map(str, days))
+        previous = self.latest()
         kept = [folder for folder in previous.folders if _day_of(folder) not in dropped] if previous else []
         return self._extend(previous, kept, rows, "replace_days", notes)
 
@@ -241,6 +253,10 @@ def gathered_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
     return rows.hint("rebalance", *partition_columns)
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:06d}.json"
+
+
 def _next_number(previous: Version | None) -> int:
     return 0 if previous is None else previous.number + 1
 

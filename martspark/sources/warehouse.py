@@ -48,10 +48,6 @@ class Warehouse:
         """Replace several tables that do not depend on each other, side by side."""
         return concurrently(self.spark, *(partial(self.refresh, *table) for table in tables.items()))
 
-    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
-        """The rows that the last load of each table wrote, without reading the tables."""
-        return {name: self.table(name).version().rows_written for name in names}
-
     def save_as_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish rows in the session's catalog, replacing a table of that name, and read them by name."""
         location = self.path(f"catalog/{name}/{uuid.uuid4().hex[:8]}")

@@ -35,7 +35,8 @@ class DayCloser:
         """Take in one batch. The waiting table moves the clock and is written last, so a replay is safe."""
         if has_batch(self.waiting, batch_id):
             return
-        deliveries, was_open_from = batch.where(is_complete()), self.waiting.note(_OPEN_FROM)
+        deliveries = batch.where(is_complete())
+        was_open_from = self.waiting.note(_OPEN_FROM)
         newest = F.greatest(F.max(date_of("fetched_at")), F.lit(was_open_from).cast("date"))
         open_from = deliveries.agg(newest.cast("string")).first()[0]
 

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from martspark.plans.shop.jobs import read_masters
+from martspark.sources.files import FORMATS_BY_SUFFIX
 from martspark.sources.warehouse import Warehouse
 from martspark.streaming import orders
 from martspark.streaming.closed_days import publish_closed_days
@@ -22,16 +23,17 @@ def order_stream(
     *,
     task: Task,
     inbox: str,
+    file_format: Literal["parquet", "csv", "jsonl"] = "parquet",
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run one stream over the Parquet files of deliveries that arrive in ``inbox``, and return its table.
+    """Run one stream over the files of deliveries that arrive in ``inbox``, and return its table.
 
     Without an ``interval`` it stops once it has caught up. Started again on the same warehouse, it goes on
     where it stopped. The master files are read from the data folder.
     """
     runner = StreamRunner(Warehouse(spark, warehouse_dir), interval)
-    deliveries = orders.read_deliveries(spark, inbox, files_per_batch=files_per_batch)
+    deliveries = orders.read_deliveries(spark, inbox, FORMATS_BY_SUFFIX[file_format], files_per_batch)
     match task:
         case "land":
             return orders.land_deliveries(runner, deliveries)

@@ -54,7 +54,9 @@ def deduplicate_deliveries(runner: StreamRunner, deliveries: DataFrame) -> DataF
     return runner.maintain(table, deliveries, append_first_sightings).drop("fetched_on")
 
 
-def keep_sales_current(runner: StreamRunner, deliveries: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def keep_sales_current(
+    runner: StreamRunner, deliveries: DataFrame, products: DataFrame, stores: DataFrame
+) -> DataFrame:
     """Upsert each batch into the staged orders and rebuild the days it touches, also those an order left."""
     shop = ShopLoader(runner.warehouse)
     shop.refresh_masters(products, stores)
@@ -66,7 +68,9 @@ def keep_sales_current(runner: StreamRunner, deliveries: DataFrame, products: Da
     return runner.maintain(shop.sales, deliveries, upsert_and_rebuild)
 
 
-def count_hourly_deliveries(runner: StreamRunner, deliveries: DataFrame, allowed_delay: str = "30 minutes") -> DataFrame:
+def count_hourly_deliveries(
+    runner: StreamRunner, deliveries: DataFrame, allowed_delay: str = "30 minutes"
+) -> DataFrame:
     """Append, per hour of fetching and store, the distinct deliveries and how many of them were incomplete.
 
     This monitor keeps its state in the stream, bounded by a watermark. An hour is written once the feed is

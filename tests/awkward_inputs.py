@@ -63,7 +63,9 @@ TRIP_TIMES = [
     datetime(2038, 1, 19, 3, 14, 8, 1),
 ]
 COUNTRY_CODES = ["XAA", "xaa", "XAB", "XAC", ""]
-JSON_NUMBERS = [0, 0.4, -0.05, 0.15, 1, 12.25, -7.75, 99.99996, 1000, 9999.95, 123456.785, 1e7, 1e30, None, "n/a", True, [1]]
+JSON_NUMBERS = [
+    0, 0.4, -0.05, 0.15, 1, 12.25, -7.75, 99.99996, 1000, 9999.95, 123456.785, 1e7, 1e30, None, "n/a", True, [1],
+]
 DEGREES = [Decimal(degrees) for degrees in ("0.0000", "12.3457", "-180.0000", "59.4370")]
 BROKEN_JSON = [
     "null", "", "[]", '[{"cca3": "XAA"}]', "5", "<html>", '{"cca3": "XAA"', '{"cca3": "XAA"} trailing',
@@ -174,7 +176,9 @@ def _retail(draw: _Drawer) -> dict[str, list[Record]]:
         "part": ("p_partkey", {"p_name": TEXTS[5:8], "p_type": CITIES[:2], "p_brand": CITIES}),
         "orders": ("o_orderkey", {"o_custkey": keys, "o_orderdate": TRIP_TIMES, "o_orderpriority": TEXTS[:8]}),
     }
-    item = {"l_partkey": keys, "l_suppkey": keys, "l_linenumber": [1, 2], "l_quantity": DOUBLES, "l_extendedprice": DOUBLES}
+    item = {
+        "l_partkey": keys, "l_suppkey": keys, "l_linenumber": [1, 2], "l_quantity": DOUBLES, "l_extendedprice": DOUBLES,
+    }
     items = [{"l_orderkey": draw.one_of(keys), **draw.fields(**item)} for _ in range(120)]
     return {
         "retail_export": draw.with_repeats(draw.numbered("line_no", 300, lambda: draw.fields(0.02, **line)), "line_no"),
@@ -222,7 +226,8 @@ def _people(draw: _Drawer) -> dict[str, list[Record]]:
 
 def _weather(draw: _Drawer) -> dict[str, list[Record]]:
     def country() -> Record:
-        currencies = {code: draw.one_of([{"name": " crown "}, {"name": None}, {}, None, 5]) for code in draw.several([" qz", "QA"])}
+        entries = [{"name": " crown "}, {"name": None}, {}, None, 5]
+        currencies = {code: draw.one_of(entries) for code in draw.several([" qz", "QA"])}
         payload = draw.document(
             cca3=draw.maybe([*COUNTRY_CODES[:3], *(f"Y{number}" for number in range(30))]),
             name=draw.one_of([{"common": draw.maybe(NAMES)}] * 4 + ["flat", None]),
@@ -236,12 +241,20 @@ def _weather(draw: _Drawer) -> dict[str, list[Record]]:
 
     def body(endpoint: str) -> str | None:
         if endpoint == "position":
-            place = draw.fields(latitude=["0", "12.34565", "-180", "180.00001", "n/a"], longitude=["59.437", "0.0", "1e999"])
-            return draw.document(timestamp=draw.maybe([0, -1, 1.5, 1e18, "soon", *range(1772955000, 1772955020)]), position=place)
+            place = draw.fields(
+                latitude=["0", "12.34565", "-180", "180.00001", "n/a"], longitude=["59.437", "0.0", "1e999"]
+            )
+            return draw.document(
+                timestamp=draw.maybe([0, -1, 1.5, 1e18, "soon", *range(1772955000, 1772955020)]), position=place
+            )
         if endpoint == "current":
-            return draw.document(current=draw.fields(**dict.fromkeys(["temperature_2m", "wind_speed_10m", "weather_code"], JSON_NUMBERS)))
+            return draw.document(
+                current=draw.fields(**dict.fromkeys(["temperature_2m", "wind_speed_10m", "weather_code"], JSON_NUMBERS))
+            )
         arrays = ["temperature_2m_max", "temperature_2m_min", "precipitation_sum", "wind_speed_10m_max"]
-        days = draw.several(["2026-02-01", "2026-02-02", "2026-03-08", "2026-02-30", "2026-2-1", "2026-02-01T00:00", None, 5])
+        days = draw.several(
+            ["2026-02-01", "2026-02-02", "2026-03-08", "2026-02-30", "2026-2-1", "2026-02-01T00:00", None, 5]
+        )
         series = {array: draw.one_of([draw.several(JSON_NUMBERS, 6)] * 6 + [None, 7]) for array in arrays}
         return draw.document(elevation=1, daily={"time": days, **series})
 
@@ -256,14 +269,19 @@ def _weather(draw: _Drawer) -> dict[str, list[Record]]:
             http_status=[200] * 16 + [302, 404, 429, 500, 503],
         )
 
-    return {"country_docs": draw.numbered("doc_no", 90, country), "api_responses": draw.numbered("response_id", 480, response)}
+    return {
+        "country_docs": draw.numbered("doc_no", 90, country),
+        "api_responses": draw.numbered("response_id", 480, response),
+    }
 
 
 def _trips(draw: _Drawer) -> dict[str, list[Record]]:
     trip = {
         "tpep_pickup_datetime": TRIP_TIMES,
         "tpep_dropoff_datetime": TRIP_TIMES,
-        "passenger_count": ["1", " 2 ", "\t+3\n", "-0", "1.0", ".5", "2.", "1e1", "1,0", "NaN", "1e999", "2147483648", "٣", "", "1d"],
+        "passenger_count": [
+            "1", " 2 ", "\t+3\n", "-0", "1.0", ".5", "2.", "1e1", "1,0", "NaN", "1e999", "2147483648", "٣", "", "1d",
+        ],
         "trip_distance": DOUBLES,
         "fare_amount": DOUBLES,
         "total_amount": DOUBLES,

@@ -41,7 +41,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         assert result.dtypes == list(zip(relation.columns, types))
         expected = _row_counts(relation.to_arrow_table())
     actual = _row_counts(result.toArrow())
-    missing, surplus = expected - actual, actual - expected
+    missing = expected - actual
+    surplus = actual - expected
     if missing or surplus:
         raise AssertionError(
             f"{missing.total()} rows are missing, such as {list(missing)[:3]};\n"

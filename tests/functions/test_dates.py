@@ -3,7 +3,8 @@ from datetime import date, datetime
 from martspark.functions import dates
 
 # A clock time that the test session's zone skips in spring, and one that it passes twice in autumn.
-SKIPPED, REPEATED = datetime(2026, 3, 8, 2, 30), datetime(2026, 11, 1, 1, 30, 0, 123456)
+SKIPPED = datetime(2026, 3, 8, 2, 30)
+REPEATED = datetime(2026, 11, 1, 1, 30, 0, 123456)
 
 
 def test_iso_text_becomes_utc(outcomes):
@@ -11,7 +12,9 @@ def test_iso_text_becomes_utc(outcomes):
         "2026-03-08T02:30:00Z": SKIPPED,
         "2026-03-08T05:30:00+03:00": SKIPPED,
         "2026-10-31T20:00:00.123456-0530": REPEATED,
-    } | dict.fromkeys(["2026-02-30T00:00:00Z", "2026-03-08T02:30:00", "2026-03-08T02:30Z", "2026-03-08T02:30:00Z\n", ""])
+    }
+    unreadable = ["2026-02-30T00:00:00Z", "2026-03-08T02:30:00", "2026-03-08T02:30Z", "2026-03-08T02:30:00Z\n", ""]
+    expected |= dict.fromkeys(unreadable)
     assert outcomes(dates.parse_iso_instant("x"), expected) == expected
 
 

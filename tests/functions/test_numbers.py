@@ -18,7 +18,9 @@ def test_only_finite_decimal_text_is_a_number(outcomes):
 
 
 def test_doubles_round_as_they_are_written(outcomes):
-    expected = {2.675: Decimal("2.68"), -1.005: Decimal("-1.01"), 0.004: 0, 1e20: 10**20, math.inf: None, math.nan: None}
+    expected = {
+        2.675: Decimal("2.68"), -1.005: Decimal("-1.01"), 0.004: 0, 1e20: 10**20, math.inf: None, math.nan: None,
+    }
     assert outcomes(numbers.two_decimals("x"), expected, "double") == expected
 
 

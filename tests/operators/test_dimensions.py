@@ -35,12 +35,14 @@ def test_a_large_table_is_numbered_densely_without_a_single_partition(spark):
     [("drop", [(1, 1)]), ("null", [(1, 1), (2, None)]), ("unknown", [(1, 1), (2, -1)])],
 )
 def test_choices_for_unmatched_facts(frame, on_missing, expected):
-    facts, members = frame([(1, "a"), (2, "x")], "line int, shop string"), frame([(1, "a")], "shop_key long, shop string")
+    facts = frame([(1, "a"), (2, "x")], "line int, shop string")
+    members = frame([(1, "a")], "shop_key long, shop string")
     assert rows_of(resolve_keys(facts, {SHOP: members}, on_missing), "line", "shop_key") == expected
 
 
 def test_an_unmatched_fact_can_fail_the_job(frame):
-    facts, members = frame([("x",)], "shop string"), frame([(1, "a")], "shop_key long, shop string")
+    facts = frame([("x",)], "shop string")
+    members = frame([(1, "a")], "shop_key long, shop string")
     with pytest.raises(SparkRuntimeException, match='No shop member for {"shop":"x"}'):
         resolve_keys(facts, {SHOP: members}, "fail").collect()
 
@@ -48,7 +50,9 @@ def test_an_unmatched_fact_can_fail_the_job(frame):
 def test_broken_keys_are_counted_per_table(frame):
     tables = {
         "shop": KeyedTable(frame([(1,), (1,), (2,), (None,)], "shop_key int"), "shop_key"),
-        "sale": KeyedTable(frame([(1, 2), (2, 9), (3, 9), (4, None)], "id int, shop_key long"), "id", {"shop_key": "shop"}),
+        "sale": KeyedTable(
+            frame([(1, 2), (2, 9), (3, 9), (4, None)], "id int, shop_key long"), "id", {"shop_key": "shop"}
+        ),
     }
     assert rows_of(key_problems(tables)) == [("sale", 0, 0, 0), ("shop", 1, 1, 1)]
     with pytest.raises(DataQualityError, match="shop"):

@@ -32,7 +32,8 @@ def test_snapshots_open_a_version_only_for_a_tracked_change(frame):
     ]
     assert rows_of(history.apply_snapshots(None, frame(records, SNAPSHOTS), "id", "at", ["city"])) == expected
 
-    stored, one_by_one = None, [[record for record in records if record[1] == noon(pull)] for pull in (1, 2, 3, 4)]
+    stored = None
+    one_by_one = [[record for record in records if record[1] == noon(pull)] for pull in (1, 2, 3, 4)]
     for pull in [*one_by_one, records]:
         stored = materialize(history.apply_snapshots(stored, frame(pull, SNAPSHOTS), "id", "at", ["city"]), "test").rows
     assert rows_of(stored) == expected
@@ -75,7 +76,8 @@ def test_the_previous_value_outlasts_unchanged_and_repeated_loads(frame):
 
 
 def test_the_point_in_time_join_equals_a_search_per_fact(frame, tiny_slices):
-    draw, keys = random.Random(5), [1] * 6 + [2, 3, None]
+    draw = random.Random(5)
+    keys = [1] * 6 + [2, 3, None]
     versions = list({(draw.choice(keys), draw.randrange(5, 60)) for _ in range(50)})
     facts = [(number, draw.choice([*keys, 4]), draw.choice([None, 30, 30, *range(0, 64, 3)])) for number in range(300)]
 
@@ -83,9 +85,9 @@ def test_the_point_in_time_join_equals_a_search_per_fact(frame, tiny_slices):
         starts = [start for owner, start in versions if None not in (key, at) and owner == key and start <= at]
         return max(starts, default=None)
 
-    joined = history.point_in_time_join(
-        frame(facts, "id int, key int, at int"), frame(versions, "key int, valid_from int"), "key", "at", ["valid_from"], "id"
-    )
+    fact_rows = frame(facts, "id int, key int, at int")
+    version_rows = frame(versions, "key int, valid_from int")
+    joined = history.point_in_time_join(fact_rows, version_rows, "key", "at", ["valid_from"], fact_id="id")
     assert rows_of(joined) == [(*fact, valid_from(*fact[1:])) for fact in facts]
 
 

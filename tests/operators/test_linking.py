@@ -24,7 +24,8 @@ def test_groups_equal_brute_force(frame):
 
 
 def test_a_long_chain_takes_few_passes_and_a_placeholder_makes_no_pairs(frame, monkeypatch):
-    link_counts, store = [], linking.materialize
+    link_counts = []
+    store = linking.materialize
 
     def counting(rows, label):
         stored = store(rows, label)

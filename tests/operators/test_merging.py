@@ -13,7 +13,9 @@ SCHEMA = "key string, at int, value string"
 
 
 def test_upserts_give_the_same_table_in_any_order(frame):
-    batches = [frame(rows, SCHEMA) for rows in ([("a", 1, "old"), ("b", 5, "kept")], [("a", 3, None), ("b", 2, "stale")])]
+    batches = [
+        frame(rows, SCHEMA) for rows in ([("a", 1, "old"), ("b", 5, "kept")], [("a", 3, None), ("b", 2, "stale")])
+    ]
     for first, second in permutations(batches):
         stored = None
         for batch in (first, second, first):
@@ -22,8 +24,11 @@ def test_upserts_give_the_same_table_in_any_order(frame):
 
 
 def test_a_batch_can_win_over_a_later_stored_row(frame):
-    stored, batch = frame([("a", 9, "old"), ("b", 9, "stays")], SCHEMA), frame([("a", 1, "x"), ("a", 2, "y")], SCHEMA)
-    assert rows_of(merging.upsert(stored, batch, ["key"], ["at"], batch_wins=True)) == [("a", 2, "y"), ("b", 9, "stays")]
+    stored = frame([("a", 9, "old"), ("b", 9, "stays")], SCHEMA)
+    batch = frame([("a", 1, "x"), ("a", 2, "y")], SCHEMA)
+    assert rows_of(merging.upsert(stored, batch, ["key"], ["at"], batch_wins=True)) == [
+        ("a", 2, "y"), ("b", 9, "stays"),
+    ]
 
 
 def test_insert_only_columns_come_from_the_first_row_in_any_order(frame):
@@ -37,8 +42,11 @@ def test_insert_only_columns_come_from_the_first_row_in_any_order(frame):
 
 
 def test_updates_see_old_values_and_unknown_conditions_change_nothing(frame):
-    rows, is_low = frame([(1, 2), (None, 4), (7, 8)], "a int, b int"), F.col("a") < 5
-    assert rows_of(merging.update_where(rows, is_low, {"a": F.col("b"), "b": F.col("a")})) == [(None, 4), (2, 1), (7, 8)]
+    rows = frame([(1, 2), (None, 4), (7, 8)], "a int, b int")
+    is_low = F.col("a") < 5
+    assert rows_of(merging.update_where(rows, is_low, {"a": F.col("b"), "b": F.col("a")})) == [
+        (None, 4), (2, 1), (7, 8),
+    ]
     assert rows_of(merging.delete_where(rows, is_low)) == [(None, 4), (7, 8)]
 
 
@@ -56,7 +64,8 @@ def test_a_merge_source_with_a_key_twice_is_refused(frame):
 
 
 def test_a_merge_into_days_rewrites_the_old_and_the_new_day_only(warehouse, frame):
-    table, schema = warehouse.daily_table("orders", "day"), "key string, at int, day date"
+    table = warehouse.daily_table("orders", "day")
+    schema = "key string, at int, day date"
     merge = partial(merging.upsert, keys=["key"], order_by=["at"])
     first, second, third = (date(2026, 1, day) for day in (1, 2, 3))
     loading.merge_into_days(table, frame([("a", 1, first), ("b", 1, second)], schema), merge, ["key"])
@@ -78,5 +87,5 @@ def test_appending_unseen_rows_keeps_stored_rows_and_files(warehouse, frame):
 def test_no_high_water_mark_means_all_rows(frame):
     moments = [(datetime(2026, 3, 8, 2, 30, 0, micros),) for micros in (1, 2)]
     source = frame(moments, "at timestamp_ntz")
-    assert rows_of(loading.after_high_water(source, "at", frame(moments[:1], "mark timestamp_ntz"), "mark")) == moments[1:]
-    assert rows_of(loading.after_high_water(source, "at", frame([(None,)], "mark timestamp_ntz"), "mark")) == moments
+    for marks, expected in [(moments[:1], moments[1:]), ([(None,)], moments)]:
+        assert rows_of(loading.after_high_water(source, "at", frame(marks, "mark timestamp_ntz"), "mark")) == expected

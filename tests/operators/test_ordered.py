@@ -12,7 +12,8 @@ from martspark.operators.slicing import ROWS_PER_TASK_SETTING, SLICE
 from martspark.runtime import session_setting
 from tests.helpers import plan_of, rows_of
 
-TOTAL_ORDER, ORDER_WITH_TIES = ["at", "weight", "id"], ["at", "weight"]
+TOTAL_ORDER = ["at", "weight", "id"]
+ORDER_WITH_TIES = ["at", "weight"]
 OPERATIONS = {
     "number": (TOTAL_ORDER, lambda order, rows: order.number(rows, "out")),
     "previous": (TOTAL_ORDER, lambda order, rows: order.previous(rows, "value", "out")),
@@ -29,7 +30,8 @@ def skewed(frame):
     draw = random.Random(3)
     keys = ["hot"] * 12 + [None] * 6 + list("abcdefghijklmnop")
     times = [None, *(datetime(2026, 3, 8, 2, 30, 0, micros) for micros in range(4))]
-    weights, values = [None, -0.5, 0.0, math.inf, math.nan], [None] * 12 + [-3, 1, 8]
+    weights = [None, -0.5, 0.0, math.inf, math.nan]
+    values = [None] * 12 + [-3, 1, 8]
     records = [(number, *map(draw.choice, (keys, times, weights, values))) for number in range(400)]
     return frame(records, "id int, key string, at timestamp_ntz, weight double, value int")
 
@@ -46,7 +48,8 @@ def test_sliced_equals_plain(skewed, tiny_slices, operation, by):
 @pytest.mark.parametrize("operation", ["number", "previous", "following"])
 def test_cuts_suit_a_subset_that_leaves_slices_empty(skewed, tiny_slices, operation):
     order_by, apply = OPERATIONS[operation]
-    subset, sliced = skewed.where("value = 8"), GroupOrder.measured(skewed, ["key"], order_by)
+    subset = skewed.where("value = 8")
+    sliced = GroupOrder.measured(skewed, ["key"], order_by)
     plain = GroupOrder(["key"], order_by)
     assert rows_of(apply(sliced, subset), "id", "out") == rows_of(apply(plain, subset), "id", "out")
 

@@ -9,7 +9,9 @@ from tests.helpers import plan_of, rows_of
 
 @pytest.fixture
 def lines(frame):
-    records = [(1, "mon", "ab", 1), (2, "mon", "ab", 1), (3, "tue", None, None), (4, "wed", "abcd", -1), (5, "thu", "a", 2)]
+    records = [
+        (1, "mon", "ab", 1), (2, "mon", "ab", 1), (3, "tue", None, None), (4, "wed", "abcd", -1), (5, "thu", "a", 2),
+    ]
     return frame(records, "id int, day string, code string, amount int")
 
 
@@ -64,7 +66,8 @@ def test_failing_tests_are_logged_and_stop_nothing(warehouse, lines):
 
 
 def test_a_source_of_exactly_the_allowed_age_is_fresh(frame):
-    now, age = datetime(2026, 3, 8, 12), timedelta(hours=24)
+    now = datetime(2026, 3, 8, 12)
+    age = timedelta(hours=24)
     loads = {"edge": [(now - age,)], "old": [(now - age - timedelta(microseconds=1),)], "empty": []}
     sources = {name: (frame(rows, "at timestamp_ntz"), "at") for name, rows in loads.items()}
     verdicts = rows_of(quality.check_freshness(sources, now, age), "source_name", "is_stale")

@@ -27,7 +27,9 @@ def test_side_sources_may_be_csv_json_and_a_parquet_snapshot(spark, inputs, tmp_
         "loyalty_snapshot": f"{data_dir}/loyalty_snapshot.parquet",
     }
     profile = profiles.user_profile_integration(spark, data_dir, warehouse.root, side_files=side_files)
-    assert rows_of(profile, "full_name", "account_status", "preferred_channel", "loyalty_tier") == [("", "active", "sms", "gold")]
+    assert rows_of(profile, "full_name", "account_status", "preferred_channel", "loyalty_tier") == [
+        ("", "active", "sms", "gold")
+    ]
     assert rows_of(warehouse.log.read(), "rows_loaded") == [(1,)] * 5
     assert warehouse.table("analytics/user_profile").read().first().loaded_at is not None
 
@@ -50,17 +52,21 @@ def test_one_batch_of_posts_can_be_loaded_and_only_new_rows_are_logged(spark, in
 
 
 def test_the_summary_keeps_earlier_posts_even_of_users_who_become_known_later(warehouse, frame):
-    summary, old_posts = warehouse.table("summary"), [(1, 10, march(1)), (1, None, march(1)), (2, 4, march(2))]
+    summary = warehouse.table("summary")
+    old_posts = [(1, 10, march(1)), (1, None, march(1)), (2, 4, march(2))]
     activity.refresh_user_summary(summary, frame([(1, "a")], USERS), frame(old_posts, POSTS))
     users = frame([(1, "a"), (2, "b"), (3, "c")], USERS)
     expected = [(1, "a", 3, 15.0, march(3)), (2, "b", 1, 4.0, march(2)), (3, "c", 0, None, None)]
     for full_refresh in (False, False, True):
-        activity.refresh_user_summary(summary, users, frame([*old_posts, (1, 20, march(3))], POSTS), full_refresh=full_refresh)
+        activity.refresh_user_summary(
+            summary, users, frame([*old_posts, (1, 20, march(3))], POSTS), full_refresh=full_refresh
+        )
         assert rows_of(activity.read_user_summary(summary)) == expected
 
 
 def test_daily_activity_recomputes_the_last_stored_day_and_no_earlier_one(warehouse, frame):
-    table, users = warehouse.daily_table("activity", "load_date"), frame([(1, "a")], USERS)
+    table = warehouse.daily_table("activity", "load_date")
+    users = frame([(1, "a")], USERS)
     morning = [(1, 1, march(1)), (1, 1, march(2, 6))]
     activity.refresh_daily_activity(table, users, frame(morning, POSTS))
     activity.refresh_daily_activity(table, users, frame([*morning, (1, 2, march(2, 18)), (9, None, march(3))], POSTS))

@@ -129,4 +129,6 @@ def test_only_estimates_and_streams_have_no_statement():
 
 def test_the_comparison_notices_a_missing_row(spark, sample_dir):
     with pytest.raises(AssertionError, match="1 rows are missing"):
-        assert_matches_sql(reports.best_selling_products(spark, sample_dir, count=9), retail_sql.BEST_SELLERS, sample_dir)
+        assert_matches_sql(
+            reports.best_selling_products(spark, sample_dir, count=9), retail_sql.BEST_SELLERS, sample_dir
+        )

@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,11 +29,13 @@ def test_a_fact_without_its_member_fails_verification(spark, awkward_dir, wareho
 
 def test_the_order_database_prices_products_and_balances_payments(spark, awkward_dir, warehouse):
     export = read_export(spark, awkward_dir)
-    tables, lines = normalized.load_order_database(warehouse, export), normalized.order_lines(export)
+    tables = normalized.load_order_database(warehouse, export)
+    lines = normalized.order_lines(export)
     lowest_prices = rows_of(lines.groupBy("product_name").agg(F.min("unit_price")))
     assert rows_of(tables["product"], "product_name", "base_price") == lowest_prices
     assert rows_of(tables["product"], "sku", "product_name")[0] == ("SKU-0001", lowest_prices[0][0])
-    assert rows_of(tables["order_payment"].agg(F.sum("amount"))) == rows_of(tables["order_line"].agg(F.sum("total_amount")))
+    paid = rows_of(tables["order_payment"].agg(F.sum("amount")))
+    assert paid == rows_of(tables["order_line"].agg(F.sum("total_amount")))
 
 
 def test_each_order_gets_its_stores_first_cashier(frame):
@@ -43,13 +47,16 @@ def test_each_order_gets_its_stores_first_cashier(frame):
 
 def test_quarantine_keeps_every_line_unchanged(spark, awkward_dir, warehouse):
     quality.retail_quarantine(spark, awkward_dir, warehouse.root)
-    export, stored = read_export(spark, awkward_dir), warehouse.table("staging/checked_lines").read()
+    export = read_export(spark, awkward_dir)
+    stored = warehouse.table("staging/checked_lines").read()
     assert rows_of(stored, *export.columns) == rows_of(export)
 
 
 def test_the_grain_check_is_not_misled_by_text(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('order_id,note,total_amount\n1,"a,""b""\n2,c,3",1.10\n1,,2.20\n2,,\n,,1\n,,1\n')
-    assert [tuple(map(float, row)) for row in rows_of(quality.repeated_orders_in_csv(spark, str(tmp_path)))] == [(1, 2, 3.3)]
+    (tmp_path / "export.csv").write_text(
+        'order_id,note,total_amount\n1,"a,""b""\n2,c,3",1.10\n1,,2.20\n2,,\n,,1\n,,1\n'
+    )
+    assert rows_of(quality.repeated_orders_in_csv(spark, str(tmp_path))) == [(1, 2, Decimal("3.30"))]
 
 
 def assert_reach_is_close(spark, data_dir):

@@ -60,7 +60,8 @@ def test_a_rerun_changes_nothing_and_rejects_are_kept_once(shop, feed, masters,
 
 def test_a_restart_between_steps_still_clears_the_day_an_order_left(shop, warehouse, feed, masters, monkeypatch):
     shop.load(feed(delivery(1, "a", 1), delivery(2, "b", 3)), *masters)
-    untouched, correction = shop.sales.read_days([march(3)]).inputFiles(), feed(delivery(3, "a", 2, 7))
+    untouched = shop.sales.read_days([march(3)]).inputFiles()
+    correction = feed(delivery(3, "a", 2, 7))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         stop_before_sales_are_written(patch)
         shop.load(correction, *masters)
@@ -118,7 +119,8 @@ def test_the_scheduled_run_logs_a_skip_when_nothing_is_due(spark, empty_dir, war
 
 
 def test_a_day_is_staged_all_or_nothing(shop, feed):
-    sound, faulty = [delivery(1, "a", 1), delivery(2, "a", 1)] * 2, [delivery(3, "b", 2), delivery(4, "c", 2, None)]
+    sound = [delivery(1, "a", 1), delivery(2, "a", 1)] * 2
+    faulty = [delivery(3, "b", 2), delivery(4, "c", 2, None)]
     shop.stage_whole_days(feed(*sound, *faulty, delivery(5, "d", 9)))
     assert rows_of(shop.orders.read(), "order_id", "delivery_id") == [("a", 2)]
     assert logged(shop, "load_orders", "logical_date", "status", "rows_received", "rows_loaded") == [

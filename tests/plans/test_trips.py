@@ -44,7 +44,8 @@ def test_the_zone_summary_is_saved_under_its_owner(spark, awkward_dir):
 
 
 def test_sql_and_program_callers_get_the_same_daily_fares(spark, awkward_dir):
-    from_sql, from_program = fares.trip_daily_fares_view(spark, awkward_dir), fares.daily_fares(read_trips(spark, awkward_dir))
+    from_sql = fares.trip_daily_fares_view(spark, awkward_dir)
+    from_program = fares.daily_fares(read_trips(spark, awkward_dir))
     assert from_sql.dtypes == from_program.dtypes
     assert rows_of(from_sql) == rows_of(from_program)
 
@@ -87,10 +88,12 @@ def test_percentiles_are_fares_near_the_right_rank(spark, data_dir):
     estimates = screening.approx_fare_percentiles(spark, data_dir).collect()
     assert len(estimates) == len(by_zone)
     for zone, count, *percentiles in estimates:
-        ordered, slack = sorted(by_zone[zone]), 0.005 * count + 1
+        ordered = sorted(by_zone[zone])
+        slack = 0.005 * count + 1
         assert count == len(ordered) and percentiles == sorted(percentiles)
         for quantile, fare in zip(screening.FARE_QUANTILES.values(), percentiles):
-            first, last = bisect_left(ordered, fare) + 1, bisect_right(ordered, fare)
+            first = bisect_left(ordered, fare) + 1
+            last = bisect_right(ordered, fare)
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
@@ -98,14 +101,17 @@ def test_percentiles_are_fares_near_the_right_rank(spark, data_dir):
 def test_the_fare_model_beats_the_median_by_half_on_later_trips(spark, data_root, scale):
     data_dir = str(data_root / scale)
     earlier = layers.refine_trips(read_trips(spark, data_dir)).where("pickup_ts < TIMESTAMP_NTZ '2016-03-01'")
-    usual, scored = earlier.agg(F.median("fare_amount")).first()[0], screening.fare_plausibility_model(spark, data_dir).collect()
+    usual = earlier.agg(F.median("fare_amount")).first()[0]
+    scored = screening.fare_plausibility_model(spark, data_dir).collect()
     model_error = statistics.median(abs(trip.fare_gap) for trip in scored)
     assert model_error <= statistics.median(abs(trip.fare_amount - usual) for trip in scored) / 2
 
 
 def test_predictions_are_finite_and_ignore_the_scored_trips_own_fares(spark, awkward_dir, tmp_path):
     is_scored = F.expr("tpep_pickup_datetime >= TIMESTAMP_NTZ '2016-03-01'")
-    tripled = read_trips(spark, awkward_dir).withColumn("fare_amount", F.col("fare_amount") * F.when(is_scored, 3).otherwise(1))
+    tripled = read_trips(spark, awkward_dir).withColumn(
+        "fare_amount", F.col("fare_amount") * F.when(is_scored, 3).otherwise(1)
+    )
     tripled.write.parquet(str(tmp_path / "taxi_trips.parquet"))
     before, after = (
         rows_of(screening.fare_plausibility_model(spark, folder), "trip_id", "expected_fare")

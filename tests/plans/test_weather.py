@@ -24,7 +24,9 @@ def test_a_backfill_updates_its_days_measures_but_not_their_coordinates(spark, i
     daily.weather_staging_upsert(spark, inputs(api_responses=[answer(1, 10, [1, 2, 3])]), warehouse.root)
     refetched = inputs(api_responses=[answer(2, 20, [7, 8, 9])])
     staged = daily.weather_staging_upsert(spark, refetched, warehouse.root, first_day=SECOND, last_day=SECOND)
-    assert rows_of(staged, "observation_date", "latitude", "temp_max_c") == [(FIRST, 10, 1), (SECOND, 10, 8), (THIRD, 10, 3)]
+    assert rows_of(staged, "observation_date", "latitude", "temp_max_c") == [
+        (FIRST, 10, 1), (SECOND, 10, 8), (THIRD, 10, 3),
+    ]
     with pytest.raises(ValueError, match="after its end"):
         daily.weather_staging_upsert(spark, refetched, warehouse.root, first_day=THIRD, last_day=FIRST)
 
@@ -33,19 +35,21 @@ def test_each_logical_date_adds_its_own_day_and_countries_are_staged_once(spark,
     data_dir = inputs(api_responses=[answer(1, 10, [1, 2, 3])], country_docs=[country(1, cca3="XAB")])
     for day in (THIRD, FIRST):
         wide = daily.daily_weather_wide_load(spark, data_dir, warehouse.root, logical_date=day)
-    assert rows_of(wide, "observation_date", "precipitation_mm", "currency_code") == [(FIRST, 0, None), (THIRD, 0, None)]
+    assert rows_of(wide, "observation_date", "precipitation_mm", "currency_code") == [
+        (FIRST, 0, None), (THIRD, 0, None),
+    ]
     statuses = rows_of(warehouse.log.read(), "step_name", "status")
     assert [status for step, status in statuses if step == "load_countries"] == ["skipped", "success"]
     assert ("test country_is_known", "error") in statuses
     assert spark.table("clean_weather").count() == 2
 
 
-def test_a_refresh_logs_what_the_country_table_holds(spark, inputs, warehouse):
+def test_a_refresh_reports_what_the_country_table_holds(spark, inputs, warehouse):
     documents = [country(number, name={"common": f"C{number}"}, population=number) for number in range(7)]
     countries.country_table_refresh(spark, inputs(country_docs=documents), warehouse.root)
-    messages = dict(rows_of(warehouse.log.read(), "step_name", "message"))
-    assert messages["countries per continent"] == "[('North', 7)]"
-    assert messages["most populous countries"] == str([(f"C{number}", number) for number in (6, 5, 4, 3, 2)])
+    assert ("refresh countries/countries", 7) in rows_of(warehouse.log.read(), "step_name", "rows_loaded")
+    assert rows_of(warehouse.table("countries/per_continent").read()) == [("North", 7)]
+    assert rows_of(warehouse.table("countries/most_populous").read()) == [(f"C{size}", size) for size in range(2, 7)]
 
 
 def test_countries_without_a_name_are_reported(spark, inputs, warehouse):

@@ -11,7 +11,9 @@ def march(day: int) -> date:
     return date(2026, 3, day)
 
 
-def delivery(delivery_id: int, order_id: str, day: int, quantity: int | None = 1, *, fetched: int = 0, store: str = "S"):
+def delivery(
+    delivery_id: int, order_id: str, day: int, quantity: int | None = 1, *, fetched: int = 0, store: str = "S"
+):
     """An order at 2 euros apiece, dated on a day of March and by default fetched at noon that day."""
     fetched_at = datetime(2026, 3, fetched or day, 12)
     return delivery_id, fetched_at, order_id, march(day), store, "P", quantity, Decimal(2), "2026-03-01T00:00:00Z"

@@ -37,7 +37,8 @@ def test_no_row_is_lost_or_doubled_however_the_reading_is_divided(spark, databas
 
 def doubling_first(loads, monkeypatch):
     """Make the first loads write their rows twice, as a task does that is run again after its commit."""
-    replace_table, calls = Database.replace_table, []
+    replace_table = Database.replace_table
+    calls = []
 
     def write(self, table, rows):
         calls.append(table)

@@ -19,7 +19,8 @@ HEADER = "id;day;name;price"
 
 @pytest.mark.parametrize("file_format", [files.CSV, files.JSON_LINES, files.PARQUET], ids=["csv", "jsonl", "parquet"])
 def test_every_value_survives_being_written_and_read(spark, frame, tmp_path, file_format):
-    schema, numbers = "id int, text string, at timestamp_ntz, number double", [math.nan, -math.inf, 0.1 + 0.2, None]
+    schema = "id int, text string, at timestamp_ntz, number double"
+    numbers = [math.nan, -math.inf, 0.1 + 0.2, None]
     skipped_hour = datetime(2026, 3, 8, 2, 30, 0, 1)
     rows = frame([(at, text, skipped_hour, numbers[at % 4]) for at, text in enumerate([*TEXTS, None])], schema)
     files.write_files(rows, str(tmp_path / "copy"), file_format)
@@ -84,7 +85,8 @@ def test_compaction_makes_few_full_files_with_ranges_of_their_own(warehouse, spa
     table = warehouse.table("events")
     table.append(spark.range(2_000, numPartitions=20).selectExpr("id", "if(id % 3 = 0, 500, id * 7 % 1000) AS at"))
     outcome = compact(table, 450, ["at", "id"])
-    spans = rows_of(table.read().groupBy(F.input_file_name()).agg(F.min("at"), F.max("at"), F.count("*")), "min(at)", "max(at)", "count(1)")
+    per_file = table.read().groupBy(F.input_file_name().alias("file"))
+    spans = rows_of(per_file.agg(F.min("at"), F.max("at"), F.count("*")).drop("file"))
     assert (outcome.files_before, outcome.files_after, outcome.rows) == (20, len(spans), 2_000)
     assert 5 <= len(spans) <= 10
     assert max(size for _, _, size in spans) <= 450

@@ -25,7 +25,7 @@ def test_a_failed_load_leaves_the_table_as_it_was(warehouse, spark, load):
     table.replace(spark.range(2))
     with pytest.raises(SparkRuntimeException):
         getattr(table, load)(breaking(spark.range(5)))
-    assert table.version_numbers() == [0]
+    assert table.version_count() == 1
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
@@ -38,6 +38,15 @@ def test_a_restore_adds_a_version_and_erases_none(warehouse, spark):
     assert [rows_of(table.read(number)) for number in (1, 2)] == [[(0,), (5,)], [(0,)]]
 
 
+def test_another_reader_finds_the_latest_of_many_versions(warehouse, spark):
+    writer = warehouse.table("numbers")
+    watcher = warehouse.table("numbers")
+    writer.replace(spark.range(1))
+    for number in range(1, 20):
+        writer.restore(0)
+        assert warehouse.table("numbers").version().number == watcher.version().number == number
+
+
 def test_reading_what_was_never_written_is_an_error(warehouse, spark):
     table = warehouse.table("numbers")
     with pytest.raises(LookupError, match="no version yet"):
@@ -71,7 +80,8 @@ def test_rows_of_another_shape_cannot_be_appended(warehouse, frame):
 
 
 def test_replacing_days_clears_emptied_ones_and_leaves_other_files_alone(warehouse, frame):
-    table, schema = warehouse.daily_table("sales", "day"), "day date, amount int"
+    table = warehouse.daily_table("sales", "day")
+    schema = "day date, amount int"
     table.replace(frame([(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)], schema), notes={"mark": 7})
     monday_files = table.read_days([MONDAY]).inputFiles()
     table.replace_days(frame([(TUESDAY, 20)], schema), [TUESDAY, WEDNESDAY])

@@ -109,12 +109,15 @@ def test_each_regions_array_becomes_country_documents(warehouse, file_service):
 
 
 def test_fetched_weather_can_be_staged(warehouse, frame, file_service):
-    day, answer = date(2026, 3, 2), {"daily": {"time": ["2026-03-02"], "temperature_2m_max": [4.25]}}
+    day = date(2026, 3, 2)
+    answer = {"daily": {"time": ["2026-03-02"], "temperature_2m_max": [4.25]}}
     towns = frame([("XAA", "Aston", 1, 2)], "country_code string, city_name string, latitude int, longitude int")
     service = file_service("{latitude}_{longitude}_{first_day}", {"1_2_2026-03-02": answer})
     weather = WeatherLoader(warehouse)
     weather.stage(extract.fetch_daily_weather(warehouse, towns, day, day, service, QUICK))
-    assert rows_of(weather.staged.read(), "city_name", "observation_date", "temp_max_c") == [("Aston", day, Decimal("4.3"))]
+    assert rows_of(weather.staged.read(), "city_name", "observation_date", "temp_max_c") == [
+        ("Aston", day, Decimal("4.3"))
+    ]
 
 
 def test_a_place_is_asked_about_once_and_a_failure_leaves_nulls(warehouse, frame, file_service):

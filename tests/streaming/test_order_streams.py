@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martspark.sources.files import JSON_LINES, write_files
 from martspark.sources.inputs import SCHEMAS
 from martspark.sources.tables import Table
 from martspark.streaming.jobs import order_stream
@@ -17,7 +18,9 @@ from tests.shop_records import PRODUCTS, STORES, delivery, march
 def arrive(frame, tmp_path):
     """Drops deliveries into the inbox as one file."""
     numbers = count()
-    return lambda *rows: frame(rows, SCHEMAS["order_feed"]).coalesce(1).write.parquet(f"{tmp_path}/inbox/{next(numbers)}")
+    return lambda *rows: frame(rows, SCHEMAS["order_feed"]).coalesce(1).write.parquet(
+        f"{tmp_path}/inbox/{next(numbers)}"
+    )
 
 
 @pytest.fixture
@@ -26,8 +29,8 @@ def catch_up(spark, frame, tmp_path, warehouse):
     (tmp_path / "inbox").mkdir()
     for name, rows in {"shop_products": PRODUCTS, "shop_stores": STORES}.items():
         frame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
-    return lambda task: order_stream(
-        spark, str(tmp_path), warehouse.root, task=task, inbox=f"{tmp_path}/inbox", files_per_batch=1
+    return lambda task, **options: order_stream(
+        spark, str(tmp_path), warehouse.root, task=task, inbox=f"{tmp_path}/inbox", files_per_batch=1, **options
     )
 
 
@@ -57,7 +60,8 @@ def test_an_empty_inbox_gives_an_empty_table(catch_up, task):
 
 
 def test_every_row_lands_exactly_as_often_as_it_came(arrive, catch_up):
-    first, incomplete = delivery(1, "a", 1), delivery(2, "b", 1, None)
+    first = delivery(1, "a", 1)
+    incomplete = delivery(2, "b", 1, None)
     arrive(first, first)
     catch_up("land")
     arrive(incomplete)
@@ -73,6 +77,11 @@ def test_enrichment_keeps_replays_and_unmatched_ids(arrive, catch_up):
     assert enriched == [(1, "Shop", 6), (1, "Shop", 6), (3, None, 2)]
 
 
+def test_events_may_arrive_as_json_lines(frame, catch_up, tmp_path):
+    write_files(frame([delivery(1, "a", 8, 3)], SCHEMAS["order_feed"]), f"{tmp_path}/inbox/events", JSON_LINES)
+    assert rows_of(catch_up("enrich", file_format="jsonl"), "order_date", "total_amount_eur") == [(march(8), 6)]
+
+
 def test_old_replays_are_dropped_and_old_first_sightings_are_not(arrive, catch_up, crash):
     arrive(delivery(1, "a", 1), delivery(1, "a", 1))
     arrive(delivery(3, "a", 30))

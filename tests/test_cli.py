@@ -32,7 +32,9 @@ def test_options_become_typed_parameters(command, expected):
     assert {name: options[name] for name in expected} == expected
 
 
-@pytest.mark.parametrize("command", ["trip_medallion_load --start-from gold", "order_stream --task land", "no_such_job"])
+@pytest.mark.parametrize(
+    "command", ["trip_medallion_load --start-from gold", "order_stream --task land", "no_such_job"]
+)
 def test_wrong_or_missing_options_are_refused(command):
     with pytest.raises(SystemExit):
         parse(command)

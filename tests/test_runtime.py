@@ -27,7 +27,8 @@ def test_only_one_machine_may_do_without_a_shared_folder():
 
 
 def test_parallel_steps_overlap_and_belong_to_the_callers_job_group(spark):
-    both_started, context = threading.Barrier(2, timeout=30), spark.sparkContext
+    both_started = threading.Barrier(2, timeout=30)
+    context = spark.sparkContext
 
     def step():
         both_started.wait()
