@@ -10,26 +10,32 @@ from pyspark.sql import DataFrame
 
 from martspark.plans.monitoring import reports as monitoring
 from martspark.plans.people import activity, posts, privacy, profiles, users
-from martspark.plans.retail import customers, exchange, normalized, operational, quality, reports, stars
+from martspark.plans.retail import access, customers, exchange, normalized, operational, quality, reports, stars
+from martspark.plans.shop import extract as order_api
 from martspark.plans.shop import jobs as shop
-from martspark.plans.trips import fares, layers, layout, screening, zones
+from martspark.plans.trips import corrections, fares, layers, layout, screening, zones
+from martspark.plans.upkeep import tables
 from martspark.plans.weather import countries, daily, positions
+from martspark.plans.weather import extract as weather_api
 from martspark.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
 DOMAINS: dict[str, list[ModuleType]] = {
-    "shop": [shop, streams],
-    "retail": [stars, normalized, operational, customers, reports, quality, exchange],
+    "shop": [shop, order_api, streams],
+    "retail": [stars, normalized, operational, customers, reports, quality, exchange, access],
     "people": [users, profiles, posts, activity, privacy],
-    "weather": [countries, daily, positions],
-    "trips": [layers, zones, fares, screening, layout],
+    "weather": [countries, daily, positions, weather_api],
+    "trips": [layers, zones, fares, screening, layout, corrections],
     "monitoring": [monitoring],
+    "upkeep": [tables],
 }
 
+_JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "warehouse_dir"])
+
 
 def jobs_in(domain: str) -> dict[str, Job]:
-    """A domain's jobs in the order they are written: its public functions of ``(spark, data_dir)``.
+    """A domain's jobs in the order they are written: its public functions of a session and a folder.
 
     Functions named ``read_*`` have that signature too, but only open an input.
     """
@@ -40,7 +46,7 @@ def jobs_in(domain: str) -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith(("_", "read_"))
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] in _JOB_SIGNATURES
     }
 
 

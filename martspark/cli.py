@@ -16,6 +16,11 @@ from martspark.plans.shop.loader import SourceCalendar
 from martspark.session import build_session
 from martspark.sources.files import format_of, write_files
 
+_FOLDER_OPTIONS = {
+    "data_dir": ("--data", "the folder of raw inputs"),
+    "warehouse_dir": ("--warehouse", "where tables are kept between runs"),
+}
+
 # How a parameter of each type is written on the command line, and how it is read.
 _VALUE_SYNTAX: dict[Any, tuple[str, Callable[[str], Any]]] = {
     str: ("TEXT", str),
@@ -62,9 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, description=inspect.getdoc(job))
         parameters = inspect.signature(job).parameters
         types = typing.get_type_hints(job)
-        command.add_argument("--data", dest="data_dir", required=True, help="the folder of raw inputs")
-        if "warehouse_dir" in parameters:
-            command.add_argument("--warehouse", dest="warehouse_dir", help="where tables are kept between runs")
+        for folder, (option, meaning) in _FOLDER_OPTIONS.items():
+            if folder in parameters:
+                command.add_argument(option, dest=folder, required=_is_required(parameters[folder]), help=meaning)
         command.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
         command.add_argument("--output", help="a new folder ending in .parquet, .csv or .jsonl for the result")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print without --output")
@@ -91,15 +96,18 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         syntax = {"metavar": placeholder, "type": value}
     else:
         return
-    is_required = parameter.default is parameter.empty
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        required=is_required,
+        required=_is_required(parameter),
         default=argparse.SUPPRESS,
-        help=None if is_required else f"default: {parameter.default}",
+        help=None if _is_required(parameter) else f"default: {parameter.default}",
         **syntax,
     )
 
 
+def _is_required(parameter: inspect.Parameter) -> bool:
+    return parameter.default is parameter.empty
+
+
 def _summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("``", "")

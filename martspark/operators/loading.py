@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martspark.functions.columns import ColumnOrName, as_column
+from martspark.functions.columns import ColumnOrName, as_column, holds
+from martspark.operators.dedup import last_per_key
 from martspark.operators.dimensions import assign_surrogate_keys, next_key
 from martspark.operators.merging import unseen_rows, upsert
+from martspark.runtime import materialize
 from martspark.sources.tables import DailyTable, Day, Table, Version
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -43,24 +45,33 @@ def upsert_into(
     return table.replace(upsert(table.read_if_exists(), batch, keys, order_by, batch_wins=batch_wins), "upsert")
 
 
-def merge_into_days(
-    table: DailyTable, batch: DataFrame, merge: Merge, moving_key: Sequence[str] = ()
-) -> Version:
-    """Merge a batch into a daily table, reading and rewriting only the days that it touches.
-
-    If a row may move to another day, name its ``moving_key``. The days that the batch's keys are leaving
-    are then found from that one column of the table and rewritten too.
-    """
+def merge_into_days(table: DailyTable, batch: DataFrame, merge: Merge) -> Version:
+    """Merge a batch whose key includes the day, reading and rewriting only the batch's days."""
     if not table.has_rows():
         return table.replace(merge(None, batch), "upsert")
-    touched = batch.select(table.day_column)
-    if moving_key:
-        current = table.read().join(batch.select(*moving_key).distinct(), list(moving_key), "left_semi")
-        touched = touched.union(current.select(table.day_column))
-    days = distinct_days(touched, table.day_column)
+    days = distinct_days(batch, table.day_column)
     return table.replace_days(merge(table.read_days(days), batch), days)
 
 
+def upsert_into_days(table: DailyTable, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Version:
+    """Upsert rows that may move from day to day. Per key, the row that is greatest in ``order_by`` wins.
+
+    The table's key and order columns are enough to tell which rows of the batch are news. Only the days
+    that those enter or leave are rewritten, so a batch that was applied before rewrites nothing.
+    """
+    latest = last_per_key(batch, keys, order_by)
+    if not table.has_rows():
+        return table.replace(latest, "upsert")
+    place = F.struct(*order_by)
+    known = table.read().join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    rivals = known.select(*keys, place.alias("_stored_place"), F.col(table.day_column).alias("_stored_day"))
+    newer = latest.join(rivals, list(keys), "left").where(~holds(place <= F.col("_stored_place")))
+    changes = materialize(newer, "changes").rows
+    days = distinct_days(changes, F.explode(F.array(table.day_column, "_stored_day")))
+    unchanged = table.read_days(days).join(changes, list(keys), "left_anti")
+    return table.replace_days(unchanged.unionByName(changes.select(batch.columns)), days)
+
+
 def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Version:
     """Append the first row of each key that the table does not hold. Stored files are not rewritten."""
     return table.append(unseen_rows(table.read_if_exists(), batch, keys, order_by))

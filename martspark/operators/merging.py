@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martspark.functions.columns import holds
 from martspark.operators.dedup import first_per_key, last_per_key, sortable_keys
 from martspark.operators.quality import DataQualityError, Unique
+from martspark.runtime import materialize
 
 FIRST_SEEN = "first_seen"
 
@@ -89,10 +90,15 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     Columns that the source lacks stay as they are, and are null in inserted rows. A source that has a
     key twice is refused, since the outcome would depend on chance.
     """
+    # Once stored, the source has a known size, and the target is not shuffled to meet a small one.
+    source = materialize(source, "merge_source").rows
     repeated = Unique("merge_key", keys).violations(source).first()
     if repeated is not None:
         raise DataQualityError(f"The merge source repeats a key: {repeated.asDict()}")
+    on = list(keys)
     assigned = [column for column in source.columns if column not in keys]
-    joined = target.join(source.select(*keys, F.struct(*assigned).alias("_source")), list(keys), "full")
+    joined = target.join(source.select(*keys, F.struct(*assigned).alias("_source")), on, "left")
     new_values = {column: F.col("_source")[column] for column in assigned}
-    return update_where(joined, F.col("_source").isNotNull(), new_values).select(target.columns)
+    updated = update_where(joined, F.col("_source").isNotNull(), new_values).select(target.columns)
+    inserted = source.join(target.select(on).join(source, on, "left_semi"), on, "left_anti")
+    return updated.unionByName(inserted, allowMissingColumns=True)

@@ -22,6 +22,8 @@ from martspark.operators.joins import flag_matches
 from martspark.operators.ordered import GroupOrder
 from martspark.operators.sets import union_all, union_sources
 
+_FLAG = "_broken"
+
 
 class DataQualityError(Exception):
     """The data breaks a rule that the job cannot go on without."""
@@ -44,11 +46,11 @@ class RowCheck(Check):
     """A check that says of each single row whether it is at fault."""
 
     @abstractmethod
-    def mark(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
-        """Add the boolean ``flag`` to ``rows``, which are the ``table`` with any flags added so far."""
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Add the boolean column ``flag``, which is true on the rows at fault."""
 
     def violations(self, rows: DataFrame) -> DataFrame:
-        return self.mark(rows, rows, "_broken").where("_broken").select(rows.columns)
+        return self.mark(rows, _FLAG).where(_FLAG).select(rows.columns)
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,7 +63,7 @@ class Rule(RowCheck):
     def broken(self) -> Column:
         return holds(~self.condition)
 
-    def mark(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         return rows.withColumn(flag, self.broken)
 
 
@@ -74,7 +76,7 @@ class ForeignKey(RowCheck):
     parent_key: ColumnOrName
     required: bool = False
 
-    def mark(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         found = flag_matches(rows, self.key, self.parent, self.parent_key, flag)
         needs_parent = F.lit(self.required) | as_column(self.key).isNotNull()
         return found.withColumn(flag, ~F.col(flag) & needs_parent)
@@ -90,11 +92,11 @@ class NoRepeats(RowCheck):
 
     id_column: str
 
-    def mark(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
-        compared = [column for column in table.columns if column != self.id_column]
-        order = GroupOrder.measured(*with_sortable_keys(table, compared), [self.id_column])
-        hashed, _ = with_sortable_keys(rows, compared)
-        return order.number(hashed, flag).withColumn(flag, F.col(flag) > 1).drop("_hash")
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        compared = [column for column in rows.columns if column != self.id_column and not column.startswith(_FLAG)]
+        hashed, equal_rows = with_sortable_keys(rows, compared)
+        numbered = GroupOrder.measured(hashed, equal_rows, [self.id_column]).number(hashed, flag)
+        return numbered.withColumn(flag, F.col(flag) > 1).drop("_hash")
 
     def count_violations(self, rows: DataFrame) -> DataFrame:
         return collapse_repeats(rows, self.id_column, "_records").agg(F.sum(F.col("_records") - 1))
@@ -170,12 +172,11 @@ def quality_report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return listed.select("rule_name", "rows_checked", "violations", status_of("violations").alias("status"))
 
 
-def _mark_all(table: DataFrame, checks: Sequence[RowCheck]) -> tuple[DataFrame, dict[str, Column]]:
-    rows = table
+def _mark_all(rows: DataFrame, checks: Sequence[RowCheck]) -> tuple[DataFrame, dict[str, Column]]:
     flags = {}
     for at, check in enumerate(checks):
-        rows = check.mark(rows, table, f"_broken{at}")
-        flags[check.name] = F.col(f"_broken{at}")
+        rows = check.mark(rows, f"{_FLAG}{at}")
+        flags[check.name] = F.col(f"{_FLAG}{at}")
     return rows, flags
 
 

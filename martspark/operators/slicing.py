@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from martspark.functions.columns import ColumnOrName, as_column
 
-ROWS_PER_TASK_SETTING = "spark.martspark.window.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
+SMALL_GROUP_SETTING = "spark.martspark.window.smallGroupRows"
+DEFAULT_SMALL_GROUP_ROWS = 20_000
 MOST_SLICES = 16_384
 SLICE = "_slice"
 
@@ -61,20 +61,20 @@ class Slicing:
 def find_slicing(
     rows: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], row_count: int | None = None
 ) -> Slicing | None:
-    """Cuts for the oversized groups of ``rows``, or ``None`` if every group fits one task.
+    """Cuts for the groups that exceed one task's even share of ``rows``, or ``None`` if there are none.
 
-    A known ``row_count`` can save the measuring.
+    Groups of a few thousand rows are not worth cutting. A known ``row_count`` can save the measuring.
     """
     conf = rows.sparkSession.conf
-    limit = int(conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    small = int(conf.get(SMALL_GROUP_SETTING, str(DEFAULT_SMALL_GROUP_ROWS)))
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
     largest = row_count
-    if row_count is None or (by and row_count > limit):
-        largest, row_count = _estimate_group_sizes(rows, by, min(1.0, _SAMPLES_PER_SLICE / limit))
-    if largest <= limit:
+    if row_count is None or (by and row_count > small):
+        largest, row_count = _estimate_group_sizes(rows, by, min(1.0, _SAMPLES_PER_SLICE / small))
+    if largest <= max(small, row_count / tasks):
         return None
-    tasks = int(conf.get("spark.sql.shuffle.partitions"))
     # Several slices per task even out the chance that two are hashed to the same one.
-    slices = min(4 * math.ceil(row_count / limit), 8 * tasks, MOST_SLICES)
+    slices = min(4 * math.ceil(row_count / small), 8 * tasks, MOST_SLICES)
     return _choose_cuts(rows, by, order_by, slices, min(1.0, _SAMPLES_PER_SLICE * slices / row_count))
 
 

@@ -14,6 +14,7 @@ from martspark.operators.quality import check_freshness
 from martspark.operators.sets import table_counts
 from martspark.sources.inputs import read_input
 from martspark.sources.run_log import ERROR, SKIPPED, SUCCESS
+from martspark.sources.warehouse import Warehouse
 
 # The column that tells when each source's rows arrived.
 LOAD_TIMES = {
@@ -58,6 +59,11 @@ def run_log_step_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_health(read_input(spark, data_dir, "run_log"))
 
 
+def warehouse_step_health(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """How the jobs on a warehouse have fared, per day and step, from its own run log."""
+    return step_health(Warehouse(spark, warehouse_dir).log.read())
+
+
 def audit_trail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who did what, how often, on how many days, and when first and last."""
     return activity_summary(read_input(spark, data_dir, "events"), ["user_id", "event_type"], "ts")

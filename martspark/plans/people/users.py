@@ -15,6 +15,7 @@ from martspark.operators.history import apply_snapshots
 from martspark.operators.linking import link_records
 from martspark.operators.loading import split_loads, upsert_into
 from martspark.sources.inputs import read_input
+from martspark.sources.tables import Table
 from martspark.sources.warehouse import Warehouse
 
 STAGED_USERS = "staging/users"
@@ -69,6 +70,15 @@ def ingest_users(warehouse: Warehouse, pulls: DataFrame) -> None:
         entry.rows_loaded = upsert_into(warehouse.table(STAGED_USERS), batch, ["user_id"], ["loaded_at"]).rows_written
 
 
+def append_contacts(contacts: Table, pulls: DataFrame) -> None:
+    """Append pulls to a contact table, first adding the phone and company columns if it predates them.
+
+    Rows stored before then show no phone and the company ``Unknown``.
+    """
+    contacts.add_columns("phone string, company_name string", defaults={"company_name": "'Unknown'"})
+    contacts.append(pulls.select("user_id", "loaded_at", "email", "phone", "company_name"))
+
+
 def users_ingest(
     spark: SparkSession,
     data_dir: str,

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import named
 from martspark.functions.dates import moment, parse_iso_date
 from martspark.functions.documents import whole_number
+from martspark.operators.calendars import days_between
 from martspark.operators.cleaning import parse_documents
 from martspark.operators.loading import append_numbered
+from martspark.plans.shop.jobs import read_masters
+from martspark.plans.shop.loader import ShopLoader
 from martspark.sources.run_log import utc_now
 from martspark.sources.warehouse import Warehouse
-from martspark.sources.web import FetchPolicy, Service, fetch_all_or_fail
+from martspark.sources.web import FetchPolicy, HttpService, Service, fetch_all_or_fail
 
 ORDERS_ANSWER = """
     orders: array<struct<
@@ -43,3 +48,25 @@ def poll_orders(
     }
     deliveries = orders.select(*named(delivery), F.struct("request", "position").alias("arrival"))
     return append_numbered(warehouse.table("raw/order_feed"), deliveries, "delivery_id", "arrival")
+
+
+def daily_sales_from_api(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    url: str,
+    first_day: date,
+    last_day: date,
+    first_wait_seconds: float = 2.0,
+) -> DataFrame:
+    """Poll the order API for a range of days, and bring staging and the sales table up to date.
+
+    ``url`` holds ``{day}`` where the date goes. The master files are read from the data folder.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    requests = days_between(spark, first_day, last_day).toDF("day")
+    deliveries = poll_orders(warehouse, requests, HttpService(url), FetchPolicy(first_wait_seconds=first_wait_seconds))
+    shop = ShopLoader(warehouse)
+    shop.load(deliveries, *read_masters(spark, data_dir))
+    return shop.sales.read()

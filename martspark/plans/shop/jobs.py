@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.dates import date_key, date_of, moment
-from martspark.functions.numbers import or_zero
 from martspark.functions.text import match_key
 from martspark.operators.changes import INSERTED, UNCHANGED, UPDATED, classify_changes, state_as_of
 from martspark.operators.dimensions import Dimension, OnMissing, resolve_keys, with_unknown_member
@@ -19,7 +18,7 @@ from martspark.operators.quality import list_failed_checks
 from martspark.operators.sets import union_sources
 from martspark.plans.shop import orders
 from martspark.plans.shop.loader import LOAD_ORDERS, ShopLoader, SourceCalendar
-from martspark.runtime import concurrently, literal_table
+from martspark.runtime import concurrently
 from martspark.sources.inputs import read_input
 from martspark.sources.warehouse import Warehouse
 
@@ -108,18 +107,9 @@ def daily_sales_scheduled_catch_up(
         steps.append(partial(shop.log.adopt, read_input(spark, data_dir, "run_log")))
     concurrently(spark, *steps)
     days = shop.run_scheduled(read_feed(spark, data_dir))
-    reasons = [(day, "missing" if day < calendar.business_date else "open_day") for day in days]
-    built = literal_table(spark, reasons, "sales_date date, reason string")
-    no_sales = literal_table(spark, [], f"sales_date date, order_count bigint, gross_sales_eur {orders.MONEY_TOTAL}")
-    totals = (shop.sales.read_days(days) if days else no_sales).groupBy("sales_date").agg(
-        F.sum("order_count").alias("orders"), F.count("*").alias("rows"), F.sum("gross_sales_eur").alias("gross")
-    )
-    return built.join(totals, "sales_date", "left").select(
-        "sales_date",
-        "reason",
-        or_zero("orders").alias("order_count"),
-        or_zero("rows").alias("sales_rows"),
-        or_zero("gross", orders.MONEY_TOTAL).alias("gross_sales_eur"),
+    reason = F.when(F.col("sales_date") < calendar.business_date, "missing").otherwise("open_day")
+    return shop.day_totals(days).select(
+        "sales_date", reason.alias("reason"), "order_count", "sales_rows", "gross_sales_eur"
     )
 
 

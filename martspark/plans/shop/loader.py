@@ -7,16 +7,15 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import all_present, holds
 from martspark.operators.joins import flag_matches
-from martspark.operators.loading import append_unseen, distinct_days, merge_into_days, on_days, upsert_into
-from martspark.operators.merging import upsert
+from martspark.operators.loading import append_unseen, distinct_days, on_days, upsert_into, upsert_into_days
 from martspark.operators.quality import gate_partitions
 from martspark.plans.shop import orders
-from martspark.runtime import concurrently, materialize
+from martspark.runtime import concurrently, literal_table, materialize
 from martspark.sources.run_log import ERROR, SKIPPED, SUCCESS, LogEntry
 from martspark.sources.tables import Day, Notes, Table, Version
 from martspark.sources.warehouse import Warehouse, publish_view, stamped
@@ -148,34 +147,32 @@ class ShopLoader:
             self.log.skip("run_scheduled", "No day is pending and the source has no open day.")
         return days
 
+    def day_totals(self, days: Sequence[date]) -> DataFrame:
+        """Orders, sales rows and gross as published for each of the days, with zeros for an empty one."""
+        zeros = [(day, 0, 0, 0) for day in days]
+        schema = f"sales_date date, order_count bigint, sales_rows bigint, gross_sales_eur {orders.MONEY_TOTAL}"
+        rows = literal_table(self.spark, zeros, schema)
+        if self.sales.exists():
+            rows = rows.union(self.sales.read_days(days).withColumn("sales_rows", F.lit(1)).select(rows.columns))
+        totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in rows.schema[1:]]
+        return rows.groupBy("sales_date").agg(*totals)
+
     def stage_whole_days(self, deliveries: DataFrame) -> None:
         """Stage each day's deliveries all or nothing, and log every day as a success, an error or a skip.
 
         All days are judged in one aggregation and the sound ones are loaded in one upsert.
         """
-        day = F.col("order_date")
-        is_covered = holds(day.between(self.calendar.first_day, self.calendar.last_day))
-        distinct = deliveries.select(day, "order_id", "delivery_id", orders.is_complete().alias("complete")).distinct()
-        batches = distinct.groupBy(day).agg(
-            F.count("*").alias("received"),
-            F.count_if(~F.col("complete")).alias("incomplete"),
-            F.count_distinct("order_id").alias("orders"),
+        batches = orders.day_batches(deliveries).withColumns(
+            {
+                "is_covered": holds(F.col("order_date").between(self.calendar.first_day, self.calendar.last_day)),
+                "order_date": F.col("order_date").cast("string"),
+            }
         )
-        entries = []
-        for batch in batches.withColumns({"covered": is_covered, "order_date": day.cast("string")}).collect():
-            entry = LogEntry(LOAD_ORDERS, batch.order_date, rows_received=batch.received)
-            if not batch.covered:
-                entry.status = SKIPPED
-                entry.message = "The date is missing or outside the source's range."
-            elif batch.incomplete:
-                entry.status = ERROR
-                entry.message = f"Deliveries that lack a value: {batch.incomplete}."
-            else:
-                entry.rows_loaded = batch.orders
-            entries.append(entry)
+        entries = [_verdict_on(batch) for batch in batches.collect()]
+        sound = [entry for entry in entries if entry.status == SUCCESS]
         self.log.record(entry for entry in entries if entry.status != SUCCESS)
-        with self.log.recording([entry for entry in entries if entry.status == SUCCESS]) as sound:
-            self._upsert_orders(deliveries.where(on_days("order_date", (entry.logical_date for entry in sound))))
+        with self.log.recording(sound):
+            self._upsert_orders(deliveries.where(on_days("order_date", [entry.logical_date for entry in sound])))
 
     def build_checked_days(self) -> DataFrame:
         """Build only the days whose orders all name a known store and product, and return the verdicts.
@@ -199,8 +196,7 @@ class ShopLoader:
             entry.rows_loaded = upsert_into(table, batch, [id_column], ["line_no"], batch_wins=True).rows_written
 
     def _upsert_orders(self, deliveries: DataFrame) -> Version:
-        merge = partial(upsert, keys=["order_id"], order_by=["delivery_id"])
-        return merge_into_days(self.orders, orders.as_staged(deliveries), merge, moving_key=["order_id"])
+        return upsert_into_days(self.orders, orders.as_staged(deliveries), ["order_id"], ["delivery_id"])
 
     def _rebuild(self, deliveries: DataFrame, days: Sequence[date]) -> None:
         """Stage the orders that are now dated on these days or have since left them, and build the days."""
@@ -212,3 +208,13 @@ class ShopLoader:
         else:
             self.stage_orders(current.where(is_on_days))
         self.build_days(days)
+
+
+def _verdict_on(batch: Row) -> LogEntry:
+    """What is to become of one day's deliveries, as its entry for the run log."""
+    entry = partial(LogEntry, LOAD_ORDERS, batch.order_date, rows_received=batch.deliveries)
+    if not batch.is_covered:
+        return entry(status=SKIPPED, message="The date is missing or outside the source's range.")
+    if batch.incomplete:
+        return entry(status=ERROR, message=f"Deliveries that lack a value: {batch.incomplete}.")
+    return entry(status=SUCCESS, rows_loaded=batch.orders)

@@ -64,6 +64,16 @@ def as_staged(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def day_batches(deliveries: DataFrame) -> DataFrame:
+    """Per order date: its distinct ``deliveries``, how many of them are ``incomplete``, and its ``orders``."""
+    distinct = deliveries.select("order_date", "order_id", "delivery_id", is_complete().alias("complete")).distinct()
+    return distinct.groupBy("order_date").agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(~F.col("complete")).alias("incomplete"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+
+
 def with_master_data(rows: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Add store and product details, matching ids without regard to case and outer spaces.
 

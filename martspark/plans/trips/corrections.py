@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.numbers import or_zero, two_decimals
 from martspark.operators.changes import version_changes
 from martspark.operators.merging import delete_where, merge_rows, update_where
+from martspark.plans.trips.layers import BRONZE
+from martspark.sources.inputs import read_input_file
 from martspark.sources.tables import Table, Version
+from martspark.sources.warehouse import Warehouse
 
 MINIMUM_FARE = 2.5
 LONGEST_PLAUSIBLE_MILES = 50.0
@@ -42,3 +45,10 @@ def correction_history(trips: Table) -> DataFrame:
     """Per version: its operation, the rows that it inserted, updated and deleted, and its rows and fares."""
     changes = version_changes(trips, ["trip_id"], {"fare_total": F.sum(two_decimals("fare_amount"))})
     return changes.withColumn("fare_total", or_zero("fare_total", "decimal(28,2)"))
+
+
+def trip_corrections(spark: SparkSession, warehouse_dir: str, *, fare_corrections: str) -> DataFrame:
+    """Apply the standard corrections and a file of corrected fares to bronze, and list its versions."""
+    trips = Warehouse(spark, warehouse_dir).table(BRONZE)
+    correct_trips(trips, read_input_file(spark, fare_corrections, "fare_corrections"))
+    return correction_history(trips)

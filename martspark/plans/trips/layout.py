@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.operators.sets import union_sources
-from martspark.operators.transfer import Compaction, compact
 from martspark.plans.trips.raw import MEASURES, PICKUP, read_trips
+from martspark.plans.upkeep.tables import table_compaction
 from martspark.runtime import concurrently
 from martspark.sources.files import CSV, PARQUET
 from martspark.sources.tables import gathered_by
 from martspark.sources.warehouse import Warehouse
 
 MONTH_COLUMNS = ["pickup_year", "pickup_month"]
-ROWS_PER_FILE = 500_000
 
 
 def with_pickup_month(trips: DataFrame) -> DataFrame:
@@ -42,10 +41,6 @@ def trip_partitioned_layout(
     return by_month.read().where(F.col("pickup_month") == month).select("trip_id", *MONTH_COLUMNS, PICKUP, *MEASURES)
 
 
-def compact_trips(warehouse: Warehouse, name: str, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
-    """Rewrite a table of raw trips into few files clustered by pickup time, and log the file counts."""
-    with warehouse.log.step(f"compact {name}") as entry:
-        outcome = compact(warehouse.table(name), rows_per_file, [PICKUP, "trip_id"])
-        entry.rows_loaded = outcome.rows
-        entry.message = f"Files before: {outcome.files_before}; after: {outcome.files_after}."
-    return outcome
+def compact_trips(warehouse: Warehouse, table: str) -> DataFrame:
+    """Compact a table of raw trips by pickup time. The id lets a very frequent time span several files."""
+    return table_compaction(warehouse.spark, warehouse.root, table=table, cluster_by=[PICKUP, "trip_id"])

@@ -6,17 +6,23 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.documents import parse_object
 from martspark.operators.joins import lookup
 from martspark.operators.loading import append_numbered
-from martspark.plans.weather.daily import COORDINATES
+from martspark.plans.weather.countries import (
+    STAGED_COUNTRIES,
+    parse_countries,
+    publish_clean_countries,
+    stage_countries,
+)
+from martspark.plans.weather.daily import COORDINATES, WeatherLoader
 from martspark.plans.weather.positions import CURRENT_ANSWER, current_measures
 from martspark.runtime import literal_table
 from martspark.sources.warehouse import Warehouse
-from martspark.sources.web import FetchPolicy, Service, fetch_all_or_fail, fetch_and_record
+from martspark.sources.web import FetchPolicy, HttpService, Service, fetch_all_or_fail, fetch_and_record
 
 
 def fetch_countries(
@@ -56,3 +62,33 @@ def fetch_weather_at(
     )
     parsed = answers.withColumn("answer", parse_object("body", CURRENT_ANSWER))
     return lookup(positions, parsed.select(*COORDINATES, *current_measures()), COORDINATES)
+
+
+def capital_weather_from_api(
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    countries_url: str,
+    weather_url: str,
+    regions: Sequence[str],
+    first_day: date,
+    last_day: date,
+    first_wait_seconds: float = 2.0,
+) -> DataFrame:
+    """Fetch each country's weather for a range of days, under its capital's name, into the wide table.
+
+    Countries are fetched only if none are staged; ``countries_url`` holds ``{world_region}``.
+    ``weather_url`` holds ``{latitude}``, ``{longitude}``, ``{first_day}`` and ``{last_day}``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    policy = FetchPolicy(first_wait_seconds=first_wait_seconds)
+    if not warehouse.table(STAGED_COUNTRIES).has_rows():
+        documents = fetch_countries(warehouse, regions, HttpService(countries_url), policy)
+        stage_countries(warehouse, parse_countries(documents))
+    capitals = publish_clean_countries(warehouse).withColumnRenamed("capital", "city_name")
+    towns = capitals.dropna(subset=["city_name", *COORDINATES])
+
+    weather = WeatherLoader(warehouse)
+    weather.stage(fetch_daily_weather(warehouse, towns, first_day, last_day, HttpService(weather_url), policy))
+    weather.build_wide([day for day in weather.staged.days() if str(first_day) <= day <= str(last_day)])
+    return weather.wide.read()

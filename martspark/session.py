@@ -19,12 +19,16 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line behind every column makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more classes than the default of 100, and a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 ONE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # A local disk lists a few hundred day folders sooner than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Lets all cores share in writing the many small day files of a small load.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 

@@ -29,10 +29,12 @@ SCHEMAS = {
         customer_id bigint, customer_name string, customer_segment string, customer_city string,
         payment_type string, campaign_name string, campaign_type string, traffic_source string,
         quantity int, unit_price decimal(10,2), total_amount decimal(10,2)""",
+    "entitlements": "role_name string, scope string, hidden_columns array<string>",
     "taxi_trips": """
         trip_id bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
         passenger_count string, trip_distance double, fare_amount double, total_amount double,
         payment_type string, pickup_zip int, dropoff_zip int""",
+    "fare_corrections": "trip_id bigint, fare_amount double",
     "user_pulls": """
         user_id bigint, loaded_at timestamp_ntz, login struct<uuid: string, username: string>,
         person struct<first_name: string, last_name: string>, email string, phone string,

@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 from typing import Any
 
@@ -41,9 +41,20 @@ class Version:
     published_at: str
     rows_written: int
     schema: dict[str, Any]
+    partition_by: list[str]
     folders: list[str]
     notes: dict[str, Any]
 
+    def followed_by(self, operation: str, rows_written: int = 0, **changes: Any) -> Version:
+        """The next version, which is like this one but for ``changes``."""
+        now = datetime.now(UTC).isoformat()
+        return replace(
+            self, number=self.number + 1, operation=operation, published_at=now, rows_written=rows_written, **changes
+        )
+
+
+_BEFORE_FIRST_LOAD = Version(-1, "", "", 0, schema={}, partition_by=[], folders=[], notes={})
+
 
 class Table:
     """A table that is replaced whole or appended to, optionally laid out in partition folders.
@@ -60,7 +71,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path
-        self.partition_by = tuple(partition_by)
+        self.partition_by = list(partition_by)
         self.file_format = file_format
         self._folder = Folder(spark, path)
         self._versions_seen = 0
@@ -71,8 +82,8 @@ class Table:
         stride = 1
         while stride:
             if self._folder.holds(_version_file(count + stride - 1)):
-                count = count + stride
-                stride = stride * 2
+                count += stride
+                stride *= 2
             else:
                 stride //= 2
         self._versions_seen = count
@@ -81,7 +92,7 @@ class Table:
     def latest(self) -> Version | None:
         """The current version, or ``None`` before the first load."""
         count = self.version_count()
-        return self._load_version(count - 1) if count else None
+        return self._read_version(count - 1) if count else None
 
     def version(self, number: int | None = None) -> Version:
         """The numbered version, by default the current one."""
@@ -89,10 +100,10 @@ class Table:
         wanted = count - 1 if number is None else number
         if not 0 <= wanted < count:
             raise LookupError(f"{self.path} has no version {'yet' if number is None else number}.")
-        return self._load_version(wanted)
+        return self._read_version(wanted)
 
     def history(self) -> list[Version]:
-        return [self._load_version(number) for number in range(self.version_count())]
+        return [self._read_version(number) for number in range(self.version_count())]
 
     def exists(self) -> bool:
         return self.version_count() > 0
@@ -117,19 +128,16 @@ class Table:
 
     def replace(self, rows: DataFrame, operation: str = "write", notes: Notes | None = None) -> Version:
         """Make ``rows`` the whole table."""
-        previous = self.latest()
-        folders, row_count = self._write(rows, previous)
-        return self._publish(previous, operation, row_count, rows.schema.jsonValue(), folders, notes)
+        return self._load(rows, operation, notes, keeps=lambda folder: False)
 
     def append(self, rows: DataFrame, operation: str = "append", notes: Notes | None = None) -> Version:
         """Add rows without touching the stored ones."""
-        previous = self.latest()
-        return self._extend(previous, previous.folders if previous else [], rows, operation, notes)
+        return self._load(rows, operation, notes, keeps=lambda folder: True)
 
     def restore(self, number: int) -> Version:
         """Bring back an earlier state as a new version. No row is copied and no history is lost."""
-        earlier = self.version(number)
-        return self._publish(self.latest(), "restore", 0, earlier.schema, earlier.folders, earlier.notes)
+        earlier = replace(self.version(number), number=self.version().number)
+        return self._publish(earlier.followed_by("restore"))
 
     def add_columns(self, columns: str, defaults: Mapping[str, str] | None = None) -> Version:
         """Add those of ``columns`` (DDL) that the table lacks, without rewriting its files.
@@ -145,7 +153,7 @@ class Table:
             default = (defaults or {}).get(field.name)
             # The mark that ALTER TABLE ... DEFAULT leaves: Spark fills it in for files without the column.
             schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default} if default else None)
-        return self._publish(current, "add_columns", 0, schema.jsonValue(), current.folders, None)
+        return self._publish(current.followed_by("add_columns", schema=schema.jsonValue()))
 
     def unused_folders(self, versions_kept: int = 1) -> list[str]:
         """The folders that only older versions use, for a retention policy to expire."""
@@ -154,7 +162,7 @@ class Table:
         ever_used = {folder for version in history for folder in version.folders}
         return [f"{self.path}/{folder}" for folder in sorted(ever_used - used)]
 
-    def _load_version(self, number: int) -> Version:
+    def _read_version(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
@@ -165,41 +173,40 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.load(paths, self.file_format.name).select(schema.names)
 
-    def _write(self, rows: DataFrame, previous: Version | None) -> tuple[list[str], int]:
-        load = f"_load={_next_number(previous):06d}-{uuid.uuid4().hex[:8]}"
+    def _load(self, rows: DataFrame, operation: str, notes: Notes | None, keeps: Callable[[str], bool]) -> Version:
+        """Write the rows, and publish them together with the present folders that ``keeps`` accepts."""
+        previous = self.latest() or _BEFORE_FIRST_LOAD
+        kept = list(filter(keeps, previous.folders))
+        if kept:
+            self._require_same_shape(previous, rows)
+        schema = StructType.fromJson(previous.schema) if kept else rows.schema
+        load = f"_load={previous.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        added, row_count = self._write(rows.select(schema.names), load)
+        version = previous.followed_by(
+            operation,
+            row_count,
+            schema=schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders=kept + added,
+            notes={**previous.notes, **(notes or {})},
+        )
+        return self._publish(version)
+
+    def _require_same_shape(self, stored: Version, rows: DataFrame) -> None:
+        stored_types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(stored.schema)}
+        if dict(rows.dtypes) != stored_types:
+            raise ValueError(f"{self.path} holds {stored_types}, but the new rows have {dict(rows.dtypes)}.")
+        if self.partition_by != stored.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {stored.partition_by}, not by {self.partition_by}.")
+
+    def _write(self, rows: DataFrame, load: str) -> tuple[list[str], int]:
+        """The folders that hold the written rows, and the number of those rows."""
         observed, row_count = counted(rows)
         write_files(observed, f"{self.path}/{load}", self.file_format, self.partition_by)
         written = row_count()
         return ([load] if written else []), written
 
-    def _extend(
-        self, previous: Version | None, kept: list[str], rows: DataFrame, operation: str, notes: Notes | None
-    ) -> Version:
-        schema = StructType.fromJson(previous.schema) if kept else rows.schema
-        stored_types = {field.name: field.dataType.simpleString() for field in schema}
-        if dict(rows.dtypes) != stored_types:
-            raise ValueError(f"{self.path} holds {stored_types}, but the new rows have {dict(rows.dtypes)}.")
-        folders, row_count = self._write(rows.select(schema.names), previous)
-        return self._publish(previous, operation, row_count, schema.jsonValue(), kept + folders, notes)
-
-    def _publish(
-        self,
-        previous: Version | None,
-        operation: str,
-        rows_written: int,
-        schema: dict[str, Any],
-        folders: list[str],
-        notes: Notes | None,
-    ) -> Version:
-        version = Version(
-            number=_next_number(previous),
-            operation=operation,
-            published_at=datetime.now(UTC).isoformat(),
-            rows_written=rows_written,
-            schema=schema,
-            folders=folders,
-            notes={**(previous.notes if previous else {}), **(notes or {})},
-        )
+    def _publish(self, version: Version) -> Version:
         self._folder.add_text(_version_file(version.number), json.dumps(asdict(version)))
         return version
 
@@ -236,13 +243,11 @@ class DailyTable(Table):
         The files of all other days stay as they are.
         """
         dropped = set(map(str, days))
-        previous = self.latest()
-        kept = [folder for folder in previous.folders if _day_of(folder) not in dropped] if previous else []
-        return self._extend(previous, kept, rows, "replace_days", notes)
+        return self._load(rows, "replace_days", notes, keeps=lambda folder: _day_of(folder) not in dropped)
 
-    def _write(self, rows: DataFrame, previous: Version | None) -> tuple[list[str], int]:
-        loads, row_count = super()._write(gathered_by(rows, self.day_column), previous)
-        return [f"{load}/{name}" for load in loads for name in self._folder.names(load) if "=" in name], row_count
+    def _write(self, rows: DataFrame, load: str) -> tuple[list[str], int]:
+        _, row_count = super()._write(gathered_by(rows, self.day_column), load)
+        return [f"{load}/{name}" for name in self._folder.names(load) if "=" in name], row_count
 
 
 def gathered_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
@@ -257,9 +262,5 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:06d}.json"
 
 
-def _next_number(previous: Version | None) -> int:
-    return 0 if previous is None else previous.number + 1
-
-
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]

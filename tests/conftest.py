@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from martspark.operators.slicing import ROWS_PER_TASK_SETTING
+from martspark.operators.slicing import SMALL_GROUP_SETTING
 from martspark.runtime import SHARED_FOLDER_SETTING, literal_table, session_setting
 from martspark.session import build_session
 from martspark.sources.warehouse import Warehouse
@@ -70,8 +70,8 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Treats any group of more than five rows as too large for one task."""
-    with session_setting(spark, ROWS_PER_TASK_SETTING, "5"):
+    """Lets hot groups be sliced from six rows on, so that small inputs take the path of large ones."""
+    with session_setting(spark, SMALL_GROUP_SETTING, "5"):
         yield
 
 

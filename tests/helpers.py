@@ -1,13 +1,16 @@
-"""Looking at results and plans."""
+"""Looking at results, plans and jobs."""
 
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martspark.catalog import Job, all_jobs
+
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
@@ -25,3 +28,12 @@ def plan_of(result: DataFrame) -> str:
 def breaking(rows: DataFrame) -> DataFrame:
     """The same rows, but computing them fails, as when a job breaks off."""
     return rows.where(F.assert_true(F.rand() > 1, "broken on purpose").isNull())
+
+
+def jobs_on_raw_inputs_alone() -> set[str]:
+    """The jobs that need nothing but a session and a data folder."""
+
+    def required(job: Job) -> list[str]:
+        return [name for name, given in inspect.signature(job).parameters.items() if given.default is given.empty]
+
+    return {name for name, job in all_jobs().items() if required(job) == ["spark", "data_dir"]}

@@ -1,5 +1,5 @@
+import re
 from datetime import date, datetime
-from functools import partial
 from itertools import permutations
 
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martspark.operators import loading, merging
 from martspark.operators.quality import DataQualityError
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 
 SCHEMA = "key string, at int, value string"
 
@@ -58,20 +58,26 @@ def test_a_merge_assigns_nulls_inserts_bare_rows_and_can_be_repeated(frame):
     assert rows_of(merging.merge_rows(merged, source, ["key"])) == rows_of(merged)
 
 
+def test_a_large_target_meets_a_small_merge_source_by_broadcast(spark, frame):
+    target = spark.range(10**10).withColumn("value", F.lit("old"))
+    plan = plan_of(merging.merge_rows(target, frame([(1, "new")], "id long, value string"), ["id"]))
+    assert re.findall(r"(\w+Join) .*Left(?:Outer|Semi)", plan) == ["BroadcastHashJoin"] * 2
+
+
 def test_a_merge_source_with_a_key_twice_is_refused(frame):
     with pytest.raises(DataQualityError, match="repeats a key"):
         merging.merge_rows(frame([], SCHEMA), frame([("a", 1, "x"), ("a", 2, "y")], SCHEMA), ["key"])
 
 
-def test_a_merge_into_days_rewrites_the_old_and_the_new_day_only(warehouse, frame):
+def test_an_upsert_rewrites_only_the_days_that_a_newer_row_leaves_or_enters(warehouse, frame):
     table = warehouse.daily_table("orders", "day")
-    schema = "key string, at int, day date"
-    merge = partial(merging.upsert, keys=["key"], order_by=["at"])
     first, second, third = (date(2026, 1, day) for day in (1, 2, 3))
-    loading.merge_into_days(table, frame([("a", 1, first), ("b", 1, second)], schema), merge, ["key"])
-    loading.merge_into_days(table, frame([("a", 2, third)], schema), merge, ["key"])
+    moved_and_outdated = [("a", 2, third), ("b", 0, first)]
+    for rows in ([("a", 1, first), ("b", 1, second)], moved_and_outdated, moved_and_outdated):
+        loading.upsert_into_days(table, frame(rows, "key string, at int, day date"), ["key"], ["at"])
     assert rows_of(table.read()) == [("a", 2, third), ("b", 1, second)]
     assert table.days_changed_since(0) == ["2026-01-01", "2026-01-03"]
+    assert table.days_changed_since(1) == []
 
 
 def test_appending_unseen_rows_keeps_stored_rows_and_files(warehouse, frame):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martspark.operators.ordered import GroupOrder, leaderboard
-from martspark.operators.slicing import ROWS_PER_TASK_SETTING, SLICE
+from martspark.operators.slicing import SMALL_GROUP_SETTING, SLICE
 from martspark.runtime import session_setting
 from tests.helpers import plan_of, rows_of
 
@@ -56,13 +56,17 @@ def test_cuts_suit_a_subset_that_leaves_slices_empty(skewed, tiny_slices, operat
 
 def test_only_the_hot_group_is_cut_and_into_even_slices(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500))
-    with session_setting(spark, ROWS_PER_TASK_SETTING, "1000"):
+    with session_setting(spark, SMALL_GROUP_SETTING, "1000"):
         slicing = GroupOrder.measured(rows, ["key"], ["id"]).slicing
     sizes = slicing.assign(rows, ["key"], ["id"]).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 1500
     assert rows_of(sizes.where(F.col(SLICE) > 0).select("key").distinct()) == [(-1,)]
 
 
+def test_large_but_even_groups_are_not_cut(spark, tiny_slices):
+    assert GroupOrder.measured(spark.range(10_000).selectExpr("id", "id % 50 AS key"), ["key"], ["id"]).slicing is None
+
+
 def test_small_groups_get_one_plain_window(skewed):
     order = GroupOrder.measured(skewed, ["key"], TOTAL_ORDER)
     plan = plan_of(order.previous(order.without_copies(skewed), "value", "out"))
@@ -70,10 +74,10 @@ def test_small_groups_get_one_plain_window(skewed):
     assert plan.count("Exchange") == 1
 
 
-@pytest.mark.parametrize("rows_per_task", ["5", "100000"])
-def test_copies_are_dropped(spark, frame, rows_per_task):
+@pytest.mark.parametrize("small_group_rows", ["5", "100000"])
+def test_copies_are_dropped(spark, frame, small_group_rows):
     rows = frame([("a", 1)] * 40 + [("a", 2), ("a", None), ("a", None), (None, 1)], "key string, at int")
-    with session_setting(spark, ROWS_PER_TASK_SETTING, rows_per_task):
+    with session_setting(spark, SMALL_GROUP_SETTING, small_group_rows):
         distinct = GroupOrder.measured(rows, ["key"], ["at"]).without_copies(rows)
     assert rows_of(distinct) == [(None, 1), ("a", None), ("a", 1), ("a", 2)]
 

@@ -2,7 +2,6 @@
 
 import pytest
 
-from martspark.catalog import all_jobs
 from martspark.plans.monitoring import reports as monitoring
 from martspark.plans.monitoring import sql as monitoring_sql
 from martspark.plans.people import activity, posts, privacy, profiles, users
@@ -16,6 +15,7 @@ from martspark.plans.trips import sql as trips_sql
 from martspark.plans.weather import countries, daily, positions
 from martspark.plans.weather import sql as weather_sql
 from tests.comparison import assert_matches_sql
+from tests.helpers import jobs_on_raw_inputs_alone
 
 STATEMENTS = {
     shop.daily_product_sales_load: shop_sql.DAILY_PRODUCT_SALES,
@@ -118,13 +118,13 @@ def test_on_sample_inputs(spark, sample_dir, job):
 
 
 @each_job
-def test_on_awkward_inputs_with_every_large_group_sliced(spark, awkward_dir, tiny_slices, job):
+def test_on_awkward_inputs_with_hot_groups_sliced(spark, awkward_dir, tiny_slices, job):
     assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
 
 
-def test_only_estimates_and_streams_have_no_statement():
-    without = {name for name, job in all_jobs().items() if job not in STATEMENTS}
-    assert without == {"approx_customer_reach", "approx_fare_percentiles", "fare_plausibility_model", "order_stream"}
+def test_only_estimates_have_no_statement():
+    without = jobs_on_raw_inputs_alone() - {job.__name__ for job in STATEMENTS}
+    assert without == {"approx_customer_reach", "approx_fare_percentiles", "fare_plausibility_model"}
 
 
 def test_the_comparison_notices_a_missing_row(spark, sample_dir):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martspark.operators.quality import DataQualityError
-from martspark.plans.retail import normalized, quality, reports, sql, stars
+from martspark.plans.retail import access, normalized, quality, reports, sql, stars
 from martspark.plans.retail.export import read_export
 from martspark.sources.files import CSV, write_files
 from tests.comparison import assert_matches_sql, connect
@@ -59,6 +59,17 @@ def test_the_grain_check_is_not_misled_by_text(spark, tmp_path):
     assert rows_of(quality.repeated_orders_in_csv(spark, str(tmp_path))) == [(1, 2, Decimal("3.30"))]
 
 
+def test_a_roles_extract_follows_the_entitlements_file(spark, inputs):
+    data_dir = inputs(
+        retail_export=[{"line_no": 1, "store_region": "North"}, {"line_no": 2, "store_region": "South"}],
+        entitlements=[{"role_name": "auditor", "scope": "North", "hidden_columns": ["customer_name"]}],
+    )
+    entitlements = f"{data_dir}/entitlements.parquet"
+    extract = access.sales_extract_for_role(spark, data_dir, entitlements=entitlements, role="auditor")
+    assert rows_of(extract, "line_no") == [(1,)]
+    assert set(access.EXTRACT_COLUMNS) - set(extract.columns) == {"customer_name"}
+
+
 def assert_reach_is_close(spark, data_dir):
     with connect(data_dir) as connection:
         exact = {row[:3]: row[3] for row in connection.sql(sql.EXACT_CUSTOMER_REACH).fetchall()}

@@ -71,6 +71,14 @@ def test_corrections_are_versions_that_can_be_listed_and_undone(warehouse, frame
     ]
 
 
+def test_bronze_is_corrected_from_a_file_of_fares(spark, warehouse, frame, tmp_path):
+    trips = frame([(1, 9.0, 1.0)], "trip_id long, fare_amount double, trip_distance double")
+    warehouse.refresh(layers.BRONZE, trips)
+    (tmp_path / "fares.csv").write_text("trip_id,fare_amount\n1,7.5\n")
+    history = corrections.trip_corrections(spark, warehouse.root, fare_corrections=str(tmp_path / "fares.csv"))
+    assert rows_of(history)[-1] == (3, "merge", 0, 1, 0, 1, 7.5)
+
+
 def test_the_month_query_opens_no_other_months_files(spark, awkward_dir):
     january = layout.trip_partitioned_layout(spark, awkward_dir)
     expected = rows_of(january, "trip_id")

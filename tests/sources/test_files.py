@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from martspark.operators.transfer import compact, load_csv, load_json
+from martspark.operators.transfer import compact
+from martspark.plans.upkeep.tables import csv_load, json_load
 from martspark.sources import files
 from martspark.sources.inputs import read_input
 from tests.awkward_inputs import TEXTS
@@ -17,6 +18,12 @@ ORDERS = "id int, day date, name string, price decimal(10,2)"
 HEADER = "id;day;name;price"
 
 
+@pytest.fixture
+def load(spark, warehouse, tmp_path):
+    """Runs a load of the files in the test's folder into the table ``loaded``."""
+    return lambda job, **options: job(spark, warehouse.root, source=str(tmp_path), table="loaded", **options)
+
+
 @pytest.mark.parametrize("file_format", [files.CSV, files.JSON_LINES, files.PARQUET], ids=["csv", "jsonl", "parquet"])
 def test_every_value_survives_being_written_and_read(spark, frame, tmp_path, file_format):
     schema = "id int, text string, at timestamp_ntz, number double"
@@ -28,13 +35,12 @@ def test_every_value_survives_being_written_and_read(spark, frame, tmp_path, fil
     assert repr(rows_of(copy)) == repr(rows_of(rows))
 
 
-def test_a_legacy_file_with_windows_line_ends_loads_typed(warehouse, spark, tmp_path):
+def test_a_legacy_file_with_windows_line_ends_loads_typed(load, spark, tmp_path):
     text = f'{HEADER}\r\n1;2026-01-02;"Šõdur; ""Ž""";1.50\r\n2;;"";\r\n'
     (tmp_path / "orders.csv").write_bytes(text.encode("cp1257"))
-    table = warehouse.table("orders")
     for _ in range(2):
-        load_csv(table, str(tmp_path), ORDERS, ";", "windows-1257")
-    assert rows_of(table.read()) == [(1, date(2026, 1, 2), 'Šõdur; "Ž"', Decimal("1.50")), (2, None, "", None)]
+        orders = load(csv_load, schema=ORDERS, separator=";", encoding="windows-1257")
+    assert rows_of(orders) == [(1, date(2026, 1, 2), 'Šõdur; "Ž"', Decimal("1.50")), (2, None, "", None)]
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
@@ -43,27 +49,26 @@ def test_a_legacy_file_with_windows_line_ends_loads_typed(warehouse, spark, tmp_
     [f"{HEADER}\nx;;;", f"{HEADER}\n1;;", f"{HEADER}\n1;;;;", f"{HEADER}\n1;2026-02-30;;", "id;name;day;price\n1;;;"],
     ids=["not_a_number", "too_short", "too_long", "impossible_date", "wrong_header"],
 )
-def test_a_malformed_file_fails_the_whole_load(warehouse, tmp_path, text):
+def test_a_malformed_file_fails_the_whole_load(load, warehouse, tmp_path, text):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n1;;;\n")
     (tmp_path / "bad.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load_csv(warehouse.table("orders"), str(tmp_path), ORDERS, ";")
-    assert not warehouse.table("orders").exists()
+        load(csv_load, schema=ORDERS, separator=";")
+    assert not warehouse.table("loaded").exists()
 
 
-def test_json_files_may_hold_an_array_a_record_or_null(warehouse, tmp_path):
+def test_json_files_may_hold_an_array_a_record_or_null(load, tmp_path):
     documents = ['[\n{"id": 1, "name": "Õ"},\n{"id": 1, "name": "Õ"},\n{}\n]', '{\n"id": 2\n}', " null\n", "[]"]
     for number, document in enumerate(documents):
         (tmp_path / f"{number}.json").write_text(document, encoding="utf-8")
-    load_json(warehouse.table("records"), str(tmp_path), "id int, name string")
-    assert rows_of(warehouse.table("records").read()) == [(1, "Õ"), (1, "Õ"), (2, None)]
+    assert rows_of(load(json_load, schema="id int, name string")) == [(1, "Õ"), (1, "Õ"), (2, None)]
 
 
 @pytest.mark.parametrize("document", ['[{"id": 1}, {"id"', '{"id": "one"}'])
-def test_a_damaged_json_file_is_named_and_fails_the_load(warehouse, tmp_path, document):
+def test_a_damaged_json_file_is_named_and_fails_the_load(load, tmp_path, document):
     (tmp_path / "damaged.json").write_text(document)
     with pytest.raises(Exception, match="Malformed JSON document in .*damaged.json"):
-        load_json(warehouse.table("records"), str(tmp_path), "id int")
+        load(json_load, schema="id int")
 
 
 def test_unfamiliar_csv_is_typed_from_its_data_but_for_the_named_columns(spark, tmp_path):

@@ -77,6 +77,8 @@ def test_rows_of_another_shape_cannot_be_appended(warehouse, frame):
     table.replace(frame([(1,)], "id int"))
     with pytest.raises(ValueError, match="new rows have"):
         table.append(frame([("1",)], "id string"))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        warehouse.table("users", partition_by=["id"]).append(frame([(2,)], "id int"))
 
 
 def test_replacing_days_clears_emptied_ones_and_leaves_other_files_alone(warehouse, frame):

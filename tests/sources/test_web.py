@@ -9,10 +9,9 @@ from decimal import Decimal
 
 import pytest
 
-from martspark.plans.shop.extract import poll_orders
+from martspark.plans.shop.extract import daily_sales_from_api, poll_orders
 from martspark.plans.weather import extract
 from martspark.plans.weather.countries import flatten_countries, parse_countries
-from martspark.plans.weather.daily import WeatherLoader
 from martspark.sources.inputs import read_input
 from martspark.sources.web import FetchPolicy, HttpService, ServiceError, fetch, fetch_and_record
 from tests.helpers import rows_of
@@ -108,16 +107,30 @@ def test_each_regions_array_becomes_country_documents(warehouse, file_service):
     assert flat == [(1, "Norland", 2, "Far north"), (2, "Unknown", 0, "Far north")]
 
 
-def test_fetched_weather_can_be_staged(warehouse, frame, file_service):
+def test_polling_a_day_again_replaces_its_orders_in_the_sales(spark, warehouse, file_service, empty_dir):
     day = date(2026, 3, 2)
-    answer = {"daily": {"time": ["2026-03-02"], "temperature_2m_max": [4.25]}}
-    towns = frame([("XAA", "Aston", 1, 2)], "country_code string, city_name string, latitude int, longitude int")
-    service = file_service("{latitude}_{longitude}_{first_day}", {"1_2_2026-03-02": answer})
-    weather = WeatherLoader(warehouse)
-    weather.stage(extract.fetch_daily_weather(warehouse, towns, day, day, service, QUICK))
-    assert rows_of(weather.staged.read(), "city_name", "observation_date", "temp_max_c") == [
-        ("Aston", day, Decimal("4.3"))
-    ]
+    order = dict.fromkeys(["order_id", "store_id", "product_id", "source_updated_at"], "x")
+    for quantity in (1, 5):
+        answer = {"orders": [{**order, "order_date": str(day), "quantity": quantity, "unit_price_eur": 2}]}
+        url = file_service("{day}", {str(day): answer}).url
+        sales = daily_sales_from_api(spark, empty_dir, warehouse.root, url=url, first_day=day, last_day=day)
+    assert rows_of(sales, "sales_date", "store_name", "gross_sales_eur") == [(day, "Unknown store", 10)]
+
+
+def test_weather_is_fetched_for_each_country_that_has_a_capital_and_a_place(spark, warehouse, file_service):
+    day = date(2026, 3, 2)
+    north = [{"cca3": "XAA", "capital": ["aston"], "latlng": [1, 2]}, {"cca3": "XAB"}]
+    answer = {"daily": {"time": [str(day)], "temperature_2m_max": [4.25]}}
+    wide = extract.capital_weather_from_api(
+        spark,
+        warehouse.root,
+        countries_url=file_service("{world_region}", {"north": north}).url,
+        weather_url=file_service("{latitude}_{longitude}_{first_day}", {f"1.0000_2.0000_{day}": answer}).url,
+        regions=["north"],
+        first_day=day,
+        last_day=day,
+    )
+    assert rows_of(wide, "city_name", "observation_date", "temp_max_c") == [("Aston", day, Decimal("4.3"))]
 
 
 def test_a_place_is_asked_about_once_and_a_failure_leaves_nulls(warehouse, frame, file_service):
