@@ -49,19 +49,27 @@ def merge_into_days(table: DailyTable, batch: DataFrame, merge: Merge) -> Versio
     """Merge a batch whose key includes the day, reading and rewriting only the batch's days."""
     if not table.has_rows():
         return table.replace(merge(None, batch), "upsert")
+    batch = materialize(batch, "batch").rows
     days = distinct_days(batch, table.day_column)
     return table.replace_days(merge(table.read_days(days), batch), days)
 
 
-def upsert_into_days(table: DailyTable, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Version:
+def upsert_into_days(
+    table: DailyTable,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    to_stored: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Version:
     """Upsert rows that may move from day to day. Per key, the row that is greatest in ``order_by`` wins.
 
     The table's key and order columns are enough to tell which rows of the batch are news. Only the days
     that those enter or leave are rewritten, so a batch that was applied before rewrites nothing.
+    ``to_stored`` gives rows the table's columns; its work is spent on the winners only.
     """
     latest = last_per_key(batch, keys, order_by)
     if not table.has_rows():
-        return table.replace(latest, "upsert")
+        return table.replace(to_stored(latest), "upsert")
     place = F.struct(*order_by)
     known = table.read().join(batch.select(*keys).distinct(), list(keys), "left_semi")
     rivals = known.select(*keys, place.alias("_stored_place"), F.col(table.day_column).alias("_stored_day"))
@@ -69,7 +77,7 @@ def upsert_into_days(table: DailyTable, batch: DataFrame, keys: Sequence[str], o
     changes = materialize(newer, "changes").rows
     days = distinct_days(changes, F.explode(F.array(table.day_column, "_stored_day")))
     unchanged = table.read_days(days).join(changes, list(keys), "left_anti")
-    return table.replace_days(unchanged.unionByName(changes.select(batch.columns)), days)
+    return table.replace_days(unchanged.unionByName(to_stored(changes.select(batch.columns))), days)
 
 
 def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Version:

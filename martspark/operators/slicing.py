@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from martspark.functions.columns import ColumnOrName, as_column
 
@@ -33,10 +34,10 @@ def tuple_of(columns: Sequence[ColumnOrName]) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Slicing:
-    """Sorted cuts, each the group and sort keys of a sampled row, and the hashes of the groups that are cut."""
+    """Sorted cuts, each the group and sort keys of a sampled row as JSON, and the hashes of the cut groups."""
 
-    cuts: Column
-    cut_count: int
+    cuts: Sequence[str]
+    cut_type: StructType
     cut_groups: Sequence[int]
 
     def is_cut(self, by: Sequence[str]) -> Column:
@@ -52,11 +53,16 @@ class Slicing:
         found = F.col(SLICE)
         rows = rows.withColumns({"_place": F.when(self.is_cut(by), tuple_of([*by, *order_by])), SLICE: F.lit(0)})
         # A binary search, written as one projection per step so that it is compiled with its stage.
-        for stride in (2**power for power in reversed(range(self.cut_count.bit_length()))):
-            is_reached = F.get(self.cuts, found + (stride - 1)) <= F.col("_place")
-            rows = rows.withColumn(SLICE, found + F.when(is_reached, stride).otherwise(0))
+        for stride in (2**power for power in reversed(range(len(self.cuts).bit_length()))):
+            # Only these cuts can be asked about in this step, so the plan holds each cut once.
+            pivots = self._literal(self.cuts[stride - 1 :: 2 * stride])
+            is_reached = F.get(pivots, found) <= F.col("_place")
+            rows = rows.withColumn(SLICE, found * 2 + F.when(is_reached, 1).otherwise(0))
         return rows.drop("_place")
 
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.cut_type), _CUTS_AS_JSON)
+
 
 def find_slicing(
     rows: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], row_count: int | None = None
@@ -101,8 +107,5 @@ def _choose_cuts(
         return (index % spacing == 0) & (F.get("sample", index - spacing)["group"] == row["group"])
 
     cuts = sample.select(F.filter("sample", ends_a_full_slice).alias("cuts")).select("cuts.place", "cuts.group")
-    as_json, groups = cuts.select(F.to_json("place", _CUTS_AS_JSON), "group").first()
-    if not groups:
-        return None
-    places = F.from_json(F.lit(as_json), cuts.schema["place"].dataType, _CUTS_AS_JSON)
-    return Slicing(places, len(groups), sorted(set(groups)))
+    as_json, groups = cuts.select(F.transform("place", lambda cut: F.to_json(cut, _CUTS_AS_JSON)), "group").first()
+    return Slicing(as_json, cuts.schema["place"].dataType.elementType, sorted(set(groups))) if groups else None

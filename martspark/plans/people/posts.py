@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from martspark.operators.joins import lookup
 from martspark.operators.loading import append_unseen, split_loads
 from martspark.operators.model_tests import ModelTests, report_tests, run_tests
 from martspark.plans.people.users import SECOND_LOAD_FROM, address_history, clean_users, current_users, read_pulls
-from martspark.runtime import materialize
+from martspark.runtime import concurrently, materialize
 from martspark.sources.inputs import read_input
 from martspark.sources.warehouse import Warehouse, publish_view
 
@@ -100,9 +101,11 @@ def user_and_post_tests(users: DataFrame, posts: DataFrame) -> Sequence[ModelTes
 
 def user_post_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tests on the user and post models. Each test's violating rows are the view ``failed_<test>``."""
-    users = current_users(read_pulls(spark, data_dir))
-    posts = original_posts(read_post_feed(spark, data_dir))
-    models = user_and_post_tests(users, posts)
+    users = current_users(read_pulls(spark, data_dir)).select("user_id", "uuid", "email")
+    posts = original_posts(read_post_feed(spark, data_dir)).select("post_id", "user_id", "loaded_at")
+    # Several tests read each model, so it is computed once and stored.
+    stored = concurrently(spark, partial(materialize, users, "users"), partial(materialize, posts, "posts"))
+    models = user_and_post_tests(*(model.rows for model in stored))
     for model in models:
         for test_name, rows in model.violating_rows().items():
             publish_view(f"failed_{test_name}", rows)

@@ -196,7 +196,8 @@ class ShopLoader:
             entry.rows_loaded = upsert_into(table, batch, [id_column], ["line_no"], batch_wins=True).rows_written
 
     def _upsert_orders(self, deliveries: DataFrame) -> Version:
-        return upsert_into_days(self.orders, orders.as_staged(deliveries), ["order_id"], ["delivery_id"])
+        complete = deliveries.where(orders.is_complete())
+        return upsert_into_days(self.orders, complete, ["order_id"], ["delivery_id"], orders.as_staged)
 
     def _rebuild(self, deliveries: DataFrame, days: Sequence[date]) -> None:
         """Stage the orders that are now dated on these days or have since left them, and build the days."""

@@ -54,8 +54,8 @@ def current_orders(deliveries: DataFrame) -> DataFrame:
 
 
 def as_staged(deliveries: DataFrame) -> DataFrame:
-    """The complete deliveries in the columns and types of the staging table."""
-    return deliveries.where(is_complete()).select(
+    """Deliveries in the columns and types of the staging table."""
+    return deliveries.select(
         "order_id",
         *ORDER_FIELDS,
         parse_iso_instant("source_updated_at").alias("source_updated_at"),
