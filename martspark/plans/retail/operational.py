@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martspark.functions.columns import all_present
 from martspark.functions.dates import date_key
 from martspark.operators.calendars import days_spanned
-from martspark.operators.dimensions import Dimension
+from martspark.operators.dimensions import Dimension, resolve_keys
 from martspark.operators.joins import star_join
 from martspark.plans.retail.export import PAYMENT
 from martspark.plans.retail.star import Star
@@ -57,17 +57,19 @@ def star_from_normalized_source(spark: SparkSession, data_dir: str, warehouse_di
         CUSTOMER: located_customers.selectExpr("customer_id", "customer_name", "segment", "city AS customer_city"),
         PAYMENT: PAYMENT.members(orders),
     }
-    star.load_dimensions(members, days_spanned(orders, "order_date"))
+    dimensions = star.load_dimensions(members, days_spanned(orders, "order_date"))
 
     # The keys that depend on the order alone are looked up once per order, not once per line.
-    keyed_orders = star.with_keys(orders.where(all_present(["order_date"])), CUSTOMER, PAYMENT).select(
+    per_order = {dimension: dimensions[dimension] for dimension in (CUSTOMER, PAYMENT)}
+    per_line = {dimension: dimensions[dimension] for dimension in (STORE, PRODUCT)}
+    keyed_orders = resolve_keys(orders.where(all_present(["order_date"])), per_order).select(
         "order_id", date_key("order_date").alias("date_key"), CUSTOMER.key, PAYMENT.key
     )
-    keyed_lines = star.with_keys(star_join(lines, {"order_id": keyed_orders}), STORE, PRODUCT)
-    keys = [dimension.key for dimension in members]
-    facts = star.load_facts(keyed_lines.select("order_id", "date_key", *keys, "quantity", "total_amount"))
-    described = star_join(facts, {dimension.key: star.dimension(dimension.name) for dimension in (CUSTOMER, STORE)})
-    return described.select(*facts.columns, "customer_city", "store_region")
+    facts = resolve_keys(star_join(lines, {"order_id": keyed_orders}), per_line).select(
+        "order_id", "date_key", *(dimension.key for dimension in dimensions), "quantity", "total_amount"
+    )
+    star.load_facts(facts)
+    return star.read(CUSTOMER, STORE).select(*facts.columns, "customer_city", "store_region")
 
 
 def order_lines_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:

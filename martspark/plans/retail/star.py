@@ -10,52 +10,68 @@ from pyspark.sql import DataFrame
 from martspark.operators.calendars import describe_days
 from martspark.operators.dimensions import Dimension, resolve_keys
 from martspark.operators.integrity import KeyedTable, verify_keys
+from martspark.operators.joins import star_join
 from martspark.runtime import concurrently
-from martspark.sources.tables import Table
+from martspark.sources.tables import Notes, Table
 from martspark.sources.warehouse import Warehouse
 
+_DIMENSION_VERSIONS = "dimension_versions"
+
 
 class Star:
-    """The tables ``<name>/dim_*`` and ``<name>/fact_sales`` of a warehouse.
+    """The table ``<name>/fact_sales`` and, for each of its columns ``<x>_key``, the table ``<name>/dim_<x>``.
 
-    Each load replaces its tables and writes their row counts to the run log.
+    Each load replaces its tables and writes their row counts to the run log. A reload may renumber a
+    dimension, so the facts note which versions their keys point into and are always joined to those.
+    Facts are written in the order of their source, without a shuffle.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.warehouse, self.name = warehouse, name
-        self.facts = self.table("fact_sales")
-
-    def table(self, name: str) -> Table:
-        return self.warehouse.table(f"{self.name}/{name}")
+        self.warehouse = warehouse
+        self.name = name
+        self.facts = warehouse.table(f"{name}/fact_sales")
 
-    def dimension(self, name: str) -> DataFrame:
-        return self.table(f"dim_{name}").read()
+    def dimension(self, name: str) -> Table:
+        return self.warehouse.table(f"{self.name}/dim_{name}")
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.warehouse.refresh(f"{self.name}/{name}", rows)
+    def store(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        return self.warehouse.refresh(f"{self.name}/{name}", rows, notes)
 
-    def load_dimensions(self, members: Mapping[Dimension, DataFrame], days: DataFrame | None = None) -> None:
+    def load_dimensions(
+        self, members: Mapping[Dimension, DataFrame], days: DataFrame | None = None
+    ) -> dict[Dimension, DataFrame]:
         """Number and store the dimensions side by side, with a date dimension if ``days`` are given."""
 
-        def load(dimension: Dimension) -> None:
-            self.store(f"dim_{dimension.name}", dimension.with_keys(members[dimension]))
+        def load(dimension: Dimension) -> DataFrame:
+            return self.store(f"dim_{dimension.name}", dimension.with_keys(members[dimension]))
 
         steps = [partial(load, dimension) for dimension in members]
         if days is not None:
             steps.append(lambda: self.store("dim_date", describe_days(days)))
-        concurrently(self.warehouse.spark, *steps)
-
-    def with_keys(self, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
-        """Add the surrogate keys of stored dimensions, dropping rows that find no member."""
-        return resolve_keys(rows, {dimension: self.dimension(dimension.name) for dimension in dimensions})
+        return dict(zip(members, concurrently(self.warehouse.spark, *steps)))
 
     def load_facts(self, facts: DataFrame) -> DataFrame:
-        return self.store("fact_sales", facts)
+        """Replace the facts by rows keyed with the current dimensions."""
+        names = [column.removesuffix("_key") for column in facts.columns if column.endswith("_key")]
+        versions = {name: version.number for name in names if (version := self.dimension(name).latest())}
+        return self.store("fact_sales", facts, {_DIMENSION_VERSIONS: versions})
+
+    def add_key(self, dimension: Dimension, members: DataFrame) -> DataFrame:
+        """Give the stored facts the key of one more dimension; null where a fact has no member."""
+        facts = resolve_keys(self.facts.read().drop(dimension.key), {dimension: members}, on_missing="null")
+        added = {dimension.name: self.dimension(dimension.name).version().number}
+        return self.store("fact_sales", facts, {_DIMENSION_VERSIONS: self.facts.note(_DIMENSION_VERSIONS) | added})
+
+    def read(self, *dimensions: Dimension) -> DataFrame:
+        """The facts with the attributes of some dimensions."""
+        members = {dimension.key: self._keyed_with(dimension.name) for dimension in dimensions}
+        return star_join(self.facts.read(), members)
 
     def verify(self, fact_key: str) -> None:
-        """Raise unless all keys are unique and each ``<name>_key`` of a fact is found in ``dim_<name>``."""
-        facts = self.facts.read()
-        keys = [column for column in facts.columns if column.endswith("_key") and column != fact_key]
-        dimensions = {key: key.removesuffix("_key") for key in keys}
-        tables = {name: KeyedTable(self.dimension(name), key) for key, name in dimensions.items()}
-        verify_keys({**tables, "sales": KeyedTable(facts, fact_key, dimensions)})
+        """Raise unless the keys of all tables are unique and every fact finds its members."""
+        foreign_keys = {f"{name}_key": name for name in self.facts.note(_DIMENSION_VERSIONS)}
+        tables = {name: KeyedTable(self._keyed_with(name), key) for key, name in foreign_keys.items()}
+        verify_keys({**tables, "sales": KeyedTable(self.facts.read(), fact_key, foreign_keys)})
+
+    def _keyed_with(self, name: str) -> DataFrame:
+        return self.dimension(name).read(self.facts.note(_DIMENSION_VERSIONS)[name])

@@ -12,8 +12,8 @@ from martspark.functions.columns import all_present
 from martspark.functions.dates import date_key
 from martspark.functions.numbers import rounded_ratio
 from martspark.operators.calendars import days_between, days_spanned, describe_days, hours_of_day
-from martspark.operators.dimensions import Dimension, snowflake
-from martspark.operators.joins import lookup, star_join
+from martspark.operators.dimensions import Dimension, resolve_keys, snowflake
+from martspark.operators.joins import lookup
 from martspark.operators.ordered import GroupOrder
 from martspark.operators.quality import DataQualityError
 from martspark.plans.retail.export import (
@@ -40,6 +40,7 @@ from martspark.sources.warehouse import Warehouse
 
 BRANDED_PRODUCT = Dimension("product", "product_key", ("product_name", "product_brand"), ("product_category",))
 CAMPAIGN = Dimension("campaign", "campaign_key", ("campaign_name", "campaign_type", "traffic_source"))
+TIME = Dimension("time", "time_key", ("order_hour",))
 
 
 def load_sales_star(warehouse: Warehouse, export: DataFrame) -> Star:
@@ -47,11 +48,11 @@ def load_sales_star(warehouse: Warehouse, export: DataFrame) -> Star:
     star = Star(warehouse, "sales_star")
     members = {dimension: members_of(dimension, export) for dimension in (STORE, PRODUCT, CUSTOMER, PAYMENT)}
     members[CUSTOMER] = with_split_name(members[CUSTOMER])
-    star.load_dimensions(members, days_between(warehouse.spark, FIRST_DAY, LAST_DAY))
-    facts = star.with_keys(sales_lines(export), *members).select(
+    dimensions = star.load_dimensions(members, days_between(warehouse.spark, FIRST_DAY, LAST_DAY))
+    facts = resolve_keys(sales_lines(export), dimensions).select(
         "line_no",
         date_key("order_date").alias("date_key"),
-        *(dimension.key for dimension in members),
+        *(dimension.key for dimension in dimensions),
         "order_hour",
         "quantity",
         "unit_price",
@@ -74,16 +75,15 @@ def time_dimension_hourly_sales(spark: SparkSession, data_dir: str, warehouse_di
     The two periods are business hours and the rest. The star is loaded first if the warehouse lacks it.
     """
     star = Star(Warehouse(spark, warehouse_dir), "sales_star")
-    steps = [partial(star.store, "dim_time", hours_of_day(spark))]
     if not star.facts.exists():
-        steps.append(partial(load_sales_star, star.warehouse, read_export(spark, data_dir)))
-    hours = concurrently(spark, *steps)[0]
-    time_keys = hours.select(F.col("hour_of_day").alias("order_hour"), "time_key")
-    facts = star.load_facts(lookup(star.facts.read().drop("time_key"), time_keys, ["order_hour"]))
+        load_sales_star(star.warehouse, read_export(spark, data_dir))
+    hours = star.store("dim_time", hours_of_day(spark))
+    facts = star.add_key(TIME, hours.withColumnRenamed("hour_of_day", "order_hour"))
 
     # At most 25 rows: the hours, and one for the facts without an hour, which count towards the whole.
-    totals = hours.join(facts.groupBy("time_key").agg(line_count(), revenue()), "time_key", "full")
-    period, whole = (F.sum("revenue").over(Window.partitionBy(*by)) for by in (["is_business_hour"], []))
+    totals = hours.join(facts.groupBy(TIME.key).agg(line_count(), revenue()), TIME.key, "full")
+    period = F.sum("revenue").over(Window.partitionBy("is_business_hour"))
+    whole = F.sum("revenue").over(Window.partitionBy())
     return (
         totals.select(*hours.columns, *totals_or_zero())
         .withColumn("period_share_pct", rounded_ratio(period * 100, whole, 20, 1))
@@ -105,17 +105,17 @@ def campaign_star_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     star = Star(Warehouse(spark, warehouse_dir), "campaign_star")
     lines = campaign_lines(read_export(spark, data_dir))
     members = {dimension: members_of(dimension, lines) for dimension in (CUSTOMER, BRANDED_PRODUCT, CAMPAIGN, PAYMENT)}
-    sale_order, _ = concurrently(
+    sale_order, dimensions = concurrently(
         spark,
         partial(GroupOrder.measured, lines, [], ["order_date", "order_id", "product_name", "line_no"]),
         partial(star.load_dimensions, members, days_spanned(lines, "order_date")),
     )
-    facts = star.with_keys(sale_order.number(lines, "sale_key"), *members).select(
+    facts = resolve_keys(sale_order.number(lines, "sale_key"), dimensions).select(
         "line_no",
         "sale_key",
         date_key("order_date").alias("date_key"),
         "order_id",
-        *(dimension.key for dimension in members),
+        *(dimension.key for dimension in dimensions),
         "quantity",
         "total_amount",
     )
@@ -131,14 +131,16 @@ def customer_product_star_load(spark: SparkSession, data_dir: str, warehouse_dir
     accepted = read_export(spark, data_dir).where(all_present(required))
     lines = star.store("source_lines", accepted.select("line_no", *required, *customer.attributes, *product.attributes))
 
-    star.load_dimensions({dimension: members_of(dimension, lines) for dimension in (customer, product)})
+    members = {dimension: members_of(dimension, lines) for dimension in (customer, product)}
+    keyed = resolve_keys(lines, star.load_dimensions(members))
     amount = (F.col("quantity") * F.col("unit_price")).alias("amount")
-    keyed = star.with_keys(lines, customer, product)
-    facts = star.load_facts(
+    star.load_facts(
         keyed.select("line_no", "order_id", "order_date", customer.key, product.key, "quantity", "unit_price", amount)
     )
-    described = star_join(facts, {dimension.key: star.dimension(dimension.name) for dimension in (customer, product)})
-    groups = described.groupBy(F.col("customer_segment").alias("segment"), F.col("product_category").alias("category"))
+
+    groups = star.read(customer, product).groupBy(
+        F.col("customer_segment").alias("segment"), F.col("product_category").alias("category")
+    )
     return groups.agg(line_count(), F.sum("amount").cast("decimal(28,2)").alias("revenue"))
 
 
@@ -153,8 +155,7 @@ def product_snowflake_load(spark: SparkSession, data_dir: str, warehouse_dir: st
     members = lookup(members_of(PRODUCT, export), sales, ["product_name"])
     flat = PRODUCT.with_keys(members.select("product_name", *PRODUCT.attributes, *totals_or_zero()))
 
-    star.load_dimensions({attribute: attribute.members(flat) for attribute in (CATEGORY, BRAND)})
-    lookups = {attribute: star.dimension(attribute.name) for attribute in (CATEGORY, BRAND)}
+    lookups = star.load_dimensions({attribute: attribute.members(flat) for attribute in (CATEGORY, BRAND)})
     columns = ["product_name", PRODUCT.key, CATEGORY.key, BRAND.key, "line_count", "revenue"]
     products = star.store("dim_product", snowflake(flat, lookups).select(columns))
 

@@ -102,10 +102,11 @@ def daily_sales_scheduled_catch_up(
     A new warehouse continues from a copy of the input ``run_log``. Returns the totals of each day built.
     """
     shop = ShopLoader(Warehouse(spark, warehouse_dir), calendar)
-    steps = [partial(shop.refresh_masters, *read_masters(spark, data_dir))]
-    if shop.log.is_empty():
-        steps.append(partial(shop.log.adopt, read_input(spark, data_dir, "run_log")))
-    concurrently(spark, *steps)
+    concurrently(
+        spark,
+        partial(shop.log.continue_from, read_input(spark, data_dir, "run_log")),
+        partial(shop.refresh_masters, *read_masters(spark, data_dir)),
+    )
     days = shop.run_scheduled(read_feed(spark, data_dir))
     reason = F.when(F.col("sales_date") < calendar.business_date, "missing").otherwise("open_day")
     return shop.day_totals(days).select(

@@ -128,7 +128,10 @@ class ShopLoader:
         self._rebuild(deliveries, self.calendar.days(first, last))
 
     def run_day(self, deliveries: DataFrame, day: date) -> None:
+        """The flow of :meth:`load` for the orders of one day, once the master files are loaded."""
         self.backfill(deliveries, day, day)
+        self.set_aside_rejected(deliveries.where(on_days("order_date", [day])))
+        self.publish_enriched_orders()
 
     def pending_days(self) -> list[date]:
         """The finished days for which the run log shows no successful build, oldest first."""

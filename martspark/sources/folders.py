@@ -19,6 +19,9 @@ class Folder:
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        return self.holds("")
+
     def holds(self, name: str) -> bool:
         return self._file_system.exists(self._at(name))
 

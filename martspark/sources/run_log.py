@@ -14,9 +14,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martspark.runtime import literal_table
-from martspark.sources.files import JSON_LINES, write_files
 from martspark.sources.folders import Folder
-from martspark.sources.tables import Day
+from martspark.sources.tables import Day, Table
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +54,8 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.run_id = str(uuid.uuid4())
-        self._folder = Folder(spark, path)
+        self._entries = Folder(spark, f"{path}/entries")
+        self._inherited = Table(spark, f"{path}/inherited")
 
     def record(self, entries: Iterable[LogEntry]) -> None:
         """Append entries that have finished now."""
@@ -68,7 +68,7 @@ class RunLog:
         for line in lines:
             logger.info(line)
         if lines:
-            self._folder.add_text(f"{first_id}-{uuid.uuid4().hex[:8]}.jsonl", "\n".join(lines))
+            self._entries.add_text(f"{first_id}-{uuid.uuid4().hex[:8]}.jsonl", "\n".join(lines))
 
     def skip(self, step_name: str, message: str, logical_date: Day | None = None) -> None:
         self.record([LogEntry(step_name, logical_date, SKIPPED, message=message)])
@@ -93,15 +93,16 @@ class RunLog:
         finally:
             self.record(entries)
 
-    def adopt(self, earlier_log: DataFrame) -> None:
-        """Copy the rows of another log into this one, to continue where it ended."""
-        write_files(earlier_log, f"{self._folder.path}/adopted-{uuid.uuid4().hex[:8]}", JSON_LINES)
-
-    def is_empty(self) -> bool:
-        return not self._folder.names()
+    def continue_from(self, earlier_log: DataFrame) -> None:
+        """Take over a copy of the log that another system kept so far. Only the first call does anything."""
+        if not self._inherited.exists():
+            self._inherited.replace(earlier_log)
 
     def read(self) -> DataFrame:
         """The entries of all runs."""
-        if self.is_empty():
-            return literal_table(self.spark, [], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).json(self._folder.path, recursiveFileLookup=True)
+        if self._entries.exists():
+            entries = self.spark.read.schema(LOG_SCHEMA).json(self._entries.path)
+        else:
+            entries = literal_table(self.spark, [], LOG_SCHEMA)
+        inherited = self._inherited.read_if_exists()
+        return entries if inherited is None else entries.unionByName(inherited, allowMissingColumns=True)

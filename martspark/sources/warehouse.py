@@ -14,7 +14,7 @@ from martspark.functions.dates import moment
 from martspark.runtime import concurrently, new_folder
 from martspark.sources.files import PARQUET, FileFormat
 from martspark.sources.run_log import RunLog, utc_now
-from martspark.sources.tables import DailyTable, Table
+from martspark.sources.tables import DailyTable, Notes, Table
 
 
 class Warehouse:
@@ -37,11 +37,11 @@ class Warehouse:
     def daily_table(self, name: str, day_column: str) -> DailyTable:
         return DailyTable(self.spark, self.path(name), day_column)
 
-    def refresh(self, name: str, rows: DataFrame) -> DataFrame:
+    def refresh(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Replace a table, log the step with its row count and return the rows as stored."""
         table = self.table(name)
         with self.log.step(f"refresh {name}") as entry:
-            entry.rows_loaded = table.replace(rows).rows_written
+            entry.rows_loaded = table.replace(rows, notes=notes).rows_written
         return table.read()
 
     def refresh_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:

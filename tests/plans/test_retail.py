@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martspark.operators.quality import DataQualityError
 from martspark.plans.retail import access, normalized, quality, reports, sql, stars
-from martspark.plans.retail.export import read_export
+from martspark.plans.retail.export import STORE, read_export
 from martspark.sources.files import CSV, write_files
 from tests.comparison import assert_matches_sql, connect
 from tests.helpers import plan_of, rows_of
@@ -20,9 +20,12 @@ def test_the_star_loads_from_csv_and_logs_each_tables_rows(spark, awkward_dir, t
     assert (counts["refresh sales_star/dim_date"], counts["refresh sales_star/fact_sales"]) == (730, facts.count())
 
 
-def test_a_fact_without_its_member_fails_verification(spark, awkward_dir, warehouse):
+def test_facts_stay_with_their_dimension_versions_and_must_find_their_members(spark, awkward_dir, warehouse):
     star = stars.load_sales_star(warehouse, read_export(spark, awkward_dir))
-    star.store("dim_store", star.dimension("store").where("store_key > 1"))
+    stores_of_lines = rows_of(star.read(STORE), "line_no", "store_name")
+    star.store("dim_store", star.dimension("store").read().withColumn("store_key", F.col("store_key") + 1))
+    assert rows_of(star.read(STORE), "line_no", "store_name") == stores_of_lines
+    star.load_facts(star.facts.read())
     with pytest.raises(DataQualityError, match="'store'.*'missing_keys': 1"):
         star.verify("line_no")
 
