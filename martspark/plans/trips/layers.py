@@ -81,7 +81,7 @@ def trip_medallion_load(
 def trip_silver_layer(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, fare_floor: float = 0.0
 ) -> DataFrame:
-    """Replace the trusted trip table straight from the source. Fares must be above ``fare_floor``."""
+    """Replace the trusted trip table straight from the source. Fares below ``fare_floor`` are left out."""
     return Warehouse(spark, warehouse_dir).refresh(SILVER, refine_trips(read_trips(spark, data_dir), fare_floor))
 
 

@@ -28,7 +28,7 @@ def trip_count() -> Column:
 def validity_rules(fare_floor: float = 0.0) -> dict[str, Column]:
     """What must be true of a valid trip's fare, distance and times. Null and NaN satisfy none of them."""
     return {
-        "fare": finite_above("fare_amount", fare_floor),
+        "fare": finite_above("fare_amount", 0.0) & (F.col("fare_amount") >= fare_floor),
         "distance": finite_above("trip_distance", 0.0),
         "times": F.col(DROPOFF) > F.col(PICKUP),
     }

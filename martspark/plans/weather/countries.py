@@ -9,11 +9,9 @@ from martspark.functions.columns import named
 from martspark.functions.documents import first_entry, parse_object, truncated_number, whole_number
 from martspark.functions.numbers import or_zero, rounded_ratio
 from martspark.functions.text import capitalize, proper_name
-from martspark.operators import quality
 from martspark.operators.cleaning import parse_documents
 from martspark.operators.dimensions import assign_surrogate_keys
 from martspark.operators.loading import upsert_into
-from martspark.operators.model_tests import ModelTests, report_tests
 from martspark.operators.ordered import leaderboard
 from martspark.sources.inputs import read_input
 from martspark.sources.warehouse import Warehouse, publish_view, stamped
@@ -64,16 +62,24 @@ def country_table_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str
     return stored.select("doc_no", "country_id", *countries.columns[1:])
 
 
+def with_density(countries: DataFrame) -> DataFrame:
+    """Add the people per square kilometre, which is 0 for a country without an area."""
+    density = F.when(F.col("area_km2") > 0, rounded_ratio("population", "area_km2", 22, 2))
+    return countries.withColumn("density", or_zero(density, "decimal(22,2)"))
+
+
 def country_density_ranking(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, count: int = 20
 ) -> DataFrame:
     """Store the countries of all regions with their density, and publish the most densely populated."""
     warehouse = Warehouse(spark, warehouse_dir)
-    countries = flatten_countries(read_country_documents(spark, data_dir))
-    density = or_zero(F.when(F.col("area_km2") > 0, rounded_ratio("population", "area_km2", 22, 2)), "decimal(22,2)")
-    stored = warehouse.refresh("countries/all_regions", countries.withColumn("density", density))
-    ranking = leaderboard(stored, [F.desc("density"), "doc_no"], count, "density_rank")
-    return warehouse.refresh("countries/density_ranking", ranking.drop("doc_no"))
+    with warehouse.log.step("rank_countries") as run:
+        countries = with_density(flatten_countries(read_country_documents(spark, data_dir)))
+        stored = warehouse.refresh("countries/all_regions", countries)
+        ranking = warehouse.table("countries/density_ranking")
+        densest = leaderboard(stored, [F.desc("density"), "doc_no"], count, "density_rank")
+        run.rows_loaded = ranking.replace(densest.drop("doc_no")).rows_written
+    return ranking.read()
 
 
 def stage_countries(warehouse: Warehouse, documents: DataFrame) -> None:
@@ -109,9 +115,9 @@ def publish_clean_countries(warehouse: Warehouse) -> DataFrame:
 
 
 def country_metadata_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert the country metadata, publish it cleaned, and log how many countries have no name."""
+    """Upsert the country metadata, publish it cleaned, and store a list of the countries without a name."""
     warehouse = Warehouse(spark, warehouse_dir)
     stage_countries(warehouse, read_country_documents(spark, data_dir))
     countries = publish_clean_countries(warehouse)
-    report_tests(warehouse.log, [ModelTests(countries, [quality.not_null("country_name_not_null", "country_name")])])
+    warehouse.refresh("countries/without_name", countries.where("country_name IS NULL").select("country_code"))
     return countries

@@ -28,8 +28,10 @@ def test_gold_can_be_refreshed_from_any_stored_layer(spark, awkward_dir, warehou
     assert (f"Rows lost between bronze and silver: {lost}.",) in rows_of(warehouse.log.read(), "message")
 
 
-def test_fares_must_be_above_the_floor(spark, awkward_dir):
-    assert layers.trip_silver_layer(spark, awkward_dir, fare_floor=2.5).agg(F.min("fare_amount")).first()[0] == 2.675
+@pytest.mark.parametrize(("floor", "lowest_kept"), [(2.5, 2.5), (0.0, 0.004)])
+def test_a_fare_may_equal_the_floor_but_never_be_zero(spark, awkward_dir, floor, lowest_kept):
+    silver = layers.trip_silver_layer(spark, awkward_dir, fare_floor=floor)
+    assert silver.agg(F.min("fare_amount")).first()[0] == lowest_kept
 
 
 def test_silver_stays_readable_as_it_was_before_the_airport_flag(spark, awkward_dir, warehouse):

@@ -53,5 +53,12 @@ def test_a_refresh_reports_what_the_country_table_holds(spark, inputs, warehouse
 
 
 def test_countries_without_a_name_are_reported(spark, inputs, warehouse):
-    countries.country_metadata_load(spark, inputs(country_docs=[country(1, cca3="XAA")]), warehouse.root)
-    assert ("test country_name_not_null", "Failures: 1.") in rows_of(warehouse.log.read(), "step_name", "message")
+    documents = [country(1, cca3="XAA"), country(2, cca3="XAB", name={"common": "Named"})]
+    countries.country_metadata_load(spark, inputs(country_docs=documents), warehouse.root)
+    assert rows_of(warehouse.table("countries/without_name").read()) == [("XAA",)]
+
+
+def test_a_ranking_without_its_source_is_logged_as_an_error(spark, tmp_path, warehouse):
+    with pytest.raises(FileNotFoundError):
+        countries.country_density_ranking(spark, str(tmp_path), warehouse.root)
+    assert rows_of(warehouse.log.read(), "step_name", "status") == [("rank_countries", "error")]
