@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import ColumnOrName, all_present, as_column
@@ -18,18 +18,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     There is no broadcast hint. Spark broadcasts the table when its measured size allows; beyond that it
     shuffles both sides and spreads each oversized partition of ``rows`` over many tasks.
     """
-    # Spark splits a skewed join only if both sides come straight from a shuffle. Restating the key hides
-    # that an aggregated table is partitioned by it already, so that it gets that shuffle.
-    restated = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in on}
-    return rows.join(table.withColumns(restated), list(on), how)
+    return _splittable_join(rows, on, table, on, how)
 
 
-def lookup_by(
-    rows: DataFrame, key: ColumnOrName, table: DataFrame, table_key: str, how: str = "left"
-) -> DataFrame:
+def lookup_by(rows: DataFrame, key: ColumnOrName, table: DataFrame, table_key: str, how: str = "left") -> DataFrame:
     """:func:`lookup` on an expression, such as a cleaned id. The table's key is not returned."""
-    keyed = rows.withColumn("_key", as_column(key))
-    return lookup(keyed, table.withColumnRenamed(table_key, "_key"), ["_key"], how).drop("_key")
+    return _splittable_join(rows, [key], table, [table_key], how)
+
+
+def _splittable_join(
+    rows: DataFrame, keys: Sequence[ColumnOrName], table: DataFrame, table_keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join on copies of the keys, so that no neighbouring step shares the join's partitioning.
+
+    Spark splits a hot key only if both sides come straight from a shuffle and no later step relies on the
+    key being in one place. An aggregation by that key just before or after the join would prevent it.
+    """
+
+    def copies(originals: Sequence[ColumnOrName]) -> dict[str, Column]:
+        # Equal to the key, but unlike an alias not recognized as the key by the optimizer.
+        return {f"_key{at}": F.greatest(key, key) for at, key in enumerate(map(as_column, originals))}
+
+    row_keys = copies(keys)
+    keyed_table = table.withColumns(copies(table_keys)).drop(*table_keys)
+    return rows.withColumns(row_keys).join(keyed_table, list(row_keys), how).drop(*row_keys)
 
 
 def lookup_first(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import named
+from martspark.runtime import materialize
 
 MaskingPolicy = Callable[[str], Column]
 
@@ -70,12 +71,13 @@ def role_extracts(rows: DataFrame, entitlements: DataFrame, scope_column: str) -
     null for every row) and the array ``hidden_columns``. A column that any of a role's entitlements hides
     is hidden on all its rows.
     """
-    scope_type = rows.schema[scope_column].dataType
+    grants = materialize(_grants(entitlements), "grants").rows
     # Each row is offered under its own scope and under "every row", which keeps this an equi-join.
-    own, every_row = (F.struct(scope.alias("scope")) for scope in (F.col(scope_column), F.lit(None).cast(scope_type)))
+    own = F.struct(F.col(scope_column).alias("scope"))
+    every_row = F.struct(F.lit(None).cast(rows.schema[scope_column].dataType).alias("scope"))
     offered = rows.withColumn("_scope", F.explode(F.array_distinct(F.array(own, every_row))))
     visible = {column: F.when(~F.array_contains("_hidden", column), F.col(column)) for column in rows.columns}
-    return offered.join(_grants(entitlements), "_scope").select("role_name", *named(visible))
+    return offered.join(grants, "_scope").select("role_name", *named(visible))
 
 
 def role_extract(rows: DataFrame, entitlements: DataFrame, scope_column: str, role: str) -> DataFrame:

@@ -32,18 +32,19 @@ def test_repeats_collapse_with_null_and_nan_equal_to_themselves(frame):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
-def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark, how):
+def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark, how):
     facts = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 < 9, 0, id)"))
     aggregated = spark.range(20_000).groupBy((F.col("id") % 10_000).alias("key")).agg(F.max("id").alias("detail"))
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
     with ExitStack() as stack:
         for setting in settings.items():
             stack.enter_context(session_setting(spark, *setting))
-        joined = joins.lookup(facts, aggregated, ["key"], how)
+        joined = joins.lookup(facts, aggregated, ["key"], how).distinct()
         joined.collect()
     assert "skew=true" in plan_of(joined)
 
