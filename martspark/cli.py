@@ -52,11 +52,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def describe_jobs() -> str:
-    sections = [
-        "\n".join([f"{domain}:", *(f"  {name:34}{_summary(job)}" for name, job in jobs_in(domain).items())])
-        for domain in DOMAINS
-    ]
-    return "\n\n".join(sections)
+    """Every job under its domain with the first line of its docstring, as Markdown."""
+    lines = ["# Jobs"]
+    for domain in DOMAINS:
+        lines += ["", f"## {domain.capitalize()}", ""]
+        lines += [f"- `{name}`: {_summary(job)}" for name, job in jobs_in(domain).items()]
+    return "\n".join(lines)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -110,4 +111,4 @@ def _is_required(parameter: inspect.Parameter) -> bool:
 
 
 def _summary(job: Job) -> str:
-    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+    return inspect.getdoc(job).splitlines()[0].replace("``", "`")

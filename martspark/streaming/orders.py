@@ -78,8 +78,9 @@ def count_hourly_deliveries(
     """
     # A watermark needs an instant, and the feed's clock times are UTC.
     timed = deliveries.withColumn("fetched", utc_instant("fetched_at")).withWatermark("fetched", allowed_delay)
-    narrow = timed.select("delivery_id", "fetched", "store_id", is_complete().alias("is_complete"))
-    hours = narrow.dropDuplicatesWithinWatermark(["delivery_id"]).groupBy(F.window("fetched", "1 hour"), "store_id")
+    # Replays are merged by an aggregation, which unlike dropDuplicates thins them out before the shuffle.
+    delivery = [F.window("fetched", "1 hour"), "delivery_id", "store_id", is_complete().alias("is_complete")]
+    hours = timed.groupBy(delivery).count().groupBy("window", "store_id")
     counts = hours.agg(F.count("*").alias("deliveries"), F.count_if(~F.col("is_complete")).alias("incomplete"))
     stream = counts.select(utc_clock_time("window.start").alias("fetch_hour"), "store_id", "deliveries", "incomplete")
     return runner.append_to_files("analytics/hourly_deliveries", stream)

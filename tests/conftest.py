@@ -16,6 +16,14 @@ from tests.awkward_inputs import awkward_tables, write_inputs
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# These only cut the fixed cost of the thousands of tiny Spark jobs that the tests run.
+LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,7 +33,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | LOW_OVERHEAD)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -38,6 +38,13 @@ def test_each_check_finds_exactly_its_rows_and_null_passes(lines, codes):
     assert report == sorted((check.name, 5, len(ids), "WARNING") for check, ids in expected.items())
 
 
+def test_a_row_repeated_through_much_of_the_table_is_flagged_in_slices(frame, tiny_slices):
+    rows = frame([(number, None if number % 3 == 1 else number) for number in range(90)], "id int, value int")
+    repeats = quality.NoRepeats("repeat", "id").violations(rows)
+    assert "_slice" in plan_of(repeats)
+    assert rows_of(repeats, "id") == [(number,) for number in range(4, 90, 3)]
+
+
 def test_unique_lists_repeated_keys_with_their_counts(codes):
     assert rows_of(quality.Unique("key", ["known"]).violations(codes.union(codes))) == [("a", 2), ("ab", 4)]
 

@@ -1,3 +1,4 @@
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -42,8 +43,8 @@ def test_wrong_or_missing_options_are_refused(command):
 
 def test_every_job_is_listed_with_a_summary(capsys):
     cli.main(["list"])
-    listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith("  ")]
-    assert [name for name, _ in listed] == list(all_jobs())
+    listing = capsys.readouterr().out
+    assert re.findall(r"^- `(\w+)`: \w", listing, re.MULTILINE) == list(all_jobs())
 
 
 def test_a_job_writes_its_result_to_the_output_folder(spark, sample_dir, tmp_path, monkeypatch):
