@@ -14,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -20,7 +20,8 @@ def read_arrivals(
     spark: SparkSession, path: str, schema: str, file_format: FileFormat = PARQUET, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that appear in or below a folder, oldest first and each of them once."""
-    options = {"recursiveFileLookup": "true", **file_format.read_options}
+    # By default Spark passes over a file that is a week older than the newest, such as one copied with its date.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **file_format.read_options}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.schema(schema).options(**options).load(path, file_format.name)

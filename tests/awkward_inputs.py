@@ -54,7 +54,7 @@ LOAD_TIMES = [
 SHOP_DAYS = [date(2026, *day) for day in ((1, 31), (2, 1), (3, 8), (3, 24), (3, 25), (3, 31), (4, 3), (4, 9), (4, 10))]
 RETAIL_DAYS = [
     date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 1), date(2025, 3, 9), date(2025, 3, 30), date(2025, 12, 31),
-    date(2026, 1, 1), date(2026, 1, 2), date(2026, 7, 4), date(2026, 12, 31), date(2027, 1, 1),
+    date(2026, 1, 1), date(2026, 1, 2), date(2026, 1, 8), date(2026, 12, 31), date(2027, 1, 1),
 ]
 TRIP_TIMES = [
     datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2016, 1, 1), datetime(2016, 1, 1, 0, 0, 0, 900_000),
@@ -116,7 +116,7 @@ def _shop(draw: _Drawer) -> dict[str, list[Record]]:
             0.04 if day in SHOP_DAYS[:4] else 0.0,
             order_id=["hot"] * 25 + ["W-1 ", "w-1", *(f"W-{number}" for number in range(60))],
             store_id=STORE_IDS * 4 + ["SH-9"],
-            product_id=PRODUCT_IDS * 6 + ["ART-9"],
+            product_id=PRODUCT_IDS * 3 + ["ART-9"],
             quantity=QUANTITIES,
             unit_price_eur=MONEY,
             source_updated_at=INSTANTS,
@@ -136,10 +136,11 @@ def _shop(draw: _Drawer) -> dict[str, list[Record]]:
         )
         return filled | draw.fields(logical_date=SHOP_DAYS, message=TEXTS)
 
+    deliveries = draw.with_repeats(draw.numbered("delivery_id", 240, delivery), "delivery_id")
     products = {"product_id": PRODUCT_IDS, "product_name": TEXTS, "category": TEXTS, "base_price_eur": MONEY}
     stores = {"store_id": STORE_IDS, "store_name": TEXTS, "store_city": CITIES, "store_region": CITIES}
     return {
-        "order_feed": draw.with_copies(draw.numbered("delivery_id", 240, delivery), "delivery_id"),
+        "order_feed": draw.with_copies(deliveries, "delivery_id"),
         "shop_products": draw.numbered("line_no", 14, lambda: draw.fields(0.2, **products)),
         "shop_stores": draw.numbered("line_no", 24, lambda: draw.fields(0.2, **stores)),
         "run_log": draw.numbered("log_id", 70, log_entry),
@@ -157,7 +158,7 @@ def _retail(draw: _Drawer) -> dict[str, list[Record]]:
         "product_name": TEXTS,
         "product_category": [*TEXTS[:3], None],
         "product_brand": [*TEXTS[:8], None],
-        "customer_id": [1] * 6 + [*range(2, 14), 2**62],
+        "customer_id": [1] * 30 + [*range(2, 8)] * 3 + [*range(8, 60), 2**62],
         "customer_name": NAMES,
         "customer_segment": [*CITIES, None],
         "customer_city": CITIES[:3],
@@ -233,7 +234,7 @@ def _weather(draw: _Drawer) -> dict[str, list[Record]]:
             name=draw.one_of([{"common": draw.maybe(NAMES)}] * 4 + ["flat", None]),
             capital=draw.one_of([draw.several([*NAMES, None])] * 4 + ["flat"]),
             latlng=draw.several(JSON_NUMBERS),
-            population=draw.one_of([*JSON_NUMBERS, 1000, 1, -(2**63), 2**63 - 1, 2**63]),
+            population=draw.one_of([*JSON_NUMBERS, *range(1000, 1010), -(2**63), 2**63 - 1, 2**63]),
             area=draw.one_of([*JSON_NUMBERS, 8, 200]),
             currencies=currencies,
         )

@@ -1,5 +1,6 @@
 """Each stream is stopped and started again between arrivals, and some are made to fail within a batch."""
 
+import os
 from datetime import datetime
 from itertools import count
 
@@ -69,6 +70,16 @@ def test_every_row_lands_exactly_as_often_as_it_came(arrive, catch_up):
     assert rows_of(catch_up("land")) == [first, first, incomplete]
 
 
+def test_a_file_that_keeps_an_old_modification_time_still_lands(arrive, catch_up, tmp_path):
+    arrive(delivery(1, "a", 1))
+    catch_up("land")
+    arrive(delivery(2, "b", 1))
+    long_ago = datetime(2001, 1, 1).timestamp()
+    for file in (tmp_path / "inbox" / "1").iterdir():
+        os.utime(file, (long_ago, long_ago))
+    assert rows_of(catch_up("land"), "delivery_id") == [(1,), (2,)]
+
+
 def test_enrichment_keeps_replays_and_unmatched_ids(arrive, catch_up):
     arrive(delivery(1, "a", 1, 3, store=" s"), delivery(2, "b", 1, None))
     catch_up("enrich")
