@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from martspark.plans.shop import jobs
+from martspark.plans.shop import jobs, orders
 from martspark.plans.shop.loader import BUILD_SALES, ENRICHED_ORDERS_VIEW, ShopLoader, SourceCalendar
 from martspark.sources.inputs import SCHEMAS
 from martspark.sources.tables import DailyTable
@@ -137,3 +137,17 @@ def test_a_withheld_day_keeps_its_earlier_rows(shop, feed, masters):
     assert quantities(shop) == {1: 4, 2: 1}
     [(day, message)] = rows_of(shop.log.read().where("message LIKE 'Withheld%'"), "logical_date", "message")
     assert day == march(2) and "unknown store: 1" in message
+
+
+def test_an_inherited_log_without_gaps_leaves_only_the_open_day(spark, inputs, warehouse):
+    built = [{"step_name": BUILD_SALES, "status": "success", "logical_date": march(day)} for day in (1, 2)]
+    data_dir = inputs(run_log=built)
+    for expected in [(march(3), "missing", 0, 0, 0), (march(4), "open_day", 0, 0, 0)]:
+        caught_up = jobs.daily_sales_scheduled_catch_up(spark, data_dir, warehouse.root, calendar=CALENDAR)
+        assert rows_of(caught_up) == [expected]
+
+
+def test_a_moved_order_makes_both_days_stale_and_a_redelivery_none(feed):
+    deliveries = feed(delivery(1, "a", 1), delivery(2, "b", 3), delivery(3, "a", 2, 4), delivery(4, "b", 3))
+    changes = orders.sales_changes(deliveries, was_published=deliveries.delivery_id <= 2)
+    assert rows_of(changes) == [(march(1), 1, -1, -2), (march(2), 1, 1, 8)]

@@ -1,9 +1,10 @@
 import json
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
-from martspark.plans.weather import countries, daily
+from martspark.plans.weather import countries, daily, positions
 from tests.helpers import rows_of
 
 FIRST, SECOND, THIRD = (date(2026, 3, day) for day in (1, 2, 3))
@@ -62,3 +63,28 @@ def test_a_ranking_without_its_source_is_logged_as_an_error(spark, tmp_path, war
     with pytest.raises(FileNotFoundError):
         countries.country_density_ranking(spark, str(tmp_path), warehouse.root)
     assert rows_of(warehouse.log.read(), "step_name", "status") == [("rank_countries", "error")]
+
+
+def test_the_wide_table_takes_the_last_document_of_a_country_cleaned(spark, inputs):
+    last = country(2, cca3="XAA", name={"common": " isle of o'HARA"}, capital=["b"], currencies={" qz": {}, "QA": {}})
+    documents = [last, country(1, cca3="XAA", population=5)]
+    data_dir = inputs(api_responses=[answer(1, 10, [-0.05, None])], country_docs=documents)
+    shown = ["country_name", "capital", "population", "currency_code", "temp_max_c", "temp_avg_c"]
+    wide = daily.daily_weather_wide_load(spark, data_dir)
+    assert rows_of(wide, *shown) == [("Isle Of O'Hara", "B", None, "QZ", Decimal("-0.1"), None)]
+
+
+def test_a_position_gets_the_last_whole_answer_for_its_rounded_place(spark, inputs):
+    def response(response_id, endpoint, body):
+        place = {"latitude": Decimal("12.3457"), "longitude": Decimal(-180)}
+        return answer(response_id, None, []) | place | {"endpoint": endpoint, "body": body}
+
+    # The last body is cut off on purpose.
+    responses = [
+        response(1, "position", '{"timestamp": 60, "position": {"latitude": "12.34565", "longitude": "-180"}}'),
+        response(2, "current", '{"current": {"temperature_2m": 1, "weather_code": 3}}'),
+        response(3, "current", '{"current": {"temperature_2m": 2.25, "wind_speed_10m": 10000}}'),
+        response(4, "current", '{"current": {"temperature_2m": 9'),
+    ]
+    observed = positions.position_weather_load(spark, inputs(api_responses=responses))
+    assert rows_of(observed) == [(datetime(1970, 1, 1, 0, 1), Decimal("12.3457"), -180, Decimal("2.3"), None, None)]
