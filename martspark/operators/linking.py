@@ -20,7 +20,7 @@ def link_records(identifiers: DataFrame, record_id: str, identifier: str) -> Dat
     holders = held.groupBy(identifier).agg(F.min("high").alias("low"), F.max("high").alias("highest"))
     shared = holders.where("low < highest").drop("highest")
     links = lookup(held, shared, [identifier], "inner").where("low < high").select("high", "low").distinct()
-    stars = _merge_into_stars(links)
+    stars = merge_into_stars(links)
 
     groups = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     members = lookup(stars, groups, ["low"], "inner").unionByName(groups.withColumn("high", F.col("low")))
@@ -32,7 +32,7 @@ def link_records(identifiers: DataFrame, record_id: str, identifier: str) -> Dat
     )
 
 
-def _merge_into_stars(links: DataFrame) -> DataFrame:
+def merge_into_stars(links: DataFrame) -> DataFrame:
     """Rewire links from a ``high`` to a ``low`` id until each points at the lowest id of its group.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
