@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martspark.functions.columns import any_of, named
 from martspark.llm.rows import ROW_KEY, KeySet, merge_spans, row_key, unused_name
-from martspark.operators.joins import lookup, lookup_by
+from martspark.operators.joins import lookup
 from martspark.runtime import materialize
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
@@ -42,7 +43,7 @@ STRONG_DETECTORS = (
 WEAK_DETECTORS = (
     Detector("random", SECRET, "[A-Za-z0-9+/]{24,}={0,2}", "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", is_weak=True),
     Detector("pass", SECRET, rf"\b(?i:pwd|pass|pin|secret_?access_?key){_ASSIGNED}{_VALUE}{{4,}}", is_weak=True),
-    Detector("url_login", SECRET, r"://[^\s/:@]{1,128}:[^\s/@]{1,128}(?=@)", is_weak=True),
+    Detector("url_login", SECRET, r"(?<=://)[^\s/:@]{1,128}:[^\s/@]{1,128}(?=@)", is_weak=True),
     Detector(
         "account", IDENTIFIER, rf"(?i:user(?:_?name)?|login|(?:client|account|key)_?id){_ASSIGNED}[\w.@-]{{2,}}",
         is_weak=True,
@@ -83,7 +84,7 @@ def scan_secrets(
     )
     # Without a strong match or a secret nothing can be reported, so most texts are spared the other patterns.
     telling = [detector.pattern for detector in detectors if not detector.is_weak or detector.role == SECRET]
-    is_suspect = F.greatest(F.lit(False), *(F.col("text").rlike(pattern) for pattern in telling), F.lit(False))
+    is_suspect = any_of(F.col("text").rlike(pattern) for pattern in telling)
     found = [_matches(rank, detector.pattern, detector.check) for rank, detector in enumerate(detectors)]
     matches = F.when(is_suspect, F.concat(*found, _matches(-1, SCOPE_BREAK, "")))
     scanned = materialize(texts.select("doc_id", ROW_KEY, matches.alias("matches")), "matches").rows
@@ -93,7 +94,8 @@ def scan_secrets(
     finding = F.struct("start", "rank", "end", "kind", "role", "is_weak", "is_linked")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda one: one.dropFields("rank"))
     findings = reported.groupBy(ROW_KEY).agg(in_order.alias("findings"))
-    return lookup(scanned.drop("matches"), findings, [ROW_KEY]).withColumn("findings", F.coalesce("findings", F.array()))
+    listed = lookup(scanned.drop("matches"), findings, [ROW_KEY])
+    return listed.withColumn("findings", F.coalesce("findings", F.array()))
 
 
 def redact_secrets(
@@ -110,7 +112,7 @@ def redact_secrets(
     All rows and all other columns stay, except that ``length_column`` follows the texts that change.
     """
     findings = scanned.select(ROW_KEY, F.inline("findings")).select(ROW_KEY, "start", "end").distinct()
-    spans, wide = unused_name(documents, "spans"), unused_name(documents, "wide")
+    listed, spans, wide = (unused_name(documents, name) for name in (ROW_KEY, "spans", "wide"))
     merged = materialize(merge_spans(findings), "secret-spans").rows
     affected, key = KeySet(merged), row_key(id_column, text_column)
 
@@ -119,7 +121,7 @@ def redact_secrets(
     kept_pieces = F.expr(f"""
         zip_with(array_prepend({spans}.end, 0L), array_append({spans}.start, length({wide}) div 4), (start, end) ->
             decode(concat(X'0000FEFF', substring({wide}, int(4 * start + 1), int(4 * (end - start)))), 'UTF-32'))""")
-    with_spans = lookup_by(affected.only(documents, key), key, merged.toDF(ROW_KEY, spans), ROW_KEY, "inner")
+    with_spans = affected.only(documents, key).join(merged.toDF(listed, spans), key == F.col(listed))
     redacted = with_spans.withColumn(wide, F.encode(text_column, "UTF-32")).withColumn(
         text_column, F.array_join(kept_pieces, placeholder)
     )
@@ -133,7 +135,7 @@ def _matches(rank: int, pattern: str, check: str) -> Column:
 
     def measured(match: Column, gap: Column) -> Column:
         length = F.length(match)
-        return F.struct(length.alias("length"), (F.length(gap) + length).alias("advance"), match.rlike(check).alias("ok"))
+        return F.struct(*named({"length": length, "advance": F.length(gap) + length, "ok": match.rlike(check)}))
 
     pairs = F.zip_with(F.regexp_extract_all("text", F.lit(pattern), 0), F.split("text", pattern), measured)
     return F.transform(
