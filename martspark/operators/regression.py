@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,12 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martspark.functions.columns import all_of
+from martspark.runtime import materialize
 
-_FENCE = 3.0
-_GRID_CELLS = 2**15
-_REWEIGHTINGS = 30
-_LARGEST_INPUT = 1e12
+# Residuals under this share of the target's spread count as squares, which keeps the weights finite.
+_SMALL_RESIDUAL = 0.02
 
 
 @dataclass(frozen=True)
@@ -23,49 +22,44 @@ class LinearModel:
     slopes: Mapping[str, float]
 
     def predict(self) -> Column:
-        """The expected value. Inputs are capped far beyond any real one, so the result is finite."""
-        expected = F.lit(self.intercept)
-        for feature, slope in self.slopes.items():
-            expected += slope * F.greatest(F.least(feature, F.lit(_LARGEST_INPUT)), F.lit(-_LARGEST_INPUT))
-        return expected
+        """The expected value; where that overflows, the largest finite number."""
+        expected = sum((slope * F.col(feature) for feature, slope in self.slopes.items()), F.lit(self.intercept))
+        return F.greatest(F.least(expected, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
 
 
-def fit_median_line(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel | None:
+def fit_median_line(
+    rows: DataFrame, features: Sequence[str], target: str, *, usual_spreads: float = 10.0, passes: int = 6
+) -> LinearModel | None:
     """Fit ``target`` to a few finite features by least absolute deviations; ``None`` without rows.
 
-    It takes two scans whatever the size. The first finds the quartiles; values more than three
-    interquartile ranges beyond them are runaways and are not learned from. The second reduces the other
-    rows to counts and means on a grid of fixed size, and the line is fitted to that grid.
+    Every row is learnt from. One that lies more than ``usual_spreads`` interquartile ranges from a median is
+    weighted down by the square of its distance, so that no runaway can tilt the line. Each of the ``passes`` is
+    one aggregation that sums the normal equations, reweighted by the residuals of the pass before.
     """
     columns = [*features, target]
     quartiles = rows.agg(*(F.percentile_approx(column, [0.25, 0.5, 0.75], 1000) for column in columns)).first()
     if quartiles[-1] is None:
         return None
-    steps = int(_GRID_CELLS ** (1 / len(columns)))
-    is_usual = []
-    cell = []
-    for column, (lower, _, upper) in zip(columns, quartiles):
-        low = lower - _FENCE * (upper - lower)
-        high = upper + _FENCE * (upper - lower)
-        is_usual.append(F.col(column).between(low, high))
-        cell.append(F.width_bucket(column, F.lit(float(low)), F.lit(float(high)), steps))
-    cells = rows.where(all_of(is_usual)).groupBy(*cell).agg(F.count("*"), *map(F.avg, columns)).collect()
-    if not cells:
-        return LinearModel(float(quartiles[-1][1]), {})
-    grid = np.array(sorted(row[len(columns) :] for row in cells), dtype=float)
-    intercept, slopes = _least_absolute_deviations(grid[:, 1:-1], grid[:, -1], counts=grid[:, 0])
-    return LinearModel(intercept, dict(zip(features, slopes)))
+    lower, centre, upper = np.array(quartiles, dtype=float).T
+    spread = np.where(upper > lower, upper - lower, np.where(centre != 0, np.abs(centre), 1.0))
 
+    # Rows are scaled by their damping before anything is squared, so even the largest double cannot overflow.
+    offsets = [F.col(column) - middle for column, middle in zip(columns, centre.tolist())]
+    sized = list(zip(offsets, spread.tolist()))
+    damping = F.least(F.lit(1.0), *(F.try_divide(F.lit(usual_spreads * size), F.abs(offset)) for offset, size in sized))
+    terms = [damping, *(offset * damping / size for offset, size in sized)]
+    damped = materialize(rows.select(*(term.alias(f"term{at}") for at, term in enumerate(terms))), "damped").rows
+    *inputs, outcome = damped.columns
 
-def _least_absolute_deviations(
-    inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray
-) -> tuple[float, list[float]]:
-    """Intercept and slopes by iteratively reweighted least squares. A constant input gets slope 0."""
-    centre = np.average(inputs, axis=0, weights=counts)
-    design = np.column_stack([np.ones(len(targets)), inputs - centre])
-    weights = counts
-    for _ in range(_REWEIGHTINGS):
-        scale = np.sqrt(weights)
-        line = np.linalg.lstsq(design * scale[:, None], targets * scale, rcond=1e-9)[0]
-        weights = counts / np.maximum(np.abs(targets - design @ line), 1e-3)
-    return float(line[0] - line[1:] @ centre), line[1:].tolist()
+    line = np.zeros(len(inputs))
+    for _ in range(passes):
+        fitted = " + ".join(f"{factor!r}D * {name}" for factor, name in zip(line.tolist(), inputs))
+        residual = f"greatest(abs({outcome} - ({fitted})), {_SMALL_RESIDUAL}D)"
+        weighted = damped.selectExpr("*", f"term0 / {residual} AS weight")
+        sums = weighted.selectExpr(*(f"sum(weight * {row} * {column})" for row in inputs for column in damped.columns))
+        equations = np.array(sums.first()).reshape(len(inputs), -1)
+        line = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0].round(9)
+
+    slopes = line[1:] * spread[-1] / spread[:-1]
+    intercept = centre[-1] + line[0] * spread[-1] - slopes @ centre[:-1]
+    return LinearModel(float(intercept), dict(zip(features, slopes.tolist())))

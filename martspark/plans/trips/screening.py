@@ -45,14 +45,18 @@ def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.agg(trip_count(), *(quantiles[at].alias(name) for at, name in enumerate(FARE_QUANTILES)))
 
 
-def fare_plausibility_model(spark: SparkSession, data_dir: str, *, score_from: date = date(2016, 3, 1)) -> DataFrame:
+def fare_plausibility_model(
+    spark: SparkSession, data_dir: str, *, score_from: date = date(2016, 3, 1), usual_spreads: float = 10.0
+) -> DataFrame:
     """Learn the usual fare from the distance and duration of earlier valid trips, and score the later ones.
 
-    A large ``fare_gap`` marks a fare, distance or duration that deserves a look.
+    A large ``fare_gap`` marks a fare, distance or duration that deserves a look. Every earlier trip is learnt
+    from; those more than ``usual_spreads`` interquartile ranges from a median weigh less.
     """
     trips = refine_trips(read_trips(spark, data_dir))
     is_earlier = F.col("pickup_ts") < moment(score_from)
-    model = fit_median_line(trips.where(is_earlier), ["trip_distance", "trip_minutes"], "fare_amount")
+    features = ["trip_distance", "trip_minutes"]
+    model = fit_median_line(trips.where(is_earlier), features, "fare_amount", usual_spreads=usual_spreads)
     expected = model.predict() if model else F.lit(None).cast("double")
     scored = trips.where(~is_earlier).select("trip_id", "fare_amount", expected.alias("expected_fare"))
     return scored.withColumn("fare_gap", F.col("fare_amount") - F.col("expected_fare"))
