@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from martspark.functions.columns import ColumnOrName
 
-# Spark's default for spark.sql.optimizer.windowGroupLimitThreshold.
-_MOST_ROWS_PER_KEY = 1000
-
 
 def sortable_keys(keys: Sequence[ColumnOrName]) -> list[ColumnOrName]:
     """Grouping keys led by their hash.
@@ -33,10 +30,8 @@ def top_per_key(
     """The first ``count`` rows of each key under ``order_by``, numbered from 1 in the column ``rank``.
 
     Spark plans this as a group limit: every map task passes on at most ``count`` rows per key, so a hot
-    key never gathers in one task.
+    key never gathers in one task. It does so for small counts only; ``ordered.top_per_group`` suits any.
     """
-    if not 1 <= count <= _MOST_ROWS_PER_KEY:
-        raise ValueError(f"count must be from 1 to {_MOST_ROWS_PER_KEY}; use GroupOrder.number for more.")
     window = Window.partitionBy(*sortable_keys(keys)).orderBy(*order_by)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
 

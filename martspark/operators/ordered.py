@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import ColumnOrName, as_column
-from martspark.operators.dedup import first_per_key
+from martspark.operators.dedup import first_per_key, top_per_key
 from martspark.operators.joins import lookup
 from martspark.operators.slicing import SLICE, Slicing, find_slicing, tuple_of
 from martspark.runtime import materialize
@@ -162,6 +162,19 @@ class GroupOrder:
         return tuple_of([*self.by, *self.order_by])
 
 
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group in ascending order, numbered from 1, for any count.
+
+    Where the count is too large for Spark to thin out groups before the shuffle, large groups are sliced.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")):
+        return top_per_key(rows, by, order_by, count, rank)
+    numbered = GroupOrder.measured(rows, by, order_by).number(rows, rank)
+    return numbered.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("int"))
+
+
 def leaderboard(rows: DataFrame, order_by: Sequence[ColumnOrName], size: int, rank: str) -> DataFrame:
     """The first ``size`` rows under ``order_by``, numbered from 1. Each task passes on only its own best."""
     best = rows.orderBy(*order_by).limit(size)

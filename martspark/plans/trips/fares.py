@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from martspark.functions.dates import date_of, day_name
 from martspark.functions.numbers import band, exact_mean, finite, finite_above, is_finite, rounded_ratio, two_decimals
-from martspark.operators.dedup import first_and_last_per_key, top_per_key
+from martspark.operators.dedup import first_and_last_per_key
 from martspark.operators.joins import flag_matches, lookup, without_matches
-from martspark.operators.ordered import GroupOrder
+from martspark.operators.ordered import GroupOrder, top_per_group
 from martspark.plans.trips.raw import DROPOFF, PICKUP, pickup_date, read_trips, trip_count
 from martspark.runtime import literal_table
 from martspark.sources.warehouse import publish_view
@@ -114,7 +114,7 @@ def ordinary_weekday_trip_classes(
 def dearest_trips_per_day(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """The trips with the highest fare on each day; ties go to the lower id."""
     priced = _timed_trips(spark, data_dir).where(is_finite("fare_amount"))
-    dearest = top_per_key(priced, ["pickup_date"], [F.desc("fare_amount"), "trip_id"], count, "fare_rank")
+    dearest = top_per_group(priced, ["pickup_date"], [-F.col("fare_amount"), "trip_id"], count, "fare_rank")
     return dearest.select("pickup_date", "fare_rank", "trip_id", "pickup_ts", "fare_amount")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martspark.operators import dedup, joins, sets
+from martspark.operators.ordered import top_per_group
 from martspark.runtime import session_setting
 from tests.helpers import plan_of, rows_of
 
@@ -21,9 +22,12 @@ def test_each_task_thins_out_a_key_before_the_shuffle(spark):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_count_that_spark_would_not_thin_out_is_refused(spark):
-    with pytest.raises(ValueError, match="GroupOrder"):
-        dedup.top_per_key(spark.range(1), ["id"], ["id"], 1001, "place")
+@pytest.mark.parametrize("count", [1000, 1001])
+def test_any_count_of_top_rows_is_served(spark, tiny_slices, count):
+    rows = spark.range(2010).selectExpr("id", "id < 2000 AS is_hot")
+    top = top_per_group(rows, ["is_hot"], [-rows.id], count, "place")
+    assert rows_of(top.where("is_hot"), "place", "id") == [(place, 2000 - place) for place in range(1, count + 1)]
+    assert top.where("NOT is_hot").count() == 10 and dict(top.dtypes)["place"] == "int"
 
 
 def test_repeats_collapse_with_null_and_nan_equal_to_themselves(frame):
