@@ -67,8 +67,9 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, precision:
 
 
 def exact_mean(number: ColumnOrName, precision: int, scale: int, factor: Decimal | None = None) -> Column:
-    """Aggregate: the rounded mean of exact numbers, optionally converted to another unit first."""
-    total = F.sum(number) if factor is None else F.sum(number) * F.lit(factor)
+    """Aggregate: the rounded mean of exact numbers, which with a ``factor`` have at most two places."""
+    # Left at its full width, the sum would make Spark round the product to six places.
+    total = F.sum(number) if factor is None else F.sum(number).try_cast("decimal(30,2)") * F.lit(factor)
     return rounded_ratio(total, F.count(number), precision, scale)
 
 

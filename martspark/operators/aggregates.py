@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martspark.functions.columns import ColumnOrName, as_column, named
 from martspark.functions.numbers import finite, rounded_ratio
 from martspark.runtime import materialize
+from martspark.operators.sets import union_all
 
 # 2**14 registers keep the standard error of a distinct count near 0.8 % in 8 KB per group.
 _SKETCH_BITS = 14
@@ -81,24 +82,27 @@ Metric = Total | DistinctCount | Formula
 def drill_down(rows: DataFrame, metrics: Sequence[Metric], levels: Sequence[str]) -> DataFrame:
     """Evaluate metrics for everything (``level_no`` 0) and with each further column of ``levels``.
 
-    The rows are reduced to the finest grain that the metrics need before they are repeated per level.
-    Distinct values are part of the shuffle key, so no level gathers its values in one task.
+    Totals are rolled up from those of the finest level. Each distinct count is reduced to its own values per
+    finest group before those are repeated per level; the values are part of the shuffle key, so no level
+    gathers them in one task.
     """
+    level_no = (len(levels) - F.bit_count(F.grouping_id())).alias("level_no")
+    totals = [metric for metric in metrics if isinstance(metric, Total)]
+    counts = [metric for metric in metrics if isinstance(metric, DistinctCount)]
 
     def filtered(metric: Total | DistinctCount) -> Column:
         value = as_column(metric.value)
         return value if metric.where is None else F.when(metric.where, value)
 
-    def each(kind: type, expression: Callable[[Metric], Column]) -> list[Column]:
-        return [expression(metric).alias(metric.name) for metric in metrics if isinstance(metric, kind)]
+    def counted(metric: DistinctCount) -> DataFrame:
+        values = rows.select(*levels, filtered(metric).alias("_value")).distinct()
+        return values.rollup(*levels).agg(level_no, F.count_distinct("_value").alias(metric.name))
 
-    finest = rows.groupBy(*levels, *each(DistinctCount, filtered)).agg(
-        F.count("*").alias("_rows"), *each(Total, lambda metric: F.sum(filtered(metric)))
-    )
-    evaluated = finest.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("level_no"),
-        *each(Total, lambda metric: F.coalesce(F.sum(metric.name), F.lit(0)).cast(metric.data_type)),
-        *each(DistinctCount, lambda metric: F.count_distinct(metric.name)),
+    finest = rows.groupBy(*levels).agg(F.count("*"), *(F.sum(filtered(total)).alias(total.name) for total in totals))
+    summed = finest.rollup(*levels).agg(level_no, *(F.sum(total.name).alias(total.name) for total in totals))
+    evaluated = union_all([summed, *map(counted, counts)]).groupBy("level_no", *levels).agg(
+        *(F.coalesce(F.max(total.name), F.lit(0)).cast(total.data_type).alias(total.name) for total in totals),
+        *(F.max(count.name).alias(count.name) for count in counts),
     )
     for metric in metrics:
         if isinstance(metric, Formula):
