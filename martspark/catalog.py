@@ -9,10 +9,12 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from martspark.plans.monitoring import reports as monitoring
-from martspark.plans.people import activity, posts, privacy, profiles, users
+from martspark.plans.people import activity, erasure, mart_tests, posts, privacy, profiles, users
+from martspark.plans.people import extract as people_api
 from martspark.plans.retail import access, customers, exchange, normalized, operational, quality, reports, stars
 from martspark.plans.shop import extract as order_api
 from martspark.plans.shop import jobs as shop
+from martspark.plans.shop import withdrawals
 from martspark.plans.trips import corrections, fares, layers, layout, screening, zones
 from martspark.plans.upkeep import tables
 from martspark.plans.weather import countries, daily, positions
@@ -22,9 +24,9 @@ from martspark.streaming import jobs as streams
 Job = Callable[..., DataFrame]
 
 DOMAINS: dict[str, list[ModuleType]] = {
-    "shop": [shop, order_api, streams],
+    "shop": [shop, order_api, withdrawals, streams],
     "retail": [stars, normalized, operational, customers, reports, quality, exchange, access],
-    "people": [users, profiles, posts, activity, privacy],
+    "people": [users, profiles, posts, activity, mart_tests, people_api, privacy, erasure],
     "weather": [countries, daily, positions, weather_api],
     "trips": [layers, zones, fares, screening, layout, corrections],
     "monitoring": [monitoring],

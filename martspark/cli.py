@@ -13,8 +13,10 @@ from typing import Any, Literal
 
 from martspark.catalog import DOMAINS, Job, all_jobs, jobs_in
 from martspark.plans.shop.loader import SourceCalendar
+from martspark.runtime import releasing_copies, session_setting
 from martspark.session import build_session
 from martspark.sources.files import format_of, write_files
+from martspark.sources.inputs import SINGLE_LINE_SETTING
 
 _FOLDER_OPTIONS = {
     "data_dir": ("--data", "the folder of raw inputs"),
@@ -44,11 +46,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     master, output, shown = (options.pop(option) for option in ("master", "output", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("martspark").setLevel(logging.INFO if options.pop("verbose") else logging.WARNING)
-    result = all_jobs()[name](build_session(master), **options)
-    if output:
-        write_files(result, output, format_of(output))
-    elif shown:
-        result.show(shown, truncate=40)
+    spark = build_session(master)
+    single_line = "true" if options.pop("single_line_csv") else spark.conf.get(SINGLE_LINE_SETTING, "false")
+    with session_setting(spark, SINGLE_LINE_SETTING, single_line), releasing_copies(spark):
+        result = all_jobs()[name](spark, **options)
+        if output:
+            write_files(result, output, format_of(output))
+        elif shown:
+            result.show(shown, truncate=40)
 
 
 def describe_jobs() -> str:
@@ -74,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
         command.add_argument("--output", help="a new folder ending in .parquet, .csv or .jsonl for the result")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print without --output")
+        command.add_argument("--single-line-csv", action="store_true", help="no value of a CSV input spans lines")
         command.add_argument("--verbose", action="store_true", help="print the run log as it is written")
         for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -1,7 +1,8 @@
 """Strict reading of JSON documents that arrive as text.
 
-Declare every leaf of a document as ``string`` and convert it afterwards. One value of the wrong
-kind then becomes one null, where a typed leaf would lose its whole array.
+Declare every leaf of a document as ``variant`` and take its value with :func:`text_in` or :func:`number_in`.
+One value of the wrong kind then becomes one null, where a typed leaf would lose its whole array and a
+text leaf would pass an object off as text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from martspark.functions.columns import ColumnOrName, as_column
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_PLAIN_NUMERAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
@@ -19,16 +21,31 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
 
     ``from_json`` ignores text after an object and cannot tell a broken document from an empty one.
     So the text is read as the first item of a list, which must go on with exactly the item put behind it.
+    That item holds the text's hash, so the text cannot bring it along.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", _STANDARD_JSON)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    items = F.from_json(sealed, f"array<struct<{fields}, _seal: bigint>>", STANDARD_JSON)
 
     def document_of(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal), F.get(parsed, 0).dropFields("_seal"))
 
     # Binding the parsed list to a lambda's argument keeps it from being parsed once per use.
     return F.transform(F.array(items), document_of)[0]
 
 
+def text_in(value: ColumnOrName) -> Column:
+    """The text of a variant that is a JSON string; any other kind gives null."""
+    return F.when(F.schema_of_variant(value) == "STRING", as_column(value).try_cast("string"))
+
+
+def number_in(value: ColumnOrName, *, quoted: bool = False) -> Column:
+    """The digits of a variant that is a JSON number or, if ``quoted``, a string with a plain decimal numeral."""
+    kind, digits = F.substring_index(F.schema_of_variant(value), "(", 1), as_column(value).try_cast("string")
+    is_numeral = (kind == "STRING") & digits.rlike(_PLAIN_NUMERAL) if quoted else F.lit(False)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE") | is_numeral, digits)
+
+
 def whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """A number without a fractional part, however written (``7``, ``7.0``, ``7e3``), if it fits."""
     number = as_column(text).try_cast("decimal(38,18)")

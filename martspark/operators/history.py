@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import holds
@@ -13,12 +14,38 @@ from martspark.functions.dates import moment
 from martspark.operators.dedup import last_per_key
 from martspark.operators.dimensions import assign_surrogate_keys, next_key
 from martspark.operators.joins import lookup
+from martspark.operators.loading import StoredBatch
 from martspark.operators.ordered import GroupOrder
 from martspark.operators.sets import union_all
 from martspark.runtime import materialize
+from martspark.sources.run_log import LogEntry, RunLog
 
 OPEN_END = date(9999, 12, 31)
 
+# Is told how many observations were ignored because the stored state is newer.
+OnOutdated = Callable[[int], None] | None
+
+
+@contextmanager
+def logged_history_load(log: RunLog, step_name: str) -> Iterator[tuple[LogEntry, OnOutdated]]:
+    """A step of the run log, and the callback that notes the ignored observations in it."""
+    with log.step(step_name) as entry:
+
+        def note(count: int) -> None:
+            entry.message = f"Observations ignored as outdated: {count}."
+
+        yield entry, note
+
+
+def _without_outdated(dated: DataFrame, is_outdated: Column, on_outdated: OnOutdated) -> DataFrame:
+    """Store the observations that are news, counting the others on the way."""
+    tally = Observation()
+    observed = dated.observe(tally, F.count_if(is_outdated).alias("outdated"))
+    recent = materialize(observed.where(~holds(is_outdated)), "observations").rows
+    if on_outdated:
+        on_outdated(tally.get.get("outdated", 0))
+    return recent
+
 
 def _versions(observations: DataFrame, order: GroupOrder, at: str, tracked: Sequence[str]) -> DataFrame:
     """The observations that differ from the one before, each with the time ``_next`` of the next such."""
@@ -29,7 +56,12 @@ def _versions(observations: DataFrame, order: GroupOrder, at: str, tracked: Sequ
 
 
 def apply_snapshots(
-    history: DataFrame | None, snapshots: DataFrame, key: str, at: str, tracked: Sequence[str]
+    history: DataFrame | None,
+    snapshots: DataFrame,
+    key: str,
+    at: str,
+    tracked: Sequence[str],
+    on_outdated: OnOutdated = None,
 ) -> DataFrame:
     """Extend a type 2 history with any number of snapshots, as if they were applied one by one.
 
@@ -45,7 +77,7 @@ def apply_snapshots(
         closed = [history.where(F.col("valid_to") != open_end)]
         current = history.where(F.col("valid_to") == open_end).drop("valid_to")
         dated = lookup(observations, current.select(key, F.col("valid_from").alias("_opened")), [key])
-        newer = dated.where(~holds(F.col("valid_from") <= F.col("_opened"))).drop("_opened")
+        newer = _without_outdated(dated, F.col("valid_from") <= F.col("_opened"), on_outdated).drop("_opened")
         candidates = current.unionByName(newer)
     order = GroupOrder.measured(observations, [key], ["valid_from"])
     versions = _versions(order.without_copies(candidates), order, "valid_from", tracked)
@@ -80,30 +112,39 @@ def apply_daily_changes(
     tracked: Sequence[str],
     surrogate_key: str,
     known_since: date | None = None,
+    on_outdated: OnOutdated = None,
 ) -> DataFrame:
     """Extend a dimension made by :func:`daily_versions`, with a surrogate key per version.
 
     Stored versions keep their keys. Observations from before their key's open version are ignored, and
-    one from the very day it opened takes its place.
+    one from the very day it opened takes its place. Only the open versions of the observed keys are sorted
+    again, with their predecessors where such a replacement could undo a change; all others pass through.
     """
     version_key = [key, "observed_on"]
     if dimension is None:
         versions = daily_versions(observations, key, tracked, known_since)
         return assign_surrogate_keys(versions, surrogate_key, version_key)
-    opened = dimension.where("is_current").select(key, F.col("observed_on").alias("_opened"))
-    recent = lookup(observations, opened, [key]).where(~holds(F.col("observed_on") < F.col("_opened")))
-    both = union_all([dimension.select(observations.columns), recent.withColumn("_is_new", F.lit(True))])
+    batch = StoredBatch(observations, [key])
+    opened = batch.matches_in(dimension.where("is_current")).select(key, F.col("observed_on").alias("_opened"))
+    recent = _without_outdated(lookup(batch.rows, opened, [key]), F.col("observed_on") < F.col("_opened"), on_outdated)
+
+    predecessor_end = F.when(F.col("observed_on") == F.col("_opened"), F.date_sub("_opened", 1))
+    ends = F.explode(F.array_compact(F.array(F.lit(OPEN_END), predecessor_end))).alias("valid_to")
+    reopened = StoredBatch(recent.select(key, ends).distinct(), [key, "valid_to"])
+    affected = reopened.matches_in(dimension)
+    both = union_all([affected.select(observations.columns), recent.withColumn("_is_new", F.lit(True))])
     replayed = last_per_key(both, version_key, ["_is_new"]).select(observations.columns)
-    stored_keys = dimension.select(surrogate_key, *version_key)
-    keyed = daily_versions(replayed, key, tracked, known_since).join(stored_keys, version_key, "left")
+    stored = affected.select(surrogate_key, *version_key, F.col("valid_from").alias("_stored_from"))
+    matched = daily_versions(replayed, key, tracked, known_since).join(stored, version_key, "left")
+    keyed = matched.withColumn("valid_from", F.coalesce("_stored_from", "valid_from")).drop("_stored_from")
     versions = materialize(keyed, "versions").rows
     added = versions.where(F.col(surrogate_key).isNull()).drop(surrogate_key)
     numbered = assign_surrogate_keys(added, surrogate_key, version_key, next_key(dimension, surrogate_key))
-    return numbered.unionByName(versions.where(F.col(surrogate_key).isNotNull()))
+    return union_all([numbered, versions.where(F.col(surrogate_key).isNotNull()), reopened.others_in(dimension)])
 
 
 def apply_previous_value(
-    dimension: DataFrame | None, observations: DataFrame, key: str, tracked: str
+    dimension: DataFrame | None, observations: DataFrame, key: str, tracked: str, on_outdated: OnOutdated = None
 ) -> DataFrame:
     """Extend a type 3 dimension from at most one observation per key and day ``observed_on``.
 
@@ -116,7 +157,7 @@ def apply_previous_value(
     stored_change = F.lit(None)
     if dimension is not None:
         dated = lookup(rows, dimension.select(key, F.col("observed_on").alias("_seen")), [key])
-        newer = dated.where(~holds(F.col("observed_on") <= F.col("_seen"))).drop("_seen")
+        newer = _without_outdated(dated, F.col("observed_on") <= F.col("_seen"), on_outdated).drop("_seen")
         rows = union_all([dimension, newer])
         stored_change = F.when(F.col("changed_on").isNotNull(), F.struct("changed_on", previous))
     order = GroupOrder([key], ["observed_on"])  # A key has at most one row per calendar day.

@@ -5,31 +5,58 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martspark.functions.columns import ColumnOrName, as_column, holds
-from martspark.operators.dedup import last_per_key
+from martspark.functions.columns import ColumnOrName, all_of, as_column, holds
+from martspark.operators.dedup import first_per_key, last_per_key
 from martspark.operators.dimensions import assign_surrogate_keys, next_key
-from martspark.operators.merging import unseen_rows, upsert
+from martspark.operators.merging import upsert
 from martspark.runtime import materialize
-from martspark.sources.tables import DailyTable, Day, Table, Version
+from martspark.sources.tables import UNDATED, DailyTable, Day, Notes, Table, Version
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-def split_loads(rows: DataFrame, column: str, second_load_from: date | None) -> list[DataFrame]:
-    """The rows from before a day and then all others, undated ones included; without a day, one load."""
-    if second_load_from is None:
-        return [rows]
-    is_earlier = F.col(column) < F.lit(second_load_from.isoformat()).cast(rows.schema[column].dataType)
-    return [rows.where(is_earlier), rows.where(~is_earlier | F.col(column).isNull())]
+class StoredBatch:
+    """A batch that is written once, so that Spark knows its size and does not shuffle a table to meet a small one."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        bounds, first_key = Observation(), F.col(keys[0])
+        extremes = F.min(first_key).cast("string").alias("low"), F.max(first_key).cast("string").alias("high")
+        self.rows, self.row_count = materialize(rows.observe(bounds, *extremes), "batch")
+        low, high = (F.lit(bounds.get.get(end)).cast(rows.schema[keys[0]].dataType) for end in ("low", "high"))
+        self._is_in_range = first_key.between(low, high) | first_key.isNull()
+        self._keys = list(keys)
+
+    def matches_in(self, table: DataFrame) -> DataFrame:
+        """The rows with one of the batch's keys. The scan skips files outside the range of its first key."""
+        return self._join(table.where(self._is_in_range), "left_semi")
+
+    def others_in(self, table: DataFrame) -> DataFrame:
+        """The rows with none of the batch's keys."""
+        return self._join(table, "left_anti")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        keys = self.rows.select(*(F.col(key).alias(f"_batch_{key}") for key in self._keys))
+        return table.join(keys, all_of(F.col(key).eqNullSafe(F.col(f"_batch_{key}")) for key in self._keys), how)
+
+
+def in_period(rows: DataFrame, column: str, since: date | None, before: date | None) -> DataFrame:
+    """The rows from ``since`` until just before ``before``. Undated rows count as later than any date."""
+
+    def bound(moment: date) -> Column:
+        return F.lit(moment.isoformat()).cast(rows.schema[column].dataType)
+
+    if since is not None:
+        rows = rows.where((F.col(column) >= bound(since)) | F.col(column).isNull())
+    return rows if before is None else rows.where(F.col(column) < bound(before))
 
 
 def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[str]:
-    """The days that occur in the rows, as ISO text. The calendar bounds their number."""
-    days = rows.select(as_column(day).alias("day")).distinct().dropna()
-    return sorted(row.day for row in days.select(F.col("day").cast("string")).collect())
+    """The days that occur in the rows, as ISO text or ``UNDATED``. The calendar bounds their number."""
+    days = rows.select(as_column(day).alias("day")).distinct()
+    return sorted(row.day or UNDATED for row in days.select(F.col("day").cast("string")).collect())
 
 
 def on_days(day: str, days: Iterable[Day]) -> Column:
@@ -39,10 +66,21 @@ def on_days(day: str, days: Iterable[Day]) -> Column:
 
 
 def upsert_into(
-    table: Table, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str], *, batch_wins: bool = False
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    *,
+    batch_wins: bool = False,
+    notes: Notes | None = None,
 ) -> Version:
-    """Upsert a batch into a table by writing the table anew."""
-    return table.replace(upsert(table.read_if_exists(), batch, keys, order_by, batch_wins=batch_wins), "upsert")
+    """Upsert a batch by writing the table anew. Rows that the batch does not touch are copied without a shuffle."""
+    latest = last_per_key(batch, keys, order_by)
+    if not table.has_rows():
+        return table.replace(latest, "upsert", notes)
+    changes, stored = StoredBatch(latest, keys), table.read()
+    merged = upsert(changes.matches_in(stored), changes.rows, keys, order_by, batch_wins=batch_wins)
+    return table.replace(changes.others_in(stored).unionByName(merged), "upsert", notes)
 
 
 def merge_into_days(table: DailyTable, batch: DataFrame, merge: Merge) -> Version:
@@ -54,6 +92,16 @@ def merge_into_days(table: DailyTable, batch: DataFrame, merge: Merge) -> Versio
     return table.replace_days(merge(table.read_days(days), batch), days)
 
 
+def rewrite_days(
+    table: Table, touched: DataFrame, change: Callable[[DataFrame], DataFrame], operation: str
+) -> Version:
+    """Apply ``change`` to the days of the ``touched`` rows, or to the whole table if it is not stored by day."""
+    if not isinstance(table, DailyTable):
+        return table.replace(change(table.read()), operation)
+    days = distinct_days(touched, table.day_column)
+    return table.replace_days(change(table.read_days(days)), days, operation=operation)
+
+
 def upsert_into_days(
     table: DailyTable,
     batch: DataFrame,
@@ -67,22 +115,31 @@ def upsert_into_days(
     that those enter or leave are rewritten, so a batch that was applied before rewrites nothing.
     ``to_stored`` gives rows the table's columns; its work is spent on the winners only.
     """
-    latest = last_per_key(batch, keys, order_by)
     if not table.has_rows():
-        return table.replace(to_stored(latest), "upsert")
-    place = F.struct(*order_by)
-    known = table.read().join(batch.select(*keys).distinct(), list(keys), "left_semi")
-    rivals = known.select(*keys, place.alias("_stored_place"), F.col(table.day_column).alias("_stored_day"))
-    newer = latest.join(rivals, list(keys), "left").where(~holds(place <= F.col("_stored_place")))
+        return table.replace(to_stored(last_per_key(batch, keys, order_by)), "upsert")
+    latest, place = StoredBatch(last_per_key(batch, keys, order_by), keys), F.struct(*order_by)
+    rivals = latest.matches_in(table.read()).select(
+        *keys, place.alias("_stored_place"), F.col(table.day_column).alias("_stored_day")
+    )
+    newer = latest.rows.join(rivals, list(keys), "left").where(~holds(place <= F.col("_stored_place")))
     changes = materialize(newer, "changes").rows
-    days = distinct_days(changes, F.explode(F.array(table.day_column, "_stored_day")))
+    days = distinct_days(changes, F.explode(F.array(table.day_column, F.coalesce("_stored_day", table.day_column))))
     unchanged = table.read_days(days).join(changes, list(keys), "left_anti")
-    return table.replace_days(unchanged.unionByName(to_stored(changes.select(batch.columns))), days)
+    return table.revise_days(unchanged, to_stored(changes.select(batch.columns)), days)
+
+
+def unseen_in(table: Table, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The first row of each of the batch's keys that the table does not hold."""
+    firsts = first_per_key(batch, keys, order_by)
+    if not table.has_rows():
+        return firsts
+    stored = StoredBatch(firsts, keys)
+    return stored.rows.join(stored.matches_in(table.read()), list(keys), "left_anti").select(batch.columns)
 
 
 def append_unseen(table: Table, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Version:
     """Append the first row of each key that the table does not hold. Stored files are not rewritten."""
-    return table.append(unseen_rows(table.read_if_exists(), batch, keys, order_by))
+    return table.append(unseen_in(table, batch, keys, order_by))
 
 
 def append_numbered(table: Table, rows: DataFrame, id_column: str, arrival: str) -> DataFrame:
@@ -93,9 +150,16 @@ def append_numbered(table: Table, rows: DataFrame, id_column: str, arrival: str)
     return numbered
 
 
+def high_water(rows: DataFrame, column: str) -> str | None:
+    """The greatest value of a column as text, in which form it can be noted with a table."""
+    return rows.agg(F.max(column).cast("string")).first()[0]
+
+
+def after_mark(source: DataFrame, column: str, mark: str | None) -> DataFrame:
+    """The rows whose ``column`` is above a :func:`high_water` mark, as a filter that reaches the file scan."""
+    return source if mark is None else source.where(F.col(column) > F.lit(mark).cast(source.schema[column].dataType))
+
+
 def after_high_water(source: DataFrame, column: str, stored: DataFrame | None, mark: str) -> DataFrame:
     """The source rows whose ``column`` is above the greatest stored ``mark``; all rows if there is none."""
-    highest = None if stored is None else stored.agg(F.max(mark).cast("string")).first()[0]
-    if highest is None:
-        return source
-    return source.where(F.col(column) > F.lit(highest).cast(stored.schema[mark].dataType))
+    return after_mark(source, column, None if stored is None else high_water(stored, mark))

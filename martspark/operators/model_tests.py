@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martspark.operators.quality import Check, count_violations
+from martspark.operators.quality import Check, Unique, count_violations, not_null
 from martspark.operators.sets import union_all
 from martspark.sources.run_log import ERROR, SUCCESS, LogEntry, RunLog
 
@@ -35,3 +37,40 @@ def report_tests(log: RunLog, models: Sequence[ModelTests]) -> dict[str, int]:
         for name, count in failures.items()
     )
     return failures
+
+
+class ColumnTest(NamedTuple):
+    model: str
+    column: str
+    test: Literal["unique", "not_null"]
+
+    def as_check(self) -> Check:
+        name = "_".join(self)
+        return Unique(name, [self.column]) if self.test == "unique" else not_null(name, self.column)
+
+
+def run_column_tests(models: Mapping[str, DataFrame], tests: Sequence[ColumnTest]) -> DataFrame:
+    """One row per test, with the rows checked and its failures. All tests of a column share one aggregation.
+
+    ``not_null`` fails once per row with a null, and ``unique`` once per value that occurs more than once.
+    """
+    failures = {
+        "not_null": "coalesce(sum(if(value IS NULL, count, 0)), 0)",
+        "unique": "count_if(value IS NOT NULL AND count > 1)",
+    }
+
+    def report(model: str, column: str) -> DataFrame:
+        wanted = [test.test for test in tests if test[:2] == (model, column)]
+        values = models[model].groupBy(F.col(column).alias("value")).count()
+        tallies = [f"{failures[test]} AS `{test}`" for test in wanted]
+        counts = values.selectExpr("coalesce(sum(count), 0) AS rows", *tallies)
+        return counts.unpivot("rows", wanted, "test_name", "failures").select(
+            F.lit(model).alias("model_name"),
+            F.lit(column).alias("column_name"),
+            "test_name",
+            F.col("rows").alias("rows_checked"),
+            "failures",
+            (F.col("failures") == 0).alias("passed"),
+        )
+
+    return union_all(report(*tested) for tested in dict.fromkeys(test[:2] for test in tests))

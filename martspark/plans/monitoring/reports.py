@@ -13,7 +13,7 @@ from martspark.operators.aggregates import activity_summary
 from martspark.operators.quality import check_freshness
 from martspark.operators.sets import table_counts
 from martspark.sources.inputs import read_input
-from martspark.sources.run_log import ERROR, SKIPPED, SUCCESS
+from martspark.sources.run_log import ERROR, SKIPPED, SUCCESS, utc_now
 from martspark.sources.warehouse import Warehouse
 
 # The column that tells when each source's rows arrived.
@@ -34,12 +34,12 @@ def source_freshness(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: datetime = datetime(2026, 4, 9, 18),
+    now: datetime | None = None,
     allowed_age: timedelta = timedelta(hours=24),
 ) -> DataFrame:
-    """Each source's row count and newest load, and whether it has gone stale."""
+    """Each source's row count and newest load, and whether it has gone stale by ``now``, a time in UTC."""
     sources = {name: (read_input(spark, data_dir, name), column) for name, column in LOAD_TIMES.items()}
-    return check_freshness(sources, now, allowed_age)
+    return check_freshness(sources, now or utc_now(), allowed_age)
 
 
 def step_health(log: DataFrame) -> DataFrame:

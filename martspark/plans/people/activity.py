@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +14,50 @@ from martspark.functions.numbers import exact_mean, or_zero, rounded_ratio
 from martspark.functions.text import match_key
 from martspark.operators.history import OPEN_END
 from martspark.operators.joins import lookup
-from martspark.operators.loading import after_high_water
+from martspark.operators.loading import after_high_water, after_mark, high_water, in_period, unseen_in, upsert_into
 from martspark.plans.people.posts import body_length, original_posts, read_post_feed
-from martspark.plans.people.users import SECOND_LOAD_FROM, address_history, current_users, read_pulls
-from martspark.sources.tables import DailyTable, Table
+from martspark.plans.people.users import address_history, current_users, read_pulls
+from martspark.runtime import concurrently
+from martspark.sources.tables import DailyTable, Notes, Table, Version
 from martspark.sources.warehouse import Warehouse
 
+USER_KEYS, POST_LENGTHS = "intermediate/user_keys", "intermediate/post_lengths"
+USER_SUMMARY, DAILY_ACTIVITY = "marts/user_post_summary", "marts/post_activity_daily"
+
+_NEWEST_LOAD, _BUILT_FROM = "newest_load", "built_from_versions"
+
+
+def _lengths(feed: DataFrame) -> DataFrame:
+    return feed.select("post_id", "user_id", body_length(), "loaded_at")
+
 
 def measured_posts(feed: DataFrame) -> DataFrame:
     """The original posts with their length. Bodies are measured first, so they are not shuffled."""
-    return original_posts(feed.select("post_id", "user_id", body_length(), "loaded_at"))
+    return original_posts(_lengths(feed))
+
+
+def stage_user_keys(table: Table, pulls: DataFrame, *, full_refresh: bool = False) -> DataFrame:
+    """Merge in the pulls newer than any seen before, and return the users whose current record has a uuid."""
+    keys = pulls.selectExpr("user_id", "uuid AS user_key", "loaded_at")
+    if full_refresh or not table.exists():
+        table.replace(current_users(keys), notes={_NEWEST_LOAD: high_water(keys, "loaded_at")})
+    elif newest := high_water(news := after_mark(keys, "loaded_at", table.note(_NEWEST_LOAD)), "loaded_at"):
+        upsert_into(table, news, ["user_id"], ["loaded_at"], notes={_NEWEST_LOAD: newest})
+    return table.read().where("user_key IS NOT NULL").drop("loaded_at")
+
 
+def unstaged_posts(table: Table, feed: DataFrame) -> DataFrame:
+    """The feed's loads that are newer than any that the table has seen. The mark reaches the feed's scan."""
+    return after_mark(feed, "loaded_at", table.note(_NEWEST_LOAD))
 
-def user_keys(pulls: DataFrame) -> DataFrame:
-    """``user_id`` and ``user_key`` of the users whose current record has a uuid."""
-    return current_users(pulls).where("uuid IS NOT NULL").selectExpr("user_id", "uuid AS user_key")
+
+def stage_post_lengths(table: Table, feed: DataFrame, *, full_refresh: bool = False) -> DataFrame:
+    """Append the lengths of the posts that new loads bring for the first time, and return all stored ones."""
+    if full_refresh or not table.exists():
+        table.replace(measured_posts(feed), notes={_NEWEST_LOAD: high_water(feed, "loaded_at")})
+    elif newest := high_water(news := unstaged_posts(table, feed), "loaded_at"):
+        table.append(unseen_in(table, _lengths(news), ["post_id"], ["loaded_at"]), notes={_NEWEST_LOAD: newest})
+    return table.read()
 
 
 def post_totals(posts: DataFrame) -> DataFrame:
@@ -39,7 +70,9 @@ def post_totals(posts: DataFrame) -> DataFrame:
     )
 
 
-def refresh_user_summary(summary: Table, users: DataFrame, posts: DataFrame, *, full_refresh: bool = False) -> None:
+def refresh_user_summary(
+    summary: Table, users: DataFrame, posts: DataFrame, *, full_refresh: bool = False, notes: Notes | None = None
+) -> Version:
     """Add the posts that are newer than the summary's newest to its totals.
 
     Authors who are not known users are stored too, without a ``user_key``, so that their earlier posts
@@ -51,7 +84,7 @@ def refresh_user_summary(summary: Table, users: DataFrame, posts: DataFrame, *,
         sums = [F.sum(column).alias(column) for column in ("total_posts", "measured_posts", "total_length")]
         newest = F.max("last_post_loaded_at").alias("last_post_loaded_at")
         totals = stored.select(totals.columns).union(totals).groupBy("user_id").agg(*sums, newest)
-    summary.replace(users.join(totals, "user_id", "full"), "write" if stored is None else "merge")
+    return summary.replace(users.join(totals, "user_id", "full"), "write" if stored is None else "merge", notes)
 
 
 def read_user_summary(summary: Table) -> DataFrame:
@@ -64,7 +97,9 @@ def read_user_summary(summary: Table) -> DataFrame:
     )
 
 
-def refresh_daily_activity(activity: DailyTable, users: DataFrame, posts: DataFrame) -> None:
+def refresh_daily_activity(
+    activity: DailyTable, users: DataFrame, posts: DataFrame, notes: Notes | None = None
+) -> Version:
     """Recompute the last stored day, which may have been incomplete, and add the days after it."""
     last_day = activity.days()[-1:]
     if last_day:
@@ -74,16 +109,29 @@ def refresh_daily_activity(activity: DailyTable, users: DataFrame, posts: DataFr
         exact_mean("body_length", 18, 0).cast("bigint").alias("avg_body_length"),
         F.sum("body_length").alias("total_body_chars"),
     )
-    activity.replace_days(days, last_day)
+    return activity.replace_days(days, last_day, notes)
+
+
+def _stage_users_and_posts(
+    warehouse: Warehouse, data_dir: str, before: datetime | None, full_refresh: bool = False
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Bring both intermediate tables up to date, and return their rows and their version numbers."""
+    spark, tables = warehouse.spark, [warehouse.table(USER_KEYS), warehouse.table(POST_LENGTHS)]
+    feed = in_period(read_post_feed(spark, data_dir), "loaded_at", None, before)
+    users, posts = concurrently(
+        spark,
+        partial(stage_user_keys, tables[0], read_pulls(spark, data_dir), full_refresh=full_refresh),
+        partial(stage_post_lengths, tables[1], feed, full_refresh=full_refresh),
+    )
+    return users, posts, [table.version().number for table in tables]
 
 
-def _stage_users_and_posts(warehouse: Warehouse, data_dir: str) -> list[DataFrame]:
-    return warehouse.refresh_all(
-        {
-            "intermediate/user_keys": user_keys(read_pulls(warehouse.spark, data_dir)),
-            "intermediate/post_lengths": measured_posts(read_post_feed(warehouse.spark, data_dir)),
-        }
-    )
+def _refresh_if_behind(warehouse: Warehouse, name: str, versions: list[int], refresh: Callable[..., Version]) -> None:
+    if warehouse.table(name).note(_BUILT_FROM) == versions:
+        warehouse.log.skip(f"refresh {name}", "There are no new posts or pulls.")
+        return
+    with warehouse.log.step(f"refresh {name}") as entry:
+        entry.rows_loaded = refresh(notes={_BUILT_FROM: versions}).rows_written
 
 
 def user_post_summary_incremental(
@@ -91,39 +139,32 @@ def user_post_summary_incremental(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    first_run_before: date = SECOND_LOAD_FROM,
+    before: datetime | None = None,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Bring the post statistics per user up to date.
+    """Bring the post statistics per user up to date, or up to just ``before`` a time.
 
-    A warehouse without them first builds them from the posts loaded before ``first_run_before``.
+    Only new loads of the feed are read, and a run without any writes nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    summary = warehouse.table("marts/user_post_summary")
-    users, posts = _stage_users_and_posts(warehouse, data_dir)
-    if not summary.exists():
-        refresh_user_summary(summary, users, posts.where(F.col("loaded_at") < moment(first_run_before)))
-    refresh_user_summary(summary, users, posts, full_refresh=full_refresh)
+    summary = warehouse.table(USER_SUMMARY)
+    users, posts, versions = _stage_users_and_posts(warehouse, data_dir, before, full_refresh)
+    refresh = partial(refresh_user_summary, summary, users, posts, full_refresh=full_refresh)
+    _refresh_if_behind(warehouse, USER_SUMMARY, versions, refresh)
     return read_user_summary(summary)
 
 
 def post_activity_daily_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    *,
-    first_run_before: datetime = datetime(2026, 3, 15, 12),
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, before: datetime | None = None
 ) -> DataFrame:
-    """Bring the post counts and lengths per user and day of loading up to date.
+    """Bring the post counts and lengths per user and day of loading up to date, or up to just ``before`` a time.
 
-    A warehouse without them first builds them from the posts loaded before ``first_run_before``.
+    Only new loads of the feed are read, and a run without any writes nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    activity = warehouse.daily_table("marts/post_activity_daily", "load_date")
-    users, posts = _stage_users_and_posts(warehouse, data_dir)
-    if not activity.exists():
-        refresh_daily_activity(activity, users, posts.where(F.col("loaded_at") < moment(first_run_before)))
-    refresh_daily_activity(activity, users, posts)
+    activity = warehouse.daily_table(DAILY_ACTIVITY, "load_date")
+    users, posts, versions = _stage_users_and_posts(warehouse, data_dir, before)
+    _refresh_if_behind(warehouse, DAILY_ACTIVITY, versions, partial(refresh_daily_activity, activity, users, posts))
     return activity.read()
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +13,26 @@ from martspark.operators import quality
 from martspark.operators.dedup import first_per_key
 from martspark.operators.history import point_in_time_join
 from martspark.operators.joins import lookup
-from martspark.operators.loading import append_unseen, split_loads
-from martspark.operators.model_tests import ModelTests, report_tests, run_tests
-from martspark.plans.people.users import SECOND_LOAD_FROM, address_history, clean_users, current_users, read_pulls
+from martspark.operators.loading import append_unseen, in_period
+from martspark.operators.model_tests import ColumnTest, ModelTests, report_tests, run_tests
+from martspark.plans.people.users import address_history, clean_users, current_users, read_pulls
 from martspark.runtime import concurrently, materialize
 from martspark.sources.inputs import read_input
 from martspark.sources.warehouse import Warehouse, publish_view
 
-STAGED_POSTS = "staging/posts"
+STAGED_POSTS, USER_DIMENSION, POST_FACTS = "staging/posts", "marts/dim_users", "marts/fct_posts"
+
+KEY_TESTS = (
+    ColumnTest("user_dimension", "user_key", "unique"),
+    ColumnTest("user_dimension", "user_key", "not_null"),
+    ColumnTest("user_dimension", "user_id", "unique"),
+    ColumnTest("user_dimension", "user_id", "not_null"),
+    ColumnTest("post_facts", "post_id", "unique"),
+    ColumnTest("post_facts", "post_id", "not_null"),
+    ColumnTest("post_facts", "user_key", "not_null"),
+    ColumnTest("user_summary", "user_key", "unique"),
+    ColumnTest("user_summary", "user_key", "not_null"),
+)
 
 
 def read_post_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +49,11 @@ def body_length() -> Column:
     return F.length(F.trim("body")).alias("body_length")
 
 
-def ingest_posts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Append the posts that staging has not seen, and log how many that were."""
-    with warehouse.log.step("load_posts") as entry:
-        entry.rows_loaded = append_unseen(warehouse.table(STAGED_POSTS), batch, ["post_id"], ["loaded_at"]).rows_written
+def ingest_posts(warehouse: Warehouse, source: str, open_posts: Callable[[], DataFrame]) -> None:
+    """Append the posts that staging has not seen and log the outcome, also if the source cannot be opened."""
+    with warehouse.log.step("load_posts", source=source) as entry:
+        staged = warehouse.table(STAGED_POSTS)
+        entry.rows_loaded = append_unseen(staged, open_posts(), ["post_id"], ["loaded_at"]).rows_written
 
 
 def posts_ingest(
@@ -48,16 +61,13 @@ def posts_ingest(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    batch_no: int | None = None,
-    second_load_from: date = SECOND_LOAD_FROM,
+    since: datetime | None = None,
+    before: datetime | None = None,
 ) -> DataFrame:
-    """Stage the older posts (batch 1), the newer ones (batch 2) or both. A stored post never changes."""
-    if batch_no not in (None, 1, 2):
-        raise ValueError("batch_no must be 1 or 2, or be left out for both.")
+    """Stage all posts of the feed, or as one batch those loaded in one period. A stored post never changes."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for number, batch in enumerate(split_loads(read_post_feed(spark, data_dir), "loaded_at", second_load_from), 1):
-        if batch_no in (None, number):
-            ingest_posts(warehouse, batch)
+    source = f"{data_dir}/post_feed"
+    ingest_posts(warehouse, source, lambda: in_period(read_post_feed(spark, data_dir), "loaded_at", since, before))
     return warehouse.table(STAGED_POSTS).read()
 
 
@@ -71,16 +81,14 @@ def post_marts_build(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     tidied = {"title": F.trim("title"), "body": F.trim("body"), "body_length": body_length()}
     posts = publish_view("clean_posts", original_posts(read_post_feed(spark, data_dir)).withColumns(tidied))
 
-    dimension = warehouse.refresh("marts/dim_users", users)
+    dimension = warehouse.refresh(USER_DIMENSION, users)
     authors = dimension.selectExpr("user_id", "user_key", "full_name AS author_name")
     columns = ["post_id", "user_key", "author_name", "title", "body", "body_length", "loaded_at"]
-    facts = warehouse.refresh("marts/fct_posts", lookup(posts, authors, ["user_id"]).select(columns))
-
-    def key_tests(key: str) -> list[quality.Check]:
-        return [quality.not_null(f"{key}_not_null", key), quality.Unique(f"{key}_unique", [key])]
+    facts = warehouse.refresh(POST_FACTS, lookup(posts, authors, ["user_id"]).select(columns))
 
-    models = [ModelTests(dimension, key_tests("user_key")), ModelTests(facts, key_tests("post_id"))]
-    report_tests(warehouse.log, models)
+    marts = {"user_dimension": dimension, "post_facts": facts}
+    checks = {name: [test.as_check() for test in KEY_TESTS if test.model == name] for name in marts}
+    report_tests(warehouse.log, [ModelTests(rows, checks[name]) for name, rows in marts.items()])
     return facts
 
 

@@ -14,7 +14,9 @@ from martspark.operators.sets import MATCH_STATES, reconcile_keys
 from martspark.plans.people.users import current_users, read_pulls
 from martspark.sources.inputs import read_input, read_input_file
 from martspark.sources.run_log import LogEntry
-from martspark.sources.warehouse import Warehouse, stamped
+from martspark.sources.warehouse import Warehouse, publish_view, stamped
+
+USER_PROFILES = "analytics/user_profile"
 
 # Per side source: the date that orders its entries, then the columns that it adds, which also break ties.
 SIDE_SOURCES = {
@@ -60,7 +62,27 @@ def user_profile_integration(
     users, *staged = warehouse.refresh_all({f"staging/{name}": rows for name, rows in inputs.items()})
     added = [f"{name}.{column}" for name in sources for column in SIDE_SOURCES[name][1:]]
     profiles = match_side_sources(users, dict(zip(sources, staged))).select(*users.columns, *added)
-    return warehouse.refresh("analytics/user_profile", stamped(profiles)).drop("loaded_at")
+    return warehouse.refresh(USER_PROFILES, stamped(profiles)).drop("loaded_at")
+
+
+def user_loyalty_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add the latest loyalty tier and risk level to the stored profiles, which are built first if absent.
+
+    The snapshot is not copied but published as the view ``loyalty_snapshot``. Its rows and the users that it
+    matches are counted in the run log.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.table(USER_PROFILES).exists():
+        user_profile_integration(spark, data_dir, warehouse.root)
+    profiles = warehouse.table(USER_PROFILES).read().select("user_id", "full_name", "email", "account_status")
+    name, table = "loyalty_snapshot", warehouse.table("analytics/user_loyalty")
+    with warehouse.log.step("match_loyalty", source=f"{data_dir}/{name}") as entry:
+        snapshot = publish_view(name, read_input(spark, data_dir, name))
+        entry.rows_loaded = table.replace(match_side_sources(profiles, {name: snapshot})).rows_written
+        entry.rows_received = snapshot.count()
+        entry.message = f"Users with a loyalty entry: {table.read().where(F.col(name).isNotNull()).count()}."
+    added = [f"{name}.{column}" for column in ("loyalty_tier", "risk_level", "snapshot_date")]
+    return table.read().select(*profiles.columns, *added)
 
 
 def profile_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

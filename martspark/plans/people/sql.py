@@ -156,3 +156,33 @@ MASKED_USERS = f"""
            lpad(domain, CAST(length(email) AS INTEGER), '*') AS email,
            lpad(ending, CAST(length(phone) AS INTEGER), '*') AS phone, city, country
     FROM shown"""
+
+LOYALTY_PROFILES = f"""
+    SELECT user_id, full_name, profiles.email, account_status, loyalty_tier, risk_level, snapshot_date
+    FROM ({USER_PROFILES}) profiles
+    LEFT JOIN (
+        SELECT DISTINCT ON (member) nullif(lower(trim(email, ' ')), '') AS member, * FROM loyalty_snapshot
+        ORDER BY snapshot_date DESC NULLS LAST, loyalty_tier DESC NULLS LAST, risk_level DESC NULLS LAST
+    ) ON member = profiles.email"""
+
+MART_KEY_TESTS = f"""
+    WITH {_MODELS},
+    user_dimension AS (SELECT user_id, uuid AS user_key FROM users WHERE uuid IS NOT NULL),
+    user_summary AS (FROM user_dimension),
+    post_facts AS (SELECT post_id, user_key FROM posts LEFT JOIN user_dimension USING (user_id))
+    """ + " UNION ALL ".join(
+    f"""
+    SELECT '{model}' AS model_name, '{column}' AS column_name, '{test}' AS test_name,
+           (SELECT count(*) FROM {model}) AS rows_checked, count(*) AS failures, failures = 0 AS passed
+    FROM (SELECT {column} FROM {model} {violating})"""
+    for model, column in [
+        ("user_dimension", "user_key"), ("user_dimension", "user_id"), ("post_facts", "post_id"),
+        ("post_facts", "user_key"), ("user_summary", "user_key"),
+    ]
+    for test, violating in [
+        ("not_null", f"WHERE {column} IS NULL"), ("unique", f"GROUP BY 1 HAVING count({column}) > 1"),
+    ]
+    if (model, column, test) != ("post_facts", "user_key", "unique")
+)
+
+DISTINCT_PULLS = f"WITH {_MODELS} SELECT DISTINCT * EXCLUDE email_key FROM pulls"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +12,24 @@ from martspark.functions.columns import named
 from martspark.functions.dates import parse_iso_instant
 from martspark.functions.text import join_with_space, match_key, phone_key, proper_name
 from martspark.operators.dedup import last_per_key
-from martspark.operators.history import apply_snapshots
+from martspark.operators.history import OnOutdated, apply_snapshots, logged_history_load
 from martspark.operators.linking import link_records
-from martspark.operators.loading import split_loads, upsert_into
+from martspark.operators.loading import in_period, upsert_into
 from martspark.sources.inputs import read_input
 from martspark.sources.tables import Table
 from martspark.sources.warehouse import Warehouse
 
 STAGED_USERS = "staging/users"
-SECOND_LOAD_FROM = date(2026, 3, 1)
 ADDRESS_FIELDS = ["house_no", "street_name", "city", "state", "country"]
 
 
 def read_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pulled user record, with its nested fields as plain columns."""
-    return read_input(spark, data_dir, "user_pulls").selectExpr(
+    return flatten_pulls(read_input(spark, data_dir, "user_pulls"))
+
+
+def flatten_pulls(records: DataFrame) -> DataFrame:
+    """Pulled user records with their nested fields as plain columns."""
+    return records.selectExpr(
         "user_id", "loaded_at", "login.*", "person.*", "email", "phone", "address.street.*",
         "address.city", "address.state", "address.country", "address.postcode", "company_name", "registered",
     )
@@ -51,22 +55,22 @@ def clean_users(users: DataFrame) -> DataFrame:
     return cleaned.select("user_id", "user_key", "first_name", "last_name", full_name, "email", "city", "country")
 
 
-def address_history(pulls: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def address_history(pulls: DataFrame, stored: DataFrame | None = None, on_outdated: OnOutdated = None) -> DataFrame:
     """One version per address that a user has had, continuing a ``stored`` history if there is one."""
     snapshots = pulls.select("user_id", "loaded_at", "email", *ADDRESS_FIELDS)
-    return apply_snapshots(stored, snapshots, "user_id", "loaded_at", ADDRESS_FIELDS)
-
-
-def ingest_users(warehouse: Warehouse, pulls: DataFrame) -> None:
-    """Upsert pulled records into ``staging/users`` and log the outcome."""
-    batch = pulls.select(
-        "user_id", "uuid", "first_name", "last_name", "email",
-        join_with_space(F.col("house_no").cast("string"), "street_name").alias("street"),
-        "city", "state", "country", "postcode",
-        parse_iso_instant("registered").alias("registered_date"),
-        "loaded_at",
-    )
-    with warehouse.log.step("load_users") as entry:
+    return apply_snapshots(stored, snapshots, "user_id", "loaded_at", ADDRESS_FIELDS, on_outdated)
+
+
+def ingest_users(warehouse: Warehouse, source: str, open_pulls: Callable[[], DataFrame]) -> None:
+    """Upsert pulled records into ``staging/users`` and log the outcome, also if the source cannot be opened."""
+    with warehouse.log.step("load_users", source=source) as entry:
+        batch = open_pulls().select(
+            "user_id", "uuid", "first_name", "last_name", "email",
+            join_with_space(F.col("house_no").cast("string"), "street_name").alias("street"),
+            "city", "state", "country", "postcode",
+            parse_iso_instant("registered").alias("registered_date"),
+            "loaded_at",
+        )
         entry.rows_loaded = upsert_into(warehouse.table(STAGED_USERS), batch, ["user_id"], ["loaded_at"]).rows_written
 
 
@@ -84,12 +88,14 @@ def users_ingest(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date | None = SECOND_LOAD_FROM,
+    since: datetime | None = None,
+    before: datetime | None = None,
 ) -> DataFrame:
-    """Stage the older pulls, merge the newer ones into them, and return the one row per user."""
+    """Merge the pulls, or those of one period, into staging, and return its one row per user."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for pulls in split_loads(read_pulls(spark, data_dir), "loaded_at", second_load_from):
-        ingest_users(warehouse, pulls)
+    ingest_users(
+        warehouse, f"{data_dir}/user_pulls", lambda: in_period(read_pulls(spark, data_dir), "loaded_at", since, before)
+    )
     return warehouse.table(STAGED_USERS).read()
 
 
@@ -103,12 +109,16 @@ def user_address_snapshot(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date | None = SECOND_LOAD_FROM,
+    since: datetime | None = None,
+    before: datetime | None = None,
 ) -> DataFrame:
-    """Build the address history from the older pulls, then apply the newer ones to it."""
-    history = Warehouse(spark, warehouse_dir).table("snapshots/user_addresses")
-    for pulls in split_loads(read_pulls(spark, data_dir), "loaded_at", second_load_from):
-        history.replace(address_history(pulls, history.read_if_exists()), "snapshot")
+    """Apply the pulls, or those of one period, to the stored history of addresses."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.table("snapshots/user_addresses")
+    with logged_history_load(warehouse.log, "snapshot_addresses") as (entry, outdated):
+        pulls = in_period(read_pulls(spark, data_dir), "loaded_at", since, before)
+        versions = address_history(pulls, history.read_if_exists(), outdated)
+        entry.rows_loaded = history.replace(versions, "snapshot").rows_written
     return history.read()
 
 

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martspark.functions.columns import all_present
 from martspark.operators.dedup import last_per_key
-from martspark.operators.history import apply_daily_changes, apply_previous_value, daily_versions, point_in_time_join
-from martspark.operators.loading import split_loads
+from martspark.operators.history import (
+    OnOutdated,
+    apply_daily_changes,
+    apply_previous_value,
+    daily_versions,
+    logged_history_load,
+    point_in_time_join,
+)
+from martspark.operators.loading import in_period
 from martspark.plans.retail.export import (
     CUSTOMER,
     FIRST_DAY,
@@ -23,11 +30,9 @@ from martspark.plans.retail.export import (
     with_split_name,
 )
 from martspark.runtime import materialize
-from martspark.sources.tables import Table
+from martspark.sources.tables import Table, Version
 from martspark.sources.warehouse import Warehouse
 
-SECOND_LOAD_FROM = date(2026, 1, 1)
-
 
 def city_observations(lines: DataFrame) -> DataFrame:
     """Where each customer lived on each day that they ordered, according to that day's last line."""
@@ -46,20 +51,23 @@ def add_new_customers(dimension: Table, lines: DataFrame, load_no: int) -> None:
     dimension.append(CUSTOMER.new_members(dimension.read_if_exists(), members))
 
 
-def record_moves(history: Table, lines: DataFrame) -> None:
+def record_moves(history: Table, lines: DataFrame, on_outdated: OnOutdated = None) -> Version:
     """Close the version of every customer who moved on the day before, and open one with a new key."""
     stored = history.read_if_exists()
     observations = city_observations(lines)
-    history.replace(apply_daily_changes(stored, observations, "customer_id", ["city"], CUSTOMER.key, FIRST_DAY))
+    return history.replace(
+        apply_daily_changes(stored, observations, "customer_id", ["city"], CUSTOMER.key, FIRST_DAY, on_outdated)
+    )
 
 
-def record_previous_city(dimension: Table, lines: DataFrame) -> None:
+def record_previous_city(dimension: Table, lines: DataFrame, on_outdated: OnOutdated = None) -> Version:
     """Keep each customer's current city and the one they left last."""
-    dimension.replace(apply_previous_value(dimension.read_if_exists(), city_observations(lines), "customer_id", "city"))
+    stored = dimension.read_if_exists()
+    return dimension.replace(apply_previous_value(stored, city_observations(lines), "customer_id", "city", on_outdated))
 
 
-def _two_loads(spark: SparkSession, data_dir: str, second_load_from: date | None) -> list[DataFrame]:
-    return split_loads(read_export(spark, data_dir), "order_date", second_load_from)
+def _lines(spark: SparkSession, data_dir: str, since: date | None, before: date | None) -> DataFrame:
+    return in_period(read_export(spark, data_dir), "order_date", since, before)
 
 
 def customer_dimension_incremental(
@@ -67,12 +75,12 @@ def customer_dimension_incremental(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date | None = SECOND_LOAD_FROM,
+    since: date | None = None,
+    before: date | None = None,
 ) -> DataFrame:
-    """Number the customers of the older lines, then add those of the newer ones without renumbering."""
+    """Add the new customers of the export, or of one period of it, without renumbering the stored ones."""
     dimension = Warehouse(spark, warehouse_dir).table("customers/dim_customer")
-    for load_no, lines in enumerate(_two_loads(spark, data_dir, second_load_from), 1):
-        add_new_customers(dimension, lines, load_no)
+    add_new_customers(dimension, _lines(spark, data_dir, since, before), load_no=dimension.version_count() + 1)
     return dimension.read().select("customer_id", CUSTOMER.key, "load_no", "first_name", "last_name", "segment", "city")
 
 
@@ -81,12 +89,14 @@ def customer_history_load(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date | None = SECOND_LOAD_FROM,
+    since: date | None = None,
+    before: date | None = None,
 ) -> DataFrame:
-    """Build the type 2 customer dimension from the older lines, then apply the moves in the newer ones."""
-    history = Warehouse(spark, warehouse_dir).table("customers/dim_customer_history")
-    for lines in _two_loads(spark, data_dir, second_load_from):
-        record_moves(history, lines)
+    """Apply the moves in the export, or in one period of it, to the type 2 customer dimension."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = warehouse.table("customers/dim_customer_history")
+    with logged_history_load(warehouse.log, "load_customer_history") as (entry, outdated):
+        entry.rows_loaded = record_moves(history, _lines(spark, data_dir, since, before), outdated).rows_written
     return history.read().select("customer_id", "valid_from", "valid_to", CUSTOMER.key, "city", "segment", "is_current")
 
 
@@ -95,13 +105,15 @@ def customer_previous_city(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date | None = SECOND_LOAD_FROM,
+    since: date | None = None,
+    before: date | None = None,
 ) -> DataFrame:
-    """Build the type 3 customer dimension from the older lines, then apply the moves in the newer ones."""
-    dimension = Warehouse(spark, warehouse_dir).table("customers/dim_customer_city")
-    for lines in _two_loads(spark, data_dir, second_load_from):
-        record_previous_city(dimension, lines)
-    return dimension.read().drop("observed_on")
+    """Apply the moves in the export, or in one period of it, to the type 3 customer dimension."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    cities = warehouse.table("customers/dim_customer_city")
+    with logged_history_load(warehouse.log, "load_customer_cities") as (entry, outdated):
+        entry.rows_loaded = record_previous_city(cities, _lines(spark, data_dir, since, before), outdated).rows_written
+    return cities.read().drop("observed_on")
 
 
 def sales_by_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:

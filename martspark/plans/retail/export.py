@@ -33,7 +33,8 @@ BRAND = Dimension("brand", "brand_key", ("product_brand",))
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "retail_export")
+    """Every dimension and the facts each scan the export."""
+    return read_input(spark, data_dir, "retail_export", scanned_often=True)
 
 
 def sales_lines(export: DataFrame) -> DataFrame:

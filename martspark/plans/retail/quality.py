@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martspark.operators import quality
 from martspark.plans.retail.export import FIRST_DAY, LAST_DAY, REVENUE, read_export
-from martspark.sources.files import query_csv
+from martspark.sources.files import csv_format, query_csv
 from martspark.sources.warehouse import Warehouse
 
 REQUIRED_COLUMNS = (
@@ -47,9 +47,10 @@ def retail_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return outputs.read().select("line_no", "destination", F.array_join("failed_rules", ",").alias("failed_rules"))
 
 
-def repeated_orders_in_csv(spark: SparkSession, path: str) -> DataFrame:
+def repeated_orders_in_csv(spark: SparkSession, path: str, *, single_line: bool = False) -> DataFrame:
     """Test in place whether ``order_id`` is the grain of a CSV export: the ids on more than one line."""
-    lines = query_csv(spark, path, {"order_id": "bigint", "total_amount": "decimal(18,2)"})
+    types = {"order_id": "bigint", "total_amount": "decimal(18,2)"}
+    lines = query_csv(spark, path, types, csv_format(line_breaks=not single_line))
     order_total = {"order_total": F.sum("total_amount").cast(REVENUE)}
     repeated = quality.Unique("order_grain", ["order_id"]).violations(lines, order_total)
     return repeated.withColumnRenamed("row_count", "line_count")

@@ -2,52 +2,114 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import named
-from martspark.functions.dates import moment, parse_iso_date
-from martspark.functions.documents import whole_number
+from martspark.functions.dates import moment
+from martspark.functions.documents import number_in, parse_object, text_in, truncated_number
 from martspark.operators.calendars import days_between
-from martspark.operators.cleaning import parse_documents
-from martspark.operators.loading import append_numbered
+from martspark.operators.loading import append_numbered, unseen_in, upsert_into
 from martspark.plans.shop.jobs import read_masters
 from martspark.plans.shop.loader import ShopLoader
-from martspark.sources.run_log import utc_now
+from martspark.sources.run_log import ERROR, SUCCESS, utc_now
 from martspark.sources.warehouse import Warehouse
-from martspark.sources.web import FetchPolicy, HttpService, Service, fetch_all_or_fail
+from martspark.sources.web import FetchPolicy, HttpService, Service, ServiceError, fetch
 
-ORDERS_ANSWER = """
-    orders: array<struct<
-        order_id: string, order_date: string, store_id: string, product_id: string, quantity: string,
-        unit_price_eur: string, source_updated_at: string>>"""
+ORDER_FEED, ORDER_ATTEMPTS, LATEST_ANSWERS = "raw/order_feed", "raw/order_attempts", "raw/order_answer_digests"
+QUESTION = ["logical_date", "store_id"]
 
+# Elements are read as a whole, so that one that is no object spoils no other.
+ORDERS_ANSWER = "orders: array<variant>"
 
-def poll_orders(
+
+def order_field(order: Column | str, name: str) -> Column:
+    """One field of an element of the ``orders`` array, of whatever kind."""
+    return F.try_variant_get(order, f"$.{name}", "variant")
+
+
+def ask_for_orders(
     warehouse: Warehouse, requests: DataFrame, service: Service, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
-    """Ask for the orders of each request, add them to ``raw/order_feed`` and return the new deliveries.
+    """Ask the service once per ``request_id``, ``logical_date`` and ``store_id``, retrying what fails.
 
-    A request is a row of whatever the service takes: a date or, to keep answers small, a date and a store.
+    An answer without an ``orders`` array is a failure, never an empty day. Every attempt is logged in
+    ``raw/order_attempts``. Returns the requests with their number of ``attempts`` and a ``body``, which is
+    null if none succeeded.
     """
-    answers = fetch_all_or_fail(warehouse, "orders", requests, service, policy)
-    orders = parse_documents(answers, "body", ORDERS_ANSWER, "answer").select(
-        F.struct(*requests.columns).alias("request"), F.posexplode("answer.orders").alias("position", "order")
-    )
+    keys = ["request_id", *QUESTION]
+    with warehouse.log.step("extract_orders", source=str(service)) as entry:
+        results = fetch(requests, keys, service, replace(policy, required_array="orders"))
+        results = results.withColumn("attempts", F.size("statuses"))
+        succeeded = F.col("body").isNotNull() & (F.col("at") + 1 == F.col("attempts"))
+        attempts = {
+            "run_id": F.lit(warehouse.log.run_id),
+            "attempt_no": F.col("at") + 1,
+            "http_status": "http_status",
+            "status": F.when(succeeded, SUCCESS).otherwise(ERROR),
+            "order_count": F.when(succeeded, F.size(parse_object("body", ORDERS_ANSWER)["orders"])),
+        }
+        each_attempt = results.select("*", F.posexplode("statuses").alias("at", "http_status"))
+        warehouse.table(ORDER_ATTEMPTS).append(each_attempt.select(*keys, *named(attempts)))
+        entry.rows_received, entry.rows_loaded = results.agg(F.count("*"), F.count("body")).first()
+        if entry.rows_loaded < entry.rows_received:
+            entry.status, entry.message = ERROR, f"Unanswered requests: {entry.rows_received - entry.rows_loaded}."
+    return results.select(*keys, "attempts", "body")
+
+
+def land_orders(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
+    """Add a row per listed order to ``raw/order_feed``, unless it has that request already; return those rows.
+
+    ``answers`` has ``request_id``, ``fetched_at``, ``logical_date``, ``body`` and ``response_id``, whose order
+    the delivery ids follow. A field that is missing, too large or of the wrong kind is null.
+    """
+
+    def text(name: str) -> Column:
+        return text_in(order_field("order", name))
+
+    def number(name: str) -> Column:
+        return number_in(order_field("order", name), quoted=True)
+
+    feed = warehouse.table(ORDER_FEED)
+    new = unseen_in(feed, answers.where("body IS NOT NULL"), ["request_id"], ["response_id"])
+    listed = new.select("*", F.posexplode(parse_object("body", ORDERS_ANSWER)["orders"]).alias("at", "order"))
     delivery = {
-        "fetched_at": moment(utc_now()),
-        "order_id": "order.order_id",
-        "order_date": parse_iso_date("order.order_date"),
-        "store_id": "order.store_id",
-        "product_id": "order.product_id",
-        "quantity": whole_number("order.quantity", "int"),
-        "unit_price_eur": F.col("order.unit_price_eur").try_cast("decimal(10,2)"),
-        "source_updated_at": "order.source_updated_at",
+        "fetched_at": "fetched_at",
+        "order_id": text("order_id"),
+        "order_date": "logical_date",
+        "store_id": text("store_id"),
+        "product_id": text("product_id"),
+        "quantity": truncated_number(number("quantity")).try_cast("int"),
+        "unit_price_eur": number("unit_price_eur").try_cast("decimal(10,2)"),
+        "source_updated_at": text("source_updated_at"),
+        "request_id": "request_id",
+        "item_no": F.col("at") + 1,
+        "arrival": F.struct("response_id", "at"),
     }
-    deliveries = orders.select(*named(delivery), F.struct("request", "position").alias("arrival"))
-    return append_numbered(warehouse.table("raw/order_feed"), deliveries, "delivery_id", "arrival")
+    return append_numbered(feed, listed.select(named(delivery)), "delivery_id", "arrival")
+
+
+def poll_orders(
+    warehouse: Warehouse, questions: DataFrame, service: Service, policy: FetchPolicy = FetchPolicy()
+) -> int:
+    """Ask now for each ``logical_date`` and ``store_id``, and land the answers that differ from the last ones.
+
+    Returns the number of questions that stayed unanswered; they hold up no others.
+    """
+    asked = questions.withColumn("request_id", F.xxhash64(F.lit(utc_now().isoformat()), *QUESTION))
+    results = ask_for_orders(warehouse, asked, service, policy)
+    answers = results.where("body IS NOT NULL").withColumns(
+        {"fetched_at": moment(utc_now()), "response_id": F.struct(*QUESTION), "digest": F.sha2("body", 256)}
+    )
+    latest = warehouse.table(LATEST_ANSWERS)
+    changed = answers.join(latest.read(), [*QUESTION, "digest"], "left_anti") if latest.exists() else answers
+    land_orders(warehouse, changed)
+    upsert_into(latest, answers.select(*QUESTION, "digest"), QUESTION, ["digest"], batch_wins=True)
+    return results.where("body IS NULL").count()
 
 
 def daily_sales_from_api(
@@ -57,16 +119,21 @@ def daily_sales_from_api(
     *,
     url: str,
     first_day: date,
-    last_day: date,
+    last_day: date | None = None,
+    stores: Sequence[str] = ("",),
     first_wait_seconds: float = 2.0,
 ) -> DataFrame:
-    """Poll the order API for a range of days, and bring staging and the sales table up to date.
+    """Poll the order API for one day or a range of days, and bring staging and the sales table up to date.
 
-    ``url`` holds ``{day}`` where the date goes. The master files are read from the data folder.
+    ``url`` holds ``{logical_date}`` and, if ``stores`` are listed, ``{store_id}``. The master files are read from
+    the data folder. If a request stays unanswered, the other answers are loaded and the job then fails.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    requests = days_between(spark, first_day, last_day).toDF("day")
-    deliveries = poll_orders(warehouse, requests, HttpService(url), FetchPolicy(first_wait_seconds=first_wait_seconds))
+    days = days_between(spark, first_day, last_day or first_day).toDF("logical_date")
+    questions = days.withColumn("store_id", F.explode(F.lit(sorted(set(stores)))))
+    unanswered = poll_orders(warehouse, questions, HttpService(url), FetchPolicy(first_wait_seconds=first_wait_seconds))
     shop = ShopLoader(warehouse)
-    shop.load(deliveries, *read_masters(spark, data_dir))
+    shop.load_landed(warehouse.table(ORDER_FEED), *read_masters(spark, data_dir))
+    if unanswered:
+        raise ServiceError(f"Requests for orders that stayed unanswered: {unanswered}. See {ORDER_ATTEMPTS}.")
     return shop.sales.read()

@@ -12,7 +12,7 @@ from martspark.functions.dates import date_key, date_of, moment
 from martspark.functions.text import match_key
 from martspark.operators.changes import INSERTED, UNCHANGED, UPDATED, classify_changes, state_as_of
 from martspark.operators.dimensions import Dimension, OnMissing, resolve_keys, with_unknown_member
-from martspark.operators.loading import split_loads
+from martspark.operators.loading import in_period
 from martspark.operators.ordered import GroupOrder
 from martspark.operators.quality import list_failed_checks
 from martspark.operators.sets import union_sources
@@ -48,17 +48,19 @@ def daily_product_sales_load(
     *,
     day: date | None = None,
     calendar: SourceCalendar = SourceCalendar(),
+    keep_masters: bool = False,
 ) -> DataFrame:
     """Stage the order feed, label it from the master files and publish sales per day, store and product.
 
-    With a ``day`` only that one is staged and built.
+    With a ``day`` only that one is staged and built. Otherwise the days that a change of the master files
+    concerns are labelled anew; ``keep_masters`` leaves master tables that are loaded already as they are.
     """
     shop = ShopLoader(Warehouse(spark, warehouse_dir), calendar)
     feed = read_feed(spark, data_dir)
     if day is None:
-        shop.load(feed, *read_masters(spark, data_dir))
+        shop.load(feed, *read_masters(spark, data_dir), keep_masters=keep_masters)
     else:
-        shop.refresh_masters(*read_masters(spark, data_dir))
+        shop.refresh_masters(*read_masters(spark, data_dir), force=not keep_masters)
         shop.run_day(feed, day)
     return shop.sales.read()
 
@@ -81,12 +83,12 @@ def orders_staging_upsert(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date | None = LAST_PUBLICATION,
+    since: datetime | None = None,
+    before: datetime | None = None,
 ) -> DataFrame:
-    """Keep one current row per order: stage the older deliveries, then merge the newer ones into them."""
+    """Keep one current row per order: merge the deliveries, or those fetched in one period, into staging."""
     shop = ShopLoader(Warehouse(spark, warehouse_dir))
-    for deliveries in split_loads(read_feed(spark, data_dir), "fetched_at", second_load_from):
-        shop.stage_orders(deliveries)
+    shop.stage_orders(in_period(read_feed(spark, data_dir), "fetched_at", since, before))
     return shop.orders.read().drop("delivery_id")
 
 
@@ -119,21 +121,15 @@ def daily_sales_backfill(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    first_day: date = date(2026, 3, 25),
-    last_day: date = date(2026, 4, 3),
-    published_before: date = LAST_PUBLICATION,
+    first_day: date,
+    last_day: date,
     calendar: SourceCalendar = SourceCalendar(),
 ) -> DataFrame:
-    """Rebuild a range of days of the sales table from the whole feed, and leave the other days alone.
-
-    A warehouse without sales is first built from the deliveries fetched before ``published_before``.
-    """
+    """Rebuild a range of days of the sales table from the feed, and leave the other days alone."""
     shop = ShopLoader(Warehouse(spark, warehouse_dir), calendar)
-    feed = read_feed(spark, data_dir)
     calendar.require_range(first_day, last_day)
-    if not shop.sales.exists():
-        shop.load(feed.where(_fetched_before(published_before)), *read_masters(spark, data_dir))
-    shop.backfill(feed, first_day, last_day)
+    shop.refresh_masters(*read_masters(spark, data_dir))
+    shop.backfill(read_feed(spark, data_dir), first_day, last_day)
     return shop.sales.read()
 
 
@@ -147,13 +143,18 @@ def orders_audited_daily_load(
     return entries.select("logical_date", "status", "rows_received", "rows_loaded", "message")
 
 
-def daily_sales_quality_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish only the days whose orders all have a known store and product, and report on every day."""
+def daily_sales_quality_gate(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, keep_masters: bool = False
+) -> DataFrame:
+    """Publish only the days whose orders all have a known store and product, and report on every day.
+
+    The master files are loaded first, unless ``keep_masters`` asks to judge by the tables loaded earlier.
+    """
     shop = ShopLoader(Warehouse(spark, warehouse_dir))
     concurrently(
         spark,
         partial(shop.stage_orders, read_feed(spark, data_dir)),
-        partial(shop.refresh_masters, *read_masters(spark, data_dir)),
+        partial(shop.refresh_masters, *read_masters(spark, data_dir), force=not keep_masters),
     )
     verdicts = shop.build_checked_days().selectExpr(
         "order_date AS sales_date",
@@ -167,6 +168,24 @@ def daily_sales_quality_gate(spark: SparkSession, data_dir: str, warehouse_dir:
     return verdicts.join(totals, "sales_date", "left").withColumn("published_gross_eur", published_gross).drop("gross")
 
 
+def stored_row_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Count the products, the stores, and per day the orders and sales that a warehouse holds. Nothing is written."""
+    shop = ShopLoader(Warehouse(spark, warehouse_dir))
+    row_count, no_day = F.count("*").alias("row_count"), F.lit(None).cast("date").alias("business_date")
+    masters = {"products": shop.products, "stores": shop.stores}
+    counts = {name: table.read().select(no_day, row_count) for name, table in masters.items()}
+    for name, table in {"orders": shop.orders, "daily_sales": shop.sales}.items():
+        counts[name] = table.read().groupBy(F.col(table.day_column).alias("business_date")).agg(row_count)
+    return union_sources(counts, "table_name")
+
+
+def warehouse_row_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the shop's warehouse, and check the load by counting the rows that its tables then hold."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    daily_product_sales_load(spark, data_dir, warehouse.root)
+    return stored_row_counts(spark, warehouse.root)
+
+
 def daily_sales_stale_days(
     spark: SparkSession, data_dir: str, *, published_before: date = LAST_PUBLICATION
 ) -> DataFrame:

@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import all_present, holds
+from martspark.functions.text import match_key
 from martspark.operators.joins import flag_matches
-from martspark.operators.loading import append_unseen, distinct_days, on_days, upsert_into, upsert_into_days
+from martspark.operators.loading import (
+    StoredBatch,
+    append_unseen,
+    distinct_days,
+    on_days,
+    upsert_into,
+    upsert_into_days,
+)
 from martspark.operators.quality import gate_partitions
 from martspark.plans.shop import orders
 from martspark.runtime import concurrently, literal_table, materialize
@@ -23,7 +31,7 @@ from martspark.sources.warehouse import Warehouse, publish_view, stamped
 LOAD_ORDERS, BUILD_SALES = "load_orders", "build_analytics"
 ENRICHED_ORDERS_VIEW = "orders_enriched"
 
-_BUILT_FROM = "built_from_orders_version"
+_BUILT_FROM, _LABELLED_FROM, _FED_FROM = "built_from_orders_version", "labelled_from_versions", "fed_from_version"
 
 
 @dataclass(frozen=True)
@@ -93,7 +101,7 @@ class ShopLoader:
             entry.rows_loaded = append_unseen(self.rejected, incomplete, ["delivery_id"], ["fetched_at"]).rows_written
 
     def publish_enriched_orders(self) -> DataFrame:
-        enriched = orders.enrich_orders(self.orders.read(), self.products.read(), self.stores.read())
+        enriched = orders.enrich_orders(self.orders.read(), orders.details_of(self.products.read(), self.stores.read()))
         return publish_view(ENRICHED_ORDERS_VIEW, enriched)
 
     def build_days(self, days: Sequence[Day], notes: Notes | None = None) -> None:
@@ -105,23 +113,43 @@ class ShopLoader:
             for entry in entries:
                 entry.rows_loaded = written.get(str(entry.logical_date), 0)
 
-    def build_changed_days(self) -> None:
-        """Rebuild the days whose staged orders were rewritten since the last such build.
+    def build_changed_days(self, notes: Notes | None = None) -> None:
+        """Rebuild the days whose staged orders, or whose stores' or products' details, changed since the last time.
 
         The days come from the tables, not from this run, so those left over by a stopped run are included.
         """
-        staged_version = self.orders.version().number
-        self.build_days(self.orders.days_changed_since(self.sales.note(_BUILT_FROM)), {_BUILT_FROM: staged_version})
-
-    def load(self, deliveries: DataFrame, products: DataFrame, stores: DataFrame) -> None:
-        """The whole flow for any new deliveries."""
+        masters = {"store_id": self.stores, "product_id": self.products}
+        days = set(self.orders.days_changed_since(self.sales.note(_BUILT_FROM)))
+        for id_column, labelled_from in (self.sales.note(_LABELLED_FROM) or {}).items():
+            days.update(self._days_with_outdated_labels(id_column, masters[id_column], labelled_from))
+        versions = {
+            _BUILT_FROM: self.orders.version().number,
+            _LABELLED_FROM: {id_column: master.version().number for id_column, master in masters.items()},
+        }
+        self.build_days(sorted(days), {**versions, **(notes or {})})
+
+    def load(
+        self,
+        deliveries: DataFrame,
+        products: DataFrame,
+        stores: DataFrame,
+        *,
+        keep_masters: bool = False,
+        notes: Notes | None = None,
+    ) -> None:
+        """The whole flow for any new deliveries. With ``keep_masters``, loaded master tables are left alone."""
         concurrently(
             self.spark,
             partial(self.stage_orders, deliveries),
             partial(self.set_aside_rejected, deliveries),
-            partial(self.refresh_masters, products, stores),
+            partial(self.refresh_masters, products, stores, force=not keep_masters),
         )
-        concurrently(self.spark, self.build_changed_days, self.publish_enriched_orders)
+        concurrently(self.spark, partial(self.build_changed_days, notes), self.publish_enriched_orders)
+
+    def load_landed(self, feed: Table, products: DataFrame, stores: DataFrame) -> None:
+        """:meth:`load` for what a stored feed has gained since the last such load that finished."""
+        deliveries = feed.read_added(self.sales.note(_FED_FROM)).select(orders.REQUIRED_FIELDS)
+        self.load(deliveries, products, stores, notes={_FED_FROM: feed.version().number})
 
     def backfill(self, deliveries: DataFrame, first: date, last: date) -> None:
         """Rebuild an inclusive range of days. All other days stay as they were published."""
@@ -133,6 +161,19 @@ class ShopLoader:
         self.set_aside_rejected(deliveries.where(on_days("order_date", [day])))
         self.publish_enriched_orders()
 
+    def orders_of_days(self, deliveries: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The orders that are now dated on these days or have since left them, each as last delivered.
+
+        Their ids come from those days alone. The rest of the feed is only searched for them, not shuffled.
+        """
+        is_on_days = on_days("order_date", days)
+        ids = deliveries.where(is_on_days).select("order_id")
+        staged = self.orders.read_days(days).select("order_id") if self.orders.exists() else ids.limit(0)
+        concerned = StoredBatch(ids.union(staged).distinct(), ["order_id"])
+        current = orders.current_orders(concerned.matches_in(deliveries))
+        flagged = flag_matches(current, "order_id", staged, "order_id", "was_on_days")
+        return flagged.where(is_on_days | F.col("was_on_days")).select(deliveries.columns)
+
     def pending_days(self) -> list[date]:
         """The finished days for which the run log shows no successful build, oldest first."""
         builds = self.log.read().where((F.col("step_name") == BUILD_SALES) & (F.col("status") == SUCCESS))
@@ -202,15 +243,19 @@ class ShopLoader:
         complete = deliveries.where(orders.is_complete())
         return upsert_into_days(self.orders, complete, ["order_id"], ["delivery_id"], orders.as_staged)
 
+    def _days_with_outdated_labels(self, id_column: str, master: Table, labelled_from: int) -> list[str]:
+        """The sales are searched only if comparing the two versions of the master shows a difference."""
+        if master.version().number == labelled_from:
+            return []
+        then, now = (orders.master_details(master.read(number), id_column) for number in (labelled_from, None))
+        changed = StoredBatch(then.union(now).groupBy(then.columns).count().where("count = 1"), ["member"])
+        if not changed.row_count:
+            return []
+        sales = self.sales.read().select("sales_date", match_key(id_column).alias("member"))
+        return distinct_days(changed.matches_in(sales), "sales_date")
+
     def _rebuild(self, deliveries: DataFrame, days: Sequence[date]) -> None:
-        """Stage the orders that are now dated on these days or have since left them, and build the days."""
-        current = orders.current_orders(deliveries)
-        is_on_days = on_days("order_date", days)
-        if self.orders.has_rows():
-            flagged = flag_matches(current, "order_id", self.orders.read_days(days), "order_id", "was_on_days")
-            self.stage_orders(materialize(flagged.where(is_on_days | F.col("was_on_days")), "orders").rows)
-        else:
-            self.stage_orders(current.where(is_on_days))
+        self.stage_orders(self.orders_of_days(deliveries, days))
         self.build_days(days)
 
 

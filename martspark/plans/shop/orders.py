@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from martspark.functions.columns import all_present, named
 from martspark.functions.dates import parse_iso_instant
 from martspark.functions.text import match_key
 from martspark.operators.dedup import last_per_key, sortable_keys
-from martspark.operators.joins import lookup_first
+from martspark.operators.joins import lookup_by
 from martspark.operators.quality import ForeignKey
 
 ORDER_FIELDS = ["order_date", "store_id", "product_id", "quantity", "unit_price_eur"]
 REQUIRED_FIELDS = ["delivery_id", "fetched_at", "order_id", *ORDER_FIELDS, "source_updated_at"]
+MASTER_DETAILS = {"store_id": ["store_name", "store_city", "store_region"], "product_id": ["product_name", "category"]}
 
 # What the sales table shows where a master file has no match or no value.
 FALLBACK_LABELS = {
@@ -74,32 +77,38 @@ def day_batches(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def with_master_data(rows: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add store and product details, matching ids without regard to case and outer spaces.
+def master_details(master: DataFrame, id_column: str) -> DataFrame:
+    """A master's details once per ``member``, its id without regard to case and outer spaces.
 
     Where several master lines match, the one from the latest load and the last in its file counts.
     """
-    masters = [
-        ("store_id", stores, ["store_name", "store_city", "store_region"]),
-        ("product_id", products, ["product_name", "category"]),
-    ]
-    for id_column, master, details in masters:
-        recency = F.struct(*(column for column in ("loaded_at", "line_no") if column in master.columns))
-        keyed = master.select(match_key(id_column).alias("_id"), recency.alias("_recency"), *details)
-        rows = lookup_first(rows, match_key(id_column), keyed, "_id", [F.desc("_recency")]).drop("_recency")
+    members = master.withColumn("member", match_key(id_column)).where(all_present(["member"]))
+    recency = [column for column in ("loaded_at", "line_no") if column in master.columns]
+    return last_per_key(members, ["member"], recency).select("member", *MASTER_DETAILS[id_column])
+
+
+def details_of(products: DataFrame, stores: DataFrame) -> dict[str, DataFrame]:
+    """The :func:`master_details` of both masters, by the column that refers to each."""
+    return {"store_id": master_details(stores, "store_id"), "product_id": master_details(products, "product_id")}
+
+
+def with_master_data(rows: DataFrame, details: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the store and product details that :func:`details_of` gives."""
+    for id_column, members in details.items():
+        rows = lookup_by(rows, match_key(id_column), members, "member")
     return rows
 
 
-def enrich_orders(orders: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, details: Mapping[str, DataFrame]) -> DataFrame:
     """Orders, stored or streaming, with their master data and ``total_amount_eur``."""
-    return with_master_data(orders, products, stores).withColumn("total_amount_eur", order_amount())
+    return with_master_data(orders, details).withColumn("total_amount_eur", order_amount())
 
 
 def daily_product_sales(orders: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales per day, store and product. The labels are looked up after the orders are added up."""
     sales_date = F.col("order_date").alias("sales_date")
     totals = orders.groupBy(sales_date, "store_id", "product_id").agg(*order_totals())
-    labelled = with_master_data(totals, products, stores).withColumnRenamed("store_region", "region")
+    labelled = with_master_data(totals, details_of(products, stores)).withColumnRenamed("store_region", "region")
     return labelled.fillna(FALLBACK_LABELS).select(SALES_COLUMNS)
 
 

@@ -1,6 +1,6 @@
 """The results of the shop jobs, stated in DuckDB's SQL over the raw inputs."""
 
-from martspark.plans.sql import date_key, iso_instant
+from martspark.plans.sql import date_key, iso_instant, json_text, whole_object
 
 COMPLETE_DELIVERIES = """
     SELECT * FROM order_feed
@@ -136,3 +136,26 @@ ORPHAN_KEYS = f"""
     UNION ALL
     SELECT order_id, 'product_id', product_id, order_date
     FROM kept WHERE lower(trim(product_id, ' ')) NOT IN (SELECT id FROM products)"""
+
+STORED_ROW_COUNTS = f"""
+    WITH {ORDERS_AND_MASTERS}
+    SELECT 'products' AS table_name, CAST(NULL AS DATE) AS business_date, count(DISTINCT product_id) AS row_count
+    FROM shop_products
+    UNION ALL SELECT 'stores', NULL, count(DISTINCT store_id) FROM shop_stores
+    UNION ALL SELECT 'orders', order_date, count(*) FROM kept GROUP BY order_date
+    UNION ALL SELECT 'daily_sales', order_date, count(DISTINCT (store_id, product_id)) FROM kept GROUP BY order_date"""
+
+ORDER_ANSWERS = f"""
+    SELECT *, coalesce(http_status < 400 AND json_type(doc, '$.orders') = 'ARRAY', false) AS is_listing
+    FROM (SELECT *, {whole_object("body")} AS doc FROM order_api_answers)"""
+
+LISTED_ORDERS = f"""
+    WITH listings AS (
+        SELECT *, lead(fetched_at) OVER (PARTITION BY logical_date, store_id ORDER BY fetched_at, response_id) AS later
+        FROM ({ORDER_ANSWERS}) WHERE is_listing),
+    named AS (
+        SELECT *, {json_text("element->'$.order_id'")} AS order_id
+        FROM (SELECT *, unnest(json_extract(doc, '$.orders[*]')) AS element FROM listings))
+    SELECT logical_date, store_id, order_id, min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at,
+           last(later ORDER BY fetched_at, response_id) AS withdrawn_at
+    FROM named WHERE order_id IS NOT NULL GROUP BY ALL"""

@@ -23,3 +23,16 @@ def rounded_ratio(numerator: str, denominator: str, precision: int, scale: int)
     size = f"(2 * abs({top}) * {10**scale} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     units = f"CAST(sign({top}) * sign({bottom}) * ({size}) AS DECIMAL(30,0))"
     return f"CAST({units} * {10**-scale:.{scale}f} AS DECIMAL({precision},{scale}))"
+
+
+def whole_object(text: str) -> str:
+    """The text as JSON if it is one whole object, else null."""
+    return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
+
+
+def json_text(value: str) -> str:
+    return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN ({value})->>'$' END"
+
+
+def json_number(value: str) -> str:
+    return f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN ({value})->>'$' END"

@@ -1,12 +1,18 @@
-"""Correcting a stored trip table. Every correction is a version of its own, so it can be read and undone."""
+"""Correcting a stored trip table. Every correction is a version of its own, so it can be read and undone.
+
+In a table that is stored by day, only the days with a corrected trip are rewritten.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.numbers import or_zero, two_decimals
 from martspark.operators.changes import version_changes
+from martspark.operators.loading import StoredBatch, rewrite_days
 from martspark.operators.merging import delete_where, merge_rows, update_where
 from martspark.plans.trips.layers import BRONZE
 from martspark.sources.inputs import read_input_file
@@ -19,19 +25,22 @@ LONGEST_PLAUSIBLE_MILES = 50.0
 
 def raise_low_fares(trips: Table, minimum: float = MINIMUM_FARE) -> Version:
     """Raise every fare below the minimum to it."""
-    raised = update_where(trips.read(), F.col("fare_amount") < minimum, {"fare_amount": F.lit(minimum)})
-    return trips.replace(raised, "update")
+    is_low = F.col("fare_amount") < minimum
+    raised = partial(update_where, condition=is_low, assignments={"fare_amount": F.lit(minimum)})
+    return rewrite_days(trips, trips.read().where(is_low), raised, "update")
 
 
 def delete_runaway_trips(trips: Table, longest: float = LONGEST_PLAUSIBLE_MILES) -> Version:
     """Delete the trips that are implausibly long. Those with an unknown distance stay."""
     is_runaway = (F.col("trip_distance") > longest) & ~F.isnan("trip_distance")
-    return trips.replace(delete_where(trips.read(), is_runaway), "delete")
+    return rewrite_days(trips, trips.read().where(is_runaway), partial(delete_where, condition=is_runaway), "delete")
 
 
 def merge_fare_corrections(trips: Table, corrections: DataFrame) -> Version:
     """Set the fare of each corrected ``trip_id``, inserting a bare row for one that the table lacks."""
-    return trips.replace(merge_rows(trips.read(), corrections.select("trip_id", "fare_amount"), ["trip_id"]), "merge")
+    fares = StoredBatch(corrections.select("trip_id", "fare_amount"), ["trip_id"])
+    merged = partial(merge_rows, source=fares.rows, keys=["trip_id"])
+    return rewrite_days(trips, fares.matches_in(trips.read()), merged, "merge")
 
 
 def correct_trips(trips: Table, corrections: DataFrame) -> None:
@@ -49,6 +58,6 @@ def correction_history(trips: Table) -> DataFrame:
 
 def trip_corrections(spark: SparkSession, warehouse_dir: str, *, fare_corrections: str) -> DataFrame:
     """Apply the standard corrections and a file of corrected fares to bronze, and list its versions."""
-    trips = Warehouse(spark, warehouse_dir).table(BRONZE)
+    trips = Warehouse(spark, warehouse_dir).as_stored(BRONZE)
     correct_trips(trips, read_input_file(spark, fare_corrections, "fare_corrections"))
     return correction_history(trips)

@@ -11,6 +11,8 @@ from martspark.functions.columns import all_of, holds, named
 from martspark.functions.dates import date_of, whole_seconds_between
 from martspark.functions.numbers import exact_mean, finite, parse_integer, rounded_ratio, two_decimals
 from martspark.plans.trips.raw import DROPOFF, PICKUP, pickup_date, read_trips, trip_count, validity_rules
+from martspark.runtime import counted
+from martspark.sources.tables import DailyTable
 from martspark.sources.warehouse import Warehouse
 
 BRONZE, SILVER, GOLD = "bronze/trips", "silver/trips", "gold/daily_revenue"
@@ -47,12 +49,20 @@ def daily_figures(silver: DataFrame, *split_by: str) -> DataFrame:
     )
 
 
+def refresh_bronze(warehouse: Warehouse, trips: DataFrame) -> DailyTable:
+    """Replace bronze by the trips as delivered. It is stored by day, so that a correction rewrites only its days."""
+    bronze = warehouse.daily_table(BRONZE, "pickup_date")
+    with warehouse.log.step(f"refresh {BRONZE}") as entry:
+        entry.rows_loaded = bronze.replace(trips.select("*", pickup_date())).rows_written
+    return bronze
+
+
 def refresh_silver(warehouse: Warehouse, fare_floor: float = 0.0) -> None:
     """Replace silver from stored bronze, and log how many rows were lost on the way."""
-    bronze = warehouse.table(BRONZE)
-    with warehouse.log.step(f"refresh {SILVER}") as entry:
-        entry.rows_received = bronze.version().rows_written
-        entry.rows_loaded = warehouse.table(SILVER).replace(refine_trips(bronze.read(), fare_floor)).rows_written
+    with warehouse.log.step(f"refresh {SILVER}", source=BRONZE) as entry:
+        bronze, rows_read = counted(warehouse.table(BRONZE).read())
+        entry.rows_loaded = warehouse.table(SILVER).replace(refine_trips(bronze, fare_floor)).rows_written
+        entry.rows_received = rows_read()
         entry.message = f"Rows lost between bronze and silver: {entry.rows_received - entry.rows_loaded}."
 
 
@@ -72,7 +82,7 @@ def trip_medallion_load(
         raise ValueError(f"Cannot start from {start_from!r}.")
     warehouse = Warehouse(spark, warehouse_dir)
     if start_from == "source":
-        warehouse.refresh(BRONZE, read_trips(spark, data_dir))
+        refresh_bronze(warehouse, read_trips(spark, data_dir))
     if start_from != "silver":
         refresh_silver(warehouse)
     return refresh_gold(warehouse)

@@ -11,7 +11,7 @@ from martspark.operators.sets import union_sources
 from martspark.plans.trips.raw import MEASURES, PICKUP, read_trips
 from martspark.plans.upkeep.tables import table_compaction
 from martspark.runtime import concurrently
-from martspark.sources.files import CSV, PARQUET
+from martspark.sources.files import PARQUET, csv_format
 from martspark.sources.tables import gathered_by
 from martspark.sources.warehouse import Warehouse
 
@@ -22,11 +22,17 @@ def with_pickup_month(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"pickup_year": F.year(PICKUP), "pickup_month": F.month(PICKUP)})
 
 
-def trip_format_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the trips as CSV and as Parquet, and return both copies as they read back."""
+def trip_format_export(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, single_line: bool = False
+) -> DataFrame:
+    """Export the trips as CSV and as Parquet, and return both copies as they read back.
+
+    Give ``single_line`` if no value holds a line break; a CSV file is then read by many tasks.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     trips = with_pickup_month(read_trips(spark, data_dir))
-    exports = {form.name: warehouse.table(f"exports/trips_{form.name}", file_format=form) for form in (CSV, PARQUET)}
+    forms = csv_format(line_breaks=not single_line), PARQUET
+    exports = {form.name: warehouse.table(f"exports/trips_{form.name}", file_format=form) for form in forms}
     concurrently(spark, *(partial(export.replace, trips) for export in exports.values()))
     copies = union_sources({name: export.read() for name, export in exports.items()}, "file_format")
     return copies.drop("pickup_zip", "dropoff_zip")

@@ -23,10 +23,14 @@ def csv_load(
     schema: str,
     separator: str = ",",
     encoding: str = "UTF-8",
+    single_line: bool = False,
 ) -> DataFrame:
-    """Replace a table by typed CSV files. One malformed row fails the load and leaves the table as it was."""
+    """Replace a table by typed CSV files. One malformed row fails the load and leaves the table as it was.
+
+    Give ``single_line`` if no value holds a line break; a large file is then read by many tasks.
+    """
     with legacy_encodings(spark):
-        rows = read_files(spark, source, schema, csv_format(separator, encoding))
+        rows = read_files(spark, source, schema, csv_format(separator, encoding, line_breaks=not single_line))
         return Warehouse(spark, warehouse_dir).refresh(table, rows)
 
 
@@ -60,11 +64,14 @@ def table_restore(spark: SparkSession, warehouse_dir: str, *, table: str, versio
 
 
 def table_compaction(
-    spark: SparkSession, warehouse_dir: str, *, table: str, cluster_by: Sequence[
-        str
-    ], rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession,
+    warehouse_dir: str,
+    *,
+    table: str,
+    cluster_by: Sequence[str] = (),
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Rewrite a table of many small files into few clustered ones, and log the file counts."""
+    """Rewrite a table's many small files into few, partition by partition if it has any, and log the file counts."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.log.step(f"compact {table}") as entry:
         outcome = compact(warehouse.table(table), rows_per_file, cluster_by)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import named
-from martspark.functions.documents import first_entry, parse_object, truncated_number, whole_number
+from martspark.functions.documents import first_entry, number_in, text_in, truncated_number, whole_number
 from martspark.functions.numbers import or_zero, rounded_ratio
 from martspark.functions.text import capitalize, proper_name
 from martspark.operators.cleaning import parse_documents
@@ -17,8 +17,8 @@ from martspark.sources.inputs import read_input
 from martspark.sources.warehouse import Warehouse, publish_view, stamped
 
 COUNTRY_DOCUMENT = """
-    cca3: string, name: struct<common: string>, capital: array<string>, latlng: array<string>,
-    population: string, area: string, currencies: map<string, string>"""
+    cca3: variant, name: struct<common: variant>, capital: array<variant>, latlng: array<variant>,
+    population: variant, area: variant, currencies: map<string, variant>"""
 
 STAGED_COUNTRIES = "staging/country_metadata"
 MOST_POPULOUS = 5
@@ -29,6 +29,10 @@ def parse_countries(raw_documents: DataFrame) -> DataFrame:
     return parse_documents(raw_documents, "payload", COUNTRY_DOCUMENT, "country")
 
 
+def country_code() -> Column:
+    return text_in("country.cca3")
+
+
 def read_country_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_countries(read_input(spark, data_dir, "country_docs"))
 
@@ -36,10 +40,10 @@ def read_country_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_countries(documents: DataFrame) -> DataFrame:
     """One row per document, with defaults for a missing name, population or area."""
     columns = {
-        "country_name": F.coalesce("country.name.common", F.lit("Unknown")),
-        "capital": F.get("country.capital", 0),
-        "population": or_zero(whole_number("country.population")),
-        "area_km2": or_zero(truncated_number("country.area")),
+        "country_name": F.coalesce(text_in("country.name.common"), F.lit("Unknown")),
+        "capital": text_in(F.get("country.capital", 0)),
+        "population": or_zero(whole_number(number_in("country.population"))),
+        "area_km2": or_zero(truncated_number(number_in("country.area"))),
         "continent": capitalize("world_region"),
     }
     return documents.select("doc_no", *named(columns))
@@ -86,17 +90,17 @@ def stage_countries(warehouse: Warehouse, documents: DataFrame) -> None:
     """Upsert the documents that have a country code into the metadata table."""
     currency = first_entry("country.currencies")
     columns = {
-        "country_code": "country.cca3",
-        "country_name": "country.name.common",
-        "capital": F.get("country.capital", 0),
-        "latitude": F.get("country.latlng", 0).try_cast("decimal(7,4)"),
-        "longitude": F.get("country.latlng", 1).try_cast("decimal(7,4)"),
-        "population": whole_number("country.population"),
-        "area_km2": F.col("country.area").try_cast("decimal(12,2)"),
+        "country_code": country_code(),
+        "country_name": text_in("country.name.common"),
+        "capital": text_in(F.get("country.capital", 0)),
+        "latitude": number_in(F.get("country.latlng", 0)).try_cast("decimal(7,4)"),
+        "longitude": number_in(F.get("country.latlng", 1)).try_cast("decimal(7,4)"),
+        "population": whole_number(number_in("country.population")),
+        "area_km2": number_in("country.area").try_cast("decimal(12,2)"),
         "currency_code": currency["key"],
-        "currency_name": parse_object(currency["value"], "name: string")["name"],
+        "currency_name": text_in(F.try_variant_get(currency["value"], "$.name", "variant")),
     }
-    batch = documents.where("country.cca3 IS NOT NULL").select(*named(columns), "doc_no")
+    batch = documents.where(country_code().isNotNull()).select(*named(columns), "doc_no")
     with warehouse.log.step("load_countries") as entry:
         table = warehouse.table(STAGED_COUNTRIES)
         entry.rows_loaded = upsert_into(table, batch, ["country_code"], ["doc_no"], batch_wins=True).rows_written

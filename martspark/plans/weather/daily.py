@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.functions.columns import all_present, named
 from martspark.functions.dates import parse_iso_date
+from martspark.functions.documents import number_in
 from martspark.operators import quality
 from martspark.operators.cleaning import parse_documents, unzip_series
 from martspark.operators.dedup import last_per_key
 from martspark.operators.joins import flag_matches, lookup
-from martspark.operators.loading import merge_into_days, split_loads
+from martspark.operators.loading import in_period, merge_into_days
 from martspark.operators.merging import upsert_columns
 from martspark.operators.model_tests import ModelTests, report_tests
 from martspark.plans.weather.countries import (
     STAGED_COUNTRIES,
+    country_code,
     publish_clean_countries,
     read_country_documents,
     stage_countries,
@@ -42,8 +45,8 @@ MEASURES = {
 }
 DAILY_ANSWER = """
     daily: struct<
-        time: array<string>, temperature_2m_max: array<string>, temperature_2m_min: array<string>,
-        precipitation_sum: array<string>, wind_speed_10m_max: array<string>>"""
+        time: array<string>, temperature_2m_max: array<variant>, temperature_2m_min: array<variant>,
+        precipitation_sum: array<variant>, wind_speed_10m_max: array<variant>>"""
 
 
 def read_answers(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
@@ -56,7 +59,7 @@ def daily_readings(answers: DataFrame) -> DataFrame:
     """One reading per answer and valid day. A measure that is missing, no number or too large is null."""
     parsed = parse_documents(answers.where(all_present(READING_KEY[:2])), "body", DAILY_ANSWER, "answer")
     arrays = {"day": "answer.daily.time"} | {name: f"answer.daily.{array}" for name, (array, _) in MEASURES.items()}
-    typed = {name: F.col(name).try_cast(data_type) for name, (_, data_type) in MEASURES.items()}
+    typed = {name: number_in(name).try_cast(data_type) for name, (_, data_type) in MEASURES.items()}
     readings = unzip_series(parsed, arrays, "position").withColumn("observation_date", parse_iso_date("day"))
     dated = readings.where("observation_date IS NOT NULL")
     return dated.select(*READING_KEY, *COORDINATES, *named(typed), *READING_ORDER)
@@ -93,6 +96,10 @@ class WeatherLoader:
         """
         if first_day and last_day and first_day > last_day:
             raise ValueError(f"The range starts on {first_day}, after its end on {last_day}.")
+        if first_day and last_day:
+            # Searching is far cheaper than parsing. An answer with an escape is parsed, as it may spell a date so.
+            shared_start = commonprefix([first_day.isoformat(), last_day.isoformat()])
+            answers = answers.where(F.col("body").contains(f'"{shared_start}') | F.col("body").contains("\\u"))
         readings = daily_readings(answers)
         day = F.col("observation_date")
         if first_day:
@@ -130,17 +137,18 @@ def weather_staging_upsert(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    second_load_from: date | None = date(2026, 3, 15),
+    since: datetime | None = None,
+    before: datetime | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Stage the older answers, merge the newer ones into them, and return one row per town and day.
+    """Merge the weather answers into staging, and return its one row per town and day.
 
+    ``since`` and ``before`` choose the answers by the time they were fetched.
     ``first_day`` and ``last_day`` make it a backfill of those days.
     """
     weather = WeatherLoader(Warehouse(spark, warehouse_dir))
-    for answers in split_loads(read_answers(spark, data_dir, "daily"), "fetched_at", second_load_from):
-        weather.stage(answers, first_day, last_day)
+    weather.stage(in_period(read_answers(spark, data_dir, "daily"), "fetched_at", since, before), first_day, last_day)
     return weather.staged.read().select(*READING_KEY, *COORDINATES, *MEASURES)
 
 
@@ -176,4 +184,5 @@ def validate_weather(staged: DataFrame, country_codes: DataFrame) -> DataFrame:
 def weather_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the weather and countries that the raw answers stage, with an OK or WARNING verdict."""
     staged = last_per_key(daily_readings(read_answers(spark, data_dir, "daily")), READING_KEY, READING_ORDER)
-    return validate_weather(staged, read_country_documents(spark, data_dir).selectExpr("country.cca3 AS country_code"))
+    codes = read_country_documents(spark, data_dir).select(country_code().alias("country_code"))
+    return validate_weather(staged, codes)

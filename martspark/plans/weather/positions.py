@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martspark.functions.columns import all_of, named
 from martspark.functions.dates import from_epoch_seconds
-from martspark.functions.documents import whole_number
+from martspark.functions.documents import number_in, whole_number
 from martspark.functions.numbers import parse_number
 from martspark.operators.cleaning import parse_documents
 from martspark.operators.dedup import last_per_key
@@ -17,7 +17,7 @@ from martspark.plans.weather.daily import COORDINATES, read_answers
 from martspark.sources.warehouse import Warehouse
 
 POSITION_ANSWER = "timestamp: string, position: struct<latitude: string, longitude: string>"
-CURRENT_ANSWER = "current: struct<temperature_2m: string, wind_speed_10m: string, weather_code: string>"
+CURRENT_ANSWER = "current: struct<temperature_2m: variant, wind_speed_10m: variant, weather_code: variant>"
 
 _DEGREES = "decimal(8,4)"
 
@@ -35,9 +35,9 @@ def positions(answers: DataFrame) -> DataFrame:
 def current_measures() -> list[Column]:
     """The typed measures of a parsed ``answer``. One that is missing or does not fit is null."""
     return [
-        F.col("answer.current.temperature_2m").try_cast("decimal(5,1)").alias("temp_c"),
-        F.col("answer.current.wind_speed_10m").try_cast("decimal(5,1)").alias("wind_speed_kmh"),
-        whole_number("answer.current.weather_code", "int").alias("weather_code"),
+        number_in("answer.current.temperature_2m").try_cast("decimal(5,1)").alias("temp_c"),
+        number_in("answer.current.wind_speed_10m").try_cast("decimal(5,1)").alias("wind_speed_kmh"),
+        whole_number(number_in("answer.current.weather_code"), "int").alias("weather_code"),
     ]
 
 

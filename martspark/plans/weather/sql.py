@@ -1,11 +1,6 @@
 """The results of the country and weather jobs, stated in DuckDB's SQL over the raw inputs."""
 
-from martspark.plans.sql import proper_name, rounded_ratio
-
-
-def whole_object(text: str) -> str:
-    """The text as JSON if it is one whole object, else null."""
-    return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
+from martspark.plans.sql import json_number, json_text, proper_name, rounded_ratio, whole_object
 
 
 def _whole_number(text: str, data_type: str) -> str:
@@ -13,13 +8,19 @@ def _whole_number(text: str, data_type: str) -> str:
     return f"CASE WHEN {number} = trunc({number}) THEN TRY_CAST({number} AS {data_type}) END"
 
 
+def _measure(array: str) -> str:
+    return json_number(f"json_extract(doc, '$.daily.{array}[' || i || ']')")
+
+
 _DOCUMENTS = f"FROM (SELECT *, {whole_object('payload')} AS doc FROM country_docs) WHERE doc IS NOT NULL"
-_POPULATION = _whole_number("doc->>'$.population'", "BIGINT")
+_POPULATION = _whole_number(json_number("doc->'$.population'"), "BIGINT")
+_NAME, _CAPITAL = json_text("doc->'$.name.common'"), json_text("doc->'$.capital[0]'")
+_AREA = json_number("doc->'$.area'")
 
 _FLAT_COUNTRIES = f"""
-    SELECT doc_no, coalesce(doc->>'$.name.common', 'Unknown') AS country_name, doc->>'$.capital[0]' AS capital,
+    SELECT doc_no, coalesce({_NAME}, 'Unknown') AS country_name, {_CAPITAL} AS capital,
            coalesce({_POPULATION}, 0) AS population,
-           coalesce(TRY_CAST(trunc(TRY_CAST(doc->>'$.area' AS DECIMAL(38,18))) AS BIGINT), 0) AS area_km2,
+           coalesce(TRY_CAST(trunc(TRY_CAST({_AREA} AS DECIMAL(38,18))) AS BIGINT), 0) AS area_km2,
            upper(world_region[1]) || lower(world_region[2:]) AS continent
     FROM ({_DOCUMENTS})"""
 
@@ -35,15 +36,15 @@ DENSEST_COUNTRIES = f"""
 
 CLEAN_COUNTRIES = f"""
     WITH latest AS (
-        SELECT DISTINCT ON (country_code) doc->>'$.cca3' AS country_code, doc
+        SELECT DISTINCT ON (country_code) {json_text("doc->'$.cca3'")} AS country_code, doc
         FROM ({_DOCUMENTS}) WHERE country_code IS NOT NULL ORDER BY doc_no DESC)
-    SELECT country_code, {proper_name("(doc->>'$.name.common')")} AS country_name,
-           {proper_name("(doc->>'$.capital[0]')")} AS capital,
-           TRY_CAST(doc->>'$.latlng[0]' AS DECIMAL(7,4)) AS latitude,
-           TRY_CAST(doc->>'$.latlng[1]' AS DECIMAL(7,4)) AS longitude,
-           {_POPULATION} AS population, TRY_CAST(doc->>'$.area' AS DECIMAL(12,2)) AS area_km2,
+    SELECT country_code, {proper_name(_NAME)} AS country_name,
+           {proper_name(_CAPITAL)} AS capital,
+           TRY_CAST({json_number("doc->'$.latlng[0]'")} AS DECIMAL(7,4)) AS latitude,
+           TRY_CAST({json_number("doc->'$.latlng[1]'")} AS DECIMAL(7,4)) AS longitude,
+           {_POPULATION} AS population, TRY_CAST({_AREA} AS DECIMAL(12,2)) AS area_km2,
            coalesce(upper(trim(json_keys(doc, '$.currencies')[1], ' ')), '') AS currency_code,
-           coalesce(trim(json_extract(doc, '$.currencies.*')[1]->>'$.name', ' '), '') AS currency_name
+           coalesce(trim({json_text("json_extract(doc, '$.currencies.*')[1]->'$.name'")}, ' '), '') AS currency_name
     FROM latest"""
 
 _ANSWERS = f"""
@@ -58,10 +59,10 @@ STAGED_WEATHER = rf"""
         FROM elements)
     SELECT DISTINCT ON (country_code, city_name, day) country_code, city_name, day AS observation_date,
            first_value(latitude) OVER town_day AS latitude, first_value(longitude) OVER town_day AS longitude,
-           TRY_CAST(doc->>('$.daily.temperature_2m_max[' || i || ']') AS DECIMAL(5,1)) AS temp_max_c,
-           TRY_CAST(doc->>('$.daily.temperature_2m_min[' || i || ']') AS DECIMAL(5,1)) AS temp_min_c,
-           TRY_CAST(doc->>('$.daily.precipitation_sum[' || i || ']') AS DECIMAL(7,1)) AS precipitation_mm,
-           TRY_CAST(doc->>('$.daily.wind_speed_10m_max[' || i || ']') AS DECIMAL(5,1)) AS wind_speed_max_kmh
+           TRY_CAST({_measure("temperature_2m_max")} AS DECIMAL(5,1)) AS temp_max_c,
+           TRY_CAST({_measure("temperature_2m_min")} AS DECIMAL(5,1)) AS temp_min_c,
+           TRY_CAST({_measure("precipitation_sum")} AS DECIMAL(7,1)) AS precipitation_mm,
+           TRY_CAST({_measure("wind_speed_10m_max")} AS DECIMAL(5,1)) AS wind_speed_max_kmh
     FROM readings WHERE day IS NOT NULL
     WINDOW town_day AS (PARTITION BY country_code, city_name, day ORDER BY response_id, i)
     ORDER BY response_id DESC, i DESC"""
@@ -96,7 +97,7 @@ POSITION_WEATHER = f"""
     weather AS (
         SELECT DISTINCT ON (latitude, longitude) latitude, longitude, doc
         FROM ({_ANSWERS}) WHERE endpoint = 'current' ORDER BY response_id DESC)
-    SELECT observed.*, TRY_CAST(doc->>'$.current.temperature_2m' AS DECIMAL(5,1)) AS temp_c,
-           TRY_CAST(doc->>'$.current.wind_speed_10m' AS DECIMAL(5,1)) AS wind_speed_kmh,
-           {_whole_number("doc->>'$.current.weather_code'", "INTEGER")} AS weather_code
+    SELECT observed.*, TRY_CAST({json_number("doc->'$.current.temperature_2m'")} AS DECIMAL(5,1)) AS temp_c,
+           TRY_CAST({json_number("doc->'$.current.wind_speed_10m'")} AS DECIMAL(5,1)) AS wind_speed_kmh,
+           {_whole_number(json_number("doc->'$.current.weather_code'"), "INTEGER")} AS weather_code
     FROM observed LEFT JOIN weather USING (latitude, longitude)"""

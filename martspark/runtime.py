@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import Any, NamedTuple
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _local_folder_lock = threading.Lock()
+_copies_to_release: ContextVar[list[str] | None] = ContextVar("copies_to_release", default=None)
 
 
 @cache
@@ -69,9 +71,24 @@ def materialize(rows: DataFrame, label: str) -> Materialized:
     path = new_folder(spark, label)
     observed, row_count = counted(rows)
     observed.write.parquet(path)
+    if (copies := _copies_to_release.get()) is not None:
+        copies.append(path)
     return Materialized(spark.read.schema(rows.schema).parquet(path), row_count())
 
 
+@contextmanager
+def releasing_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that :func:`materialize` makes in the block when it ends. Write all results inside it."""
+    copies: list[str] = []
+    outer = _copies_to_release.set(copies)
+    try:
+        yield
+    finally:
+        _copies_to_release.reset(outer)
+        for copy in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), copies):
+            copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(copy, True)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A small table of values from the program, such as a holiday calendar.
 
@@ -88,7 +105,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step is allowed to end before the first failure is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 

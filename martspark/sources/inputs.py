@@ -7,13 +7,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martspark.sources.files import FORMATS_BY_SUFFIX, FileFormat, format_of, read_files
+from martspark.runtime import materialize
+from martspark.sources.files import CSV, FORMATS_BY_SUFFIX, PARQUET, FileFormat, csv_format, format_of, read_files
 from martspark.sources.folders import Folder
 
+# Set to true if no value of a CSV input holds a line break. Many tasks can then read one large file.
+SINGLE_LINE_SETTING = "spark.martspark.csv.singleLine"
+
+USER_RECORD = """
+    login struct<uuid: string, username: string>, person struct<first_name: string, last_name: string>,
+    email string, phone string,
+    address struct<
+        street: struct<house_no: int, street_name: string>,
+        city: string, state: string, country: string, postcode: string>,
+    company_name string, registered string"""
+
 SCHEMAS = {
     "order_feed": """
         delivery_id bigint, fetched_at timestamp_ntz, order_id string, order_date date, store_id string,
         product_id string, quantity int, unit_price_eur decimal(10,2), source_updated_at string""",
+    "order_api_answers": """
+        response_id bigint, request_id bigint, logical_date date, store_id string, fetched_at timestamp_ntz,
+        http_status int, body string""",
     "shop_products": """
         line_no bigint, product_id string, product_name string, category string,
         base_price_eur decimal(10,2)""",
@@ -35,13 +50,8 @@ SCHEMAS = {
         passenger_count string, trip_distance double, fare_amount double, total_amount double,
         payment_type string, pickup_zip int, dropoff_zip int""",
     "fare_corrections": "trip_id bigint, fare_amount double",
-    "user_pulls": """
-        user_id bigint, loaded_at timestamp_ntz, login struct<uuid: string, username: string>,
-        person struct<first_name: string, last_name: string>, email string, phone string,
-        address struct<
-            street: struct<house_no: int, street_name: string>,
-            city: string, state: string, country: string, postcode: string>,
-        company_name string, registered string""",
+    "user_pulls": f"user_id bigint, loaded_at timestamp_ntz, {USER_RECORD}",
+    "erasure_requests": "user_id bigint",
     "post_feed": "post_id bigint, user_id bigint, title string, body string, loaded_at timestamp_ntz",
     "account_states": "email string, account_status string, source_system string, updated_at date",
     "contact_prefs": "email string, newsletter_opt_in boolean, preferred_channel string, updated_at date",
@@ -69,12 +79,16 @@ SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input ``name`` from the file or folder ``<name>.parquet``, or else ``.csv``, ``.jsonl`` or ``.json``."""
+def read_input(spark: SparkSession, data_dir: str, name: str, *, scanned_often: bool = False) -> DataFrame:
+    """Read the input ``name`` from the file or folder ``<name>.parquet``, or else ``.csv``, ``.jsonl`` or ``.json``.
+
+    Text that is ``scanned_often`` is parsed once, into a Parquet copy.
+    """
     folder = Folder(spark, data_dir)
-    for suffix in FORMATS_BY_SUFFIX:
+    for suffix, file_format in FORMATS_BY_SUFFIX.items():
         if folder.holds(f"{name}.{suffix}"):
-            return read_input_file(spark, f"{data_dir}/{name}.{suffix}", name)
+            rows = read_input_file(spark, f"{data_dir}/{name}.{suffix}", name)
+            return materialize(rows, name).rows if scanned_often and file_format is not PARQUET else rows
     raise FileNotFoundError(f"{data_dir} holds no input named {name}.")
 
 
@@ -82,4 +96,10 @@ def read_input_file(
     spark: SparkSession, path: str, name: str, file_format: FileFormat | None = None
 ) -> DataFrame:
     """Read the input ``name`` from CSV, JSON or Parquet at ``path``; by default its suffix tells which."""
-    return read_files(spark, path, SCHEMAS[name], file_format or format_of(path))
+    return read_files(spark, path, SCHEMAS[name], file_format or input_format(spark, format_of(path)))
+
+
+def input_format(spark: SparkSession, file_format: FileFormat) -> FileFormat:
+    """The format as the session's settings have it."""
+    is_single_line = spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true"
+    return csv_format(line_breaks=False) if file_format is CSV and is_single_line else file_format

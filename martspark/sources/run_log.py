@@ -23,7 +23,7 @@ SUCCESS, ERROR, SKIPPED = "success", "error", "skipped"
 
 LOG_SCHEMA = """
     log_id bigint, run_id string, step_name string, logical_date date, attempt_no int, status string,
-    rows_received bigint, rows_loaded bigint, message string,
+    rows_received bigint, rows_loaded bigint, message string, source string,
     started_at timestamp_ntz, finished_at timestamp_ntz"""
 
 
@@ -41,6 +41,7 @@ class LogEntry:
     rows_received: int | None = None
     rows_loaded: int = 0
     message: str | None = None
+    source: str | None = None
     attempt_no: int = 1
     started_at: datetime = field(default_factory=utc_now)
 
@@ -74,9 +75,9 @@ class RunLog:
         self.record([LogEntry(step_name, logical_date, SKIPPED, message=message)])
 
     @contextmanager
-    def step(self, step_name: str, logical_date: Day | None = None) -> Iterator[LogEntry]:
+    def step(self, step_name: str, logical_date: Day | None = None, source: str | None = None) -> Iterator[LogEntry]:
         """Log the block as one step. Set ``rows_loaded`` on the entry; an error is logged and raised."""
-        with self.recording([LogEntry(step_name, logical_date)]) as (entry,):
+        with self.recording([LogEntry(step_name, logical_date, source=source)]) as (entry,):
             yield entry
 
     @contextmanager

@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,11 @@ from martspark.sources.folders import Folder
 Day = date | str
 Notes = Mapping[str, Any]
 
+# What Spark calls the partition of the null value.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+COMPACT = "compact"
+_OLDEST_READABLE = "oldest_readable_version"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -119,24 +125,46 @@ class Table:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the numbered version, by default the current one."""
-        version = self.version(number)
+        version = self.version() if number is None else self._readable(number)
         return self._scan(version, version.folders)
 
+    def read_added(self, after: int | None) -> DataFrame:
+        """The rows in the folders written after the numbered version; all rows for ``None`` or -1."""
+        known = set() if after is None or after < 0 else set(self.version(after).folders)
+        version = self.version()
+        return self._scan(version, [folder for folder in version.folders if folder not in known])
+
+    def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        """The rows of some partitions, named like ``year=2016/month=1``. Other folders are not even listed."""
+        wanted, version = set(partitions), self.version()
+        return self._scan(version, [folder for folder in version.folders if _partition_of(folder) in wanted])
+
     def read_if_exists(self) -> DataFrame | None:
         latest = self.latest()
         return None if latest is None else self._scan(latest, latest.folders)
 
-    def replace(self, rows: DataFrame, operation: str = "write", notes: Notes | None = None) -> Version:
-        """Make ``rows`` the whole table."""
+    def replace(
+        self, rows: DataFrame, operation: str = "write", notes: Notes | None = None, *, retire_earlier: bool = False
+    ) -> Version:
+        """Make ``rows`` the whole table. With ``retire_earlier``, no older version can be read or restored again."""
+        if retire_earlier:
+            notes = {**(notes or {}), _OLDEST_READABLE: self.version_count()}
         return self._load(rows, operation, notes, keeps=lambda folder: False)
 
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[str], operation: str, notes: Notes | None = None
+    ) -> Version:
+        """Drop ``partitions`` and add ``rows`` in one step. The files of all other partitions stay as they are."""
+        dropped = set(partitions)
+        return self._load(rows, operation, notes, keeps=lambda folder: _partition_of(folder) not in dropped)
+
     def append(self, rows: DataFrame, operation: str = "append", notes: Notes | None = None) -> Version:
         """Add rows without touching the stored ones."""
         return self._load(rows, operation, notes, keeps=lambda folder: True)
 
     def restore(self, number: int) -> Version:
         """Bring back an earlier state as a new version. No row is copied and no history is lost."""
-        earlier = replace(self.version(number), number=self.version().number)
+        earlier = replace(self._readable(number), number=self.version().number)
         return self._publish(earlier.followed_by("restore"))
 
     def add_columns(self, columns: str, defaults: Mapping[str, str] | None = None) -> Version:
@@ -162,6 +190,12 @@ class Table:
         ever_used = {folder for version in history for folder in version.folders}
         return [f"{self.path}/{folder}" for folder in sorted(ever_used - used)]
 
+    def _readable(self, number: int) -> Version:
+        version = self.version(number)
+        if number < (self.note(_OLDEST_READABLE) or 0):
+            raise LookupError(f"Version {number} of {self.path} has been retired.")
+        return version
+
     def _read_version(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
@@ -204,7 +238,10 @@ class Table:
         observed, row_count = counted(rows)
         write_files(observed, f"{self.path}/{load}", self.file_format, self.partition_by)
         written = row_count()
-        return ([load] if written else []), written
+        folders = [load] if written else []
+        for _ in self.partition_by:
+            folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder) if "=" in name]
+        return folders, written
 
     def _publish(self, version: Version) -> Version:
         self._folder.add_text(_version_file(version.number), json.dumps(asdict(version)))
@@ -214,7 +251,8 @@ class Table:
 class DailyTable(Table):
     """A table with a folder per value of one date column, whose days can be replaced one by one.
 
-    Days are named by dates or by their ISO text, and are reported as ISO text. The date must not be null.
+    Days are named by dates or by their ISO text, and are reported as ISO text. Rows without a date make up
+    the day ``UNDATED``.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str):
@@ -227,27 +265,36 @@ class DailyTable(Table):
         return sorted({_day_of(folder) for folder in latest.folders}) if latest else []
 
     def days_changed_since(self, number: int | None) -> list[str]:
-        """The days written or emptied after the numbered version; all days for ``None``."""
-        before = [] if number is None else self.version(number).folders
-        return sorted({_day_of(folder) for folder in set(before) ^ set(self.version().folders)})
+        """The days written or emptied after the numbered version; all days for ``None``. Compaction changes none."""
+        if number is None:
+            return self.days()
+        changed: set[str] = set()
+        for before, after in pairwise(map(self._read_version, range(number, self.version_count()))):
+            if after.operation != COMPACT:
+                changed |= set(before.folders) ^ set(after.folders)
+        return sorted(set(map(_day_of, changed)))
 
     def read_days(self, days: Iterable[Day]) -> DataFrame:
         """The rows of some days. The other days' folders are not even listed."""
-        wanted = set(map(str, days))
-        version = self.version()
-        return self._scan(version, [folder for folder in version.folders if _day_of(folder) in wanted])
+        return self.read_partitions(self._partitions(days))
 
-    def replace_days(self, rows: DataFrame, days: Iterable[Day], notes: Notes | None = None) -> Version:
-        """Drop ``days`` and add ``rows`` in one step, so a listed day without new rows ends up empty.
+    def replace_days(
+        self, rows: DataFrame, days: Iterable[Day], notes: Notes | None = None, operation: str = "replace_days"
+    ) -> Version:
+        """Drop ``days`` and add ``rows`` in one step, so a listed day without new rows ends up empty."""
+        return self.replace_partitions(rows, self._partitions(days), operation, notes)
 
-        The files of all other days stay as they are.
-        """
-        dropped = set(map(str, days))
-        return self._load(rows, "replace_days", notes, keeps=lambda folder: _day_of(folder) not in dropped)
+    def revise_days(self, kept: DataFrame, added: DataFrame, days: Iterable[Day]) -> Version:
+        """Replace ``days`` by rows ``kept`` from them, which lie by day already and are not shuffled, and new ones."""
+        rows = kept.unionByName(gathered_by(added, self.day_column))
+        as_they_lie = Table(self.spark, self.path, self.partition_by)
+        return as_they_lie.replace_partitions(rows, self._partitions(days), "replace_days")
+
+    def _partitions(self, days: Iterable[Day]) -> list[str]:
+        return [f"{self.day_column}={day}" for day in days]
 
     def _write(self, rows: DataFrame, load: str) -> tuple[list[str], int]:
-        _, row_count = super()._write(gathered_by(rows, self.day_column), load)
-        return [f"{load}/{name}" for name in self._folder.names(load) if "=" in name], row_count
+        return super()._write(gathered_by(rows, self.day_column), load)
 
 
 def gathered_by(rows: DataFrame, *partition_columns: str) -> DataFrame:
@@ -264,3 +311,7 @@ def _version_file(number: int) -> str:
 
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]

@@ -37,6 +37,14 @@ class Warehouse:
     def daily_table(self, name: str, day_column: str) -> DailyTable:
         return DailyTable(self.spark, self.path(name), day_column)
 
+    def as_stored(self, name: str) -> Table:
+        """An existing table with the layout that it was written in."""
+        version = self.table(name).version()
+        types = [field["type"] for field in version.schema["fields"] if field["name"] in version.partition_by]
+        if types == ["date"]:
+            return self.daily_table(name, *version.partition_by)
+        return self.table(name, version.partition_by)
+
     def refresh(self, name: str, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Replace a table, log the step with its row count and return the rows as stored."""
         table = self.table(name)

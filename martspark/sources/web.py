@@ -51,6 +51,11 @@ class HttpService:
     url: str
     timeout_seconds: float = 30.0
 
+    def __str__(self) -> str:
+        """The address as logs show it, without the query and the login, which may hold a key."""
+        address = urllib.parse.urlsplit(self.url)
+        return f"{address.scheme}://{address.netloc.rpartition('@')[2]}{address.path}"
+
     def __call__(self, request: Mapping[str, Any], attempt_no: int) -> Answer:
         fields = {name: urllib.parse.quote(str(value), safe="") for name, value in request.items()}
         try:
@@ -67,6 +72,7 @@ class FetchPolicy:
     """How hard to try, and how hard to press the service: at most ``tasks`` times ``threads`` calls at once.
 
     ``answer_type`` is ``dict`` for a service that answers with JSON objects and ``list`` for arrays.
+    An object that lacks the ``required_array`` is no answer, although its status may say so.
     """
 
     attempts: int = 3
@@ -74,6 +80,7 @@ class FetchPolicy:
     tasks: int = 4
     threads: int = 8
     answer_type: type = dict
+    required_array: str | None = None
 
     def wait_before(self, attempt_no: int) -> float:
         """No wait before the first attempt, then one that doubles."""
@@ -157,25 +164,28 @@ def _fetch_all(
         answers = pool.map(service, [request for request, _ in waiting], [attempt_no] * len(waiting))
         answered = [(entry, answer) for entry, answer in zip(waiting, answers) if answer is not None]
         for (_, result), (status, body) in answered:
-            outcome = _outcome(status, body, policy.answer_type)
+            outcome = _outcome(status, body, policy)
             result["statuses"].append(status)
             result.update(outcome=outcome, body=body if outcome == SUCCESS else None)
         waiting = [(request, result) for (request, result), _ in answered if result["outcome"] == GAVE_UP]
     return results
 
 
-def _outcome(status: int | None, body: str | None, answer_type: type) -> str:
+def _outcome(status: int | None, body: str | None, policy: FetchPolicy) -> str:
     """The request's outcome if this attempt were its last."""
     if status is None:
         return GAVE_UP
     if 400 <= status < 500 and status != http.HTTPStatus.TOO_MANY_REQUESTS:
         return PERMANENT_ERROR
-    return SUCCESS if status < 400 and _is_whole_json(body, answer_type) else GAVE_UP
+    return SUCCESS if status < 400 and _is_whole_answer(body, policy) else GAVE_UP
 
 
-def _is_whole_json(body: str | None, answer_type: type) -> bool:
+def _is_whole_answer(body: str | None, policy: FetchPolicy) -> bool:
     try:
         # ``int`` refuses NaN and Infinity, which Python would accept but which are not JSON.
-        return isinstance(json.loads(body or "", parse_constant=int, parse_int=str, parse_float=str), answer_type)
+        answer = json.loads(body or "", parse_constant=int, parse_int=str, parse_float=str)
     except (ValueError, RecursionError):
         return False
+    if not isinstance(answer, policy.answer_type):
+        return False
+    return policy.required_array is None or isinstance(answer.get(policy.required_array), list)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martspark.plans.shop.jobs import read_masters
 from martspark.sources.files import FORMATS_BY_SUFFIX
+from martspark.sources.inputs import input_format
 from martspark.sources.warehouse import Warehouse
 from martspark.streaming import orders
 from martspark.streaming.closed_days import publish_closed_days
@@ -33,7 +34,8 @@ def order_stream(
     where it stopped. The master files are read from the data folder.
     """
     runner = StreamRunner(Warehouse(spark, warehouse_dir), interval)
-    deliveries = orders.read_deliveries(spark, inbox, FORMATS_BY_SUFFIX[file_format], files_per_batch)
+    arriving_as = input_format(spark, FORMATS_BY_SUFFIX[file_format])
+    deliveries = orders.read_deliveries(spark, inbox, arriving_as, files_per_batch)
     match task:
         case "land":
             return orders.land_deliveries(runner, deliveries)

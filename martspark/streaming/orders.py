@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martspark.functions.dates import date_of, utc_clock_time, utc_instant
+from martspark.functions.dates import date_of
 from martspark.operators.loading import distinct_days
 from martspark.operators.merging import unseen_rows
 from martspark.plans.shop.loader import ShopLoader
-from martspark.plans.shop.orders import enrich_orders, is_complete
+from martspark.plans.shop.orders import details_of, enrich_orders, is_complete
+from martspark.runtime import materialize
 from martspark.sources.files import PARQUET, FileFormat
 from martspark.sources.inputs import SCHEMAS
+from martspark.sources.tables import DailyTable
 from martspark.streaming.runner import StreamRunner, read_arrivals
 
 ENRICHED_COLUMNS = [
@@ -33,25 +35,33 @@ def land_deliveries(runner: StreamRunner, deliveries: DataFrame) -> DataFrame:
 
 
 def enrich_deliveries(runner: StreamRunner, deliveries: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Append each complete delivery, with its master data and amount, to a table, and return that."""
-    enriched = enrich_orders(deliveries.where(is_complete()), products, stores)
+    """Append each complete delivery, with its master data as of the stream's start, to a table, and return that."""
+    details = {key: materialize(members, key).rows for key, members in details_of(products, stores).items()}
+    enriched = enrich_orders(deliveries.where(is_complete()), details)
     return runner.append_to_files("landing/enriched_deliveries", enriched.select(ENRICHED_COLUMNS))
 
 
-def deduplicate_deliveries(runner: StreamRunner, deliveries: DataFrame) -> DataFrame:
-    """Append each delivery the first time it is seen, however late a replay of it comes.
+def _append_first_sightings(table: DailyTable, batch: DataFrame) -> list[str]:
+    """Append the deliveries that the table lacks, and return the days on which the batch was fetched.
 
     A watermark would have to forget old ids and drop late rows. Instead the table itself is the memory:
     a replay has the same ``fetched_at``, so a batch is compared only with the days it was fetched on.
     """
+    dated = batch.withColumn("fetched_on", date_of("fetched_at"))
+    days = distinct_days(dated, "fetched_on")
+    seen = table.read_days(days) if table.has_rows() else None
+    table.append(unseen_rows(seen, dated, ["delivery_id"], ["fetched_at"]))
+    return days
+
+
+def deduplicate_deliveries(runner: StreamRunner, deliveries: DataFrame) -> DataFrame:
+    """Append each delivery the first time it is seen, however late a replay of it comes."""
     table = runner.warehouse.daily_table("landing/distinct_deliveries", "fetched_on")
 
-    def append_first_sightings(batch: DataFrame, _: int) -> None:
-        dated = batch.withColumn("fetched_on", date_of("fetched_at"))
-        seen = table.read_days(distinct_days(dated, "fetched_on")) if table.has_rows() else None
-        table.append(unseen_rows(seen, dated, ["delivery_id"], ["fetched_at"]))
+    def append(batch: DataFrame, _: int) -> None:
+        _append_first_sightings(table, batch)
 
-    return runner.maintain(table, deliveries, append_first_sightings).drop("fetched_on")
+    return runner.maintain(table, deliveries, append).drop("fetched_on")
 
 
 def keep_sales_current(
@@ -59,7 +69,7 @@ def keep_sales_current(
 ) -> DataFrame:
     """Upsert each batch into the staged orders and rebuild the days it touches, also those an order left."""
     shop = ShopLoader(runner.warehouse)
-    shop.refresh_masters(products, stores)
+    shop.refresh_masters(products, stores, force=True)
 
     def upsert_and_rebuild(batch: DataFrame, _: int) -> None:
         shop.stage_orders(batch)
@@ -68,19 +78,22 @@ def keep_sales_current(
     return runner.maintain(shop.sales, deliveries, upsert_and_rebuild)
 
 
-def count_hourly_deliveries(
-    runner: StreamRunner, deliveries: DataFrame, allowed_delay: str = "30 minutes"
-) -> DataFrame:
-    """Append, per hour of fetching and store, the distinct deliveries and how many of them were incomplete.
+def count_hourly_deliveries(runner: StreamRunner, deliveries: DataFrame) -> DataFrame:
+    """Keep, per hour of fetching and store, the distinct deliveries and how many of them were incomplete.
 
-    This monitor keeps its state in the stream, bounded by a watermark. An hour is written once the feed is
-    ``allowed_delay`` past its end; a delivery that arrives later than that is not counted.
+    Each batch recounts the days that it touches from the first sightings. So every delivery is counted once,
+    however late, early or often it arrives, and the newest hour shows what has come so far.
     """
-    # A watermark needs an instant, and the feed's clock times are UTC.
-    timed = deliveries.withColumn("fetched", utc_instant("fetched_at")).withWatermark("fetched", allowed_delay)
-    # Replays are merged by an aggregation, which unlike dropDuplicates thins them out before the shuffle.
-    delivery = [F.window("fetched", "1 hour"), "delivery_id", "store_id", is_complete().alias("is_complete")]
-    hours = timed.groupBy(delivery).count().groupBy("window", "store_id")
-    counts = hours.agg(F.count("*").alias("deliveries"), F.count_if(~F.col("is_complete")).alias("incomplete"))
-    stream = counts.select(utc_clock_time("window.start").alias("fetch_hour"), "store_id", "deliveries", "incomplete")
-    return runner.append_to_files("analytics/hourly_deliveries", stream)
+    sightings = runner.warehouse.daily_table("landing/delivery_sightings", "fetched_on")
+    hours = runner.warehouse.daily_table("analytics/hourly_deliveries", "fetched_on")
+    hour = F.expr("timestampadd(HOUR, hour(fetched_at), cast(fetched_on AS timestamp_ntz)) AS fetch_hour")
+
+    def recount(batch: DataFrame, _: int) -> None:
+        narrow = batch.select("delivery_id", "fetched_at", "store_id", is_complete().alias("is_complete"))
+        days = _append_first_sightings(sightings, narrow)
+        counts = sightings.read_days(days).groupBy("fetched_on", hour, "store_id").agg(
+            F.count("*").alias("deliveries"), F.count_if(~F.col("is_complete")).alias("incomplete")
+        )
+        hours.replace_days(counts, days)
+
+    return runner.maintain(hours, deliveries, recount).drop("fetched_on")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from martspark.runtime import literal_table
+from martspark.runtime import literal_table, releasing_copies
 from martspark.sources.files import PARQUET, FileFormat
 from martspark.sources.tables import Notes, Table
 from martspark.sources.warehouse import Warehouse
@@ -50,7 +50,13 @@ class StreamRunner:
         After a crash the last batch is handed over again. If nothing has arrived yet, an empty batch with a
         negative number creates the table.
         """
-        self._run(table.path.removeprefix(f"{self.warehouse.root}/"), stream.writeStream.foreachBatch(process))
+
+        def process_and_release(batch: DataFrame, batch_id: int) -> None:
+            with releasing_copies(table.spark):
+                process(batch, batch_id)
+
+        name = table.path.removeprefix(f"{self.warehouse.root}/")
+        self._run(name, stream.writeStream.foreachBatch(process_and_release))
         if not table.exists():
             process(literal_table(table.spark, [], stream.schema), -1)
         return table.read()

@@ -215,11 +215,12 @@ def _people(draw: _Drawer) -> dict[str, list[Record]]:
     entry = {"email": [*EMAILS, "stranger@x.example"], "updated_at": SHOP_DAYS[:2]}
     states = entry | {"account_status": CITIES, "source_system": CITIES}
     prefs = entry | {"newsletter_opt_in": [True, False], "preferred_channel": TEXTS}
+    closed = [{"email": email, "account_status": "closed"} for email in (" B@x.example", "link30@x.example", " ")]
     event = {"user_id": [1, 2, 3], "event_type": CITIES, "ts": LOAD_TIMES}
     return {
         "user_pulls": draw.with_copies([pull() for _ in range(200)], "user_id", "loaded_at"),
         "post_feed": draw.with_copies([post() for _ in range(220)], "post_id", "loaded_at"),
-        "account_states": [draw.fields(0.25, **states) for _ in range(22)],
+        "account_states": [draw.fields(0.25, **states) for _ in range(22)] + closed,
         "contact_prefs": [*(draw.fields(0.25, **prefs) for _ in range(22)), {}] * 2,
         "events": [{"event_id": draw.one_of(range(30)), **draw.fields(0.2, **event)} for _ in range(80)],
     }
@@ -293,6 +294,35 @@ def _trips(draw: _Drawer) -> dict[str, list[Record]]:
     return {"taxi_trips": draw.with_repeats(draw.numbered("trip_id", 400, lambda: draw.fields(**trip)), "trip_id")}
 
 
+def _order_api(draw: _Drawer) -> dict[str, list[Record]]:
+    def order() -> Any:
+        numbers = [*JSON_NUMBERS, "2", "-2.999", "+1.005", "1e2", " 1", 2**31]
+        fields = draw.fields(
+            order_id=["W-1", "W-1", "w-1", "W-2", "W-3", "", 4, {"id": "W-1"}],
+            store_id=[*STORE_IDS, 1],
+            product_id=[*TEXTS, ["ART-1"]],
+            quantity=numbers,
+            unit_price_eur=numbers,
+            source_updated_at=[*INSTANTS, False],
+        )
+        return draw.one_of([fields] * 6 + [{"extra": 1}, None, "W-1", [fields]])
+
+    def answer() -> Record:
+        orders = draw.one_of([[order() for _ in range(draw.one_of(range(4)))]] * 5 + [None, {}, "none", order()])
+        asked = draw.fields(
+            0.0, request_id=range(70), logical_date=SHOP_DAYS[:4], store_id=STORE_IDS[:3], fetched_at=LOAD_TIMES
+        )
+        status = draw.maybe([200] * 9 + [302, 404, 429, 503])
+        return {**asked, "http_status": status, "body": draw.document(orders=orders, is_final=True)}
+
+    return {"order_api_answers": draw.numbered("response_id", 200, answer)}
+
+
+def _loyalty(draw: _Drawer) -> dict[str, list[Record]]:
+    entry = {"email": EMAILS, "loyalty_tier": TEXTS[:8], "risk_level": CITIES, "snapshot_date": SHOP_DAYS[:2]}
+    return {"loyalty_snapshot": [draw.fields(0.25, **entry) for _ in range(25)] * 2}
+
+
 def write_inputs(folder: Path, tables: dict[str, list[Record]]) -> str:
     """Write every raw input to the folder, empty unless ``tables`` has records for it."""
     for name, ddl in SCHEMAS.items():
@@ -303,4 +333,5 @@ def write_inputs(folder: Path, tables: dict[str, list[Record]]) -> str:
 
 def awkward_tables(seed: int) -> dict[str, list[Record]]:
     draw = _Drawer(seed)
-    return _shop(draw) | _retail(draw) | _people(draw) | _weather(draw) | _trips(draw)
+    tables = _shop(draw) | _retail(draw) | _people(draw) | _weather(draw) | _trips(draw)
+    return tables | _order_api(draw) | _loyalty(draw)

@@ -1,12 +1,15 @@
 """The broken documents here are made up."""
 
-from martspark.functions.documents import first_entry, parse_object, truncated_number, whole_number
+from pyspark.sql import functions as F
+
+from martspark.functions.documents import first_entry, number_in, parse_object, text_in, truncated_number, whole_number
 
 
 def test_only_one_whole_object_is_a_document(outcomes):
     whole = ["{}", ' {"a": 1}\n', '{"a": {"unexpected": []}}']
     broken = ['{"a": 1', '{"a": {"b": 1}', '{"a": 1} x', "{}{}", "{'a': 1}", '{"a": NaN}', "[{}]", "null", "", None]
     broken += ['{"a": 1}}', '{"a": 1}} x', '{"a": 1}, "b": 2', '{"a": 1}]', '{"a": 1}, {"a": 2}', "{},{}]"]
+    broken += ['{"a": 1},null] junk', '{"a": 1},{"_seal": 0}]']
     expected = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
     assert outcomes(parse_object("x", "a: string").isNotNull(), expected) == expected
 
@@ -29,3 +32,16 @@ def test_whole_numbers_have_no_fraction_and_fit(outcomes):
 def test_truncation_goes_towards_zero(outcomes):
     expected = {"0.99": 0, "-1.99": -1, "1e30": None}
     assert outcomes(truncated_number("x"), expected) == expected
+
+
+def test_a_leaf_counts_only_as_its_own_kind(outcomes):
+    leaf = parse_object("x", "a: variant")["a"]
+    kinds = F.struct(text_in(leaf), number_in(leaf), number_in(leaf, quoted=True))
+    expected = {
+        '{"a": "T"}': ("T", None, None),
+        '{"a": "12.5"}': ("12.5", None, "12.5"),
+        '{"a": "1e2"}': ("1e2", None, None),
+        '{"a": 12.5}': (None, "12.5", "12.5"),
+        **dict.fromkeys(['{"a": ["T"]}', '{"a": {"x": 1}}', '{"a": true}', '{"a": null}', "{}"], (None, None, None)),
+    }
+    assert outcomes(kinds, expected) == expected

@@ -5,8 +5,10 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martspark.catalog import Job, all_jobs
@@ -37,3 +39,18 @@ def jobs_on_raw_inputs_alone() -> set[str]:
         return [name for name, given in inspect.signature(job).parameters.items() if given.default is given.empty]
 
     return {name for name, job in all_jobs().items() if required(job) == ["spark", "data_dir"]}
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's jobs write to shuffles, by the session's own task metrics."""
+    context = spark.sparkContext
+    group = uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

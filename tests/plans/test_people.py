@@ -3,8 +3,13 @@
 import json
 from datetime import date, datetime
 
-from martspark.plans.people import activity, posts, privacy, profiles
-from tests.helpers import rows_of
+import pytest
+
+from martspark.plans.people import activity, erasure, mart_tests, posts, privacy, profiles
+from martspark.plans.people.users import users_ingest
+from martspark.sources.inputs import read_input
+from martspark.sources.tables import Table
+from tests.helpers import breaking, rows_of
 
 USERS = "user_id long, user_key string"
 POSTS = "user_id long, body_length int, loaded_at timestamp_ntz"
@@ -46,9 +51,10 @@ def test_key_reconciliation_logs_three_counts_per_source(spark, inputs, warehous
 def test_one_batch_of_posts_can_be_loaded_and_only_new_rows_are_logged(spark, inputs, warehouse):
     loads = [(1, datetime(2026, 2, 1)), (1, march(2)), (2, march(2))]
     data_dir = inputs(post_feed=[{"post_id": post_id, "user_id": 1, "loaded_at": at} for post_id, at in loads])
-    assert posts.posts_ingest(spark, data_dir, warehouse.root, batch_no=1).count() == 1
+    assert posts.posts_ingest(spark, data_dir, warehouse.root, before=march(1)).count() == 1
     assert posts.posts_ingest(spark, data_dir, warehouse.root).count() == 2
-    assert [entry.rows_loaded for entry in warehouse.log.read().orderBy("log_id").collect()] == [1, 0, 1]
+    assert posts.posts_ingest(spark, data_dir, warehouse.root, since=march(1)).count() == 2
+    assert [entry.rows_loaded for entry in warehouse.log.read().orderBy("log_id").collect()] == [1, 1, 0]
 
 
 def test_the_summary_keeps_earlier_posts_even_of_users_who_become_known_later(warehouse, frame):
@@ -86,3 +92,46 @@ def test_each_model_test_publishes_as_many_violations_as_it_counts(spark, awkwar
 def test_the_masked_view_exposes_only_columns_with_a_policy(spark, awkward_dir):
     privacy.masked_user_view(spark, awkward_dir)
     assert spark.table("masked_users").columns == list(privacy.USER_MASKS)
+
+
+@pytest.mark.parametrize(("job", "source"), [(users_ingest, "user_pulls"), (posts.posts_ingest, "post_feed")])
+def test_a_missing_source_is_logged_by_name(spark, warehouse, tmp_path, job, source):
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path), warehouse.root)
+    assert rows_of(warehouse.log.read(), "status", "source") == [("error", f"{tmp_path}/{source}")]
+
+
+def test_key_tests_count_shared_keys_once_and_orphans_each(spark, inputs):
+    pulls = [{"user_id": number, "loaded_at": march(1), "login": {"uuid": "shared"}} for number in (1, 2, 3)]
+    orphans = [{"post_id": number, "user_id": 9, "loaded_at": march(1)} for number in (1, 2)]
+    results = mart_tests.post_mart_key_tests(spark, inputs(user_pulls=pulls, post_feed=orphans))
+    assert rows_of(results.where("NOT passed")) == [
+        ("post_facts", "user_key", "not_null", 2, 2, False),
+        ("user_dimension", "user_key", "unique", 3, 1, False),
+        ("user_summary", "user_key", "unique", 3, 1, False),
+    ]
+    assert rows_of(spark.table("failed_post_facts_user_key_not_null"), "post_id") == [(1,), (2,)]
+
+
+def test_an_erasure_covers_old_addresses_survives_a_stop_and_retires_versions(spark, inputs, warehouse, monkeypatch):
+    pulls = [(1, 1, "old@x.example"), (1, 2, "new@x.example"), (2, 1, "old@x.example"), (2, 2, "other@x.example")]
+    data_dir = inputs(
+        user_pulls=[{"user_id": user, "loaded_at": march(day), "email": email} for user, day, email in pulls],
+        post_feed=[{"post_id": user, "user_id": user} for user in (1, 1, 2)],
+        account_states=[{"email": email} for email in (" OLD@x.example", "other@x.example", None)],
+    )
+    warehouse.refresh_all({f"raw/{name}": read_input(spark, data_dir, name) for name in erasure.USER_TABLES})
+    requests, replace = spark.range(1, 2).toDF("user_id"), Table.replace
+
+    def stop_at_the_states(table, rows, *arguments, **options):
+        return replace(table, breaking(rows) if table.path.endswith("states") else rows, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broken on purpose"):
+        patch.setattr(Table, "replace", stop_at_the_states)
+        erasure.erase_users(warehouse, requests)
+    assert rows_of(erasure.erase_users(warehouse, requests).where("rows_before > 0")) == [
+        ("account_states", 3, 1, 2), ("post_feed", 1, 0, 1), ("user_pulls", 4, 2, 2),
+    ]
+    for bring_back in (warehouse.table("raw/user_pulls").read, warehouse.table("raw/post_feed").restore):
+        with pytest.raises(LookupError, match="retired"):
+            bring_back(0)

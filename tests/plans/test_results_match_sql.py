@@ -1,19 +1,24 @@
 """Every job with an exact result gives what its independent SQL statement gives."""
 
+from datetime import date, datetime
+
 import pytest
 
 from martspark.plans.monitoring import reports as monitoring
 from martspark.plans.monitoring import sql as monitoring_sql
-from martspark.plans.people import activity, posts, privacy, profiles, users
+from martspark.plans.people import activity, mart_tests, posts, privacy, profiles, users
 from martspark.plans.people import sql as people_sql
 from martspark.plans.retail import customers, exchange, normalized, operational, quality, reports, stars
 from martspark.plans.retail import sql as retail_sql
 from martspark.plans.shop import jobs as shop
 from martspark.plans.shop import sql as shop_sql
+from martspark.plans.shop import withdrawals
+from martspark.plans.shop.loader import ShopLoader
 from martspark.plans.trips import fares, layers, layout, screening, zones
 from martspark.plans.trips import sql as trips_sql
 from martspark.plans.weather import countries, daily, positions
 from martspark.plans.weather import sql as weather_sql
+from martspark.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql
 from tests.helpers import jobs_on_raw_inputs_alone
 
@@ -22,7 +27,6 @@ STATEMENTS = {
     shop.shop_dimensions_refresh: shop_sql.MASTER_MEMBERS,
     shop.orders_staging_upsert: shop_sql.STAGED_ORDERS,
     shop.daily_sales_scheduled_catch_up: shop_sql.CAUGHT_UP_DAYS,
-    shop.daily_sales_backfill: shop_sql.BACKFILLED_SALES,
     shop.orders_audited_daily_load: shop_sql.DAILY_LOAD_LOG,
     shop.daily_sales_quality_gate: shop_sql.GATED_DAYS,
     shop.daily_sales_stale_days: shop_sql.STALE_DAYS,
@@ -30,6 +34,8 @@ STATEMENTS = {
     shop.orders_restore_as_of: shop_sql.RESTORED_ORDERS,
     shop.order_change_history: shop_sql.ORDER_CHANGES_PER_DAY,
     shop.order_orphan_keys: shop_sql.ORPHAN_KEYS,
+    shop.warehouse_row_counts: shop_sql.STORED_ROW_COUNTS,
+    withdrawals.withdrawn_orders_sync: shop_sql.LISTED_ORDERS,
     stars.retail_star_load: retail_sql.SALES_FACTS,
     stars.campaign_star_load: retail_sql.CAMPAIGN_FACTS,
     stars.customer_product_star_load: retail_sql.SEGMENT_CATEGORY_SALES,
@@ -76,6 +82,8 @@ STATEMENTS = {
     activity.user_activity_report: people_sql.USER_ACTIVITY,
     privacy.personal_data_scan: people_sql.PERSONAL_DATA_COUNTS,
     privacy.masked_user_view: people_sql.MASKED_USERS,
+    profiles.user_loyalty_profile: people_sql.LOYALTY_PROFILES,
+    mart_tests.post_mart_key_tests: people_sql.MART_KEY_TESTS,
     countries.country_table_refresh: weather_sql.NUMBERED_COUNTRIES,
     countries.country_density_ranking: weather_sql.DENSEST_COUNTRIES,
     countries.country_metadata_load: weather_sql.CLEAN_COUNTRIES,
@@ -109,17 +117,53 @@ STATEMENTS = {
     monitoring.audit_trail_summary: monitoring_sql.AUDIT_SUMMARY,
 }
 
+# These jobs get their input in two loads, so that the second has to merge into what the first stored.
+SECOND_LOAD_FROM = {
+    shop.orders_staging_upsert: datetime(2026, 4, 1),
+    withdrawals.withdrawn_orders_sync: datetime(2026, 3, 15),
+    customers.customer_dimension_incremental: date(2026, 1, 1),
+    customers.customer_history_load: date(2026, 1, 1),
+    customers.customer_previous_city: date(2026, 1, 1),
+    users.users_ingest: datetime(2026, 3, 1),
+    users.user_address_snapshot: datetime(2026, 3, 1),
+    posts.posts_ingest: datetime(2026, 3, 1),
+    activity.user_post_summary_incremental: datetime(2026, 3, 1),
+    activity.post_activity_daily_incremental: datetime(2026, 3, 15, 12),
+    daily.weather_staging_upsert: datetime(2026, 3, 15),
+}
+
+
+def run(job, spark, data_dir):
+    if job is monitoring.source_freshness:
+        return job(spark, data_dir, now=datetime(2026, 4, 9, 18))
+    if job not in SECOND_LOAD_FROM:
+        return job(spark, data_dir)
+    warehouse_dir, split = Warehouse(spark).root, SECOND_LOAD_FROM[job]
+    job(spark, data_dir, warehouse_dir, before=split)
+    return job(spark, data_dir, warehouse_dir, **({} if job.__module__ == activity.__name__ else {"since": split}))
+
+
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
 @each_job
 def test_on_sample_inputs(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+    assert_matches_sql(run(job, spark, sample_dir), STATEMENTS[job], sample_dir)
 
 
 @each_job
 def test_on_awkward_inputs_with_hot_groups_sliced(spark, awkward_dir, tiny_slices, job):
-    assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+    assert_matches_sql(run(job, spark, awkward_dir), STATEMENTS[job], awkward_dir)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_a_backfill_of_an_outdated_table(spark, warehouse, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    published = shop.read_feed(spark, data_dir).where("fetched_at < TIMESTAMP_NTZ '2026-04-01'")
+    ShopLoader(warehouse).load(published, *shop.read_masters(spark, data_dir))
+    days = {"first_day": date(2026, 3, 25), "last_day": date(2026, 4, 3)}
+    sales = shop.daily_sales_backfill(spark, data_dir, warehouse.root, **days)
+    assert_matches_sql(sales, shop_sql.BACKFILLED_SALES, data_dir)
 
 
 def test_only_estimates_have_no_statement():

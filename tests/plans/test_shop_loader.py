@@ -1,9 +1,12 @@
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 import pytest
+from pyspark.sql.types import StructType
 
 from martspark.plans.shop import jobs, orders
 from martspark.plans.shop.loader import BUILD_SALES, ENRICHED_ORDERS_VIEW, ShopLoader, SourceCalendar
+from martspark.plans.shop.withdrawals import withdrawn_orders_sync
 from martspark.sources.inputs import SCHEMAS
 from martspark.sources.tables import DailyTable
 from martspark.sources.warehouse import Warehouse
@@ -151,3 +154,47 @@ def test_a_moved_order_makes_both_days_stale_and_a_redelivery_none(feed):
     deliveries = feed(delivery(1, "a", 1), delivery(2, "b", 3), delivery(3, "a", 2, 4), delivery(4, "b", 3))
     changes = orders.sales_changes(deliveries, was_published=deliveries.delivery_id <= 2)
     assert rows_of(changes) == [(march(1), 1, -1, -2), (march(2), 1, 1, 8)]
+
+
+def shop_inputs(inputs, deliveries, products):
+    tables = {"order_feed": deliveries, "shop_products": products, "shop_stores": STORES}
+    fields = {name: StructType.fromDDL(SCHEMAS[name]).names for name in tables}
+    return inputs(**{name: [dict(zip(fields[name], row)) for row in rows] for name, rows in tables.items()})
+
+
+def test_a_product_that_is_listed_or_renamed_later_is_relabelled(spark, inputs, warehouse):
+    renamed = [(1, "p", "Wok", "Kitchen", None)]
+    for products, label in [([], "Unknown product"), (PRODUCTS, "Pan"), (renamed, "Wok"), (renamed, "Wok")]:
+        data_dir = shop_inputs(inputs, [delivery(1, "a", 1)], products)
+        assert rows_of(jobs.daily_product_sales_load(spark, data_dir, warehouse.root), "product_name") == [(label,)]
+    assert ShopLoader(warehouse).sales.days_changed_since(2) == []
+
+
+def test_the_gate_releases_a_day_once_its_product_is_listed(spark, inputs, warehouse):
+    other = [(1, "Q", "Quilt", None, None)]
+    for products, keep_masters, published in [(other, False, False), (PRODUCTS, True, False), (PRODUCTS, False, True)]:
+        data_dir = shop_inputs(inputs, [delivery(1, "a", 1)], products)
+        verdicts = jobs.daily_sales_quality_gate(spark, data_dir, warehouse.root, keep_masters=keep_masters)
+        assert rows_of(verdicts, "published") == [(published,)]
+
+
+def test_stored_rows_are_counted_on_their_current_day_without_a_change(spark, shop, warehouse, feed, masters):
+    shop.load(feed(delivery(1, "a", 1), delivery(2, "a", 2), delivery(3, "b", 2)), *masters)
+    entries = shop.log.read().count()
+    assert rows_of(jobs.stored_row_counts(spark, warehouse.root)) == [
+        ("daily_sales", march(2), 1), ("orders", march(2), 2), ("products", None, 1), ("stores", None, 1),
+    ]
+    assert shop.log.read().count() == entries
+
+
+def test_an_order_is_withdrawn_by_the_next_listing_until_it_returns(spark, inputs, warehouse):
+    bodies = ['[{"order_id": "a"}, {"order_id": "b"}]', "null", "[]", '[{"order_id": "a"}]']
+    times = [datetime(2026, 3, day) for day in (1, 2, 3, 4)]
+    asked = {"logical_date": march(1), "store_id": "S", "http_status": 200, "response_id": 1}
+    answers = [{**asked, "fetched_at": time, "body": f'{{"orders": {body}}}'} for time, body in zip(times, bodies)]
+    sync = partial(withdrawn_orders_sync, spark, inputs(order_api_answers=answers), warehouse.root)
+    assert rows_of(sync(before=times[2]), "withdrawn_at") == [(None,), (None,)]
+    assert rows_of(sync(since=times[2], before=times[3]), "withdrawn_at") == [(times[2],), (times[2],)]
+    assert rows_of(sync(since=times[3]), "order_id", "first_seen_at", "last_seen_at", "withdrawn_at") == [
+        ("a", times[0], times[3], None), ("b", times[0], times[0], times[2]),
+    ]

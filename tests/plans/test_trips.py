@@ -2,14 +2,20 @@ import math
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from martspark.functions.numbers import exact_mean
+from martspark.operators.regression import fit_median_line
 from martspark.plans.trips import corrections, fares, layers, layout, screening, zones
 from martspark.plans.trips.raw import read_trips
+from martspark.sources.inputs import SCHEMAS
+from martspark.sources.tables import UNDATED
 from tests.helpers import rows_of
 
 
@@ -129,3 +135,38 @@ def test_predictions_are_finite_and_ignore_the_scored_trips_own_fares(spark, awk
     )
     assert before and before == after
     assert all(math.isfinite(expected) for _, expected in before)
+
+
+def test_lost_rows_are_counted_from_bronze_as_it_is_after_a_restore_or_an_append(warehouse, frame):
+    start, end = datetime(2016, 1, 1, 8), datetime(2016, 1, 1, 9)
+    trips = frame([(1, start, end, "1", 1.0, fare, 5.0, "1", 1, 1) for fare in (5.0, 6.0, 0.0)], SCHEMAS["taxi_trips"])
+    bronze = layers.refresh_bronze(warehouse, trips)
+    for change in (lambda: bronze.restore(0), lambda: bronze.append(bronze.read())):
+        change()
+        layers.refresh_silver(warehouse)
+    entries = warehouse.log.read().where(f"step_name = 'refresh {layers.SILVER}'")
+    assert rows_of(entries, "rows_received", "rows_loaded") == [(3, 2), (6, 4)]
+
+
+def test_a_merge_leaves_the_files_of_other_days_alone(warehouse, frame):
+    records = [(day, datetime(2016, 1, day), 9.0) for day in (1, 2)]
+    schema = "trip_id long, tpep_pickup_datetime timestamp_ntz, fare_amount double"
+    bronze = layers.refresh_bronze(warehouse, frame(records, schema))
+    fixes = frame([(2, 4.0), (3, 5.0)], SCHEMAS["fare_corrections"])
+    corrections.merge_fare_corrections(warehouse.as_stored(layers.BRONZE), fixes)
+    assert bronze.days_changed_since(0) == ["2016-01-02", UNDATED]
+    corrections.merge_fare_corrections(bronze, fixes)
+    assert rows_of(bronze.read(), "trip_id", "fare_amount") == [(1, 9.0), (2, 4.0), (3, 5.0)]
+
+
+def test_a_converted_mean_is_rounded_once(frame):
+    miles = frame([(Decimal("133.94"),)], "miles decimal(28,2)")
+    assert miles.agg(exact_mean("miles", 18, 2, Decimal("1.60934"))).first()[0] == Decimal("215.55")
+
+
+def test_the_fare_line_learns_from_long_trips_but_is_not_tilted_by_runaways(frame):
+    short, long, runaways = [(1.0, 5.0)] * 90, [(20.0, 62.0)] * 8, [(1e4, 5.0), (1.7e308, 7.0)]
+    trips = frame(short + long + runaways, "miles double, fare double")
+    model = fit_median_line(trips, ["miles"], "fare")
+    assert (model.intercept, model.slopes["miles"]) == pytest.approx((2.0, 3.0), abs=0.01)
+    assert all(math.isfinite(expected) for (expected,) in trips.select(model.predict()).collect())

@@ -1,7 +1,13 @@
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
 from martspark.plans.monitoring.reports import warehouse_step_health
 from martspark.plans.upkeep import tables
+from martspark.runtime import session_setting
+from martspark.sources.inputs import SCHEMAS, SINGLE_LINE_SETTING, read_input
+from martspark.sources.tables import UNDATED
 from tests.helpers import rows_of
 
 
@@ -17,12 +23,44 @@ def test_a_daily_table_can_be_read_and_restored_by_its_name_alone(spark, warehou
     assert rows_of(versions, "version_no", "operation") == [(0, "write"), (1, "replace_days"), (2, "restore")]
 
 
-def test_compactions_and_their_refusals_show_in_the_warehouses_health(spark, warehouse):
+def test_compactions_and_their_failures_show_in_the_warehouses_health(spark, warehouse):
     warehouse.table("flat").append(spark.range(40, numPartitions=8))
-    warehouse.table("split", partition_by=["part"]).append(spark.range(4).selectExpr("id", "id % 2 AS part"))
     assert len(tables.table_compaction(spark, warehouse.root, table="flat", cluster_by=["id"]).inputFiles()) == 1
-    with pytest.raises(ValueError, match="is partitioned"):
-        tables.table_compaction(spark, warehouse.root, table="split", cluster_by=["id"])
+    with pytest.raises(LookupError, match="no version"):
+        tables.table_compaction(spark, warehouse.root, table="gone", cluster_by=["id"])
     health = rows_of(warehouse_step_health(spark, warehouse.root), "step_name", "last_status", "last_rows_loaded")
-    assert health == [("compact flat", "success", 40), ("compact split", "error", 0)]
+    assert health == [("compact flat", "success", 40), ("compact gone", "error", 0)]
     assert ("Files before: 8; after: 1.",) in rows_of(warehouse.log.read(), "message")
+
+
+def test_only_loose_days_are_compacted_and_rows_and_notes_stay(spark, warehouse):
+    table = warehouse.daily_table("days", "day")
+    table.append(spark.range(1).selectExpr("id", "DATE '2026-03-01' AS day"), notes={"bookmark": 7})
+    day = "CASE WHEN id = 0 THEN NULL WHEN id = 1 THEN DATE '2026-03-02' ELSE DATE '2026-03-03' END AS day"
+    for _ in range(3):
+        table.append(spark.range(14).selectExpr("id", day))
+    rows, untouched = rows_of(table.read()), table.read_days(["2026-03-01"]).inputFiles()
+    for _ in range(2):
+        assert rows_of(tables.table_compaction(spark, warehouse.root, table="days", rows_per_file=10)) == rows
+    assert table.version().number == 4 and table.note("bookmark") == 7 and table.days_changed_since(3) == []
+    assert table.read_days(["2026-03-01"]).inputFiles() == untouched
+    files = {day: len(table.read_days([day]).inputFiles()) for day in table.days()}
+    assert files["2026-03-02"] == files[UNDATED] == 1 and 4 <= files["2026-03-03"] <= 8
+    assert max(rows_of(table.read().groupBy(F.input_file_name()).count(), "count")) <= (10,)
+
+
+def test_a_table_with_two_partition_columns_and_odd_values_is_compacted(spark, warehouse):
+    rows = spark.range(24, numPartitions=3).selectExpr("id", "id % 2 AS part", "if(id % 4 < 2, 'a+b c/%', NULL) AS tag")
+    warehouse.table("split", partition_by=["part", "tag"]).append(rows)
+    compacted = tables.table_compaction(spark, warehouse.root, table="split")
+    assert rows_of(compacted) == rows_of(rows) and len(compacted.inputFiles()) == 4
+
+
+def test_one_large_csv_file_is_read_by_many_tasks_only_when_declared_single_line(spark, warehouse, tmp_path):
+    (tmp_path / "region.csv").write_text("r_regionkey,r_name\n" + "".join(f"{key},Zone\n" for key in range(2000)))
+    load = partial(tables.csv_load, spark, warehouse.root, source=f"{tmp_path}/region.csv", schema=SCHEMAS["region"])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        whole, split = load(table="whole"), load(table="split", single_line=True)
+        with session_setting(spark, SINGLE_LINE_SETTING, "true"):
+            assert read_input(spark, str(tmp_path), "region").rdd.getNumPartitions() == 5
+    assert (len(whole.inputFiles()), len(split.inputFiles())) == (1, 5) and rows_of(whole) == rows_of(split)

@@ -88,3 +88,14 @@ def test_a_position_gets_the_last_whole_answer_for_its_rounded_place(spark, inpu
     ]
     observed = positions.position_weather_load(spark, inputs(api_responses=responses))
     assert rows_of(observed) == [(datetime(1970, 1, 1, 0, 1), Decimal("12.3457"), -180, Decimal("2.3"), None, None)]
+
+
+def test_values_of_another_json_kind_count_as_missing(spark, inputs):
+    odd = country(1, cca3="XAA", name={"common": {"x": 1}}, capital=[["T"]], population="5", area=[2])
+    data_dir = inputs(country_docs=[odd, country(2, cca3=["XAB"])], api_responses=[answer(1, None, ["12.5", 12.5, {}])])
+    flat = countries.country_table_refresh(spark, data_dir)
+    assert rows_of(flat, "country_name", "capital", "population", "area_km2") == [("Unknown", None, 0, 0)] * 2
+    metadata = countries.country_metadata_load(spark, data_dir)
+    assert rows_of(metadata, "country_code", "country_name", "capital") == [("XAA", None, None)]
+    staged = daily.weather_staging_upsert(spark, data_dir)
+    assert rows_of(staged, "observation_date", "temp_max_c") == [(FIRST, None), (SECOND, 12.5), (THIRD, None)]

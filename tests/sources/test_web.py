@@ -4,11 +4,13 @@ import json
 import time
 import urllib.error
 import urllib.request
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from martspark.plans.people.extract import posts_from_api, users_from_api
 from martspark.plans.shop.extract import daily_sales_from_api, poll_orders
 from martspark.plans.weather import extract
 from martspark.plans.weather.countries import flatten_countries, parse_countries
@@ -17,6 +19,7 @@ from martspark.sources.web import FetchPolicy, HttpService, ServiceError, fetch,
 from tests.helpers import rows_of
 
 QUICK = FetchPolicy(first_wait_seconds=0.0, tasks=2)
+NOON = datetime(2026, 3, 2, 12)
 
 
 @pytest.fixture
@@ -82,24 +85,65 @@ def test_an_http_error_gives_its_status_and_a_timeout_none(monkeypatch):
     assert [service({"name": name}, 1) for name in ("gone", "slow")] == [(404, None), (None, None)]
 
 
+def questions(frame, *stores):
+    return frame([(date(2026, 3, 2), store) for store in stores], "logical_date date, store_id string")
+
+
 def test_polled_orders_have_the_feeds_schema_and_ids_that_go_on(warehouse, spark, frame, file_service, empty_dir):
-    order = {"order_id": "W-1", "order_date": "2026-03-02", "quantity": 2, "unit_price_eur": 1.5}
-    service = file_service("{day}", {"2026-03-02": {"orders": [order, order | {"quantity": "many"}]}})
-    requests = frame([(date(2026, 3, 2),)], "day date")
-    poll_orders(warehouse, requests, service, QUICK)
-    again = poll_orders(warehouse, requests, service, QUICK)
-    assert again.dtypes == read_input(spark, empty_dir, "order_feed").dtypes
-    assert rows_of(again, "delivery_id", "quantity", "unit_price_eur") == [(3, 2, 1.5), (4, None, 1.5)]
-
-
-def test_an_extract_with_an_unanswered_request_fails_and_adds_nothing(warehouse, frame, file_service):
-    service = file_service("{day}", {"monday": {"orders": []}})
-    with pytest.raises(ServiceError, match="1 of 2"):
-        poll_orders(warehouse, frame([("monday",), ("tuesday",)], "day string"), service, QUICK)
-    assert not warehouse.table("raw/order_feed").exists()
+    order = {"order_id": "W-1", "quantity": 2, "unit_price_eur": 1.5}
+    for second_quantity in ("-3.9", "-3.9", "many"):
+        service = file_service("{store_id}", {"S": {"orders": [order, order | {"quantity": second_quantity}]}})
+        assert poll_orders(warehouse, questions(frame, "S"), service, QUICK) == 0
+    feed = warehouse.table("raw/order_feed").read()
+    assert feed.drop("request_id", "item_no").dtypes == read_input(spark, empty_dir, "order_feed").dtypes
+    assert rows_of(feed, "delivery_id", "quantity", "unit_price_eur") == [
+        (1, 2, 1.5), (2, -3, 1.5), (3, 2, 1.5), (4, None, 1.5),
+    ]
+
+
+def test_an_answer_without_orders_is_retried_and_holds_up_no_other(warehouse, frame, file_service):
+    service = file_service("{store_id}", {"busy": {"orders": [{}]}, "idle": {"orders": []}, "odd": {"orders": None}})
+    assert poll_orders(warehouse, questions(frame, "busy", "idle", "odd"), service, QUICK) == 1
+    assert warehouse.table("raw/order_feed").read().count() == 1
+    assert rows_of(warehouse.table("raw/order_attempts").read(), "store_id", "attempt_no", "status", "order_count") == [
+        ("busy", 1, "success", 1), ("idle", 1, "success", 0), *(("odd", number, "error", None) for number in (1, 2, 3)),
+    ]
     assert rows_of(warehouse.log.read(), "step_name", "status") == [("extract_orders", "error")]
 
 
+def test_the_sales_job_fails_on_a_day_that_stays_unanswered(spark, warehouse, file_service, empty_dir):
+    url = file_service("{logical_date}", {"2026-03-02": {"date": "2026-03-02"}}).url
+    with pytest.raises(ServiceError, match="unanswered: 1"):
+        daily_sales_from_api(spark, empty_dir, warehouse.root, url=url, first_day=NOON.date(), first_wait_seconds=0)
+
+
+def test_a_pull_of_users_lands_whole_or_not_at_all_and_only_once(spark, warehouse, file_service):
+    url = file_service("{page}", {"1": {"results": [{"user_id": 1, "address": {"postcode": 501}}] * 2}}).url
+    pull = partial(users_from_api, spark, warehouse.root, url=url, pages=2, pulled_at=NOON, first_wait_seconds=0)
+    with pytest.raises(ServiceError, match="2026-03-02 12:00"):
+        pull()
+    assert warehouse.table("raw/user_pulls").read().isEmpty()
+    file_service("{page}", {"2": {"results": [{"user_id": 2, "login": None}]}})
+    for _ in range(2):
+        assert rows_of(pull(), "user_id", "postcode", "loaded_at") == [(1, "501", NOON), (2, None, NOON)]
+    pulls = warehouse.log.read().where("step_name = 'extract_users'").orderBy("log_id").collect()
+    assert [(entry.source, entry.status, entry.rows_loaded) for entry in pulls] == [
+        (url, "error", 0), (url, "success", 2), (url, "success", 0),
+    ]
+
+
+def test_a_post_pulled_again_lands_again_but_is_staged_once(spark, warehouse, file_service):
+    for hour, body in [(1, " first 😀"), (2, "edited")]:
+        url = file_service("{page}", {"1": [{"id": 7, "userId": 3, "body": body}]}).url
+        staged = posts_from_api(spark, warehouse.root, url=url, pulled_at=NOON.replace(hour=hour))
+    assert rows_of(staged, "post_id", "user_id", "body") == [(7, 3, " first 😀")]
+    assert warehouse.table("raw/post_feed").read().count() == 2
+
+
+def test_a_services_name_in_logs_holds_no_key():
+    assert str(HttpService("https://made:up@api.example/users?key=made-up")) == "https://api.example/users"
+
+
 def test_each_regions_array_becomes_country_documents(warehouse, file_service):
     arrays = {"far north": [{"name": {"common": "Norland"}, "area": 2.9}, {}], "south": []}
     documents = extract.fetch_countries(warehouse, list(arrays), file_service("{world_region}", arrays), QUICK)
@@ -112,7 +156,7 @@ def test_polling_a_day_again_replaces_its_orders_in_the_sales(spark, warehouse,
     order = dict.fromkeys(["order_id", "store_id", "product_id", "source_updated_at"], "x")
     for quantity in (1, 5):
         answer = {"orders": [{**order, "order_date": str(day), "quantity": quantity, "unit_price_eur": 2}]}
-        url = file_service("{day}", {str(day): answer}).url
+        url = file_service("{logical_date}", {str(day): answer}).url
         sales = daily_sales_from_api(spark, empty_dir, warehouse.root, url=url, first_day=day, last_day=day)
     assert rows_of(sales, "sales_date", "store_name", "gross_sales_eur") == [(day, "Unknown store", 10)]
 

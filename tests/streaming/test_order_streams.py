@@ -123,8 +123,12 @@ def test_a_day_is_published_once_when_a_later_day_is_fetched(arrive, catch_up, c
     assert rows_of(warehouse.table("landing/open_day_deliveries").read(), "delivery_id") == [(7,)]
 
 
-def test_an_hour_is_counted_once_the_watermark_has_passed_it(arrive, catch_up):
+def test_every_delivery_is_counted_once_in_its_hour_whenever_it_arrives(arrive, catch_up, crash):
+    arrive(delivery(1, "a", 8), delivery(5, "c", 20))
+    assert rows_of(catch_up("hourly_counts"), "deliveries") == [(1,), (1,)]
     arrive(delivery(1, "a", 8), delivery(2, "b", 8, None))
-    assert catch_up("hourly_counts").isEmpty()
-    arrive(delivery(1, "a", 8), delivery(3, "c", 9))
-    assert rows_of(catch_up("hourly_counts")) == [(datetime(2026, 3, 8, 12), "S", 2, 1)]
+    crash("hourly_counts", "landing/delivery_sightings")
+    assert rows_of(catch_up("hourly_counts")) == [
+        (datetime(2026, 3, 8, 12), "S", 2, 1),
+        (datetime(2026, 3, 20, 12), "S", 1, 0),
+    ]

@@ -1,5 +1,5 @@
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -16,9 +16,9 @@ def parse(command):
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
-        ("daily_sales_backfill --first-day 2026-03-01", {"first_day": date(2026, 3, 1)}),
+        ("daily_sales_backfill --first-day 2026-03-01 --last-day 2026-03-02", {"first_day": date(2026, 3, 1)}),
         ("shop_dimensions_refresh --force --warehouse kept", {"force": True, "warehouse_dir": "kept"}),
-        ("users_ingest --second-load-from none", {"second_load_from": None}),
+        ("users_ingest --since 2026-03-01 --before none", {"since": datetime(2026, 3, 1), "before": None}),
         ("trip_medallion_load --start-from silver", {"start_from": "silver"}),
         ("source_freshness --allowed-age 1.5", {"allowed_age": timedelta(minutes=90)}),
         ("user_profile_integration --side-files contact_prefs=p.json", {"side_files": {"contact_prefs": "p.json"}}),

@@ -46,3 +46,12 @@ def test_a_failing_step_lets_the_others_end(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(2).count()))
     assert finished == [2]
+
+
+def test_only_the_copies_made_inside_a_block_are_released(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_folder", lambda session: str(tmp_path))
+    kept = runtime.materialize(spark.range(2), "kept").rows
+    with runtime.releasing_copies(spark):
+        runtime.concurrently(spark, lambda: runtime.materialize(kept, "released"))
+        assert len(list(tmp_path.iterdir())) == 2
+    assert [folder.name[:4] for folder in tmp_path.iterdir()] == ["kept"] and kept.count() == 2
