@@ -127,7 +127,7 @@ def redact_secrets(
     )
     if length_column:
         redacted = redacted.withColumn(length_column, F.length(text_column))
-    return affected.others(documents, key).unionByName(redacted.drop(spans, wide))
+    return affected.others(documents, key).unionByName(redacted.drop(listed, spans, wide))
 
 
 def _matches(rank: int, pattern: str, check: str) -> Column:
