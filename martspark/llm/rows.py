@@ -25,6 +25,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int, row_count: int) -> DataFrame:
+    """The ``size`` rows with the lowest 64-bit hash ``draw``, out of ``row_count``.
+
+    Hashes too high to be among them are filtered out first, so the tasks together pass on only a few times ``size``.
+    """
+    highest = (2 * (2 * size + 50) / max(row_count, 1) - 1) * 2.0**63
+    return rows.where(draw <= highest).orderBy(draw).limit(size)
+
+
 class KeySet:
     """The stored row keys of some documents.
 

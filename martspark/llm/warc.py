@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from martspark.llm.rows import bounded_sample
 from martspark.llm.storage import claim_folder, list_files, open_file, published_file
 from martspark.llm.warc_format import Record, compressor_for, dictionary_frame, records_of
 from martspark.operators.joins import lookup, lookup_by
@@ -63,8 +64,9 @@ def write_archives(
     """Write one record per row to ``.warc.zst`` files in the empty or new ``folder``, one file per task.
 
     Of equal payloads of at least ``revisit_from_bytes``, that with the largest id is a response and the others
-    revisit it. The dictionary is trained on ``sample_records`` records drawn by a hash; a handful of records gets
-    none. Returns the index: ``page_id``, ``path``, and the ``offset`` and ``length`` of each record's frame.
+    revisit it. The dictionary is trained on up to 16 KB of each of ``sample_records`` records drawn by a hash; a
+    handful of records gets none. Returns the index: ``page_id``, ``path``, and the ``offset`` and ``length`` of each
+    record's frame.
 
     Null html is an empty payload, a null URL is ``about:blank``, and spaces and control characters in a URL are
     percent-encoded. A null id is smaller than any other. Rows that are repeated whole are written repeatedly,
@@ -137,7 +139,8 @@ def _with_originals(captures: DataFrame, revisit_from_bytes: int) -> DataFrame:
     """Add the ``original`` of each large payload that several rows have. Only digests are aggregated."""
     digested = captures.withColumn("digest", F.unhex(F.sha1("payload")))
     large = digested.where(F.length("payload") >= revisit_from_bytes)
-    groups = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("rows"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    groups = large.groupBy("digest").agg(original, F.count("*").alias("rows"))
     originals = materialize(groups.where("rows > 1").drop("rows"), "warc-originals").rows
     # A small payload has no original; keyed by its row, a very common one is spread over the tasks.
     key = F.when(F.length("payload") >= revisit_from_bytes, F.col("digest"))
@@ -146,14 +149,8 @@ def _with_originals(captures: DataFrame, revisit_from_bytes: int) -> DataFrame:
 
 
 def _train_dictionary(captures: DataFrame, date: str, sample_records: int, size: int) -> bytes:
-    drawn = captures.select("page_id", "url").orderBy(F.xxhash64("page_id", "url")).limit(sample_records)
-    [(last_draw,)] = drawn.agg(F.max(F.xxhash64("page_id", "url"))).collect()
-    sample = (
-        captures.where(F.xxhash64("page_id", "url") <= last_draw)
-        .withColumn("payload", F.substring("payload", 1, _SAMPLED_BYTES_PER_RECORD))
-        .orderBy(F.xxhash64("page_id", "url"), "payload")
-        .limit(sample_records)
-    )
+    shortened = captures.withColumn("payload", F.substring("payload", 1, _SAMPLED_BYTES_PER_RECORD))
+    sample = bounded_sample(shortened, F.xxhash64("page_id", "url"), sample_records, captures.count())
     records = [_record(page, date).to_bytes() for page in sample.toArrow().to_pylist()]
     if len(records) < _FEWEST_SAMPLES:
         return b""
