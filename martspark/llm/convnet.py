@@ -1,12 +1,11 @@
 """A one-layer convolutional text classifier in NumPy, after Kim (2014), with hashed embeddings.
 
-A word's vector is the sum of three table rows, chosen by hashing the word and its first four and six bytes. So
+A word's vector is the sum of several table rows, chosen by hashing the word and its first four to eight bytes. So
 there is no vocabulary, inflected forms share what was learnt, and one collision does not make two words equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from martspark.llm.batches import offsets_of, ranges
 from martspark.llm.words import hash_words, mix
 
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 ROWS_PER_WORD = 1 + len(STEM_BYTES)
 _PADDING_ROW = 0
 _POSITIONS_AT_ONCE = 8192
@@ -24,17 +23,21 @@ _POSITIONS_AT_ONCE = 8192
 
 @dataclass(frozen=True)
 class Design:
-    """The network's shape and how it is trained. The embeddings take ``12 * dimensions * 2**hash_bits`` bytes."""
+    """The network's shape and how it is trained. The embeddings take ``24 * dimensions * 2**hash_bits`` bytes.
+
+    Pooling keeps each filter's ``maxima`` largest responses, so that one chance match differs from repeated abuse.
+    """
 
     hash_bits: int = 18
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 3
     steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.5
-    word_dropout: float = 0.25
+    word_dropout: float = 0.1
     seed: int = 0
 
 
@@ -48,7 +51,7 @@ def embedding_rows(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndar
 
 @dataclass
 class ConvNet:
-    """Embeddings, filters of several widths, the maximum of each filter over the text, and a logistic output."""
+    """Embeddings, filters of several widths, max pooling over the whole text, and a logistic output."""
 
     design: Design
     embeddings: np.ndarray
@@ -67,60 +70,60 @@ class ConvNet:
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the mean log loss: the gradients of the dense weights, the embedding rows in use, and theirs.
 
-        Only the window that won a filter's maximum passes a gradient back.
+        Only the windows that won the pooling pass a gradient back.
         """
         rows, offsets = self._padded(rows, offsets)
         pooled, winners = self._pool(rows, offsets)
         by_logit = ((self._probability(pooled) - labels) / len(labels)).astype(np.float32)
-        by_pooled = by_logit[:, None] * self.output * (pooled > 0)
+        by_pooled = by_logit[:, None, None] * self.output * (pooled > 0)
 
-        used = rows[winners[:, :, None] + np.arange(self.filters.shape[1])]
-        by_filters = np.einsum("tf,tfwd->fwd", by_pooled, self.embeddings[used].sum(axis=3)) * _taps(self.design)
-        by_word = by_pooled[:, :, None, None] * self.filters
-        by_row = np.broadcast_to(by_word[:, :, :, None], (*used.shape, self.design.dimensions))
-        is_word = used != _PADDING_ROW
-        dense = [by_filters, by_pooled.sum(axis=0), by_logit @ pooled, by_logit.sum(keepdims=True)]
-        return dense, used[is_word], by_row[is_word]
+        used = rows[winners[..., None] + np.arange(self.filters.shape[1])]
+        by_filters = np.einsum("tfm,tfmwd->fwd", by_pooled, self._vectors(used)) * _taps(self.design)
+        by_word = by_pooled[..., None, None] * self.filters[:, None]
+        is_taught = (used[..., 0] != _PADDING_ROW) & by_word.any(axis=-1)
+        by_output = np.einsum("t,tfm->fm", by_logit, pooled)
+        dense = [by_filters, by_pooled.sum(axis=(0, 2)), by_output, by_logit.sum(keepdims=True)]
+        return dense, used[is_taught].ravel(), np.repeat(by_word[is_taught], ROWS_PER_WORD, axis=0)
 
     def dense_weights(self) -> list[np.ndarray]:
         return [self.filters, self.filter_bias, self.output, self.output_bias]
 
     def _padded(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """End each text with one window of padding, so that no window spans two texts and none has no window."""
-        lengths = np.diff(offsets)
-        spread = offsets_of(lengths + self.filters.shape[1])
+        """Pad each text at both ends, so that its outer words are in as many windows as any, and no text has none."""
+        lengths, margin = np.diff(offsets), self.filters.shape[1] - 1
+        spread = offsets_of(lengths + 2 * margin + 1)
         padded = np.full((spread[-1], ROWS_PER_WORD), _PADDING_ROW, np.int32)
-        padded[ranges(spread[:-1], lengths)] = rows
+        padded[ranges(spread[:-1] + margin, lengths)] = rows
         return padded, spread
 
+    def _vectors(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(rows[..., part], axis=0) for part in range(ROWS_PER_WORD))
+
     def _pool(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's rectified maximum in each text and its position, in memory that no text's length affects."""
+        """Each filter's rectified maxima in each text and their positions, a fixed number of windows at a time."""
         count, width, _ = self.filters.shape
-        best = np.full((len(offsets) - 1, count), -np.inf, np.float32)
-        winners, each_filter = np.zeros(best.shape, np.int64), np.arange(count)
+        best = np.full((len(offsets) - 1, count, self.design.maxima), -np.inf, np.float32)
+        winners = np.zeros(best.shape, np.int64)
         for first in range(0, len(rows) - width + 1, _POSITIONS_AT_ONCE):
-            part = rows[first:first + _POSITIONS_AT_ONCE + width - 1]
-            vectors = sum(self.embeddings.take(column, axis=0) for column in part.T)
+            vectors = self._vectors(rows[first:first + _POSITIONS_AT_ONCE + width - 1])
             windows = sliding_window_view(vectors.ravel(), self.filters[0].size)[::self.design.dimensions]
             responses = self.filters.reshape(count, -1) @ np.ascontiguousarray(windows).T
 
-            touched = np.searchsorted(offsets, [first, first + len(windows) - 1], "right")
-            for text in range(touched[0] - 1, touched[1]):
-                start, stop = max(offsets[text] - first, 0), offsets[text + 1] - width + 1 - first
-                if start < stop:
-                    at = responses[:, start:stop].argmax(axis=1) + start
-                    found = responses[each_filter, at]
-                    np.copyto(winners[text], at + first, where=found > best[text])
-                    np.maximum(best[text], found, out=best[text])
-        return np.maximum(best + self.filter_bias, 0), winners
+            texts = np.arange(*np.searchsorted(offsets, [first, first + len(windows) - 1], "right") - [1, 0])
+            bounds = np.column_stack((offsets[texts], offsets[texts + 1] - width + 1)) - first
+            found, places = _largest(responses, np.maximum(bounds, 0), self.design.maxima)
+            found, places = np.dstack((best[texts], found)), np.dstack((winners[texts], places + first))
+            kept = np.argsort(-found, axis=2)[:, :, :self.design.maxima]
+            best[texts], winners[texts] = np.take_along_axis(found, kept, 2), np.take_along_axis(places, kept, 2)
+        return np.maximum(best + self.filter_bias[:, None], 0), winners
 
     def _probability(self, pooled: np.ndarray) -> np.ndarray:
-        logits = (pooled.astype(np.float64) * self.output).sum(axis=1) + self.output_bias
+        logits = (pooled.astype(np.float64) * self.output).sum(axis=(1, 2)) + self.output_bias
         return np.exp(-np.logaddexp(0, -logits))
 
 
-def train(examples: Sequence[np.ndarray], labels: np.ndarray, base_rate: float, design: Design) -> ConvNet:
-    """Fit a network to texts given by their :func:`embedding_rows`, with Adam and sparse embedding updates.
+def train(texts: pa.Array, labels: np.ndarray, base_rate: float, design: Design) -> ConvNet:
+    """Fit a network to whole texts without nulls, with Adam and sparse embedding updates.
 
     Batches hold both labels equally; the output is then shifted to ``base_rate``, the share of label 1 in the
     population. Without examples of both labels, every text scores ``base_rate``.
@@ -129,13 +132,13 @@ def train(examples: Sequence[np.ndarray], labels: np.ndarray, base_rate: float,
     net = _untrained(design, random)
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     if all(map(len, by_label)):
-        net.embeddings[:, 0] = _log_count_ratios(examples, labels, len(net.embeddings))
+        net.embeddings[:, 0] = _log_count_ratios(texts, labels, design.hash_bits)
         optimizer = _Adam(net.dense_weights())
         for step in range(design.steps):
             batch = np.concatenate([random.choice(members, design.batch_size // 2) for members in by_label])
-            rows = np.concatenate([examples[at] for at in batch])
+            rows, offsets = embedding_rows(texts.take(batch), design.hash_bits)
             rows[random.random(len(rows)) < design.word_dropout] = _PADDING_ROW
-            dense, used, by_row = net.gradients(rows, offsets_of([len(examples[at]) for at in batch]), labels[batch])
+            dense, used, by_row = net.gradients(rows, offsets, labels[batch])
             pace = min(1.0, 2 * (1 - step / design.steps))
             optimizer.step(dense, pace * design.learning_rate)
             np.subtract.at(net.embeddings, used, pace * design.embedding_rate * by_row)
@@ -145,6 +148,18 @@ def train(examples: Sequence[np.ndarray], labels: np.ndarray, base_rate: float,
     return net
 
 
+def _largest(responses: np.ndarray, bounds: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per range of columns, the ``count`` largest values of each row and their columns. Uses up ``responses``."""
+    values = np.full((len(bounds), len(responses), count), -np.inf, np.float32)
+    places, each_row = np.zeros(values.shape, np.int64), np.arange(len(responses))
+    for text, (start, stop) in enumerate(bounds.tolist()):
+        for rank in range(min(count, stop - start)):
+            at = places[text, :, rank] = responses[:, start:stop].argmax(axis=1) + start
+            values[text, :, rank] = responses[each_row, at]
+            responses[each_row, at] = -np.inf
+    return values, places
+
+
 def _taps(design: Design) -> np.ndarray:
     """Which words of the widest window each filter sees."""
     widths = np.repeat(design.widths, design.filters_per_width)
@@ -161,20 +176,20 @@ def _untrained(design: Design, random: np.random.Generator) -> ConvNet:
         embeddings=np.zeros(((ROWS_PER_WORD << design.hash_bits) + 1, design.dimensions), np.float32),
         filters=(filters * taps).astype(np.float32),
         filter_bias=-random.random(len(taps), np.float32),
-        output=np.full(len(taps), 1 / len(taps), np.float32),
+        output=np.full((len(taps), design.maxima), 1 / len(taps) / design.maxima, np.float32),
         output_bias=np.zeros(1, np.float32),
     )
 
 
-def _log_count_ratios(examples: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+def _log_count_ratios(texts: pa.Array, labels: np.ndarray, hash_bits: int) -> np.ndarray:
     """How much likelier each table row is under label 1, shrunk towards zero for rare rows.
 
     Max pooling only teaches the windows that win it, and from a random start the telling words of a long text
     would hardly ever win. The text that uses a row most is not counted, so no text vouches for itself.
     """
-    counts, largest = np.zeros((2, size), np.float32), np.zeros((2, size), np.float32)
-    for rows, label in zip(examples, labels):
-        used, uses = np.unique(rows, return_counts=True)
+    counts, largest = np.zeros((2, 2, (ROWS_PER_WORD << hash_bits) + 1), np.float32)
+    for at, label in enumerate(labels):
+        used, uses = np.unique(embedding_rows(texts[at:at + 1], hash_bits)[0], return_counts=True)
         counts[label, used] += np.sqrt(uses)
         largest[label, used] = np.maximum(largest[label, used], np.sqrt(uses))
     totals = counts.sum(axis=1, keepdims=True) + 1

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martspark.llm.batches import bounded_batches
-from martspark.llm.convnet import ConvNet, Design, embedding_rows, train
-from martspark.llm.rows import ROW_KEY, row_key
+from martspark.llm.convnet import ConvNet, Design, train
+from martspark.llm.rows import ROW_KEY, bounded_sample, row_key
 from martspark.operators.joins import lookup
-from martspark.runtime import materialize
+from martspark.runtime import literal_table, materialize
 
 DEFAULT_THRESHOLD = 0.3
 THRESHOLD_STEPS = 100
@@ -42,7 +41,10 @@ def fit_classifier(
     [(count, toxic)] = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).collect()
 
     drawn = known.withColumn("draw", F.xxhash64("id"))
-    halves = [drawn.where(F.col("label") == label).orderBy("draw").limit(sample_documents // 2) for label in (0, 1)]
+    halves = [
+        bounded_sample(drawn.where(F.col("label") == label), F.col("draw"), sample_documents // 2, labelled)
+        for label, labelled in enumerate((count - toxic, toxic))
+    ]
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     chosen = texts.join(F.broadcast(halves[0].union(halves[1])), "id").groupBy("draw", "label")
     sample = materialize(chosen.agg(F.min("text").alias("text")), "toxicity-sample").rows
@@ -50,16 +52,11 @@ def fit_classifier(
     fitting, room = [], sample_bytes
     for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
         if size <= room:
-            fitting.append(draw)
+            fitting.append((draw,))
             room -= size
-    kept = documents.sparkSession.createDataFrame(pa.table({"draw": pa.array(fitting, pa.int64())}))
+    kept = literal_table(documents.sparkSession, fitting, "draw long")
     table = sample.join(F.broadcast(kept), "draw").toArrow().sort_by("draw")
-
-    examples = []
-    for batch in bounded_batches(table.to_batches(), "text", _BATCH_BYTES):
-        rows, offsets = embedding_rows(batch["text"], design.hash_bits)
-        examples.extend(np.split(rows, offsets[1:-1]))
-    return train(examples, table["label"].to_numpy(), (toxic + 0.1) / (count + 1), design)
+    return train(table["text"].combine_chunks(), table["label"].to_numpy(), (toxic + 0.1) / (count + 1), design)
 
 
 def score_documents(

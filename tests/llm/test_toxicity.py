@@ -23,8 +23,7 @@ def example(seed):
 
 
 def trained_on(texts, labels, design=SMALL):
-    rows, offsets = embedding_rows(pa.array(texts), design.hash_bits)
-    return train(np.split(rows, offsets[1:-1]), np.array(labels, int), np.mean(labels), design)
+    return train(pa.array(texts), np.array(labels, int), np.mean(labels), design)
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +87,7 @@ def test_every_row_is_judged_whatever_its_id_text_language_or_labels(table):
 
 
 def test_the_sample_keeps_to_its_bounds(table, monkeypatch):
-    monkeypatch.setattr(toxicity, "train", lambda examples, labels, *_: labels.tolist())
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels, *_: labels.tolist())
     documents = table([(number, "ten bytes.") for number in range(50)] * 2)
     labels = table([(number, number % 2) for number in range(50)], LABELS)
     assert sorted(fit_classifier(documents, labels, sample_documents=4)) == [0, 0, 1, 1]
@@ -105,7 +104,7 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
     predicted, toxic = np.array(rows_of(scored, "predicted", "toxic")).T == 1
-    assert predicted[toxic].mean() > 0.85 and toxic[predicted].mean() > 0.9
+    assert predicted[toxic].mean() > 0.9 and toxic[predicted].mean() > 0.9
 
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, tmp_path):
