@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martspark.llm.rows import ROW_KEY, merge_spans, row_key
@@ -139,7 +139,5 @@ def _extend(seeds: DataFrame, tests: DataFrame) -> DataFrame:
         return f"(array_position(array_append({same}, false), false) - 1)"
 
     paired = seeds.join(tests.withColumnsRenamed({"before": "item_before", "onward": "item_onward"}), "fingerprint")
-    spans = paired.selectExpr(
-        ROW_KEY, "item_id", "needed", f"position - {agreeing('before')} AS start", f"position + {agreeing('onward')} AS end"
-    )
-    return spans.where("end - start >= needed").drop("needed")
+    bounds = f"position - {agreeing('before')} AS start", f"position + {agreeing('onward')} AS end"
+    return paired.selectExpr(ROW_KEY, "item_id", "needed", *bounds).where("end - start >= needed").drop("needed")

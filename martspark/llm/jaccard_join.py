@@ -208,7 +208,8 @@ def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     """For each text with a link or a copy: ``digest``, ``n_links``, ``class_size`` and the ``first`` of its class."""
     forest = verified.where("lowest < node").selectExpr("node AS high", "lowest AS low").distinct()
     stars = merge_into_stars(forest).selectExpr("high AS node", "low AS lowest", "0L AS links")
-    reach = verified.unionByName(stars).groupBy("node").agg(F.min("lowest").alias("root"), F.sum("links").alias("links"))
+    reports = verified.unionByName(stars).groupBy("node")
+    reach = reports.agg(F.min("lowest").alias("root"), F.sum("links").alias("links"))
     members = (
         lookup(nodes.select("node", "digest", "first", "copies"), reach, ["node"])
         .where("links > 0 OR copies > 1")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from martspark.llm.batches import offsets_of, ranges
 from martspark.llm.graph import GraphShape, beam_search, build_graph
@@ -104,7 +105,7 @@ def search(
     task = (index.shards * blocks, "dimensions", "shard", "block")
     graphs = _spread(index.nodes.withColumn("block", each_of(blocks)), *task)
     visits = asked.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("shard", each_of(index.shards))
-    found = graphs.cogroup(_spread(visits, *task)).applyInArrow(search_shard, "query_id long, vec_id long, score double")
+    found = graphs.cogroup(_spread(visits, *task)).applyInArrow(search_shard, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 

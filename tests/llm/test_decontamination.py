@@ -50,7 +50,7 @@ def test_texts_of_two_words_full_of_ties_and_near_misses(assert_exact):
 def test_items_of_every_length_at_every_place_in_odd_documents(assert_exact):
     items = [(length, prose(500 + length, length)) for length in range(16)]
     items += [(None, prose(600, 14)), (20, None), items[13], (21, items[13][1]), (21, prose(902, 20)), (22, "ÜNï 😀")]
-    planted = [f"{'x ' * shift}{text.upper()}{', y' * tail}" for _, text in items[:17] for shift, tail in [(0, 0), (3, 9)]]
+    planted = [f"{'x ' * around}{text.upper()}{', y' * around}" for _, text in items[:17] for around in (0, 9)]
     at_segment_ends = [f"{'x ' * shift}{items[length][1]}" for shift in range(495, 530) for length in (1, 5, 12, 13)]
     assert_exact([*enumerate(planted + at_segment_ends), *ODD_DOCUMENTS], items)
 

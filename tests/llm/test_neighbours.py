@@ -32,7 +32,8 @@ def test_recall_over_several_shards_and_blocks_with_a_hot_vector_and_unequal_nor
     rows = table(list(enumerate(vectors.tolist())), VECTORS)
     index = build_index(rows, shard_vectors=1000)
     assert index.nodes.selectExpr("sum(size(vec_ids))").first()[0] == 3000
-    assert recall_of(search(index, rows.where("vec_id % 20 = 0"), 20, block_queries=50), np.arange(3000), vectors) > 0.95
+    found = search(index, rows.where("vec_id % 20 = 0"), 20, block_queries=50)
+    assert recall_of(found, np.arange(3000), vectors) > 0.95
 
 
 def test_recall_on_the_sample_embeddings(spark, data_root):

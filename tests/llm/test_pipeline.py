@@ -31,7 +31,10 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, table, tmp_pa
         assert docs.dtypes == original.dtypes
         removed[name] = [doc_id for (doc_id,) in rows_of(before.select("doc_id").exceptAll(docs.select("doc_id")))]
     assert removed == {
-        "toxicity": list(range(0, 120, 4)), "near_duplicates": [3, 200, 201, 205], "decontamination": [202], "secrets": [],
+        "toxicity": list(range(0, 120, 4)),
+        "near_duplicates": [3, 200, 201, 205],
+        "decontamination": [202],
+        "secrets": [],
     }
     assert rows_of(docs.exceptAll(original), "doc_id", "text", "n_chars") == [(203, "log in with [REDACTED] today", 28)]
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(corpus_pipeline.pack(spark, docs, folder))

@@ -34,7 +34,8 @@ def reported(table, texts, **options):
 
 
 def test_strong_findings_equal_those_of_plain_regular_expressions(spark, table, tmp_path):
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", '"', "abc", "😀", "é", "\n\n", "AKIA", ACCESS_ID, HEX]
+    parts = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", '"', "abc", "😀", "é", "\n\n", "AKIA"]
+    parts += [ACCESS_ID, HEX]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(300)] + ["token=token:abcdefgh", f"{HEX} 😀 " * 20_000]
     rows = [*enumerate(texts), *ODD_DOCUMENTS, (0, texts[0]), (None, texts[1])]
@@ -74,7 +75,8 @@ def test_redaction_replaces_each_stretch_and_keeps_all_else(table):
     redacted = redact_secrets(documents, scan_secrets(documents), placeholder="#")
     clean = '\ufeffé #"😀#\ufeff #'
     assert redacted.columns == documents.columns
-    assert rows_of(redacted) == rows_of(table([(1, clean), (1, clean), (None, "#"), (2, "# " * 20_000), *ODD_DOCUMENTS]))
+    expected = [(1, clean), (1, clean), (None, "#"), (2, "# " * 20_000), *ODD_DOCUMENTS]
+    assert rows_of(redacted) == rows_of(table(expected))
 
 
 def test_an_empty_table_has_no_findings(table):

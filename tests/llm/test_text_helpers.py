@@ -15,8 +15,8 @@ from martspark.llm.words import hash_words
 from tests.llm.samples import words_in
 
 PARTS = [
-    " ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\x1c", "\x00", "a", "A", "É", "é", "'s", "'", "12", ".", "😀", "日本",
-    "abcdefgh", "<|endoftext|>", "<|",
+    " ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\x1c", "\x00", "a", "A", "É", "é", "'s", "'", "12", ".",
+    "😀", "日本", "abcdefgh", "<|endoftext|>", "<|",
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=6)
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True)

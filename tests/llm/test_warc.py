@@ -52,7 +52,8 @@ def test_any_record_can_be_read_alone_with_the_embedded_dictionary(table, tmp_pa
 def test_equal_large_payloads_revisit_the_largest_id(spark, table, tmp_path):
     large, small = "é" * 500, "x" * 999
     html = [(1, large), (9, large), (9, large), (None, large), (3, small), (4, small), (5, None), (6, large + "!")]
-    table([(page_id, "http://a.test/", text) for page_id, text in html], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = table([(page_id, "http://a.test/", text) for page_id, text in html], PAGES)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     archived = archived_pages(spark, str(tmp_path))
     assert rows_of(archived.drop("payload_digest")) == [
         (None, 1000, "revisit", 9), (1, 1000, "revisit", 9), (3, 999, "response", None), (4, 999, "response", None),
