@@ -15,7 +15,7 @@ from martspark.llm.queries import END_ID, SEQUENCE_TOKENS, read_table, read_trai
 from martspark.llm.rows import KeySet, row_key
 from martspark.llm.secrets import redact_secrets, scan_secrets
 from martspark.llm.toxicity import judge_toxicity
-from martspark.runtime import materialize
+from martspark.runtime import new_folder, releasing_copies
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +58,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back from there."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name).rows
+        folder = new_folder(spark, name)
+        with releasing_copies(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
