@@ -76,7 +76,7 @@ EXPECTED = {
         ("Home", 2, 3, Decimal("5.01"), Decimal("1.67"), Decimal("2.51")), ("Trade", 1, 1, *[Decimal("14.99")] * 3),
     ],
     reports.store_day_part_sales: [
-        ("East", "Evening", 1, Decimal("14.99")), ("East", "Morning", 2, Decimal("15.01")), ("West", "Midday", 1, -10),
+        ("East", "evening", 1, Decimal("14.99")), ("East", "morning", 2, Decimal("15.01")), ("West", "midday", 1, -10),
     ],
     reports.region_revenue_trend: [
         ("North", MONDAY, Decimal("15.01"), Decimal("2.14"), 0),
