@@ -8,6 +8,8 @@ identifier or an endpoint, and those two by a secret.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from string import digits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,43 +24,44 @@ SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
 
 class Detector(NamedTuple):
-    """Leftmost, non-overlapping matches of ``pattern``; those that do not also contain ``check`` are dropped."""
+    """Leftmost, non-overlapping matches of ``pattern``; those that do not also contain ``check`` are dropped.
+
+    Every match must hold one of the ``clues``, if there are any. A text without them is spared the pattern.
+    """
 
     kind: str
     role: str
     pattern: str
+    clues: tuple[str, ...] = ()
     check: str = ""
     is_weak: bool = False
 
+    def occurs_in(self, text: Column) -> Column:
+        return any_of(text.contains(clue) for clue in self.clues or [""]) & text.rlike(self.pattern)
+
 
+_SIGNS = (":", "=")
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
-_SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
+_NAMED_SECRET = f"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}"
+_weak = partial(Detector, is_weak=True)
 
 STRONG_DETECTORS = (
-    Detector("assign", SECRET, f"{_SECRET_NAME}{_ASSIGNED}{_VALUE}+", f"^{_SECRET_NAME}{_ASSIGNED}{_VALUE}{{6}}"),
-    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}"),
+    Detector("assign", SECRET, f"{_NAMED_SECRET}+", _SIGNS, check=f"^{_NAMED_SECRET}{{6}}"),
+    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", ("AKIA",)),
     Detector("hex", SECRET, "[0-9a-f]{24,}"),
 )
 WEAK_DETECTORS = (
-    Detector("random", SECRET, "[A-Za-z0-9+/]{24,}={0,2}", "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", is_weak=True),
-    Detector("pass", SECRET, rf"\b(?i:pwd|pass|pin|secret_?access_?key){_ASSIGNED}{_VALUE}{{4,}}", is_weak=True),
-    Detector("url_login", SECRET, r"(?<=://)[^\s/:@]{1,128}:[^\s/@]{1,128}(?=@)", is_weak=True),
-    Detector(
-        "account", IDENTIFIER, rf"(?i:user(?:_?name)?|login|(?:client|account|key)_?id){_ASSIGNED}[\w.@-]{{2,}}",
-        is_weak=True,
-    ),
-    Detector(
-        "endpoint",
-        ENDPOINT,
-        r"(?<=://|://[^\s/@]{1,257}@)[\w.-]++(?::\d+)?(?![^\s/]{0,257}@)"
-        rf"|(?i:host(?:name)?|server|endpoint){_ASSIGNED}[\w.-]++(?::\d+)?(?!:/)"
-        r"|\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b",
-        is_weak=True,
-    ),
+    _weak("random", SECRET, "[A-Za-z0-9+/]{24,}={0,2}", tuple(digits), check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
+    _weak("pass", SECRET, rf"\b(?i:pwd|pass|pin|secret_?access_?key){_ASSIGNED}{_VALUE}{{4,}}", _SIGNS),
+    _weak("url_login", SECRET, r"(?<=://)[^\s/:@]{1,128}:[^\s/@]{1,128}(?=@)", ("://",)),
+    _weak("account", IDENTIFIER, rf"(?i:user(?:_?name)?|login|(?:client|account|key)_?id){_ASSIGNED}[\w.@-]+", _SIGNS),
+    _weak("host", ENDPOINT, rf"(?i:host(?:name)?|server|endpoint){_ASSIGNED}[\w.-]++(?::\d+)?(?!:/)", _SIGNS),
+    _weak("url_host", ENDPOINT, r"(?<=[/@])(?<=://|://[^\s/@]{1,257}@)[\w.-]++(?::\d+)?(?![^\s/]{0,257}@)", ("://",)),
+    _weak("address", ENDPOINT, r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b"),
 )
 # A scope ends at a blank line or before a section heading such as [profile].
-SCOPE_BREAK = r"\n[\t\r\x20]*(?:\n|\[[^\]\n]{1,80}\])"
+_SCOPE_BREAK = Detector("break", "", r"\n[\t\r\x20]*(?:\n|\[[^\]\n]{1,80}\])")
 REACH = 256
 
 
@@ -83,10 +86,10 @@ def scan_secrets(
         F.coalesce(text_column, F.lit("")).alias("text"),
     )
     # Without a strong match or a secret nothing can be reported, so most texts are spared the other patterns.
-    telling = [detector.pattern for detector in detectors if not detector.is_weak or detector.role == SECRET]
-    is_suspect = any_of(F.col("text").rlike(pattern) for pattern in telling)
-    found = [_matches(rank, detector.pattern, detector.check) for rank, detector in enumerate(detectors)]
-    matches = F.when(is_suspect, F.concat(*found, _matches(-1, SCOPE_BREAK, "")))
+    telling = [detector for detector in detectors if not detector.is_weak or detector.role == SECRET]
+    is_suspect = any_of(detector.occurs_in(F.col("text")) for detector in telling)
+    found = [_matches(rank, detector) for rank, detector in enumerate([_SCOPE_BREAK, *detectors], -1)]
+    matches = F.when(is_suspect, F.concat(*found))
     scanned = materialize(texts.select("doc_id", ROW_KEY, matches.alias("matches")), "matches").rows
 
     parts = _parts(scanned.where("matches IS NOT NULL").select(ROW_KEY, "matches").distinct(), detectors)
@@ -130,18 +133,21 @@ def redact_secrets(
     return affected.others(documents, key).unionByName(redacted.drop(listed, spans, wide))
 
 
-def _matches(rank: int, pattern: str, check: str) -> Column:
+def _matches(rank: int, detector: Detector) -> Column:
     """Each match as its ``length`` and the ``advance`` from the end of the previous one to its own."""
 
     def measured(match: Column, gap: Column) -> Column:
         length = F.length(match)
-        return F.struct(*named({"length": length, "advance": F.length(gap) + length, "ok": match.rlike(check)}))
+        measures = {"length": length, "advance": F.length(gap) + length, "ok": match.rlike(detector.check)}
+        return F.struct(*named(measures))
 
-    pairs = F.zip_with(F.regexp_extract_all("text", F.lit(pattern), 0), F.split("text", pattern), measured)
-    return F.transform(
+    text, pattern = F.col("text"), detector.pattern
+    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern), measured)
+    numbered = F.transform(
         F.filter(pairs, lambda pair: pair["length"].isNotNull()),
         lambda pair, place: pair.withField("rank", F.lit(rank)).withField("place", place),
     )
+    return F.when(detector.occurs_in(text), numbered).otherwise(F.array())
 
 
 def _parts(suspects: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
