@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from martspark.runtime import materialize
 
 # Residuals under this share of the target's spread count as squares, which keeps the weights finite.
-_SMALL_RESIDUAL = 0.02
+_SMALL_RESIDUAL = 1e-3
+_SETTLED = 5e-4
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,13 @@ class LinearModel:
 
 
 def fit_median_line(
-    rows: DataFrame, features: Sequence[str], target: str, *, usual_spreads: float = 10.0, passes: int = 6
+    rows: DataFrame, features: Sequence[str], target: str, *, usual_spreads: float = 10.0, most_passes: int = 30
 ) -> LinearModel | None:
     """Fit ``target`` to a few finite features by least absolute deviations; ``None`` without rows.
 
     Every row is learnt from. One that lies more than ``usual_spreads`` interquartile ranges from a median is
-    weighted down by the square of its distance, so that no runaway can tilt the line. Each of the ``passes`` is
-    one aggregation that sums the normal equations, reweighted by the residuals of the pass before.
+    weighted down by the square of its distance, so that no runaway can tilt the line. Each pass is one
+    aggregation that sums the normal equations, reweighted by the last residuals, until the line has settled.
     """
     columns = [*features, target]
     quartiles = rows.agg(*(F.percentile_approx(column, [0.25, 0.5, 0.75], 1000) for column in columns)).first()
@@ -52,13 +53,15 @@ def fit_median_line(
     *inputs, outcome = damped.columns
 
     line = np.zeros(len(inputs))
-    for _ in range(passes):
+    for _ in range(most_passes):
         fitted = " + ".join(f"{factor!r}D * {name}" for factor, name in zip(line.tolist(), inputs))
         residual = f"greatest(abs({outcome} - ({fitted})), {_SMALL_RESIDUAL}D)"
         weighted = damped.selectExpr("*", f"term0 / {residual} AS weight")
         sums = weighted.selectExpr(*(f"sum(weight * {row} * {column})" for row in inputs for column in damped.columns))
         equations = np.array(sums.first()).reshape(len(inputs), -1)
-        line = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0].round(9)
+        previous, line = line, np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0].round(9)
+        if np.abs(line - previous).max() < _SETTLED:
+            break
 
     slopes = line[1:] * spread[-1] / spread[:-1]
     intercept = centre[-1] + line[0] * spread[-1] - slopes @ centre[:-1]
