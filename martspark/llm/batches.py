@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BatchWork = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
+
+def map_large_rows(rows: DataFrame, work: BatchWork, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    Spark's default batch of up to 64 MB is buffered several times outside the heap, and those buffers stay with the
+    executor. So a session that has not chosen a size is given a smaller one.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, "2m")
+    return rows.mapInArrow(work, schema)
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:

@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martspark.llm.batches import binary_column, bounded_batches, flat_values, gathered, offsets_of, sorted_groups
+from martspark.llm.batches import (
+    binary_column,
+    bounded_batches,
+    flat_values,
+    gathered,
+    map_large_rows,
+    offsets_of,
+    sorted_groups,
+)
 from martspark.llm.minhash import Similarity, exact_jaccard, plausible, shingles_of, signatures_of
 from martspark.llm.rows import ROW_KEY, KeySet, row_key, unused_name
 from martspark.operators.joins import lookup
@@ -29,6 +37,7 @@ BLOCK_DOCUMENTS = 1024
 SHINGLES_PER_BLOCK_DOCUMENT = 512
 _TILE = ["anchor", "left_block", "right_block"]
 _BATCH_BYTES = 1 << 20
+_ROWS_AT_ONCE = 128
 
 
 def jaccard_join(
@@ -107,7 +116,7 @@ def _signed(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
     digested = keyed.withColumn("digest", F.unhex(F.md5("text")))
     carried = digested.drop("text").schema.toDDL()
-    return digested.mapInArrow(sign, f"{carried}, shingles long, bands array<long>, sketch binary")
+    return map_large_rows(digested, sign, f"{carried}, shingles long, bands array<long>, sketch binary")
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
@@ -148,7 +157,7 @@ def _per_tile(seats: DataFrame, order: str, work: Callable[[pa.RecordBatch], pa.
     """Most tiles have two or three rows, so they are streamed in sorted batches instead of sent one by one."""
     partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiled = seats.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE, "block", order)
-    return tiled.mapInArrow(lambda batches: gathered(map(work, sorted_groups(batches, _TILE))), schema)
+    return map_large_rows(tiled, lambda batches: gathered(map(work, sorted_groups(batches, _TILE))), schema)
 
 
 _SURVIVORS = f"""
@@ -180,11 +189,14 @@ def _owned_candidates(
     bands: np.ndarray, owned: np.ndarray, lefts: np.ndarray, rights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs whose first shared band is one that brought them to this neighbourhood."""
-    agree = bands[lefts, None, :] == bands[None, rights, :]
-    first_band = agree.argmax(axis=2)
-    is_candidate = np.take_along_axis(agree, first_band[:, :, None], axis=2)[:, :, 0]
-    is_owned = (owned[lefts, None] >> first_band) & 1 == 1
-    left, right = np.nonzero(is_candidate & is_owned & (lefts[:, None] < rights))
+    is_owned = np.zeros((len(lefts), len(rights)), bool)
+    for first in range(0, len(lefts), _ROWS_AT_ONCE):
+        some = lefts[first:first + _ROWS_AT_ONCE, None]
+        agree = bands[some] == bands[rights]
+        first_band = agree.argmax(axis=2)
+        is_candidate = np.take_along_axis(agree, first_band[:, :, None], axis=2)[:, :, 0] & (some < rights)
+        is_owned[first:first + _ROWS_AT_ONCE] = is_candidate & ((owned[some] >> first_band) & 1 == 1)
+    left, right = np.nonzero(is_owned)
     return lefts[left], rights[right]
 
 

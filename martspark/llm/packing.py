@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martspark.llm.batches import binary_column, bounded_batches, flat_values, keyed_slices, ranges
+from martspark.llm.batches import binary_column, bounded_batches, flat_values, keyed_slices, map_large_rows, ranges
 from martspark.llm.tokens import ENCODING_BATCH_BYTES, Encoder, share_vocabulary
 from martspark.runtime import materialize
 
@@ -22,6 +22,7 @@ RUN_BYTES = 4 << 20
 MOST_RUNS = 100_000
 _DRAWS_PER_RUN = 8
 _SOLVED_AT_ONCE_BYTES = 16 << 20
+_RETURNED_AT_ONCE_BYTES = 1 << 20
 _PLACE = np.dtype([("order", "i8"), ("tie", "i8")])
 
 
@@ -83,13 +84,14 @@ def pack_documents(
             for batch in bounded_batches(map(itemgetter(1), slices), "ids", _SOLVED_AT_ONCE_BYTES):
                 ids, offsets = flat_values(batch["ids"], dtype)
                 cuts = best_cuts(*cut_candidates(ends_sentence[ids], offsets, window, penalties), window)
-                yield _pieces(batch["doc_id"], ids, offsets, cuts, next_sequence)
+                pieces = _pieces(batch["doc_id"], ids, offsets, cuts, next_sequence)
+                yield from bounded_batches([pieces], "ids", _RETURNED_AT_ONCE_BYTES)
                 next_sequence += len(cuts) - 1
 
-    tokenized = texts.mapInArrow(tokenize, f"{texts.drop('text').schema.toDDL()}, run long, ids binary")
-    pieces = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+    tokenized = map_large_rows(texts, tokenize, f"{texts.drop('text').schema.toDDL()}, run long, ids binary")
+    columns = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     runs = tokenized.repartition("run").sortWithinPartitions("run", "order", "tie")
-    return runs.mapInArrow(pack, f"{texts.select('doc_id').schema.toDDL()}, {pieces}")
+    return map_large_rows(runs, pack, f"{texts.select('doc_id').schema.toDDL()}, {columns}")
 
 
 def cut_candidates(

@@ -17,7 +17,8 @@ from martspark.llm.batches import binary_column, flat_values, offsets_of, portio
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # The more text is encoded at once, the more of its words are repeats.
 ENCODING_BATCH_BYTES = 10 << 20
-_PORTION_BYTES = 1 << 14
+_PART_BYTES = 1 << 19
+_BYTES_PER_CALL = 1 << 14
 _PHRASE_WORDS = 100
 _SPACE, _DELETE = 0x20, 0x7F
 
@@ -46,32 +47,49 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each followed by ``end_id``, and the offsets of the texts in them."""
         ids, offsets = self._encode_each(texts) if self._token_bytes is None else self._encode_by_word(texts)
+        # Workers outlive their tasks, and would hold on to the freed buffers through all later stages.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, self.dtype)], []
-        for first, stop in portions(flat_values(texts)[1], _PORTION_BYTES):
+        for first, stop in portions(flat_values(texts)[1], _BYTES_PER_CALL):
             encodings = self.tokenizer.encode_batch_fast(texts[first:stop].to_pylist(), add_special_tokens=False)
             lengths.extend(map(len, encodings))
             ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype))
         return np.concatenate(ids), offsets_of(lengths)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode each distinct word once, in phrases of many words, as every call into the library has its cost."""
-        data, text_offsets = flat_values(texts)
-        is_cut = _word_starts(data)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
-
-        distinct, word_offsets = flat_values(words.dictionary)
-        opens_phrase = ~_word_starts(distinct)[word_offsets]
+        """Encode each distinct word once. Texts are split and spelt a part at a time, which keeps memory low."""
+        parts = [_split(texts[first:stop]) for first, stop in portions(flat_values(texts)[1], _PART_BYTES)]
+        numbered = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
+        spellings = self._spell(numbered.dictionary)
+
+        ids, lengths, words_before = [], [], 0
+        for words, text_offsets in parts:
+            spelt = spellings.take(numbered.indices.slice(words_before, len(words)))
+            ids.append(spelt.values.to_numpy())
+            lengths.append(np.diff(spelt.offsets.to_numpy()[text_offsets]))
+            words_before += len(words)
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+    def _spell(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. Words are joined into phrases, as every call into the library has its cost."""
+        data, word_offsets = flat_values(words)
+        opens_phrase = ~_word_starts(data)[word_offsets]
         opens_phrase[::_PHRASE_WORDS] = True
-        ids, _ = self._encode_each(binary_column(distinct, word_offsets[opens_phrase]).cast(pa.string()))
-        id_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-
-        spelt = pa.LargeListArray.from_arrays(id_offsets, ids).take(words.indices)
-        return spelt.values.to_numpy(), spelt.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        ids, _ = self._encode_each(binary_column(data, word_offsets[opens_phrase]).cast(pa.string()))
+        byte_ends = np.cumsum(self._token_bytes[ids], dtype=np.int32)
+        return pa.LargeListArray.from_arrays(np.searchsorted(byte_ends, word_offsets.astype(np.int32), "right"), ids)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, each with the space before it, and where each text's words start."""
+    data, text_offsets = flat_values(texts)
+    is_cut = _word_starts(data)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_column(data, cuts), np.searchsorted(cuts, text_offsets)
 
 
 def _byte_lengths(tokenizer: Tokenizer) -> np.ndarray | None:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martspark.llm.batches import bounded_batches
+from martspark.llm.batches import bounded_batches, map_large_rows
 from martspark.llm.convnet import ConvNet, Design, train
 from martspark.llm.rows import ROW_KEY, bounded_sample, row_key
 from martspark.operators.joins import lookup
@@ -85,7 +85,7 @@ def score_documents(
         row_key(id_column, text_column).alias(ROW_KEY),
         F.coalesce(text_column, F.lit("")).alias("text"),
     )
-    return texts.mapInArrow(score, f"{texts.drop('text').schema.toDDL()}, score double")
+    return map_large_rows(texts, score, f"{texts.drop('text').schema.toDDL()}, score double")
 
 
 def calibrate_thresholds(labelled_scores: DataFrame, default: float, stiffness: float) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from martspark.llm.batches import map_large_rows
 from martspark.llm.rows import bounded_sample
 from martspark.llm.storage import claim_folder, list_files, open_file, published_file
 from martspark.llm.warc_format import Record, compressor_for, dictionary_frame, records_of
@@ -97,7 +98,7 @@ def write_archives(
                     offset += length
                 yield pa.RecordBatch.from_pylist(entries, _INDEX)
 
-    written = _with_originals(captures, revisit_from_bytes).mapInArrow(write, from_arrow_schema(_INDEX))
+    written = map_large_rows(_with_originals(captures, revisit_from_bytes), write, from_arrow_schema(_INDEX))
     return materialize(written, "warc-index").rows
 
 
