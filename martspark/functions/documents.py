@@ -34,16 +34,21 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     return F.transform(F.array(items), document_of)[0]
 
 
+def _is_string(value: ColumnOrName) -> Column:
+    # Only a string casts to binary. Asking for the variant's schema tells the same at several times the cost.
+    return as_column(value).try_cast("binary").isNotNull()
+
+
 def text_in(value: ColumnOrName) -> Column:
     """The text of a variant that is a JSON string; any other kind gives null."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_column(value).try_cast("string"))
+    return F.when(_is_string(value), as_column(value).try_cast("string"))
 
 
 def number_in(value: ColumnOrName, *, quoted: bool = False) -> Column:
     """The digits of a variant that is a JSON number or, if ``quoted``, a string with a plain decimal numeral."""
-    kind, digits = F.substring_index(F.schema_of_variant(value), "(", 1), as_column(value).try_cast("string")
-    is_numeral = (kind == "STRING") & digits.rlike(_PLAIN_NUMERAL) if quoted else F.lit(False)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE") | is_numeral, digits)
+    written = as_column(value).try_cast("string")
+    is_numeral = written.rlike(_PLAIN_NUMERAL) if quoted else F.lit(False)
+    return F.when(F.when(_is_string(value), is_numeral).otherwise(written.rlike("^[-0-9]")), written)
 
 
 def whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:
