@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martspark.functions.columns import ColumnOrName, all_of, as_column, holds
+from martspark.functions.columns import ColumnOrName, all_of, all_present, as_column, holds
 from martspark.operators.dedup import first_per_key, last_per_key
 from martspark.operators.dimensions import assign_surrogate_keys, next_key
 from martspark.operators.merging import upsert
@@ -24,7 +25,10 @@ class StoredBatch:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         bounds, first_key = Observation(), F.col(keys[0])
         extremes = F.min(first_key).cast("string").alias("low"), F.max(first_key).cast("string").alias("high")
-        self.rows, self.row_count = materialize(rows.observe(bounds, *extremes), "batch")
+        null_keys = F.count_if(~all_present(keys)).alias("null_keys")
+        self.rows, self.row_count = materialize(rows.observe(bounds, *extremes, null_keys), "batch")
+        # Plain equality, where it suffices, lets a following join on the keys reuse the shuffle of a large batch.
+        self._equals = F.equal_null if bounds.get.get("null_keys") else operator.eq
         low, high = (F.lit(bounds.get.get(end)).cast(rows.schema[keys[0]].dataType) for end in ("low", "high"))
         self._is_in_range = first_key.between(low, high) | first_key.isNull()
         self._keys = list(keys)
@@ -39,7 +43,7 @@ class StoredBatch:
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         keys = self.rows.select(*(F.col(key).alias(f"_batch_{key}") for key in self._keys))
-        return table.join(keys, all_of(F.col(key).eqNullSafe(F.col(f"_batch_{key}")) for key in self._keys), how)
+        return table.join(keys, all_of(self._equals(F.col(key), F.col(f"_batch_{key}")) for key in self._keys), how)
 
 
 def in_period(rows: DataFrame, column: str, since: date | None, before: date | None) -> DataFrame:
