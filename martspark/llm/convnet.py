@@ -97,7 +97,9 @@ class ConvNet:
         return padded, spread
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
-        return sum(self.embeddings.take(rows[..., part], axis=0) for part in range(ROWS_PER_WORD))
+        """Summed in single precision, also where the table is held in half precision to save memory."""
+        parts = (self.embeddings.take(rows[..., part], axis=0) for part in range(ROWS_PER_WORD))
+        return sum(part.astype(np.float32, copy=False) for part in parts)
 
     def _pool(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's rectified maxima in each text and their positions, a fixed number of windows at a time."""

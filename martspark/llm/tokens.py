@@ -16,7 +16,7 @@ from martspark.llm.batches import binary_column, flat_values, offsets_of, portio
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # The more text is encoded at once, the more of its words are repeats.
-ENCODING_BATCH_BYTES = 10 << 20
+ENCODING_BATCH_BYTES = 6 << 20
 _PART_BYTES = 1 << 19
 _BYTES_PER_CALL = 1 << 14
 _PHRASE_WORDS = 100

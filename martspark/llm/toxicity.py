@@ -56,7 +56,10 @@ def fit_classifier(
             room -= size
     kept = literal_table(documents.sparkSession, fitting, "draw long")
     table = sample.join(F.broadcast(kept), "draw").toArrow().sort_by("draw")
-    return train(table["text"].combine_chunks(), table["label"].to_numpy(), (toxic + 0.1) / (count + 1), design)
+    examples, truth = table["text"].combine_chunks(), table["label"].to_numpy()
+    del table
+    pa.default_memory_pool().release_unused()
+    return train(examples, truth, (toxic + 0.1) / (count + 1), design)
 
 
 def score_documents(
@@ -71,8 +74,8 @@ def score_documents(
 
     A null text scores like an empty one.
     """
-    design = classifier.design
-    weights = documents.sparkSession.sparkContext.broadcast([classifier.embeddings, *classifier.dense_weights()])
+    design, embeddings = classifier.design, classifier.embeddings.astype("float16")
+    weights = documents.sparkSession.sparkContext.broadcast([embeddings, *classifier.dense_weights()])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = ConvNet(design, *weights.value)
