@@ -3,9 +3,12 @@
 1. Equal texts collapse into one node, so exact copies cost nothing further.
 2. Nodes that share a band key are candidates. Buckets with the same lowest node form one neighbourhood, so a
    node travels once per neighbourhood, not once per band. A pair belongs to that of its first shared band.
-3. A large neighbourhood is dealt into blocks, and every two blocks make a tile, the bounded unit of work.
-4. Tiles prune their candidates on signatures alone. Only nodes with a surviving pair have their texts fetched.
-5. Tiles verify the survivors exactly and report link counts and a spanning forest, never the pairs themselves.
+3. In a crowded neighbourhood, each node is compared with one typical node, its pivot. Jaccard distance is a metric,
+   so those within half the allowed distance of a pivot form a clique, whose links are counted without listing them.
+4. A neighbourhood is dealt into blocks, and every two blocks make a tile, the bounded unit of work. Its largest
+   clique has blocks of its own, which make no tiles with each other.
+5. Tiles prune their candidates on signatures alone. Only nodes with a surviving pair have their texts fetched.
+6. Tiles verify the survivors exactly and report link counts and a spanning forest, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martspark.llm.batches import (
@@ -29,9 +32,9 @@ from martspark.llm.batches import (
 )
 from martspark.llm.minhash import Similarity, exact_jaccard, plausible, shingles_of, signatures_of
 from martspark.llm.rows import ROW_KEY, KeySet, row_key, unused_name
-from martspark.operators.joins import lookup
+from martspark.operators.joins import lookup, lookup_by
 from martspark.operators.linking import merge_into_stars
-from martspark.runtime import materialize
+from martspark.runtime import literal_table, materialize
 
 BLOCK_DOCUMENTS = 1024
 SHINGLES_PER_BLOCK_DOCUMENT = 512
@@ -39,6 +42,12 @@ _TILE = ["anchor", "left_block", "right_block"]
 _BATCH_BYTES = 1 << 20
 _ROWS_AT_ONCE = 128
 
+_CLIQUES = "node long, pivot long, copies long"
+_LINKS = "node long, lowest long, links long"
+_SURVIVORS = f"""
+    anchor long, left_block long, right_block long, block long, node long, {ROW_KEY} struct<id: long, hash: long>,
+    copies long, seat long, partners binary"""
+
 
 def jaccard_join(
     documents: DataFrame,
@@ -63,18 +72,14 @@ def jaccard_join(
     )
     signed = materialize(_signed(keyed, similarity), "signatures").rows
     nodes = materialize(_distinct_texts(signed), "distinct-texts").rows
+    members = materialize(_neighbourhoods(nodes, block_documents), "neighbourhoods").rows
+    cliques = _cliques(_pivots(members, nodes, block_documents), keyed, similarity)
 
-    seats = _tile_seats(nodes, block_documents)
+    seats = _tile_seats(members, cliques, nodes, block_documents)
     pruned = _per_tile(seats, "node", partial(_prune, least_agreements=similarity.least_agreements()), _SURVIVORS)
-    survivors = materialize(pruned, "survivors").rows
-    texts = KeySet(survivors).only(keyed, F.col(ROW_KEY)).select(ROW_KEY, "text").distinct()
-    verified = _per_tile(
-        lookup(survivors, texts, [ROW_KEY], "inner"),
-        "seat",
-        partial(_verify, similarity=similarity),
-        "node long, lowest long, links long",
-    )
-    linked = _classes(nodes, materialize(verified, "links").rows)
+    survivors = _with_texts(materialize(pruned, "survivors").rows, keyed)
+    verified = _per_tile(survivors, "seat", partial(_verify, similarity=similarity), _LINKS)
+    linked = _classes(nodes, materialize(verified.unionByName(_clique_links(cliques)), "links").rows)
 
     first = F.coalesce("first", _precedence())
     return lookup(signed.select("doc_id", ROW_KEY, "digest"), linked, ["digest"]).select(
@@ -128,27 +133,93 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _tile_seats(nodes: DataFrame, block_documents: int) -> DataFrame:
-    """Each node with its signature once per tile, and as the bits of ``owned`` the bands that brought it there."""
-    banded = nodes.select("node", "shingles", F.posexplode("bands").alias("band", "bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("anchor"), F.max("node").alias("highest"))
-    shared = lookup(banded, buckets.where("anchor < highest").drop("highest"), ["bucket"], "inner")
-    owned = F.expr("bit_or(shiftleft(1L, band)) AS owned")
-    members = materialize(shared.groupBy("anchor", "node", "shingles").agg(owned), "neighbourhoods").rows
+def _with_texts(stored: DataFrame, keyed: DataFrame) -> DataFrame:
+    texts = KeySet(stored).only(keyed, F.col(ROW_KEY)).select(ROW_KEY, "text").distinct()
+    return lookup(stored, texts, [ROW_KEY], "inner")
 
-    load = F.greatest(F.count("*"), F.sum("shingles") / SHINGLES_PER_BLOCK_DOCUMENT) / block_documents
-    sizes = members.groupBy("anchor").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    signatures = nodes.select("node", f"first.{ROW_KEY}", "copies", "bands", "sketch")
-    placed = lookup(lookup(members, sizes, ["anchor"], "inner"), signatures, ["node"], "inner")
-    paired = placed.withColumns({"block": F.pmod(F.xxhash64("node"), "blocks")}).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+def _neighbourhoods(nodes: DataFrame, block_documents: int) -> DataFrame:
+    """One row per neighbourhood, named by its ``anchor``, and node.
+
+    The bits of ``owned`` are the bands that brought the node there, ``company`` adds up the sizes of their buckets,
+    and ``load`` is the room that the node takes in a block.
+    """
+    room = SHINGLES_PER_BLOCK_DOCUMENT
+    load = F.least(F.greatest("shingles", F.lit(room)), F.lit(room * block_documents)).alias("load")
+    banded = nodes.select("node", load, F.posexplode("bands").alias("band", "bucket"))
+    buckets = banded.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
+    shared = lookup(banded, buckets.where("size > 1"), ["bucket"], "inner")
+    return shared.groupBy("anchor", "node", "load").agg(
+        F.expr("bit_or(shiftleft(1L, band)) AS owned"), F.sum("size").alias("company")
+    )
+
+
+def _blocks_for(load: Column, block_documents: int) -> Column:
+    return F.ceil(load / (SHINGLES_PER_BLOCK_DOCUMENT * block_documents))
+
+
+def _pivots(members: DataFrame, nodes: DataFrame, block_documents: int) -> DataFrame:
+    """Each node of a neighbourhood that exceeds one block, and as its ``pivot`` the neighbour with most company."""
+    crowds = members.groupBy("anchor").agg(_blocks_for(F.sum("load"), block_documents).alias("blocks"))
+    crowded = lookup(members, crowds.where("blocks > 1"), ["anchor"], "inner")
+    weighed = crowded.withColumn("company", F.sum("company").over(Window.partitionBy("node")))
+    typical = weighed.groupBy("anchor").agg(F.max(F.struct("company", "node")).alias("typical"))
+    offered = lookup(members, typical, ["anchor"], "inner")
+    chosen = offered.groupBy("node").agg(F.max("typical")["node"].alias("pivot"))
+    return lookup(chosen, nodes.select("node", f"first.{ROW_KEY}", "copies"), ["node"], "inner")
+
+
+def _cliques(pivots: DataFrame, keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that are so near their ``pivot`` that all with the same one reach the threshold with each other."""
+
+    def keep_near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+            others, own = batch["pivot_text"].dictionary_encode(), np.arange(len(batch))
+            shingles = shingles_of(pa.concat_arrays([batch["text"], others.dictionary]), similarity.shingle_words)
+            to_pivot = exact_jaccard(*shingles, own, len(batch) + others.indices.to_numpy())
+            yield batch.select(["node", "pivot", "copies"]).filter(2 * to_pivot >= 1 + similarity.threshold)
+
+    stored, count = materialize(pivots, "pivots")
+    if not count:
+        return literal_table(keyed.sparkSession, [], _CLIQUES)
+    crowd = materialize(_with_texts(stored, keyed).drop(ROW_KEY), "crowds").rows
+    pivot_texts = lookup_by(
+        stored.select("pivot").distinct(), "pivot", crowd.selectExpr("node", "text AS pivot_text"), "node", "inner"
+    )
+    compared = map_large_rows(lookup(crowd, pivot_texts, ["pivot"], "inner"), keep_near, _CLIQUES)
+    return materialize(compared, "cliques").rows
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("pivot").agg(F.min("node").alias("lowest"), F.sum("copies").alias("rows"))
+    return lookup(cliques, totals, ["pivot"], "inner").selectExpr("node", "lowest", "rows - copies AS links")
+
+
+def _tile_seats(members: DataFrame, cliques: DataFrame, nodes: DataFrame, block_documents: int) -> DataFrame:
+    """Each node with its signature once per tile. The largest clique's ``inner`` blocks follow the ``outer`` ones."""
+    marked = lookup(members, cliques.drop("copies"), ["node"])
+    parts = marked.groupBy("anchor", "pivot").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.col("pivot").isNotNull(), F.struct("load", "pivot")))
+    inner_load = F.coalesce(largest["load"], F.lit(0))
+    layouts = parts.groupBy("anchor").agg(
+        largest["pivot"].alias("inner_pivot"),
+        _blocks_for(inner_load, block_documents).alias("inner"),
+        _blocks_for(F.sum("load") - inner_load, block_documents).alias("outer"),
     )
-    return paired.select(
+
+    signatures = nodes.select("node", f"first.{ROW_KEY}", "copies", "bands", "sketch")
+    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node")
+    placed = lookup(lookup(marked, layouts.where(outer > 0), ["anchor"], "inner"), signatures, ["node"], "inner")
+    is_inner = F.col("pivot") == F.col("inner_pivot")
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    return placed.select("*", block.alias("block"), F.explode(others).alias("other")).select(
         "anchor",
         F.least("block", "other").alias("left_block"),
         F.greatest("block", "other").alias("right_block"),
         "block",
         "owned",
+        F.coalesce("pivot", -1 - F.col("node")).alias("clique"),
         *signatures.columns,
     )
 
@@ -160,17 +231,15 @@ def _per_tile(seats: DataFrame, order: str, work: Callable[[pa.RecordBatch], pa.
     return map_large_rows(tiled, lambda batches: gathered(map(work, sorted_groups(batches, _TILE))), schema)
 
 
-_SURVIVORS = f"""
-    anchor long, left_block long, right_block long, block long, node long, {ROW_KEY} struct<id: long, hash: long>,
-    copies long, seat long, partners binary"""
-
-
 def _prune(tile: pa.RecordBatch, least_agreements: np.ndarray) -> pa.RecordBatch:
     """The rows with a surviving pair, each with its ``seat`` and one bit per seat for its later ``partners``."""
     block, count = tile["block"].to_numpy(), len(tile)
     lefts, rights = (np.flatnonzero(block == tile[side][0].as_py()) for side in _TILE[1:])
     bands = tile["bands"].flatten().to_numpy().reshape(count, -1)
     left, right = _owned_candidates(bands, tile["owned"].to_numpy(), lefts, rights)
+    clique = tile["clique"].to_numpy()
+    is_open = clique[left] != clique[right]
+    left, right = left[is_open], right[is_open]
     kept = plausible(flat_values(tile["sketch"])[0].reshape(count, -1), left, right, least_agreements)
 
     partners = np.zeros((count, count), bool)

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from martspark.llm import jaccard_join as joining
 from martspark.llm.jaccard_join import jaccard_join, keep_one_per_class
 from martspark.llm.minhash import Similarity, plausible, shingles_of, signatures_of
 from martspark.llm.queries import near_duplicate_classes, read_table
@@ -46,6 +47,14 @@ def test_classes_and_links_equal_those_of_all_pairs(table, block_documents):
     assert found(jaccard_join(table(rows), block_documents=block_documents)) == by_brute_force(rows)
 
 
+def test_a_crowd_of_close_copies_is_seated_only_against_the_outsider(table, monkeypatch):
+    page, seats, per_tile = prose(1, 200), [], joining._per_tile
+    rows = [*((number, f"{page} seen {number % 250}") for number in range(300)), (300, f"{page} {prose(2, 35)}")]
+    monkeypatch.setattr(joining, "_per_tile", lambda tiled, *rest: seats.append(tiled) or per_tile(tiled, *rest))
+    assert found(jaccard_join(table(rows), block_documents=10)) == by_brute_force(rows)
+    assert rows_of(seats[0].where("clique >= 0").groupBy("anchor", "node").count().select("count").distinct()) == [(1,)]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(table):
     words = prose(3, 104).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))]
