@@ -236,14 +236,14 @@ def _prune(tile: pa.RecordBatch, least_agreements: np.ndarray) -> pa.RecordBatch
     block, count = tile["block"].to_numpy(), len(tile)
     lefts, rights = (np.flatnonzero(block == tile[side][0].as_py()) for side in _TILE[1:])
     bands = tile["bands"].flatten().to_numpy().reshape(count, -1)
-    left, right = _owned_candidates(bands, tile["owned"].to_numpy(), lefts, rights)
-    clique = tile["clique"].to_numpy()
-    is_open = clique[left] != clique[right]
-    left, right = left[is_open], right[is_open]
-    kept = plausible(flat_values(tile["sketch"])[0].reshape(count, -1), left, right, least_agreements)
+    sketches, clique = flat_values(tile["sketch"])[0].reshape(count, -1), tile["clique"].to_numpy()
 
     partners = np.zeros((count, count), bool)
-    partners[left[kept], right[kept]] = True
+    for first in range(0, len(lefts), _ROWS_AT_ONCE):
+        some = lefts[first:first + _ROWS_AT_ONCE]
+        left, right = _owned_candidates(bands, tile["owned"].to_numpy(), clique, some, rights)
+        kept = plausible(sketches, left, right, least_agreements)
+        partners[left[kept], right[kept]] = True
     seats = np.flatnonzero(partners.any(axis=0) | partners.any(axis=1))
     bits = np.packbits(partners[seats], axis=1)
     return (
@@ -255,17 +255,15 @@ def _prune(tile: pa.RecordBatch, least_agreements: np.ndarray) -> pa.RecordBatch
 
 
 def _owned_candidates(
-    bands: np.ndarray, owned: np.ndarray, lefts: np.ndarray, rights: np.ndarray
+    bands: np.ndarray, owned: np.ndarray, clique: np.ndarray, lefts: np.ndarray, rights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose first shared band is one that brought them to this neighbourhood."""
-    is_owned = np.zeros((len(lefts), len(rights)), bool)
-    for first in range(0, len(lefts), _ROWS_AT_ONCE):
-        some = lefts[first:first + _ROWS_AT_ONCE, None]
-        agree = bands[some] == bands[rights]
-        first_band = agree.argmax(axis=2)
-        is_candidate = np.take_along_axis(agree, first_band[:, :, None], axis=2)[:, :, 0] & (some < rights)
-        is_owned[first:first + _ROWS_AT_ONCE] = is_candidate & ((owned[some] >> first_band) & 1 == 1)
-    left, right = np.nonzero(is_owned)
+    """The pairs, not within one clique, whose first shared band is one that brought them to this neighbourhood."""
+    column = lefts[:, None]
+    agree = bands[column] == bands[rights]
+    first_band = agree.argmax(axis=2)
+    is_candidate = np.take_along_axis(agree, first_band[:, :, None], axis=2)[:, :, 0] & (column < rights)
+    is_owned = (owned[column] >> first_band) & 1 == 1
+    left, right = np.nonzero(is_candidate & is_owned & (clique[column] != clique[rights]))
     return lefts[left], rights[right]
 
 

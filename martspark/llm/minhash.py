@@ -15,7 +15,6 @@ from martspark.llm.batches import offsets_of, ranges
 from martspark.llm.words import GOLDEN, hash_words, mix
 
 _CHANCE_AGREEMENT = 1 / 256
-_PAIRS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 2048
 
 
@@ -87,15 +86,11 @@ def signatures_of(shingles: np.ndarray, offsets: np.ndarray, similarity: Similar
 
 def plausible(sketches: np.ndarray, left: np.ndarray, right: np.ndarray, least_agreements: np.ndarray) -> np.ndarray:
     """The positions of the pairs ``(left, right)`` that outlast the pruning. A dropped pair is compared no further."""
-    kept = [np.empty(0, np.int64)]
-    for first in range(0, len(left), _PAIRS_AT_ONCE):
-        alive = np.arange(first, min(first + _PAIRS_AT_ONCE, len(left)))
-        agreeing = np.zeros(len(alive), np.int64)
-        for values, least in zip(np.hsplit(sketches, len(least_agreements)), least_agreements):
-            agreeing += np.count_nonzero(values[left[alive]] == values[right[alive]], axis=1)
-            alive, agreeing = alive[agreeing >= least], agreeing[agreeing >= least]
-        kept.append(alive)
-    return np.concatenate(kept)
+    alive, agreeing = np.arange(len(left)), np.zeros(len(left), np.int64)
+    for values, least in zip(np.hsplit(sketches, len(least_agreements)), least_agreements):
+        agreeing += np.count_nonzero(values[left[alive]] == values[right[alive]], axis=1)
+        alive, agreeing = alive[agreeing >= least], agreeing[agreeing >= least]
+    return alive
 
 
 def exact_jaccard(shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
