@@ -15,11 +15,12 @@ from tokenizers import Tokenizer, pre_tokenizers
 from martspark.llm.batches import binary_column, flat_values, offsets_of, portions
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# The more text is encoded at once, the more of its words are repeats.
-ENCODING_BATCH_BYTES = 6 << 20
+ENCODING_BATCH_BYTES = 3 << 20
+REMEMBERED_WORDS = 1 << 17
 _PART_BYTES = 1 << 19
 _BYTES_PER_CALL = 1 << 14
 _PHRASE_WORDS = 100
+_FADING = 0.95
 _SPACE, _DELETE = 0x20, 0x7F
 
 
@@ -33,9 +34,10 @@ class Encoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, never truncated or padded.
 
     With ``specials_as_text``, the name of a special token inside a text is spelt out like any other text.
+    Under a byte-level vocabulary, the ids of the ``remembered_words`` most used words are kept from call to call.
     """
 
-    def __init__(self, vocabulary: str, specials_as_text: bool = False):
+    def __init__(self, vocabulary: str, specials_as_text: bool = False, remembered_words: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
@@ -43,6 +45,9 @@ class Encoder:
         self.tokenizer.encode_special_tokens = specials_as_text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._token_bytes = _byte_lengths(self.tokenizer)
+        self._remembered_words = remembered_words
+        self._words, self._uses = pa.array([], pa.binary()), np.empty(0, np.float32)
+        self._spellings = pa.array([], pa.large_list(pa.from_numpy_dtype(self.dtype)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each followed by ``end_id``, and the offsets of the texts in them."""
@@ -60,19 +65,29 @@ class Encoder:
         return np.concatenate(ids), offsets_of(lengths)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode each distinct word once. Texts are split and spelt a part at a time, which keeps memory low."""
+        """Encode each unknown word once. Texts are split and spelt a part at a time, which keeps memory low."""
         parts = [_split(texts[first:stop]) for first, stop in portions(flat_values(texts)[1], _PART_BYTES)]
-        numbered = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
-        spellings = self._spell(numbered.dictionary)
+        known = len(self._words)
+        numbered = pa.chunked_array([self._words, *(words for words, _ in parts)]).dictionary_encode().combine_chunks()
+        numbers = numbered.indices[known:]
+        spellings = pa.concat_arrays([self._spellings, self._spell(numbered.dictionary[known:])])
+        self._remember(numbered.dictionary, spellings, numbers.to_numpy())
 
         ids, lengths, words_before = [], [], 0
         for words, text_offsets in parts:
-            spelt = spellings.take(numbered.indices.slice(words_before, len(words)))
+            spelt = spellings.take(numbers.slice(words_before, len(words)))
             ids.append(spelt.values.to_numpy())
             lengths.append(np.diff(spelt.offsets.to_numpy()[text_offsets]))
             words_before += len(words)
         return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
+    def _remember(self, words: pa.Array, spellings: pa.Array, used: np.ndarray) -> None:
+        """Keep the most used words. Earlier uses fade, so that the choice follows a change of language."""
+        uses = np.bincount(used, minlength=len(words)).astype(np.float32)
+        uses[:len(self._uses)] += _FADING * self._uses
+        kept = np.argsort(-uses)[:self._remembered_words]
+        self._words, self._spellings, self._uses = words.take(kept), spellings.take(kept), uses[kept]
+
     def _spell(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of each word. Words are joined into phrases, as every call into the library has its cost."""
         data, word_offsets = flat_values(words)

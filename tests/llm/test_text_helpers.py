@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from martspark.llm.batches import bounded_batches, sorted_groups
 from martspark.llm.tokens import Encoder
 from martspark.llm.words import hash_words
-from tests.llm.samples import words_in
+from tests.llm.samples import prose, words_in
 
 PARTS = [
     " ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\x1c", "\x00", "a", "A", "É", "é", "'s", "'", "12", ".",
@@ -40,6 +40,14 @@ def test_a_batch_gets_the_ids_that_the_library_gives_each_text(encoder, texts):
     assert [ids[first:stop].tolist() for first, stop in pairwise(offsets)] == expected
 
 
+@pytest.mark.parametrize("remembered_words", [0, 5, 1000])
+def test_ids_do_not_depend_on_which_words_are_remembered(vocabulary, remembered_words):
+    encoder = Encoder(vocabulary, remembered_words=remembered_words)
+    for text in [prose(1, 50, 30), "", prose(1, 50, 30), prose(2, 50, 60), "é 日本", prose(3, 50, 30)]:
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]), end_id=1)[0].tolist() == [*expected, 1]
+
+
 @thorough
 @given(TEXTS)
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
