@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from martspark.llm.batches import binary_column, flat_values, offsets_of, portions
 
@@ -22,6 +24,10 @@ _BYTES_PER_CALL = 1 << 14
 _PHRASE_WORDS = 100
 _FADING = 0.95
 _SPACE, _DELETE = 0x20, 0x7F
+# A space and Latin, Greek or Cyrillic letters, which a byte-level tokenizer never splits before it merges.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ʯα-ωЀ-ҁ]+$"
+# In the byte-level alphabet, a space after anything but white space or a sign of U+0080 to U+00BF.
+_SPANS_WORDS = re.compile("Ġ(?<=[^ĠĊĉč ].)(?<!Â..)")
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -44,22 +50,25 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = specials_as_text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._token_bytes = _byte_lengths(self.tokenizer)
+        ids = self.tokenizer.get_vocab()
+        self._token_bytes = _byte_lengths(self.tokenizer, ids)
+        self._for_plain_words = _without_splitting(self.tokenizer, ids)
         self._remembered_words = remembered_words
         self._words, self._uses = pa.array([], pa.binary()), np.empty(0, np.float32)
         self._spellings = pa.array([], pa.large_list(pa.from_numpy_dtype(self.dtype)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each followed by ``end_id``, and the offsets of the texts in them."""
-        ids, offsets = self._encode_each(texts) if self._token_bytes is None else self._encode_by_word(texts)
+        by_word = self._token_bytes is not None
+        ids, offsets = self._encode_by_word(texts) if by_word else self._encode_each(texts, self.tokenizer)
         # Workers outlive their tasks, and would hold on to the freed buffers through all later stages.
         pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, self.dtype)], []
         for first, stop in portions(flat_values(texts)[1], _BYTES_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(texts[first:stop].to_pylist(), add_special_tokens=False)
+            encodings = tokenizer.encode_batch_fast(texts[first:stop].to_pylist(), add_special_tokens=False)
             lengths.extend(map(len, encodings))
             ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self.dtype))
         return np.concatenate(ids), offsets_of(lengths)
@@ -89,11 +98,19 @@ class Encoder:
         self._words, self._spellings, self._uses = words.take(kept), spellings.take(kept), uses[kept]
 
     def _spell(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of each word. Words are joined into phrases, as every call into the library has its cost."""
+        """The ids of each word."""
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._spell_with(words.filter(is_plain), self._for_plain_words)
+        others = self._spell_with(words.filter(~is_plain), self.tokenizer)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _spell_with(self, words: pa.Array, tokenizer: Tokenizer) -> pa.LargeListArray:
+        """Words are joined into phrases, as every call into the library has its cost."""
         data, word_offsets = flat_values(words)
         opens_phrase = ~_word_starts(data)[word_offsets]
         opens_phrase[::_PHRASE_WORDS] = True
-        ids, _ = self._encode_each(binary_column(data, word_offsets[opens_phrase]).cast(pa.string()))
+        ids, _ = self._encode_each(binary_column(data, word_offsets[opens_phrase]).cast(pa.string()), tokenizer)
         byte_ends = np.cumsum(self._token_bytes[ids], dtype=np.int32)
         return pa.LargeListArray.from_arrays(np.searchsorted(byte_ends, word_offsets.astype(np.int32), "right"), ids)
 
@@ -107,16 +124,16 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_column(data, cuts), np.searchsorted(cuts, text_offsets)
 
 
-def _byte_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
+def _byte_lengths(tokenizer: Tokenizer, ids: dict[str, int]) -> np.ndarray | None:
     """The bytes of text behind each id, if the tokenizer is a plain byte-level one that keeps every byte."""
-    splitter, added, ids = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder(), tokenizer.get_vocab()
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
     is_plain = (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(byte in ids for byte in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        and not any(token.lstrip or token.rstrip or set(" .,") & set(token.content) for token in added.values())
     )
     if not is_plain:
         return None
@@ -126,11 +143,30 @@ def _byte_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
     return lengths
 
 
+def _without_splitting(tokenizer: Tokenizer, ids: dict[str, int]) -> Tokenizer:
+    """A twin that skips the costly search for word boundaries, if no merge could cross one; else the tokenizer."""
+    model = tokenizer.model
+    only_merges = isinstance(model, models.BPE) and not (
+        model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix
+    )
+    adds_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    if not only_merges or adds_words or _SPANS_WORDS.search(" ".join(ids)):
+        return tokenizer
+    twin = Tokenizer(model)
+    twin.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return twin
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """True at each space after a visible character. A byte-level tokenizer starts anew there, whatever precedes.
+    """True where a byte-level tokenizer starts anew whatever else precedes. One false is appended.
 
-    Visible are printable ASCII and U+00C0 to U+07FF, a range without white space. One false is appended.
+    That is at a full stop or comma after an ASCII letter, and at a space after a visible character: printable ASCII
+    or U+00C0 to U+07FF, a range without white space.
     """
     visible = (data > _SPACE) & (data < _DELETE)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return np.append(data == _SPACE, False) & np.append(False, visible)
+    is_letter = ((data | _SPACE) >= ord("a")) & ((data | _SPACE) <= ord("z"))
+    is_stop = (data == ord(".")) | (data == ord(","))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = (data[1:] == _SPACE) & visible[:-1] | is_stop[1:] & is_letter[:-1]
+    return starts

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from martspark.llm.batches import bounded_batches, sorted_groups
 from martspark.llm.tokens import Encoder
@@ -16,7 +17,7 @@ from tests.llm.samples import prose, words_in
 
 PARTS = [
     " ", "  ", "\n", "\t", "\xa0", "\x85", "\u2003", "\x1c", "\x00", "a", "A", "É", "é", "'s", "'", "12", ".",
-    "😀", "日本", "abcdefgh", "<|endoftext|>", "<|",
+    "😀", "日本", "abcdefgh", "<|endoftext|>", "<|", ",", "...", " the", " voilà", " слово", " λόγος", " a×b",
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=6)
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -48,6 +49,14 @@ def test_ids_do_not_depend_on_which_words_are_remembered(vocabulary, remembered_
         assert encoder.encode(pa.array([text]), end_id=1)[0].tolist() == [*expected, 1]
 
 
+def test_words_stay_apart_under_a_vocabulary_whose_merges_could_join_them():
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    tokenizer = Tokenizer(models.BPE({token: at for at, token in enumerate([*alphabet, "aĠ"])}, [("a", "Ġ")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array([" ba ca da"]), end_id=1)
+    assert ids.tolist() == [*tokenizer.encode(" ba ca da").ids, 1]
+
+
 @thorough
 @given(TEXTS)
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
