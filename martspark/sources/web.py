@@ -9,10 +9,11 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from queue import SimpleQueue
 from typing import Any
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from martspark.runtime import concurrently, materialize
+from martspark.runtime import concurrently, materialize, session_setting
 from martspark.sources.files import JSON_LINES
 from martspark.sources.warehouse import Warehouse
 
@@ -37,7 +38,12 @@ Service = Callable[[Mapping[str, Any], int], Answer | None]
 SUCCESS, PERMANENT_ERROR, GAVE_UP = "success", "permanent_error", "gave_up"
 
 _RESULT = pa.schema([("outcome", pa.string()), ("statuses", pa.list_(pa.int32())), ("body", pa.string())])
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _REQUESTS_IN_MEMORY = 2_000
+# A task takes in about this many bytes of requests at a time, and hands on about as many characters of answers.
+_PORTION_SIZE = 2 << 20
+# Calls beyond one per thread, which keep the threads busy while answers are checked and handed on.
+_CALLS_AHEAD = 16
 
 
 class ServiceError(Exception):
@@ -92,11 +98,13 @@ def fetch(requests: DataFrame, keys: Sequence[str], service: Service, policy: Fe
 
     An attempt succeeds with a status below 400 and a whole JSON answer. A 4xx status other than 429 is
     final; everything else is tried again. ``statuses`` has one entry per attempt. The results are stored
-    before they are returned, so using them twice does not call the service twice.
+    before they are returned, so using them twice does not call the service twice. A task holds only a small
+    portion of its requests and answers at a time, however many there are.
     """
     schema = StructType([*requests.select(*keys).schema, *from_arrow_schema(_RESULT)])
     work = partial(_fetch_partition, keys=list(keys), service=service, policy=policy)
-    return materialize(requests.repartition(policy.tasks, *keys).mapInArrow(work, schema), "answers").rows
+    with session_setting(requests.sparkSession, _ARROW_BATCH_SETTING, str(_PORTION_SIZE)):
+        return materialize(requests.repartition(policy.tasks, *keys).mapInArrow(work, schema), "answers").rows
 
 
 def fetch_and_record(
@@ -147,28 +155,68 @@ def _fetch_partition(
         for batch in batches:
             for start in range(0, batch.num_rows, _REQUESTS_IN_MEMORY):
                 requests = batch.slice(start, _REQUESTS_IN_MEMORY)
-                results = pa.RecordBatch.from_pylist(_fetch_all(requests.to_pylist(), service, policy, pool), _RESULT)
-                yield pa.record_batch([*requests.select(keys).columns, *results.columns], names=[*keys, *_RESULT.names])
+                for portion in _in_portions(_fetch_all(requests.to_pylist(), service, policy, pool)):
+                    asked = requests.select(keys).take(list(portion))
+                    results = pa.RecordBatch.from_pylist(list(portion.values()), _RESULT)
+                    yield pa.record_batch([*asked.columns, *results.columns], names=[*keys, *_RESULT.names])
+
+
+def _in_portions(results: Iterable[tuple[int, dict[str, Any]]]) -> Iterator[dict[int, dict[str, Any]]]:
+    """Gather results until their bodies fill a portion."""
+    portion, size = {}, 0
+    for at, result in results:
+        portion[at] = result
+        size += len(result["body"] or "")
+        if size >= _PORTION_SIZE:
+            yield portion
+            portion, size = {}, 0
+    if portion:
+        yield portion
 
 
 def _fetch_all(
     requests: list[dict[str, Any]], service: Service, policy: FetchPolicy, pool: Executor
-) -> list[dict[str, Any]]:
-    """The requests that fail an attempt wait for the next one together, not one after another."""
-    results = [{"outcome": GAVE_UP, "statuses": [], "body": None} for _ in requests]
-    waiting = list(zip(requests, results))
+) -> Iterator[tuple[int, dict[str, Any]]]:
+    """Each request's position and result, as soon as it has ended.
+
+    The requests that fail an attempt wait for the next one together, not one after another.
+    """
+    waiting = {at: {"outcome": GAVE_UP, "statuses": [], "body": None} for at in range(len(requests))}
     for attempt_no in range(1, policy.attempts + 1):
         if not waiting:
             break
         time.sleep(policy.wait_before(attempt_no))
-        answers = pool.map(service, [request for request, _ in waiting], [attempt_no] * len(waiting))
-        answered = [(entry, answer) for entry, answer in zip(waiting, answers) if answer is not None]
-        for (_, result), (status, body) in answered:
-            outcome = _outcome(status, body, policy)
-            result["statuses"].append(status)
-            result.update(outcome=outcome, body=body if outcome == SUCCESS else None)
-        waiting = [(request, result) for (request, result), _ in answered if result["outcome"] == GAVE_UP]
-    return results
+        calls = {at: partial(service, requests[at], attempt_no) for at in waiting}
+        for at, answer in _as_answered(calls, pool, policy.threads + _CALLS_AHEAD):
+            result = waiting[at]
+            if answer is not None:
+                status, body = answer
+                outcome = _outcome(status, body, policy)
+                result["statuses"].append(status)
+                result.update(outcome=outcome, body=body if outcome == SUCCESS else None)
+            if answer is None or result["outcome"] != GAVE_UP:
+                yield at, waiting.pop(at)
+    yield from waiting.items()
+
+
+def _as_answered(
+    calls: Mapping[int, Callable[[], Answer | None]], pool: Executor, most_open: int
+) -> Iterator[tuple[int, Answer | None]]:
+    """Answers in the order of their arrival. No call starts while ``most_open`` are running or not yet taken."""
+    open_calls, ended = {}, SimpleQueue()
+
+    def take() -> tuple[int, Answer | None]:
+        future = ended.get()
+        return open_calls.pop(future), future.result()
+
+    for at, call in calls.items():
+        if len(open_calls) == most_open:
+            yield take()
+        started = pool.submit(call)
+        open_calls[started] = at
+        started.add_done_callback(ended.put)
+    while open_calls:
+        yield take()
 
 
 def _outcome(status: int | None, body: str | None, policy: FetchPolicy) -> str:

@@ -1,5 +1,6 @@
 """The services here are scripted or are local files; their answers, broken ones included, are made up."""
 
+import gc
 import json
 import time
 import urllib.error
@@ -76,6 +77,65 @@ def test_waits_grow_and_using_the_results_again_calls_nothing(frame, tmp_path):
     assert third - second >= 0.4
 
 
+def counting_pages(text):
+    """Makes pages whose ``text`` is a function of the number of earlier pages that are still in memory."""
+    held = set()
+
+    class Page(str):
+        def __del__(self):
+            held.discard(id(self))
+
+    def make(request):
+        page = Page(text(request, len(held)))
+        held.add(id(page))
+        return page
+
+    return make
+
+
+@pytest.mark.parametrize("threads", [1, 8])
+def test_large_answers_are_handed_on_while_other_requests_still_wait(spark, threads):
+    page = counting_pages(lambda request, held: json.dumps(request | {"held": held, "text": "x" * 200_000}))
+
+    def service(request, attempt_no):
+        return 200 if attempt_no > request["id"] % 3 else 503, page(request)
+
+    results = fetch(spark.range(150), ["id"], service, FetchPolicy(first_wait_seconds=0, tasks=1, threads=threads))
+    pages = results.selectExpr("id", "statuses", "from_json(body, 'id int, held int, text string') AS page")
+    assert rows_of(pages.selectExpr("id", "page.id AS answered", "size(statuses)", "length(page.text) AS size")) == [
+        (number, number, number % 3 + 1, 200_000) for number in range(150)
+    ]
+    assert pages.selectExpr("max(page.held)").first()[0] < 50
+
+
+def test_large_requests_are_taken_in_a_few_at_a_time(spark):
+    def service(request, attempt_no):
+        in_memory = gc.get_objects() if request["id"] % 10 == 0 else []
+        return 200, json.dumps({"held": sum(type(item) is dict and "attachments" in item for item in in_memory)})
+
+    settings = spark.conf.getAll
+    requests = spark.range(100).selectExpr("id", "array(repeat('x', 200000)) AS attachments")
+    results = fetch(requests, ["id"], service, FetchPolicy(tasks=1, threads=1))
+    answered, most_held = results.selectExpr("count(body)", "max(from_json(body, 'held int').held)").first()
+    assert answered == 100
+    assert 0 < most_held < 30
+    assert spark.conf.getAll == settings
+
+
+def test_a_slow_call_holds_up_no_others(spark):
+    answered = []
+
+    def service(request, attempt_no):
+        deadline = time.monotonic() + 10
+        while request["id"] == 0 and len(answered) < 99 and time.monotonic() < deadline:
+            time.sleep(0.01)
+        answered.append(request["id"])
+        return 200, json.dumps({"place": len(answered)})
+
+    results = fetch(spark.range(100, numPartitions=1), ["id"], service, FetchPolicy(tasks=1, threads=2))
+    assert rows_of(results.where("id = 0"), "body") == [('{"place": 100}',)]
+
+
 def test_an_http_error_gives_its_status_and_a_timeout_none(monkeypatch):
     def refuse(url, timeout):
         raise TimeoutError if url.endswith("slow") else urllib.error.HTTPError(url, 404, "Not Found", None, None)
