@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -62,7 +62,7 @@ class Materialized(NamedTuple):
     row_count: int
 
 
-def materialize(rows: DataFrame, label: str) -> Materialized:
+def materialize(rows: DataFrame, label: str, parquet_options: Mapping[str, str] | None = None) -> Materialized:
     """Write a result that is needed several times to the shared folder and read it back.
 
     The copy has no lineage, outlives any executor and tells the optimizer its true size.
@@ -70,7 +70,7 @@ def materialize(rows: DataFrame, label: str) -> Materialized:
     spark = rows.sparkSession
     path = new_folder(spark, label)
     observed, row_count = counted(rows)
-    observed.write.parquet(path)
+    observed.write.options(**(parquet_options or {})).parquet(path)
     if (copies := _copies_to_release.get()) is not None:
         copies.append(path)
     return Materialized(spark.read.schema(rows.schema).parquet(path), row_count())

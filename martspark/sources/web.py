@@ -44,6 +44,12 @@ _REQUESTS_IN_MEMORY = 2_000
 _PORTION_SIZE = 2 << 20
 # Calls beyond one per thread, which keep the threads busy while answers are checked and handed on.
 _CALLS_AHEAD = 16
+# Spark reads thousands of a row group's rows at once, however large they are, so answers are stored in small groups.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
 
 
 class ServiceError(Exception):
@@ -103,8 +109,9 @@ def fetch(requests: DataFrame, keys: Sequence[str], service: Service, policy: Fe
     """
     schema = StructType([*requests.select(*keys).schema, *from_arrow_schema(_RESULT)])
     work = partial(_fetch_partition, keys=list(keys), service=service, policy=policy)
+    results = requests.repartition(policy.tasks, *keys).mapInArrow(work, schema)
     with session_setting(requests.sparkSession, _ARROW_BATCH_SETTING, str(_PORTION_SIZE)):
-        return materialize(requests.repartition(policy.tasks, *keys).mapInArrow(work, schema), "answers").rows
+        return materialize(results, "answers", _SMALL_ROW_GROUPS).rows
 
 
 def fetch_and_record(

@@ -2,6 +2,7 @@
 
 import gc
 import json
+import random
 import time
 import urllib.error
 import urllib.request
@@ -9,9 +10,10 @@ from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
-from martspark.plans.people.extract import posts_from_api, users_from_api
+from martspark.plans.people.extract import USERS, land_pulls, posts_from_api, users_from_api
 from martspark.plans.shop.extract import daily_sales_from_api, poll_orders
 from martspark.plans.weather import extract
 from martspark.plans.weather.countries import flatten_countries, parse_countries
@@ -122,6 +124,16 @@ def test_large_requests_are_taken_in_a_few_at_a_time(spark):
     assert spark.conf.getAll == settings
 
 
+def test_large_answers_are_stored_in_groups_that_are_small_enough_to_read_at_once(spark):
+    def service(request, attempt_no):
+        return 200, json.dumps({"text": random.Random(request["id"]).randbytes(100_000).hex()})
+
+    results = fetch(spark.range(150), ["id"], service, FetchPolicy(tasks=1))
+    [stored] = map(pq.read_metadata, results.inputFiles())
+    assert results.where("length(body) > 200000").count() == 150
+    assert max(stored.row_group(at).total_byte_size for at in range(stored.num_row_groups)) < 10 << 20
+
+
 def test_a_slow_call_holds_up_no_others(spark):
     answered = []
 
@@ -192,6 +204,19 @@ def test_a_pull_of_users_lands_whole_or_not_at_all_and_only_once(spark, warehous
     ]
 
 
+def test_a_large_pull_of_users_lands_whole_with_few_of_its_pages_in_memory(warehouse, frame):
+    def users(request, held):
+        user = {"company_name": "x" * 20_000, "address": {"street": {"house_no": held}}}
+        return json.dumps({"results": [user | {"user_id": 10 * request["page"] + at} for at in range(10)]})
+
+    page = counting_pages(users)
+    pages = frame([(NOON, number) for number in range(150)], "loaded_at timestamp_ntz, page int")
+    land_pulls(warehouse, USERS, pages, lambda request, attempt_no: (200, page(request)), FetchPolicy(tasks=1))
+    user_ids, pages_held = zip(*rows_of(warehouse.table(USERS.table).read(), "user_id", "address.street.house_no"))
+    assert user_ids == tuple(range(1500))
+    assert max(pages_held) < 50
+
+
 def test_a_post_pulled_again_lands_again_but_is_staged_once(spark, warehouse, file_service):
     for hour, body in [(1, " first 😀"), (2, "edited")]:
         url = file_service("{page}", {"1": [{"id": 7, "userId": 3, "body": body}]}).url
